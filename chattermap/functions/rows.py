@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def aggregate(rows: DataFrame, by: Sequence[Column | str], /, **columns: str) -> DataFrame:
+    """Group the rows and compute one column per keyword from its SQL aggregate."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+
+
 def once(expression: Column) -> Column:
     """Make a costly top-level column be computed once per row.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions import times
+from chattermap.functions.rows import aggregate
 from chattermap.functions.text import HANDLE_PATTERN, first_mention
-from chattermap.operators.mentions import both_ways, distinct_links
+from chattermap.operators.mentions import both_ways, links
 from chattermap.plans.checkpoints import checkpoint, snapshot
 from chattermap.plans.joins import join_both_ends
 
@@ -18,65 +19,89 @@ SIGNAL_WEIGHTS = {
     "clockwork": 4.0,
     "repetition": 3.0,
     "cold_mentions": 3.0,
+    "ignored": 2.0,
 }
-BASE_LOG_ODDS = -5.0
-# Posts per active day at which the volume signal is full, and posts at which signals count half.
-FULL_VOLUME = 50
+BASE_LOG_ODDS = -6.5
+# Volume is full at this many posts per active day, or this many deviations above other authors.
+FULL_DAILY_POSTS = 50
+FULL_DEVIATIONS = 6
+# The signals of an author with this many posts count half.
 HALF_EVIDENCE = 10
+_VARIABLE_PARTS = rf"@{HANDLE_PATTERN}|/\S*|[0-9]+"
 
 
 def automation_scores(posts: DataFrame) -> DataFrame:
-    """Per author: ``n_posts``, five signals, and a ``bot_score`` between 0 and 1.
+    """Per author: ``n_posts``, six signals, and a ``bot_score`` between 0 and 1.
 
-    - ``volume``: many posts per day of activity.
+    - ``volume``: many posts per day of activity, or far more than other authors have.
     - ``sleeplessness``: even the quietest six hours of the clock have their full share of posts.
     - ``clockwork``: posts fall on the same second of the minute.
-    - ``repetition``: texts recur once handles, links and numbers are taken out.
-    - ``cold_mentions``: posts go to ever new accounts that never mention the author.
+    - ``repetition``: texts recur once handles, link paths and numbers are taken out.
+    - ``cold_mentions``: mentions go to ever new accounts that never mention the author.
+    - ``ignored``: posts get fewer likes than those of the average author.
 
     A post that was collected several times counts once. Signals from few posts weigh less.
     """
-    blanks = rf"@{HANDLE_PATTERN}|(?<!\S)[^\s/]*/\S*|[0-9]+"
-    distinct = checkpoint(
-        posts.dropna(subset="twitter_username")
-        .select(
-            F.col("twitter_username").alias("src"),
-            "id",
-            times.epoch_second("create_time").alias("second"),
-            first_mention("text").alias("dst"),
-            F.when(F.col("text") != "", F.xxhash64(F.regexp_replace("text", blanks, ""))).alias("template"),
-        )
-        .groupBy("src", "id", "second", "dst")
-        .agg(F.max("template").alias("template"))
-    )
-    measured = (
-        _text_counts(distinct)
+    distinct = checkpoint(_distinct_posts(posts))
+    authors = snapshot(
+        _post_counts(distinct)
         .join(_timing_counts(distinct), "src", "left")
-        .join(_cold_target_counts(distinct), "src", "left")
+        .join(_cold_target_counts(distinct), "src", "left"),
+        usual_posts="avg(ln(n_posts))",
+        spread="stddev_pop(ln(n_posts))",
+        usual_likes="avg(log_likes)",
     )
-    signals = measured.selectExpr(
+    usual = {name: F.lit(value).cast("double") for name, value in authors.measures.items()}
+    daily = f"log({FULL_DAILY_POSTS}, timed / active_days)"
+    unusual = f"(ln(n_posts) - usual_posts) / greatest(spread, 0.5) / {FULL_DEVIATIONS}"
+    signals = {
+        "volume": f"greatest({daily}, {unusual})",
+        "sleeplessness": "quietest * 4 / timed",
+        "clockwork": "try_divide(resultant / timed - 1, timed - 1)",
+        "repetition": "1 - try_divide(templates, texts)",
+        "cold_mentions": "cold_targets / (mentions + 1)",
+        "ignored": "1 - try_divide(log_likes, usual_likes)",
+    }
+    explained = authors.frame.withColumns(usual).selectExpr(
         "src AS twitter_username",
         "n_posts",
-        f"least(ln(coalesce(timed / active_days, 1)) / ln({FULL_VOLUME}), 1D) AS volume",
-        "quietest * 4 / timed AS sleeplessness",
-        "greatest(try_divide(resultant / timed - 1, timed - 1), 0D) AS clockwork",
-        "1 - try_divide(templates, texts) AS repetition",
-        "cold_targets / n_posts AS cold_mentions",
-    ).fillna(0.0, list(SIGNAL_WEIGHTS))
+        *(f"least(greatest({sql}, 0D), 1D) AS {name}" for name, sql in signals.items()),
+    )
     evidence = F.col("n_posts") / (F.col("n_posts") + HALF_EVIDENCE)
-    log_odds = BASE_LOG_ODDS + evidence * sum(F.col(name) * w for name, w in SIGNAL_WEIGHTS.items())
-    return signals.withColumn("bot_score", 1 / (1 + F.exp(-log_odds)))
+    weighted = sum(F.col(name) * weight for name, weight in SIGNAL_WEIGHTS.items())
+    return explained.withColumn("bot_score", 1 / (1 + F.exp(-BASE_LOG_ODDS - evidence * weighted)))
 
 
 def without_bots(edges: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The edges that neither start nor end at an author with a ``bot_score`` that high."""
-    bots = snapshot(scores.where(F.col("bot_score") >= threshold).selectExpr("twitter_username AS node"))
-    return join_both_ends(edges, bots, "left_anti").select(edges.columns)
-
-
-def _text_counts(posts: DataFrame) -> DataFrame:
-    counts = ["count(*) AS n_posts", "count(template) AS texts", "count(DISTINCT template) AS templates"]
-    return posts.groupBy("src").agg(*map(F.expr, counts))
+    bots = scores.where(F.col("bot_score") >= threshold).selectExpr("twitter_username AS node")
+    return join_both_ends(edges, snapshot(bots), "left_anti").select(edges.columns)
+
+
+def _distinct_posts(posts: DataFrame) -> DataFrame:
+    template = F.xxhash64(F.regexp_replace("text", _VARIABLE_PARTS, ""))
+    rows = posts.dropna(subset="twitter_username").select(
+        F.col("twitter_username").alias("src"),
+        "id",
+        "like_num",
+        times.epoch_second("create_time").alias("second"),
+        first_mention("text").alias("dst"),
+        F.when(F.col("text") != "", template).alias("template"),
+    )
+    post = ["src", "id", "second", "dst"]
+    return aggregate(rows, post, template="max(template)", like_num="max(like_num)")
+
+
+def _post_counts(posts: DataFrame) -> DataFrame:
+    return aggregate(
+        posts,
+        ["src"],
+        n_posts="count(*)",
+        mentions="count(dst)",
+        texts="count(template)",
+        templates="count(DISTINCT template)",
+        log_likes="avg(log1p(like_num))",
+    )
 
 
 def _timing_counts(posts: DataFrame) -> DataFrame:
@@ -87,16 +112,16 @@ def _timing_counts(posts: DataFrame) -> DataFrame:
         F.radians(F.pmod("second", 60) * 6).alias("hand"),
     )
     quarters = ", ".join(f"count_if(pmod(hour - {first}, 24) < 6)" for first in range(0, 24, 2))
-    counts = [
-        "count(*) AS timed",
-        "count(DISTINCT day) AS active_days",
-        f"least({quarters}) AS quietest",
-        "pow(sum(cos(hand)), 2) + pow(sum(sin(hand)), 2) AS resultant",
-    ]
-    return timed.groupBy("src").agg(*map(F.expr, counts))
+    return aggregate(
+        timed,
+        ["src"],
+        timed="count(*)",
+        active_days="count(DISTINCT day)",
+        quietest=f"least({quarters})",
+        resultant="pow(sum(cos(hand)), 2) + pow(sum(sin(hand)), 2)",
+    )
 
 
 def _cold_target_counts(posts: DataFrame) -> DataFrame:
-    pairs = both_ways(distinct_links(posts)).groupBy("src", "dst")
-    one_way = pairs.agg(F.bool_and("forward").alias("unreturned"))
-    return one_way.groupBy("src").agg(F.count_if("unreturned").alias("cold_targets"))
+    pairs = aggregate(both_ways(links(posts)), ["src", "dst"], unreturned="bool_and(forward)")
+    return aggregate(pairs, ["src"], cold_targets="count_if(unreturned)")

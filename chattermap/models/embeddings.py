@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,47 +9,33 @@ from chattermap.operators.mentions import both_ways, undirected_links
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import Flow
 from chattermap.plans.checkpoints import checkpoint
-from chattermap.plans.joins import join_both_ends
 from chattermap.plans.ordering import top_rows
 
 
 def account_embeddings(
-    edges: DataFrame,
-    dimensions: int = 32,
-    hop_weights: Sequence[float] = (1.0, 2.0, 4.0, 8.0),
-    seed: int = 0,
+    edges: DataFrame, dimensions: int = 32, hops: int = 6, seed: int = 0
 ) -> DataFrame:
     """A unit-length ``embedding`` for each linked ``node``, ignoring the direction of links.
 
-    Every account gets a random sign vector, which is averaged over neighbours hop after hop; the
-    embedding is the weighted sum of the hops (Chen et al., 2019). That is a random projection of
-    the account's walk probabilities, at the price of one join per hop. Links are scaled by the
-    degrees of both ends, so that a shared celebrity makes two accounts only slightly alike. The
-    signs depend on the name alone, so vectors stay comparable when the graph grows.
+    Every account starts with a random direction and turns, hop after hop, to the mean direction
+    of itself and its neighbours (Rychalska et al., 2021). Tight circles soon agree, while more
+    hops would let the whole graph blur. A hop costs one join, and no model has to fit into one
+    machine. The start depends on the name alone, so vectors stay comparable as the graph grows.
     """
-    if dimensions < 1 or not hop_weights:
-        raise ValueError("an embedding needs at least one dimension and one hop")
+    if dimensions < 1:
+        raise ValueError("an embedding needs at least one dimension")
     graph = number_vertices(undirected_links(edges))
     loops = graph.vertices.frame.selectExpr("node AS src", "node AS dst")
-    arcs = both_ways(graph.edges).select("src", "dst").union(loops)
-    degrees = graph.vertices.select("node", "in_rows + out_rows + 1D AS degree")
-    shares = join_both_ends(arcs, degrees).selectExpr("src", "dst", "pow(src_degree * dst_degree, -0.5) AS share")
+    arcs = checkpoint(both_ways(graph.edges).select("src", "dst").union(loops))
     axes = [f"x{i}" for i in range(dimensions)]
 
-    def signs(weight: float) -> DataFrame:
-        values = [f"IF(xxhash64(name, {seed:d}, '{x}') < 0, -1, 1) * {weight!r}D AS {x}" for x in axes]
-        return graph.vertices.frame.selectExpr("node", *values)
-
-    # Horner's scheme: w1 A r + w2 A A r + ... = A (w1 r + A (w2 r + ...)).
-    with Flow(checkpoint(shares), graph.vertices.rows) as flow:
-        state = signs(hop_weights[-1])
-        for weight in reversed(hop_weights[:-1]):
-            state = flow.step(state, plus=signs(weight))
-        state = flow.advance(state, 1)
-    length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS length"
-    unit = "transform(vector, x -> float(coalesce(try_divide(x, length), 0))) AS embedding"
-    vectors = state.selectExpr("node", f"array({', '.join(axes)}) AS vector", length)
-    return graph.with_names(vectors.selectExpr("node", unit))
+    directions = [f"xxhash64(name, {seed:d}, '{x}') / pow(2, 63) AS {x}" for x in axes]
+    vectors = _unit_length(graph.vertices.frame.selectExpr("node", *directions), axes)
+    with Flow(arcs.withColumn("share", F.lit(1.0)), graph.vertices.rows) as flow:
+        for _ in range(hops):
+            vectors = checkpoint(_unit_length(flow.step(vectors), axes))
+    embedding = f"CAST(array({', '.join(axes)}) AS ARRAY<FLOAT>) AS embedding"
+    return graph.with_names(vectors.selectExpr("node", embedding))
 
 
 def similar_accounts(embeddings: DataFrame, account: str, k: int = 10) -> DataFrame:
@@ -61,3 +45,10 @@ def similar_accounts(embeddings: DataFrame, account: str, k: int = 10) -> DataFr
     others = embeddings.where(F.col("node") != account).withColumn("wanted", wanted)
     scored = others.selectExpr("node", f"{cosine} AS similarity").dropna()
     return top_rows(scored, [F.desc("similarity"), "node"], k)
+
+
+def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    squares = ", ".join(f"{x} * {x}" for x in axes)
+    length = f"sqrt(aggregate(array({squares}), 0D, (total, x) -> total + x)) AS length"
+    scaled = [f"{x} / greatest(length, 1e-300) AS {x}" for x in axes]
+    return vectors.selectExpr("*", length).selectExpr("node", *scaled)

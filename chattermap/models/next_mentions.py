@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.functions.text import first_mention, strict_mentions
 from chattermap.functions.times import epoch_second
 from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import both_ways, distinct_links, links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
-from chattermap.plans.joins import join_lookup
+from chattermap.plans.joins import join_both_ends, join_lookup
 from chattermap.plans.ordering import each_position, number_rows, top_per_group
 
 # A tie is close if it makes up this share of an account's mentions. Hubs have no close ties.
@@ -32,9 +32,9 @@ _PAIR = ["src", "dst"]
 class Mixture(NamedTuple):
     """How often a new target is picked in each way."""
 
-    fame: float
-    contact: float
-    introduction: float
+    fame: float = 1 / 3
+    contact: float = 1 / 3
+    introduction: float = 1 / 3
 
 
 class Forecast(NamedTuple):
@@ -45,42 +45,44 @@ class Forecast(NamedTuple):
 
 
 def mention_history(posts: DataFrame) -> DataFrame:
-    """Per ``(src, dst)``: the ``posts`` that mention it, whether it ``is_link`` and ``since`` when."""
+    """Per ``(src, dst)``: its number of ``posts``, whether it ``is_link``, and ``since`` when."""
     named = posts.where("contains(text, '@')").select(
         F.col("twitter_username").alias("src"),
         epoch_second("create_time").alias("second"),
         first_mention("text").alias("target"),
         strict_mentions("text").alias("handles"),
     )
-    pairs = links(named.selectExpr("*", "explode(array_union(handles, array(target))) AS dst"))
-    facts = ["count(*) AS posts", "bool_or(dst = target) AS is_link", "min(IF(dst = target, second, NULL)) AS since"]
-    return checkpoint(pairs.groupBy(_PAIR).agg(*map(F.expr, facts)))
+    history = aggregate(
+        links(named.selectExpr("*", "explode(array_union(handles, array(target))) AS dst")),
+        _PAIR,
+        posts="count(*)",
+        is_link="bool_or(dst = target)",
+        since="min(IF(dst = target, second, NULL))",
+    )
+    return checkpoint(history)
 
 
 def fit_mixture(history: DataFrame) -> Mixture:
-    """The mixture, from a grid, under which the newest links are most likely; even if none tell."""
-    cutoff = F.lit(history.agg(F.percentile_approx("since", HISTORY_SHARE)).first()[0])
-    is_new = F.coalesce(F.col("since") > cutoff, F.lit(False))
+    """The mixture on a grid that makes the newest links most likely; an even one without any."""
+    cutoff = history.agg(F.percentile_approx("since", HISTORY_SHARE)).first()[0]
+    is_new = F.coalesce(F.col("since") > F.lit(cutoff), F.lit(False))
     earlier, new_links = history.where(~is_new), history.where(is_new).select(_PAIR)
-    explained = new_links.join(_personal_evidence(earlier), _PAIR, "left").fillna(0.0)
-    examples = join_lookup(explained, _fame(_accounts(earlier.where("is_link"))), "dst")
+    evidence = new_links.join(_personal_evidence(earlier), _PAIR, "left")
+    examples = _with_fame(evidence, _accounts(earlier.where("is_link")))
 
     steps = _GRID_STEPS
-    grid = [(a, b, steps - a - b) for a in range(1, steps) for b in range(1, steps - a)]
-    mixtures = f"inline(array({', '.join(f'({a}, {b}, {c})' for a, b, c in grid)})) AS (a, b, c)"
-    best = (
-        examples.where("fame + contact + introduction > 0")
-        .selectExpr("*", mixtures)
-        .groupBy("a", "b", "c")
-        .agg(F.expr("round(sum(ln(a * fame + b * contact + c * introduction)), 6) AS likelihood"))
-        .orderBy(F.desc("likelihood"), "a", "b")
-        .first()
+    grid = [f"({a}, {b}, {steps - a - b})" for a in range(1, steps) for b in range(1, steps - a)]
+    tried = examples.where("fame + contact + introduction > 0").selectExpr(
+        "*", f"inline(array({', '.join(grid)})) AS (a, b, c)"
     )
-    return Mixture(*(part / steps for part in best[:3])) if best else Mixture(1 / 3, 1 / 3, 1 / 3)
+    likelihood = "round(sum(ln(a * fame + b * contact + c * introduction)), 6)"
+    fits = aggregate(tried, ["a", "b", "c"], likelihood=likelihood)
+    best = fits.orderBy(F.desc("likelihood"), "a", "b").first()
+    return Mixture(best.a / steps, best.b / steps, best.c / steps) if best else Mixture()
 
 
 def forecast_mentions(history: DataFrame, mixture: Mixture, k: int = 10) -> Forecast:
-    """For each author with a link, the ``k`` likeliest names they have no link to, by ``position``.
+    """For each author with a link, the ``k`` likeliest linked names that they have no link to.
 
     Every eligible name takes part: one without personal evidence scores by fame alone, so it can
     be chosen only if it is among the author's ``k`` most famous eligible names.
@@ -88,14 +90,9 @@ def forecast_mentions(history: DataFrame, mixture: Mixture, k: int = 10) -> Fore
     known = history.where("is_link").select(_PAIR)
     accounts = _accounts(known)
     baseline = checkpoint(_most_famous(known, accounts, k))
-    candidates = (
-        union_all([_personal_evidence(history), baseline.select(_PAIR)])
-        .groupBy(_PAIR)
-        .agg(*(F.zeroifnull(F.sum(way)).alias(way) for way in ("contact", "introduction")))
-        .join(known, _PAIR, "left_anti")
-    )
+    candidates = _personal_evidence(history).join(baseline.select(_PAIR), _PAIR, "full")
+    scored = _with_fame(candidates.join(known, _PAIR, "left_anti"), accounts)
     chance = sum(F.col(way) * share for way, share in mixture._asdict().items())
-    scored = join_lookup(checkpoint(candidates), _fame(accounts), "dst")
     best = top_per_group(scored, ["src"], [chance.cast("float").desc(), "dst"], k)
     return Forecast(best.select(baseline.columns), baseline)
 
@@ -103,7 +100,7 @@ def forecast_mentions(history: DataFrame, mixture: Mixture, k: int = 10) -> Fore
 def count_hits(later_edges: DataFrame, **predictions: DataFrame) -> DataFrame:
     """One row that tells, under each keyword, how many of its pairs are among the later edges."""
     marked = [pairs.select(*_PAIR, F.lit(1).alias(name)) for name, pairs in predictions.items()]
-    hits = union_all(marked).join(distinct_links(later_edges), _PAIR, "left_semi")
+    hits = join_lookup(union_all(marked), distinct_links(later_edges), _PAIR, "left_semi")
     return hits.agg(*(F.count(name).alias(name) for name in predictions))
 
 
@@ -111,15 +108,19 @@ def _accounts(known: DataFrame) -> Snapshot:
     return snapshot(vertex_degrees(known).fillna(0), links="sum(in_degree)")
 
 
-def _fame(accounts: Snapshot) -> Snapshot:
-    return accounts.select("node AS dst", f"in_degree / {accounts.measures['links'] or 1} AS fame")
+def _with_fame(pairs: DataFrame, accounts: Snapshot) -> DataFrame:
+    """Keep the pairs from an author with a link to a linked name, and add that name's fame."""
+    ends = join_both_ends(checkpoint(pairs.fillna(0.0)), accounts).where("src_out_degree > 0")
+    fame = F.col("dst_in_degree") / F.lit(accounts.measures["links"])
+    return ends.select(*pairs.columns, fame.alias("fame"))
 
 
 def _most_famous(known: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
-    """An author reads one ranking of all names, deep enough to get past themself and their links."""
+    """Each author reads one ranking of all names, far enough to pass themself and their links."""
     ranking = number_rows(accounts.frame, [], [F.desc("in_degree"), "node"], "place")
     authors = accounts.frame.where("out_degree > 0")
-    places = each_position(authors.selectExpr("node AS src", f"out_degree + {k + 1:d} AS depth"), "depth", "place")
+    depths = authors.select(F.col("node").alias("src"), (F.col("out_degree") + k + 1).alias("n"))
+    places = each_position(depths, "n", "place")
     offered = links(join_lookup(places, ranking.selectExpr("place", "node AS dst"), "place"))
     eligible = offered.join(known, _PAIR, "left_anti")
     return top_per_group(eligible, ["src"], ["place"], k).select("src", "position", "dst")
@@ -127,12 +128,11 @@ def _most_famous(known: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
 
 def _personal_evidence(history: DataFrame) -> DataFrame:
     """The chances ``contact`` and ``introduction`` of the pairs for which one is not zero."""
-    ties = checkpoint(both_ways(history).groupBy(_PAIR).agg(F.sum("posts").alias("posts")))
-    totals = ties.groupBy("src").agg(F.sum("posts").alias("total"))
-    shares = checkpoint(join_lookup(ties, totals, "src").selectExpr(*_PAIR, "posts / total AS contact"))
+    ties = checkpoint(aggregate(both_ways(history), _PAIR, posts="sum(posts)"))
+    totals = aggregate(ties, ["src"], total="sum(posts)")
+    shares = join_lookup(ties, totals, "src").selectExpr(*_PAIR, "posts / total AS contact")
+    shares = checkpoint(shares)
     close = shares.where(F.col("contact") >= CLOSE_TIE_SHARE).toDF("via", "dst", "onward")
-    introduced = join_lookup(shares.withColumnRenamed("dst", "via"), close, "via").selectExpr(
-        *_PAIR, "contact * onward AS introduction"
-    )
-    ways = links(union_all([shares, introduced])).groupBy(_PAIR)
-    return ways.agg(F.sum("contact").alias("contact"), F.sum("introduction").alias("introduction"))
+    paths = join_lookup(shares.withColumnRenamed("dst", "via"), close, "via")
+    ways = union_all([shares, paths.selectExpr(*_PAIR, "contact * onward AS introduction")])
+    return aggregate(links(ways), _PAIR, contact="sum(contact)", introduction="sum(introduction)")

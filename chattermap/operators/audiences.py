@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import distinct_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, join_many_to_many
@@ -24,13 +25,15 @@ def similar_audiences(edges: DataFrame, threshold: float = 0.5, min_size: int =
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     members = _sorted_audiences(edges, min_size)
-    candidates = snapshot(_candidates(members, threshold))
-    smaller = join_many_to_many(members.select("dst AS small", "src"), candidates, ["small"])
-    shared = join_lookup(smaller, members.select("dst AS large", "src"), ["large", "src"], "left_semi")
-    scored = shared.groupBy(_PAIR).count().selectExpr(
+    candidates = checkpoint(_candidates(members.frame, threshold))
+    of_small = members.frame.selectExpr("dst AS small", "src")
+    of_large = members.select("dst AS large", "src")
+    probes = join_many_to_many(of_small, candidates, ["small"])
+    shared = join_lookup(probes, of_large, ["large", "src"], "left_semi")
+    scored = aggregate(shared, _PAIR, overlap="count(*)").selectExpr(
         "least(large, small) AS node_a",
         "greatest(large, small) AS node_b",
-        "count / (large_size + small_size - count) AS similarity",
+        "overlap / (large_size + small_size - overlap) AS similarity",
     )
     return scored.where(F.col("similarity") >= threshold)
 
@@ -38,43 +41,40 @@ def similar_audiences(edges: DataFrame, threshold: float = 0.5, min_size: int =
 def _sorted_audiences(edges: DataFrame, min_size: int) -> Snapshot:
     """The links to large enough audiences, with the audience's size and the author's position."""
     links = checkpoint(distinct_links(edges))
-    sizes = links.groupBy("dst").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = aggregate(links, ["dst"], size="count(*)").where(F.col("size") >= min_size)
     members = checkpoint(join_lookup(links, sizes, "dst"))
-    weighed = join_lookup(members, members.groupBy("src").agg(F.count("*").alias("targets")), "src")
+    weighed = join_lookup(members, aggregate(members, ["src"], targets="count(*)"), "src")
     ordered = number_rows(weighed, ["dst"], ["targets", "src"])
     # An author with a single target takes up a position but cannot be shared.
     return snapshot(ordered.where("targets > 1").drop("targets"))
 
 
-def _candidates(members: Snapshot, threshold: float) -> DataFrame:
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs that meet often enough among their first members.
 
     Looking a tenth further into each audience, and asking for as many more meetings, keeps two
     large audiences from being compared because of a few chance members (Wang et al., 2012).
     """
 
-    def first_members(role: str, least_shared: float) -> Snapshot:
+    def first_members(role: str, least_shared: float) -> DataFrame:
         size = F.col("size")
         length = size - F.ceil(size * least_shared - 1e-9) + _meetings(size)
         rows = members.where(F.col("position") <= length)
-        return rows.select("src", f"dst AS {role}", f"size AS {role}_size")
+        return rows.selectExpr("src", f"dst AS {role}", f"size AS {role}_size")
 
     large = first_members("large", threshold)
     small = first_members("small", 2 * threshold / (1 + threshold))
+    least_overlap = F.floor(F.col("large_size") * threshold)
     return (
         join_many_to_many(large, small, ["src"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") / F.col("large_size") >= threshold)
         .groupBy(_PAIR)
         .count()
-        .where(F.col("count") >= F.least(_meetings(F.col("small_size")), _least_overlap(threshold)))
+        .where(F.col("count") >= F.least(_meetings(F.col("small_size")), least_overlap))
         .drop("count")
     )
 
 
 def _meetings(size: Column) -> Column:
     return F.floor(size / 10) + 1
-
-
-def _least_overlap(threshold: float) -> Column:
-    return F.floor(F.col("large_size") * threshold)

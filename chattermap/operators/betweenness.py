@@ -5,68 +5,129 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.mentions import both_ways, links
-from chattermap.operators.numbering import number_vertices
-from chattermap.operators.traversal import Search
+from chattermap.operators.numbering import NumberedGraph, number_vertices
 from chattermap.plans.adjacency import Adjacency
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
-from chattermap.plans.joins import shuffle_partitions
-from chattermap.plans.ordering import top_per_group
-from chattermap.sources.tables import no_rows
+from chattermap.plans.joins import join_lookup
+from chattermap.plans.ordering import top_rows
 
-_SEARCH = ["pivot", "outward"]
+_PLACE = ["pair", "forward", "node"]
 
 
-def approx_betweenness(edges: DataFrame, pivots: int = 192, seed: int = 0) -> DataFrame:
-    """Estimate each vertex's share of all shortest paths between two other vertices.
+def approx_betweenness(edges: DataFrame, samples: int = 2000, seed: int = 0) -> DataFrame:
+    """Estimate each vertex's share of the shortest paths between all ordered pairs of others.
 
-    Full searches run forward from ``pivots`` random sources and backward from as many targets,
-    all in the same joins, and their dependencies are accumulated level by level (Brandes, 2001).
-    A path counts the more for a vertex the farther that is from the pivot, which keeps a pivot's
-    neighbours from being overrated (Geisberger et al., 2008). The error falls with the square
-    root of ``pivots`` whatever the graph's size; if they cover all vertices, there is none.
+    All shortest paths are found for ``samples`` random pairs. Each pair is searched from both
+    ends, always advancing the end that has fewer edges to follow (Borassi and Natale, 2016). The
+    two ends tend to meet at a hub without expanding it, so a search touches only a small part of
+    the graph. The standard error at betweenness b is at most sqrt(b / samples) for a graph of any
+    size, and a graph with no more pairs than that is computed exactly.
     """
-    spark = edges.sparkSession
     graph = number_vertices(edges.select("src", "dst").dropna())
-    arcs = both_ways(links(graph.edges).select("src", "dst"))
-    arcs = checkpoint(arcs.repartition(shuffle_partitions(spark), "dst"))
-    eligible = snapshot(
-        arcs.selectExpr("src AS pivot", "forward AS outward").distinct(),
-        sources="count_if(outward)",
-        targets="count_if(NOT outward)",
+    sources, targets = graph.vertices.frame.selectExpr(
+        "count_if(out_rows > 0)", "count_if(in_rows > 0)"
+    ).first()
+    drawn = min(samples, sources * targets)
+    if not drawn:
+        return graph.vertices.frame.selectExpr("name AS node", "0D AS betweenness")
+
+    ends = _draw_pairs(graph, min(sources, drawn), min(targets, drawn), drawn, seed)
+    steps = _search_from_both_ends(graph, ends)
+    inner = _path_shares(ends, steps).join(ends.join_side, ["pair", "node"], "left_anti")
+
+    all_pairs = max(graph.vertices.rows * (graph.vertices.rows - 1), 1)
+    estimate = F.least(F.sum("share") * (sources * targets / drawn / all_pairs), F.lit(1.0))
+    estimates = inner.groupBy("node").agg(estimate.alias("betweenness"))
+    return graph.with_names(estimates).fillna(0.0, "betweenness")
+
+
+def _draw_pairs(graph: NumberedGraph, sources: int, targets: int, drawn: int, seed: int) -> Snapshot:
+    """Both ends of ``drawn`` different pairs, among that many random sources and targets."""
+    pairs = graph.edges.sparkSession.range(drawn).toDF("pair")
+
+    def end(forward: bool, degree: str, count: int, choice: str) -> DataFrame:
+        shuffled = [F.xxhash64(F.lit(seed), F.lit(forward), "node")]
+        pool = top_rows(graph.vertices.frame.where(f"{degree} > 0"), shuffled, count)
+        chosen = pairs.selectExpr("pair", f"pmod({choice}, {count}) + 1 AS position")
+        return chosen.join(pool, "position").selectExpr(
+            "pair", f"{forward} AS forward", "node", "1D AS paths", f"{degree} AS onward"
+        )
+
+    # Each time a source comes up again, it takes the next target after its own random first one.
+    next_target = f"pair DIV {sources} + hash({seed:d}, pair % {sources})"
+    starts = end(True, "out_rows", sources, "pair")
+    return snapshot(starts.union(end(False, "in_rows", targets, next_target)))
+
+
+def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
+    """All steps from a ``parent``, with its shortest ``paths``, to a ``node`` one hop farther."""
+    degrees = graph.vertices.select("node AS dst", "in_rows", "out_rows")
+    arcs = join_lookup(both_ways(links(graph.edges)), degrees, "dst").selectExpr(
+        "src", "dst", "forward", "IF(forward, out_rows, in_rows) AS onward"
     )
-    chosen = top_per_group(eligible.frame, ["outward"], [F.xxhash64(F.lit(seed), *_SEARCH)], pivots)
-    seeds = chosen.selectExpr(*_SEARCH, "pivot AS node", "1D AS paths")
-
-    with Adjacency(arcs) as adjacency:
-        carry = ["sum(paths) AS paths"]
-        levels = list(Search(adjacency, seeds, _SEARCH, carry, along="forward = outward"))
-        dependencies = [no_rows(spark, "node long, outward boolean, dependency double")]
-        deeper = None
-        for level in reversed(levels):
-            deeper = _with_credit(adjacency, level, deeper)
-            dependencies.append(
-                deeper.frame.selectExpr("node", "outward", "credit * paths * distance AS dependency")
-            )
-
-    sources, targets = (max(eligible.measures[end] / pivots, 1.0) for end in ("sources", "targets"))
-    stands_for = F.when(F.col("outward"), sources).otherwise(targets)
-    pairs = float(max(graph.vertices.rows * (graph.vertices.rows - 1), 1))
-    share = F.least(F.sum(F.col("dependency") * stands_for) / pairs, F.lit(1.0))
-    shares = union_all(dependencies).groupBy("node").agg(share.alias("betweenness"))
-    return graph.with_names(shares).fillna(0.0, "betweenness")
-
-
-def _with_credit(adjacency: Adjacency, level: Snapshot, deeper: Snapshot | None) -> Snapshot:
-    """Add ``credit``: over all shortest paths onward from a vertex, 1 / (length * paths) summed."""
-    if deeper is None:
-        return level.select("*", "0D AS credit")
-    passed_back = (
-        adjacency.follow(deeper.select(*_SEARCH, "node", "credit + 1 / (paths * distance) AS credit"))
-        .where("forward != outward")
-        .selectExpr(*_SEARCH, "dst AS node", "credit")
+    step = ["pair", "forward", "dst AS node", "src AS parent", "paths", "onward"]
+    frontiers, visited, steps = _with_turn(ends.frame), ends.select(*_PLACE), []
+    with Adjacency(checkpoint(arcs), also_on=["forward"]) as adjacency:
+        while frontiers.rows or not steps:
+            moving = frontiers.where("forward = turn").select(*_PLACE, "paths")
+            arrivals = adjacency.follow(moving).selectExpr(*step)
+            taken = snapshot(arrivals.join(visited.join_side, _PLACE, "left_anti"))
+            steps.append(taken.frame)
+            visited = visited.union(taken.select(*_PLACE))
+            waiting = frontiers.frame.where("forward != turn")
+            frontiers = _with_turn(union_all([taken.frame, waiting]))
+    return checkpoint(union_all(steps).drop("onward").repartition("pair", "node"))
+
+
+def _with_turn(arrivals: DataFrame) -> Snapshot:
+    """The frontiers of the pairs that have neither met nor run dry, and whose ``turn`` it is."""
+    frontiers = aggregate(
+        arrivals,
+        ["pair", "node"],
+        forward="max(forward)",
+        paths="sum(paths)",
+        onward="max(onward)",
+        met="min(forward) != max(forward)",
+    )
+    work = aggregate(
+        frontiers,
+        ["pair"],
+        met="bool_or(met)",
+        ahead="sum(IF(forward, onward, 0))",
+        behind="sum(IF(forward, 0, onward))",
+    )
+    unfinished = work.where("NOT met AND ahead > 0 AND behind > 0")
+    # At most one row per sampled pair.
+    turns = F.broadcast(unfinished.selectExpr("pair", "ahead <= behind AS turn"))
+    return snapshot(frontiers.drop("met").join(turns, "pair"))
+
+
+def _path_shares(ends: Snapshot, steps: DataFrame) -> DataFrame:
+    """Per pair, the ``share`` of its shortest paths that passes through each ``node``.
+
+    Every such path crosses exactly one vertex that both ends reached. From there, ``credit`` (the
+    share that each single path to a vertex stands for) is handed back step by step to both ends.
+    """
+    meetings = aggregate(
+        union_all([ends.frame, steps]),
+        ["pair", "node"],
+        before="sum(IF(forward, paths, NULL))",
+        after="sum(IF(forward, NULL, paths))",
     )
-    totals = ["max(paths) AS paths", "max(distance) AS distance", "coalesce(sum(credit), 0) AS credit"]
-    credited = union_all([level.frame, passed_back]).groupBy(*_SEARCH, "node").agg(*map(F.expr, totals))
-    return snapshot(credited.where("paths IS NOT NULL"))
+    meetings = checkpoint(meetings.dropna())
+    totals = aggregate(meetings, ["pair"], total="sum(before * after)")
+    meetings = join_lookup(meetings, totals, "pair")
+
+    shares = [meetings.selectExpr("pair", "node", "before * after / total AS share")]
+    sides = "stack(2, true, after / total, false, before / total) AS (forward, credit)"
+    credits = snapshot(meetings.selectExpr("pair", "node", sides))
+    while credits.rows:
+        handed = join_lookup(steps, credits.select(*_PLACE, "credit"), _PLACE)
+        parents = handed.withColumn("node", F.col("parent"))
+        credits = snapshot(
+            aggregate(parents, _PLACE, credit="sum(credit)", share="sum(credit * paths)")
+        )
+        shares.append(credits.frame.select("pair", "node", "share"))
+    return union_all(shares)

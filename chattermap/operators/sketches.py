@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.functions.times import written_day
 from chattermap.operators.mentions import links, mention_posts
 from chattermap.operators.numbering import number_vertices
@@ -56,17 +57,19 @@ def approx_heavy_targets(posts: DataFrame, share: float = 0.005, error: float =
     """
     if not 0 < error < share:
         raise ValueError("the error must be positive and smaller than the share")
-    tracked, reported = math.ceil(8 / error), math.ceil(1 / (share - error))
-    partial = (
-        mention_posts(posts)
-        .dropna(subset="dst")
-        .groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
-        .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("n"))
+    tracked, reported = math.ceil(8 / error), math.ceil(1 / (share - error / 2))
+    partial = aggregate(
+        mention_posts(posts).dropna(subset="dst"),
+        [F.pmod(F.spark_partition_id(), _MERGE_GROUPS)],
+        sketch=f"approx_top_k_accumulate(dst, {tracked})",
+        total="count(*)",
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-    leaders = f"inline(approx_top_k_estimate(sketch, {min(reported, tracked)})) AS (target, mentions)"
-    heavy = F.col("mentions") >= F.col("n") * (share - error / 2)
-    return merged.selectExpr(leaders, "n").where(heavy).drop("n")
+    # Spark cannot combine zero sketches; under a constant key, it is then not asked to.
+    combined = f"approx_top_k_combine(sketch, {tracked})"
+    merged = aggregate(partial, [F.lit("all")], sketch=combined, total="sum(total)")
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * reported})) AS (target, mentions)"
+    heavy = F.col("mentions") >= F.col("total") * (share - error / 2)
+    return merged.selectExpr(leaders, "total").where(heavy).drop("total")
 
 
 def approx_reach(edges: DataFrame, hops: int = 5, precision: int = REACH_PRECISION) -> DataFrame:
@@ -84,4 +87,5 @@ def approx_reach(edges: DataFrame, hops: int = 5, precision: int = REACH_PRECISI
         for _ in range(1, hops):
             heard = adjacency.follow(sketches).selectExpr("dst AS node", "sketch")
             sketches = snapshot(merge_sketches(heard))
-    return graph.with_names(sketches.frame.selectExpr("node", "hll_sketch_estimate(sketch) AS reach"))
+    reach = F.hll_sketch_estimate("sketch").alias("reach")
+    return graph.with_names(sketches.frame.select("node", reach))

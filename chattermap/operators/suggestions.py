@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import both_ways, distinct_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, join_many_to_many
 from chattermap.plans.ordering import each_position, number_rows, top_per_group
 
-HUB_FRIENDS = 100
+HUB_FRIENDS = 128
 SHARED_HUBS = 8
 _PAIR = ["node", "candidate"]
 
@@ -26,42 +27,38 @@ def contact_suggestions(
     two settings decide only how the work is done.
     """
     links = checkpoint(distinct_links(edges))
-    friends = _friendships(links)
-    hubs = _largest_hubs(friends, hub_friends, shared_hubs)
-    followed = snapshot(friends.frame.join(hubs.join_side, ["node", "friend"], "left_anti"))
-    paths = join_many_to_many(followed, friends.select("friend", "node AS candidate"), ["friend"])
-    counts = paths.groupBy(_PAIR).agg(F.count("*").alias("shared_friends"))
+    mutual = both_ways(links).groupBy("src", "dst").count().where("count = 2")
+    friends = snapshot(mutual.selectExpr("src AS friend", "dst AS candidate"))
+    own_friends = friends.frame.toDF("friend", "node")
+
+    hubs = _largest_hubs(own_friends, hub_friends, shared_hubs)
+    followed = checkpoint(own_friends.join(hubs.join_side, ["node", "friend"], "left_anti"))
+    paths = join_many_to_many(followed, friends.frame, ["friend"])
+    counts = aggregate(paths, _PAIR, shared_friends="count(*)")
     if hubs.rows:
-        counts = _with_shared_hubs(counts, hubs, friends, links, k)
+        counts = _with_shared_hubs(counts, hubs.frame, friends, links, k)
     unlinked = counts.where("node != candidate").join(links.toDF(*_PAIR), _PAIR, "left_anti")
     best = top_per_group(unlinked, ["node"], [F.desc("shared_friends"), "candidate"], k)
     return best.select("node", "position", "candidate", "shared_friends")
 
 
-def _friendships(links: DataFrame) -> Snapshot:
-    mutual = both_ways(links).groupBy("src", "dst").count().where("count = 2")
-    return snapshot(mutual.selectExpr("src AS node", "dst AS friend"))
-
-
-def _largest_hubs(friends: Snapshot, hub_friends: int, shared_hubs: int) -> Snapshot:
+def _largest_hubs(own_friends: DataFrame, hub_friends: int, shared_hubs: int) -> Snapshot:
     """``(node, friend, position)`` for each account's largest hubs, in one order for all."""
-    sizes = friends.frame.groupBy("friend").count().where(F.col("count") > hub_friends)
-    with_hub = join_lookup(friends.frame, sizes, "friend")
+    sizes = own_friends.groupBy("friend").count().where(F.col("count") > hub_friends)
+    with_hub = join_lookup(own_friends, sizes, "friend")
     leading = top_per_group(with_hub, ["node"], [F.desc("count"), "friend"], shared_hubs)
     return snapshot(leading.drop("count"))
 
 
 def _with_shared_hubs(
-    counts: DataFrame, hubs: Snapshot, friends: Snapshot, links: DataFrame, k: int
+    counts: DataFrame, hubs: DataFrame, friends: Snapshot, links: DataFrame, k: int
 ) -> DataFrame:
     """Add the candidates that can lead through hubs alone, and count the hubs for all of them."""
-    in_order = F.expr("sort_array(collect_list(struct(position, friend))).friend AS hubs")
-    hub_lists = snapshot(hubs.frame.groupBy("node").agg(in_order))
+    in_order = "sort_array(collect_list(struct(position, friend))).friend"
+    hub_lists = snapshot(aggregate(hubs, ["node"], hubs=in_order))
     shortlisted = _shortlists(hub_lists.frame, friends, links, k).selectExpr("*", "0L")
-    candidates = checkpoint(
-        counts.union(shortlisted).groupBy(_PAIR).agg(F.sum("shared_friends").alias("followed"))
-    )
-    with_hubs = join_lookup(candidates, hub_lists, "node", "left")
+    candidates = aggregate(counts.union(shortlisted), _PAIR, followed="sum(shared_friends)")
+    with_hubs = join_lookup(checkpoint(candidates), hub_lists, "node", "left")
     counted = _count_hubs(with_hubs, friends, [*_PAIR, "followed"])
     return counted.selectExpr(*_PAIR, "followed + shared_hubs AS shared_friends")
 
@@ -75,13 +72,13 @@ def _shortlists(hub_lists: DataFrame, friends: Snapshot, links: DataFrame, k: in
     ``k`` places of each ranking, plus one for itself and one for each name it links to.
     """
     parts = "explode(transform(hubs, (hub, i) -> slice(hubs, 1, i + 1))) AS hubs"
-    readers = checkpoint(hub_lists.selectExpr("node", parts))
-    rankings = snapshot(readers.selectExpr("hubs", "element_at(hubs, -1) AS friend").distinct())
-    entries = join_many_to_many(friends.select("friend", "node AS candidate"), rankings, ["friend"])
+    readers = hub_lists.selectExpr("node", parts)
+    rankings = checkpoint(readers.selectExpr("hubs", "element_at(hubs, -1) AS friend").distinct())
+    entries = join_many_to_many(friends.frame, rankings, ["friend"])
     scored = _count_hubs(entries.drop("friend"), friends, ["hubs", "candidate"])
     ranked = number_rows(scored, ["hubs"], [F.desc("shared_hubs"), "candidate"])
 
-    depths = links.groupBy(F.col("src").alias("node")).agg((F.count("*") + k + 1).alias("depth"))
+    depths = aggregate(links, [F.col("src").alias("node")], depth=f"count(*) + {k + 1:d}")
     places = each_position(readers.join(depths, "node"), "depth")
     return join_lookup(places, ranked, ["hubs", "position"]).select(_PAIR)
 
@@ -89,6 +86,6 @@ def _shortlists(hub_lists: DataFrame, friends: Snapshot, links: DataFrame, k: in
 def _count_hubs(rows: DataFrame, friends: Snapshot, key: list[str]) -> DataFrame:
     """Per row, given by ``key``: how many of its ``hubs`` are friends of its ``candidate``."""
     probes = rows.selectExpr(*key, "explode_outer(hubs) AS friend")
-    known = friends.select("friend", "node AS candidate", "true AS shared")
+    known = friends.select("*", "true AS shared")
     tested = join_lookup(probes, known, ["friend", "candidate"], "left")
-    return tested.groupBy(key).agg(F.count("shared").alias("shared_hubs"))
+    return aggregate(tested, key, shared_hubs="count(shared)")

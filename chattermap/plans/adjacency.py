@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,15 @@ class Adjacency:
     A lost cache block is rebuilt from the stored edges. Use as a context manager.
 
     ``vertex_count`` is the promise that state which is not a snapshot has at most that many
-    rows, all of fixed-width columns.
+    rows, all of fixed-width columns. ``also_on`` names further columns in which an edge and the
+    state must agree.
     """
 
-    def __init__(self, edges: DataFrame, vertex_count: int | None = None):
+    def __init__(
+        self, edges: DataFrame, vertex_count: int | None = None, also_on: Sequence[str] = ()
+    ):
         self._edges = edges
+        self._on = ["src", *also_on]
         self._vertex_count = vertex_count
         self._hubs: HotKeys | None = None
         self._partitioned: DataFrame | None = None
@@ -42,7 +47,7 @@ class Adjacency:
         frame = state.frame if isinstance(state, Snapshot) else state
         senders = frame.withColumnRenamed("node", "src")
         if self._is_small(state):
-            return self._edges.join(F.broadcast(senders), "src")
+            return self._edges.join(F.broadcast(senders), self._on)
         if self._partitioned is None:
             self._partition()
         senders = self._hubs.replicate(senders).hint("merge")
@@ -57,7 +62,7 @@ class Adjacency:
         return fits_broadcast(state.sparkSession, size)
 
     def _partition(self) -> None:
-        self._hubs = HotKeys(self._edges, ["src"])
+        self._hubs = HotKeys(self._edges, self._on)
         keys = self._hubs.join_keys
         partitions = shuffle_partitions(self._edges.sparkSession)
         spread = self._hubs.split(self._edges).repartition(partitions, *keys)

@@ -16,10 +16,12 @@ from chattermap.functions.rows import quoted
 from chattermap.plans.checkpoints import Snapshot, snapshot
 
 HOT_KEY_ROWS_SETTING = "spark.chattermap.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 # Any key beyond the hottest thousand holds under a thousandth of the rows and is joined unsalted.
 MAX_SALTED_KEYS = 1000
 SALT = "_salt"
+# In a many-to-many join, the work for a key is the product of its rows on both sides.
+_HOT_ROWS_IF_MULTIPLIED = 2000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -36,24 +38,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class HotKeys:
     """The keys with very many rows in a table, and the salt that spreads them over tasks."""
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_task: int | None = None):
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], limit: int | None = None, salt: str = SALT
+    ):
         spark = rows.sparkSession
-        limit = min(hot_key_rows(spark), rows_per_task or hot_key_rows(spark))
-        partitions = shuffle_partitions(spark)
+        limit = limit or hot_key_rows(spark)
         kinds = dict(rows.dtypes)
         typed = ", ".join(f"try_cast({quoted(name)} AS {kinds[name]})" for name in on)
         fingerprint = f"xxhash64({typed})"
-        counts = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {limit}")
+        counts = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {limit:d}")
 
+        most_parts = 4 * shuffle_partitions(spark)
         by_parts = defaultdict(list)
         for key, size in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
-            by_parts[min(2 ** (size // limit).bit_length(), 4 * partitions)].append(f"{key}L")
+            by_parts[min(4 ** (size // limit).bit_length(), most_parts)].append(f"{key}L")
         cases = " ".join(
             f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {parts}"
             for parts, keys in by_parts.items()
         )
         self._parts = f"CASE {cases} ELSE 1 END" if cases else None
-        self.join_keys = [*on, SALT] if cases else list(on)
+        self._salt = salt
+        self.join_keys = [*on, salt] if cases else list(on)
 
     def __bool__(self) -> bool:
         return self._parts is not None
@@ -66,14 +71,14 @@ class HotKeys:
         """
         if not self:
             return rows
-        salt = f"CAST(pmod(xxhash64(spark_partition_id(), *), {self._parts}) AS INT)"
-        return rows.selectExpr("*", f"{salt} AS {SALT}")
+        part = f"CAST(pmod(xxhash64(spark_partition_id(), *), {self._parts}) AS INT)"
+        return rows.selectExpr("*", f"{part} AS {self._salt}")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the other side's rows of each hot key into all of its parts."""
         if not self:
             return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS {SALT}")
+        return rows.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS {self._salt}")
 
 
 def join_lookup(
@@ -91,7 +96,7 @@ def join_lookup(
 
 
 def join_both_ends(edges: DataFrame, vertices: Snapshot, how: str = "inner") -> DataFrame:
-    """Look up both ends of each edge by ``node``; a column ``x`` arrives as ``src_x``, ``dst_x``."""
+    """Look up both ends of each edge by ``node``; a column x arrives as src_x and dst_x."""
     values = [name for name in vertices.frame.columns if name != "node"]
     joined = edges
     for end in ("src", "dst"):
@@ -100,21 +105,15 @@ def join_both_ends(edges: DataFrame, vertices: Snapshot, how: str = "inner") ->
     return joined
 
 
-def join_many_to_many(
-    left: Snapshot, right: Snapshot, on: Sequence[str], rows_per_task: int = 2000
-) -> DataFrame:
-    """Inner join in which a key may be hot on either side; such a key becomes a grid of tasks."""
-    hot_left = HotKeys(left.frame, on, rows_per_task)
-    hot_right = HotKeys(right.frame, on, rows_per_task)
-    if not hot_left and not hot_right:
-        return left.frame.join(right.join_side, list(on))
-    row_salt = {SALT: "_row_salt"}
-    lefts = hot_right.replicate(hot_left.split(left.frame).withColumnsRenamed(row_salt))
-    rights = hot_right.split(hot_left.replicate(right.frame).withColumnsRenamed(row_salt))
-    salts = [name for name in (SALT, row_salt[SALT]) if name in lefts.columns]
-    # The output dwarfs the input, so keep Spark from merging partitions that merely look small.
-    partitions = shuffle_partitions(left.frame.sparkSession)
-    return lefts.repartition(partitions, *on, *salts).join(rights, [*on, *salts]).drop(*salts)
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of stored tables in which a hot key of either side becomes a grid of tasks."""
+    spark = left.sparkSession
+    limit = min(hot_key_rows(spark), _HOT_ROWS_IF_MULTIPLIED)
+    rows, columns = HotKeys(left, on, limit, "_row"), HotKeys(right, on, limit, "_column")
+    keys = list(dict.fromkeys([*rows.join_keys, *columns.join_keys]))
+    # The output can dwarf the input, so keep Spark from merging partitions that look small.
+    spread = columns.replicate(rows.split(left)).repartition(shuffle_partitions(spark), *keys)
+    return spread.join(rows.replicate(columns.split(right)), keys).drop("_row", "_column")
 
 
 def rows_in(stored: DataFrame, keys: Snapshot) -> DataFrame:
@@ -136,7 +135,8 @@ def unseen_rows(batch: Snapshot, stored: DataFrame, on: Sequence[str]) -> DataFr
     packed = _packed(on)
     present = stored.selectExpr(packed)
     if batch.is_small:
-        present = present.join(batch.select(packed).join_side, "_key", "left_semi")
+        # The keys found are some of the batch's own, so they are just as small.
+        present = F.broadcast(present.join(batch.select(packed).join_side, "_key", "left_semi"))
     return batch.frame.selectExpr("*", packed).join(present, "_key", "left_anti").drop("_key")
 
 
@@ -151,9 +151,11 @@ def _broadcast_or_salt(
 
 def _filter_by_keys(stored: DataFrame, keys: Snapshot, how: str) -> DataFrame:
     packed = _packed(keys.frame.columns)
-    return join_lookup(stored.selectExpr("*", packed), keys.select(packed), "_key", how).drop("_key")
+    keyed = stored.selectExpr("*", packed)
+    return join_lookup(keyed, keys.select(packed), "_key", how).drop("_key")
 
 
 def _packed(columns: Sequence[str]) -> str:
     """Inside a struct, null compares as equal to null."""
-    return f"struct({', '.join(map(quoted, columns))}) AS _key"
+    fields = ", ".join(f"{quoted(name)} AS k{i}" for i, name in enumerate(columns))
+    return f"struct({fields}) AS _key"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattermap.functions import times
 from chattermap.operators.mentions import mention_posts, timed_mentions
 from chattermap.plans.checkpoints import Snapshot, snapshot
-from chattermap.plans.joins import join_many_to_many, rows_in, unseen_rows
+from chattermap.plans.joins import join_many_to_many, unseen_rows
 from chattermap.sources.datasets import EDGES_SCHEMA
 from chattermap.streaming.job import StreamJob, first_arrivals
 
@@ -78,30 +78,16 @@ class AnsweredMentions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = times.HOUR):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        self._mentions = self.table("mentions", f"id bigint, {EDGES_SCHEMA}, second bigint, period bigint")
-        self._pairs = self.table("pairs", "mention_id bigint, answer_id bigint, delay_seconds bigint")
+        self._mentions = self.table("mentions", f"id bigint, {EDGES_SCHEMA}, second bigint")
+        self._pairs = self.table("pairs", "mention_id long, answer_id long, delay_seconds long")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        period = times.period_number("second", self._max_delay)
-        return first_arrivals(timed_mentions(stream).dropna()).withColumn("period", period)
+        return first_arrivals(timed_mentions(stream).dropna())
 
     def apply(self, batch: Snapshot, batch_id: int) -> None:
         self._mentions.write(batch_id, batch.frame)
-        # A new post may be a mention or an answer; its partners are at most one period away.
-        key = ["src", "dst", "period"]
-        wanted = snapshot(
-            batch.frame.selectExpr(
-                "dst AS src",
-                "src AS dst",
-                "explode(sequence(period - 1, period + 1)) AS period",
-                "id AS new_id",
-                "second AS new_second",
-            )
-        )
-        all_so_far = self._mentions.read(before=batch_id + 1)
-        partners = snapshot(rows_in(all_so_far, snapshot(wanted.frame.select(key).distinct())))
         pairs = (
-            join_many_to_many(wanted, partners, key)
+            self._near_opposites(batch.frame, self._mentions.read(before=batch_id + 1))
             .selectExpr(
                 "IF(second < new_second, id, new_id) AS mention_id",
                 "IF(second < new_second, new_id, id) AS answer_id",
@@ -110,7 +96,25 @@ class AnsweredMentions(StreamJob):
             .where(F.col("delay_seconds").between(1, self._max_delay))
             .distinct()
         )
-        self._pairs.write(batch_id, unseen_rows(snapshot(pairs), self._pairs.read(batch_id), pairs.columns))
+        written = self._pairs.read(before=batch_id)
+        self._pairs.write(batch_id, unseen_rows(snapshot(pairs), written, pairs.columns))
 
     def result(self) -> DataFrame:
         return self._pairs.read()
+
+    def _near_opposites(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """Join new posts, as mentions or answers, to opposite posts of about the same time."""
+        # The span in which a post can have partners lies within two periods of this length.
+        delay, length = self._max_delay, 2 * self._max_delay
+        earliest, latest = new.selectExpr("min(second)", "max(second)").first()
+        nearby = stored.where(F.col("second").between(earliest - delay, latest + delay))
+        first_period = f"floor((second - {delay:d}) / {length:d})"
+        wanted = new.selectExpr(
+            "dst AS src",
+            "src AS dst",
+            f"explode(array({first_period}, {first_period} + 1)) AS period",
+            "id AS new_id",
+            "second AS new_second",
+        )
+        placed = nearby.withColumn("period", times.period_number("second", length))
+        return join_many_to_many(placed, wanted, ["src", "dst", "period"])

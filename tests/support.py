@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chattermap.plans.joins import HOT_KEY_ROWS_SETTING
 from chattermap.sources.datasets import EDGES_SCHEMA, POSTS_SCHEMA, SCHEMAS
 
+LARGE_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "2"}
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -22,6 +27,39 @@ _SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands for a job being killed at a chosen point."""
+
+
+def stop(*arguments: object, **keywords: object) -> None:
+    raise Stop("stopped on purpose")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def write_datasets(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """A folder with all datasets; those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

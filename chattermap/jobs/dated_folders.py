@@ -18,9 +18,9 @@ from chattermap.sources.datasets import POST_COLUMNS, POSTS_SCHEMA
 from chattermap.sources.feed import parse_feed
 from chattermap.sources.tables import no_rows
 
-LOADED_SCHEMA = f"line_id bigint, {POSTS_SCHEMA}, received_date date"
-QUARANTINE_SCHEMA = "line_id bigint, payload string, status string, received_date date"
-SUMMARY_SCHEMA = "twitter_username string, n_posts bigint, likes bigint, likes_7d bigint, post_date date"
+LOADED_SCHEMA = f"line_id long, {POSTS_SCHEMA}, received_date date"
+QUARANTINE_SCHEMA = "line_id long, payload string, status string, received_date date"
+SUMMARY_SCHEMA = "twitter_username string, n_posts long, likes long, likes_7d long, post_date date"
 
 
 def load_feed(feed: DataFrame, posts_folder: str, quarantine_folder: str) -> None:
@@ -30,20 +30,21 @@ def load_feed(feed: DataFrame, posts_folder: str, quarantine_folder: str) -> Non
     dates of the load are searched for such lines.
     """
     lines = snapshot(
-        parse_feed(feed).withColumns(
-            {"received_date": F.to_date("received_at"), "payload": F.expr("IF(status = 'ok', NULL, payload)")}
-        ),
+        parse_feed(feed)
+        .withColumn("received_date", F.col("received_at").cast("date"))
+        .withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")),
         first="min(unix_date(received_date))",
         last="max(unix_date(received_date))",
     )
     if not lines.rows:
         return
-    dates = [F.date_from_unix_date(F.lit(lines.measures[end])) for end in ("first", "last")]
+    first, last = (F.date_from_unix_date(F.lit(lines.measures[end])) for end in ("first", "last"))
+    same_dates = F.col("received_date").between(first, last)
     for folder, schema, belongs in (
         (posts_folder, LOADED_SCHEMA, "status = 'ok'"),
         (quarantine_folder, QUARANTINE_SCHEMA, "status != 'ok'"),
     ):
-        stored = _read(feed.sparkSession, folder, schema).where(F.col("received_date").between(*dates))
+        stored = _read(feed.sparkSession, folder, schema).where(same_dates)
         unseen = unseen_rows(lines.where(belongs), stored, ["line_id"]).select(stored.columns)
         _by_date(unseen, "received_date").mode("append").parquet(folder)
 
@@ -58,7 +59,7 @@ def loaded_lines(spark: SparkSession, posts_folder: str, quarantine_folder: str)
 def write_daily_summary(
     posts: DataFrame, folder: str, dates: Collection[datetime.date] | None = None
 ) -> DataFrame:
-    """Write each author's daily activity, for all dates or the given ones; return the folder's rows.
+    """Write each author's daily activity, for all dates or some, and return the folder's rows.
 
     A date that is written replaces what the folder held for it; other dates stay untouched. A
     late post also changes the seven-day totals of the six dates after its own.

@@ -24,7 +24,8 @@ def append_and_update(
 ) -> DataFrame:
     """Append edges, bring the distances in line, and return the vertices that came closer."""
     edges = load_edges(added, edge_table)
-    closer = traversal.shortened_distances(edges, added, edges.sparkSession.table(distance_table), n_iter)
+    distances = edges.sparkSession.table(distance_table)
+    closer = traversal.shortened_distances(edges, added, distances, n_iter)
     upsert_table(distance_table, closer.selectExpr("node", "new_distance AS distance"), ["node"])
     return closer
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.jobs.updates import upsert_table
 from chattermap.operators.degrees import in_degrees
 from chattermap.operators.mentions import mention_edges
@@ -69,12 +69,12 @@ def refresh_graph(new_posts: DataFrame, edge_table: str, degree_table: str) -> D
     targets = snapshot(arrived.frame.select("dst").distinct())
     counted = in_degrees(rows_in(spark.table(edge_table), targets)).toDF("node", "new")
     stored = rows_in(spark.table(degree_table), targets.select("dst AS node")).toDF("node", "old")
-    compared = union_all([stored, counted]).groupBy("node").max("old", "new").toDF("node", "old", "new")
+    compared = aggregate(union_all([stored, counted]), ["node"], old="max(old)", new="max(new)")
     changed = snapshot(compared.where("old IS DISTINCT FROM new"))
     if changed.rows:
         upsert_table(degree_table, changed.frame.selectExpr("node", "new AS in_degree"), ["node"])
-    report = changed.frame.selectExpr("node", "zeroifnull(old) AS old_in_degree", "new AS new_in_degree")
-    return report.where("new_in_degree > old_in_degree")
+    risen = changed.frame.fillna(0, "old").where("new > old")
+    return risen.toDF("node", "old_in_degree", "new_in_degree")
 
 
 def _append_missing(edges: Snapshot, table: str) -> None:

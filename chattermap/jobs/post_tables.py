@@ -20,7 +20,8 @@ def deduplicate_posts(spark: SparkSession, table: str, side_table: str) -> DataF
     """
     posts = spark.table(table)
     tables.create_table(spark, side_table, posts.schema)
-    tables.append_query(_copies_beyond(posts.where("id IS NULL"), spark.table(side_table)), side_table)
+    unsaved = _copies_beyond(posts.where("id IS NULL"), spark.table(side_table))
+    tables.append_query(unsaved, side_table)
     return tables.replace_table(best_post_versions(posts), table)
 
 
@@ -41,6 +42,6 @@ def merge_feed(table: str, feed: DataFrame, action: str | None = None) -> DataFr
 
 def _copies_beyond(rows: DataFrame, held: DataFrame) -> DataFrame:
     """Like ``exceptAll``, except that the copies of one row are not all made by a single task."""
-    signed = rows.withColumn("_surplus", F.lit(1)).unionByName(held.withColumn("_surplus", F.lit(-1)))
-    surplus = signed.groupBy(rows.columns).agg(F.sum("_surplus").alias("_surplus"))
+    signed = rows.selectExpr("*", "1 AS _sign").unionByName(held.selectExpr("*", "-1 AS _sign"))
+    surplus = signed.groupBy(rows.columns).agg(F.sum("_sign").alias("_surplus"))
     return each_position(surplus.where("_surplus > 0"), "_surplus", "_copy").drop("_copy")

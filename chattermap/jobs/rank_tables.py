@@ -57,7 +57,8 @@ def resume_pagerank(
             steps = min(save_every, goal - done)
             state, done = flow.advance(state, steps), done + steps
             if done < n_iter:
-                tables.save_table(flow.named(state).withColumn("iteration", F.lit(done)), scratch[done])
+                scores = flow.named(state).withColumn("iteration", F.lit(done))
+                tables.save_table(scores, scratch[done])
                 drop_saved()
                 saved.append(done)
         if done == n_iter:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.rows import union_all
 from chattermap.jobs.rank_tables import store_pagerank
-from chattermap.operators import degrees, engagement, mentions, pagerank, popularity, search, triangles
+from chattermap.operators import (
+    degrees,
+    engagement,
+    mentions,
+    pagerank,
+    popularity,
+    search,
+    triangles,
+)
 from chattermap.sources import tables
 
 # What each analysis adds to the summary, as aggregates of its result, in the order they run.

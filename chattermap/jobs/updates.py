@@ -26,4 +26,5 @@ def upsert_table(
 ) -> DataFrame:
     """Apply ``upsert`` to a stored table and return the table."""
     stored = source.sparkSession.table(table)
-    return replace_table(upsert(stored.drop(action) if action else stored, source, on, action), table)
+    target = stored.drop(action) if action else stored
+    return replace_table(upsert(target, source, on, action), table)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions import times
+from chattermap.functions.rows import aggregate
 from chattermap.functions.text import LIVE_PHRASES, contains_all
 from chattermap.plans.checkpoints import snapshot
 from chattermap.plans.joins import join_lookup
@@ -27,12 +28,13 @@ def train_like_model(posts: DataFrame, folder: str) -> None:
     """
     known = posts.where("like_num >= 0").withColumn("label", F.log1p("like_num"))
     history = snapshot(
-        known.groupBy("twitter_username").agg(F.sum("label").alias("total"), F.count("*").alias("n")),
+        aggregate(known, ["twitter_username"], total="sum(label)", n="count(*)"),
         mean="coalesce(sum(total) / sum(n), 0)",
     )
     mean, total, n = history.measures["mean"], F.col("total"), F.col("n")
     level = (total - n * mean) / (n + PRIOR_POSTS)
-    history.frame.select("twitter_username", level.alias("level")).write.parquet(f"{folder}/authors")
+    levels = history.frame.select("twitter_username", level.alias("level"))
+    levels.write.parquet(f"{folder}/authors")
     if not history.rows:
         return
     level_of_others = (total - F.col("label") - (n - 1) * mean) / (n - 1 + PRIOR_POSTS)
@@ -56,7 +58,8 @@ def predict_likes(posts: DataFrame, folder: str) -> DataFrame:
 
 def _with_features(posts: DataFrame) -> DataFrame:
     text, day = F.col("text"), times.written_day("create_time")
-    turn_of_day = F.radians(F.pmod(times.epoch_second("create_time"), times.DAY) * (360 / times.DAY))
+    second_of_day = F.pmod(times.epoch_second("create_time"), times.DAY)
+    turn_of_day = F.radians(second_of_day * (360 / times.DAY))
     angle = F.col("_angle")
     features = [
         F.col("level"),

@@ -47,7 +47,8 @@ def train_live_classifier(texts: DataFrame, labels: DataFrame, folder: str) -> D
         examples="count_if(NOT held_out)",
         positives="count_if(label AND NOT held_out)",
     )
-    examples = _with_terms(labelled.frame.where("NOT held_out")).selectExpr("terms", "double(label)")
+    training = labelled.frame.where("NOT held_out")
+    examples = _with_terms(training).selectExpr("terms", "double(label) AS label")
     if vocabulary := _telling_terms(examples, **labelled.measures):
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         regression = LogisticRegression(regParam=0.01, elasticNetParam=0.5, maxIter=20)
@@ -67,7 +68,8 @@ def classify_texts(texts: DataFrame, folder: str) -> DataFrame:
     """Add ``probability`` and ``is_live`` by the stored model; 0 if no term told anything."""
     if folders.matching_paths(texts.sparkSession, f"{folder}/model"):
         scored = PipelineModel.load(f"{folder}/model").transform(_with_terms(texts))
-        chances = scored.select(*texts.columns, vector_to_array("probability")[1].alias("probability"))
+        chance = vector_to_array("probability")[1]
+        chances = scored.select(*texts.columns, chance.alias("probability"))
     else:
         chances = texts.withColumn("probability", F.lit(0.0))
     return chances.withColumn("is_live", F.col("probability") >= 0.5)
@@ -98,4 +100,5 @@ def _telling_terms(rows: DataFrame, examples: int, positives: int) -> list[str]:
 
 def _f1(predicted: Column) -> Column:
     actual = F.col("label")
-    return F.try_divide(2 * F.count_if(predicted & actual), F.count_if(predicted) + F.count_if(actual))
+    found = F.count_if(predicted & actual)
+    return F.try_divide(2 * found, F.count_if(predicted) + F.count_if(actual))

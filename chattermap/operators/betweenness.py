@@ -9,19 +9,21 @@ from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.mentions import both_ways, links
 from chattermap.operators.numbering import NumberedGraph, number_vertices
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
+from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables, snapshot
 from chattermap.plans.joins import join_lookup
-from chattermap.plans.ordering import top_rows
+from chattermap.plans.ordering import top_per_group, top_rows
 
-_PLACE = ["pair", "forward", "node"]
+# An end of a search with no more edges to follow than this does not wait for the other end.
+_CHEAP_STEP = 64
+_PLACE = ["pair", "forward", "node", "distance"]
 
 
 def approx_betweenness(edges: DataFrame, samples: int = 2000, seed: int = 0) -> DataFrame:
     """Estimate each vertex's share of the shortest paths between all ordered pairs of others.
 
     All shortest paths are found for ``samples`` random pairs. Each pair is searched from both
-    ends, always advancing the end that has fewer edges to follow (Borassi and Natale, 2016). The
-    two ends tend to meet at a hub without expanding it, so a search touches only a small part of
+    ends, of which the one with more edges to follow waits (Borassi and Natale, 2016). The two
+    ends tend to meet at a hub without expanding it, so a search touches only a small part of
     the graph. The standard error at betweenness b is at most sqrt(b / samples) for a graph of any
     size, and a graph with no more pairs than that is computed exactly.
     """
@@ -43,7 +45,9 @@ def approx_betweenness(edges: DataFrame, samples: int = 2000, seed: int = 0) ->
     return graph.with_names(estimates).fillna(0.0, "betweenness")
 
 
-def _draw_pairs(graph: NumberedGraph, sources: int, targets: int, drawn: int, seed: int) -> Snapshot:
+def _draw_pairs(
+    graph: NumberedGraph, sources: int, targets: int, drawn: int, seed: int
+) -> Snapshot:
     """Both ends of ``drawn`` different pairs, among that many random sources and targets."""
     pairs = graph.edges.sparkSession.range(drawn).toDF("pair")
 
@@ -52,7 +56,12 @@ def _draw_pairs(graph: NumberedGraph, sources: int, targets: int, drawn: int, se
         pool = top_rows(graph.vertices.frame.where(f"{degree} > 0"), shuffled, count)
         chosen = pairs.selectExpr("pair", f"pmod({choice}, {count}) + 1 AS position")
         return chosen.join(pool, "position").selectExpr(
-            "pair", f"{forward} AS forward", "node", "1D AS paths", f"{degree} AS onward"
+            "pair",
+            f"{forward} AS forward",
+            "node",
+            "0 AS distance",
+            "1D AS paths",
+            f"{degree} AS onward",
         )
 
     # Each time a source comes up again, it takes the next target after its own random first one.
@@ -62,72 +71,98 @@ def _draw_pairs(graph: NumberedGraph, sources: int, targets: int, drawn: int, se
 
 
 def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
-    """All steps from a ``parent``, with its shortest ``paths``, to a ``node`` one hop farther."""
+    """Every step taken, from a ``parent`` with that many shortest ``paths`` to a ``node``."""
     degrees = graph.vertices.select("node AS dst", "in_rows", "out_rows")
     arcs = join_lookup(both_ways(links(graph.edges)), degrees, "dst").selectExpr(
         "src", "dst", "forward", "IF(forward, out_rows, in_rows) AS onward"
     )
-    step = ["pair", "forward", "dst AS node", "src AS parent", "paths", "onward"]
-    frontiers, visited, steps = _with_turn(ends.frame), ends.select(*_PLACE), []
-    with Adjacency(checkpoint(arcs), also_on=["forward"]) as adjacency:
-        while frontiers.rows or not steps:
-            moving = frontiers.where("forward = turn").select(*_PLACE, "paths")
-            arrivals = adjacency.follow(moving).selectExpr(*step)
-            taken = snapshot(arrivals.join(visited.join_side, _PLACE, "left_anti"))
-            steps.append(taken.frame)
-            visited = visited.union(taken.select(*_PLACE))
-            waiting = frontiers.frame.where("forward != turn")
-            frontiers = _with_turn(union_all([taken.frame, waiting]))
-    return checkpoint(union_all(steps).drop("onward").repartition("pair", "node"))
-
-
-def _with_turn(arrivals: DataFrame) -> Snapshot:
-    """The frontiers of the pairs that have neither met nor run dry, and whose ``turn`` it is."""
-    frontiers = aggregate(
+    with (
+        scratch_tables(arcs.sparkSession) as store,
+        Adjacency(snapshot(arcs), also_on=["forward"]) as adjacency,
+    ):
+        visited = history = store(_with_next_moves(ends.frame.withColumn("spent", F.lit(False))))
+        while visited.rows:
+            earlier = visited.frame.withColumn("spent", F.expr("spent OR moves"))
+            visited = store(_with_next_moves(union_all([earlier, _steps(adjacency, visited)])))
+            history = history.union(visited)
+        return checkpoint(_steps(adjacency, snapshot(history.frame.where("moves"))))
+
+
+def _steps(adjacency: Adjacency, visited: Snapshot) -> DataFrame:
+    moving = visited.where("moves").select(*_PLACE, "paths")
+    arrival = ["dst AS node", "distance + 1 AS distance", "src AS parent"]
+    return adjacency.follow(moving).selectExpr("pair", "forward", *arrival, "paths", "onward")
+
+
+def _with_next_moves(arrivals: DataFrame) -> DataFrame:
+    """The visited vertices of the pairs that have neither met nor run dry, and which of them move.
+
+    ``spent`` tells whether a vertex's edges have been followed, and is null for a new arrival.
+    """
+    visited = aggregate(
         arrivals,
         ["pair", "node"],
+        met="min(forward) != max(forward)",
         forward="max(forward)",
-        paths="sum(paths)",
+        distance="min(distance)",
+        paths="coalesce(sum(IF(spent IS NULL, NULL, paths)), sum(paths))",
         onward="max(onward)",
-        met="min(forward) != max(forward)",
+        spent="coalesce(max(spent), false)",
     )
     work = aggregate(
-        frontiers,
+        visited,
         ["pair"],
-        met="bool_or(met)",
-        ahead="sum(IF(forward, onward, 0))",
-        behind="sum(IF(forward, 0, onward))",
+        has_met="bool_or(met)",
+        ahead="sum(IF(forward AND NOT spent, onward, 0))",
+        behind="sum(IF(forward OR spent, 0, onward))",
     )
-    unfinished = work.where("NOT met AND ahead > 0 AND behind > 0")
     # At most one row per sampled pair.
-    turns = F.broadcast(unfinished.selectExpr("pair", "ahead <= behind AS turn"))
-    return snapshot(frontiers.drop("met").join(turns, "pair"))
+    unfinished = F.broadcast(work.where("NOT has_met AND ahead > 0 AND behind > 0"))
+    is_cheaper = f"IF(forward, ahead, behind) <= greatest(least(ahead, behind), {_CHEAP_STEP})"
+    return visited.join(unfinished, "pair").selectExpr(
+        *_PLACE, "paths", "onward", "spent", f"NOT spent AND {is_cheaper} AS moves"
+    )
 
 
-def _path_shares(ends: Snapshot, steps: DataFrame) -> DataFrame:
-    """Per pair, the ``share`` of its shortest paths that passes through each ``node``.
+def _meetings(arrivals: DataFrame) -> DataFrame:
+    """The vertices of one level that all shortest paths of a pair cross, each path exactly one.
 
-    Every such path crosses exactly one vertex that both ends reached. From there, ``credit`` (the
-    share that each single path to a vertex stands for) is handed back step by step to both ends.
+    ``before`` and ``after`` count the paths from a vertex to the two ends, ``total`` all paths.
     """
-    meetings = aggregate(
-        union_all([ends.frame, steps]),
+    counted = aggregate(arrivals, _PLACE, paths="sum(paths)")
+    ahead, behind = "IF(forward, distance, NULL)", "IF(forward, NULL, distance)"
+    sides = aggregate(
+        counted,
         ["pair", "node"],
-        before="sum(IF(forward, paths, NULL))",
-        after="sum(IF(forward, NULL, paths))",
+        before=f"min_by(paths, {ahead})",
+        after=f"min_by(paths, {behind})",
+        length=f"min({ahead}) + min({behind})",
+        distance=f"min({ahead})",
     )
-    meetings = checkpoint(meetings.dropna())
-    totals = aggregate(meetings, ["pair"], total="sum(before * after)")
-    meetings = join_lookup(meetings, totals, "pair")
+    common = checkpoint(sides.dropna())
+    level = ["pair", "length", "distance"]
+    totals = aggregate(common, level, total="sum(before * after)")
+    first = top_per_group(totals, ["pair"], ["length", "distance"], 1).drop("position")
+    return join_lookup(common, first, level)
+
 
+def _path_shares(ends: Snapshot, steps: DataFrame) -> DataFrame:
+    """Per pair, the ``share`` of its shortest paths that passes through each ``node``.
+
+    From where the ends met, ``credit`` (the share that each single path to a vertex stands for)
+    is handed back step by step to both ends.
+    """
+    meetings = _meetings(union_all([ends.frame, steps]))
     shares = [meetings.selectExpr("pair", "node", "before * after / total AS share")]
-    sides = "stack(2, true, after / total, false, before / total) AS (forward, credit)"
-    credits = snapshot(meetings.selectExpr("pair", "node", sides))
-    while credits.rows:
+    sides = (
+        "stack(2, true, distance, after / total, false, length - distance, before / total)"
+        " AS (forward, distance, credit)"
+    )
+    credits = snapshot(meetings.selectExpr("pair", "node", sides), inner="count_if(distance > 1)")
+    while credits.measures["inner"]:
         handed = join_lookup(steps, credits.select(*_PLACE, "credit"), _PLACE)
-        parents = handed.withColumn("node", F.col("parent"))
-        credits = snapshot(
-            aggregate(parents, _PLACE, credit="sum(credit)", share="sum(credit * paths)")
-        )
+        parents = handed.withColumns({"node": F.col("parent"), "distance": F.expr("distance - 1")})
+        summed = aggregate(parents, _PLACE, credit="sum(credit)", share="sum(credit * paths)")
+        credits = snapshot(summed, inner="count_if(distance > 1)")
         shares.append(credits.frame.select("pair", "node", "share"))
     return union_all(shares)

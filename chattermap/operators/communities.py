@@ -2,44 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import both_ways, undirected_links
 from chattermap.operators.numbering import compose_labels, number_vertices
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables, snapshot
+from chattermap.plans.checkpoints import Snapshot, scratch_tables, snapshot
 from chattermap.plans.joins import join_both_ends, join_lookup
 
 _SWEEPS_PER_LEVEL = 4
 
 
-def mention_communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def mention_communities(edges: DataFrame, min_gain: float = 0.15) -> DataFrame:
     """Each linked name's ``community``, named after its smallest member, and its ``size``.
 
     Vertices move to the neighbouring community that raises modularity most; then each community
-    becomes one vertex of a smaller graph. That repeats until a level adds less than the share
-    ``min_gain`` to modularity; a level that lowers it is undone. Direction is ignored.
+    becomes one vertex of a smaller graph. Gains fall quickly from level to level, so that repeats
+    until a level adds less than the share ``min_gain``. A level that does harm is undone.
+    Direction is ignored. A vertex's *volume* is its number of link ends.
     """
     graph = number_vertices(undirected_links(edges))
     arcs = both_ways(graph.edges).selectExpr("src", "dst", "1L AS weight")
-    volumes = snapshot(
-        graph.vertices.frame.selectExpr("node", "double(in_rows + out_rows) AS volume"),
-        total="coalesce(sum(volume), 1)",
-    )
-    total = volumes.measures["total"]
+    volumes = graph.vertices.select("node", "double(in_rows + out_rows) AS volume")
+    total = 2.0 * max(graph.edge_rows, 1)
     merges, modularity = [], -1.0
     with scratch_tables(edges.sparkSession) as store:
         for level in count():
-            members = _move_vertices(arcs, volumes, total, level, store)
+            members = _move_vertices(arcs, volumes, total, level)
             labels = members.select("node", "label")
-            volumes = snapshot(_volumes(members.frame, "node", "volume"), squares="sum(volume * volume)")
+            merged = _label_volumes(members).toDF("node", "volume")
+            volumes = store(merged, squares="coalesce(sum(volume * volume), 0)")
             between = store(_contracted(arcs, labels), weight="coalesce(sum(weight), 0)")
-            expected = (volumes.measures["squares"] or 0) / total**2
-            reached = 1 - between.measures["weight"] / total - expected
+            inside = 1 - between.measures["weight"] / total
+            reached = inside - volumes.measures["squares"] / total**2
             if reached > modularity:
                 merges.append(labels)
             if not between.rows or reached - modularity <= min_gain * abs(reached):
@@ -48,43 +46,44 @@ def mention_communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
     return graph.named_groups(compose_labels(merges), "community").drop("label")
 
 
-def _move_vertices(
-    arcs: DataFrame, volumes: Snapshot, total: float, level: int, store: Callable[..., Snapshot]
-) -> Snapshot:
-    """Let all vertices choose their ``label`` at once, several times over.
+def _move_vertices(arcs: DataFrame, volumes: Snapshot, total: float, level: int) -> Snapshot:
+    """Start each vertex in a community of its own, and let all choose a ``label`` several times.
 
-    Two neighbours that chose at the same time could swap for ever. So communities are put in a
+    Two neighbours that choose at the same time could swap for ever. So communities are put in a
     random order, and moves go only down that order in one sweep and only up in the next.
     """
     # Over a weightless loop, a vertex hears of its own community even if no neighbour is in it.
     loops = volumes.frame.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume")
-    heard_by = join_lookup(arcs, volumes.select("node AS dst", "volume"), "dst").unionByName(loops)
-    others = "label_volume - IF(own, volume, 0)"
-    gain = f"weight - volume * ({others}) / {total!r}D"
-    members = volumes.select("node", "node AS label", "volume")
-    with Adjacency(store(heard_by).frame, volumes.rows) as adjacency:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            seed, direction = f"{level}, {sweep // 2}", "<>"[sweep % 2]
-            ties = checkpoint(
-                adjacency.follow(members.frame.drop("volume"))
-                .groupBy(F.col("dst").alias("node"), "volume", "label")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS own"))
-            )
-            choices = (
-                join_lookup(ties, _volumes(members.frame, "label", "label_volume"), "label")
-                .groupBy("node", "volume")
-                .agg(
-                    F.expr(f"max_by(label, struct({gain}, own, xxhash64({seed}, label))) AS best"),
-                    F.expr("max(IF(own, label, NULL)) AS label"),
-                )
-            )
+    to_listeners = join_lookup(arcs, volumes.select("node AS dst", "volume"), "dst")
+    announced = volumes.frame.selectExpr("node", "node AS label", "volume AS label_volume")
+    with Adjacency(snapshot(to_listeners.unionByName(loops))) as adjacency:
+        for sweep in range(1, _SWEEPS_PER_LEVEL + 1):
+            seed, direction = f"{level}, {(sweep + 1) // 2}", "<" if sweep % 2 else ">"
             allowed = f"xxhash64({seed}, best) {direction} xxhash64({seed}, label)"
-            members = snapshot(choices.selectExpr("node", f"IF({allowed}, best, label) AS label", "volume"))
+            choices = _best_labels(adjacency.follow(announced), total, seed)
+            chosen = f"IF({allowed}, best, label) AS label"
+            members = snapshot(choices.selectExpr("dst AS node", chosen, "volume"))
+            if sweep < _SWEEPS_PER_LEVEL:
+                labels = members.frame.drop("volume")
+                announced = join_lookup(labels, _label_volumes(members), "label")
     return members
 
 
-def _volumes(members: DataFrame, key: str, name: str) -> DataFrame:
-    return members.groupBy("label").sum("volume").toDF(key, name)
+def _best_labels(heard: DataFrame, total: float, seed: str) -> DataFrame:
+    """Per listener ``dst``: its ``label`` now, and the ``best`` one for modularity."""
+    ties = aggregate(
+        heard,
+        ["dst", "volume", "label", "label_volume"],
+        weight="sum(weight)",
+        own="bool_or(src = dst)",
+    )
+    gain = f"weight - volume * (label_volume - IF(own, volume, 0)) / {total!r}D"
+    best = f"max_by(label, struct({gain}, own, xxhash64({seed}, label)))"
+    return aggregate(ties, ["dst", "volume"], best=best, label="max(IF(own, label, NULL))")
+
+
+def _label_volumes(members: Snapshot) -> DataFrame:
+    return aggregate(members.frame, ["label"], label_volume="sum(volume)")
 
 
 def _contracted(arcs: DataFrame, labels: Snapshot) -> DataFrame:

@@ -6,9 +6,8 @@ from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import both_ways, links, undirected_links
 from chattermap.operators.numbering import compose_labels, number_vertices
@@ -36,8 +35,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
     with scratch_tables(spark) as store:
         for seed in count():
             merges.append(_first_within_two_hops(pairs, seed))
-            merged = join_both_ends(pairs, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-            remaining = store(undirected_links(merged))
+            merged = join_both_ends(pairs, merges[-1]).select("src_label", "dst_label")
+            remaining = store(undirected_links(merged.toDF("src", "dst")))
             if not remaining.rows:
                 break
             pairs = remaining.frame
@@ -61,7 +60,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
                 vertex_degrees(open_edges).dropna(),
                 busiest="max_by(node, double(in_degree) * out_degree)",
             ).select("node")
-            inner = store(join_both_ends(open_edges, passable))
+            inner = snapshot(join_both_ends(open_edges, passable))
             if not inner.rows:
                 break
             firsts = _first_ancestor_and_descendant(inner.frame, passable, seed, store)
@@ -70,7 +69,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
             alike = join_both_ends(inner.frame, firsts.where("ancestor != descendant")).where(
                 "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
             )
-            open_edges = snapshot(alike.select("src", "dst")).frame
+            remaining = store(alike.select("src", "dst"))
+            if not remaining.rows:
+                break
+            open_edges = remaining.frame
         labels = snapshot(union_all(settled))
 
     between = join_both_ends(graph.edges, labels, "left").selectExpr(
@@ -84,12 +86,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_within_two_hops(pairs: DataFrame, seed: int) -> Snapshot:
-    first = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+    first = f"min_by(label, xxhash64({seed}, label))"
     arcs = both_ways(pairs)
     adjacent = arcs.selectExpr("src AS node", "explode(array(src, dst)) AS label")
-    near = snapshot(adjacent.groupBy("node").agg(first))
+    near = snapshot(aggregate(adjacent, ["node"], label=first))
     heard = join_lookup(arcs, near.select("node AS src", "label"), "src").select("dst", "label")
-    return snapshot(near.frame.union(heard).groupBy("node").agg(first))
+    return snapshot(aggregate(near.frame.union(heard), ["node"], label=first))
 
 
 def _first_ancestor_and_descendant(
@@ -98,8 +100,8 @@ def _first_ancestor_and_descendant(
     """Pass the first known ``ancestor`` along the edges and ``descendant`` against them."""
 
     def first(name: str) -> str:
-        rank = f"IF({name} = {vertices.measures['busiest']}L, {-(2**63)}L, xxhash64({seed}, {name}))"
-        return f"min_by({name}, {rank})"
+        is_busiest = f"{name} = {vertices.measures['busiest']}L"
+        return f"min_by({name}, IF({is_busiest}, {-(2**63)}L, xxhash64({seed}, {name})))"
 
     # A vertex hears its own labels over a loop, so the state is read only once per hop.
     loops = vertices.frame.selectExpr("node AS src", "node AS dst")
@@ -111,13 +113,14 @@ def _first_ancestor_and_descendant(
     ]
     sides = ("ancestor", "descendant")
     moved = " OR ".join(f"{first(side)} != max(IF(own, {side}, NULL))" for side in sides)
-    firsts = [*(F.expr(f"{first(side)} AS {side}") for side in sides), F.expr(f"{moved} AS moved")]
+    firsts = {side: first(side) for side in sides}
 
     state = vertices.frame.selectExpr("node", "node AS ancestor", "node AS descendant")
-    with Adjacency(union_all([both_ways(edges), loops]), vertices.rows) as adjacency:
+    with Adjacency(snapshot(union_all([both_ways(edges), loops]))) as adjacency:
         for passes in count(1):
             for _ in range(_HOPS_PER_PASS):
-                state = adjacency.follow(state).selectExpr(*offers).groupBy("node").agg(*firsts)
+                heard = adjacency.follow(state).selectExpr(*offers)
+                state = aggregate(heard, ["node"], **firsts, moved=moved)
             stored = snapshot(state, moved="count_if(moved)").select("node", *sides)
             if not stored.measures["moved"]:
                 return stored

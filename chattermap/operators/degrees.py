@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import distinct_links
 
 
@@ -33,9 +34,8 @@ def degree_votes(edges: DataFrame) -> DataFrame:
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """Both degrees of each vertex in one pass; a degree is null if no edge is on that side."""
-    return degree_votes(edges).groupBy("node").agg(
-        F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree")
-    )
+    votes = degree_votes(edges)
+    return aggregate(votes, ["node"], in_degree="sum(in_degree)", out_degree="sum(out_degree)")
 
 
 def max_degrees(edges: DataFrame) -> DataFrame:

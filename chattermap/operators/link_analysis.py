@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from chattermap.operators.mentions import distinct_links
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import STEPS_PER_CHECKPOINT, Flow
-from chattermap.plans.checkpoints import checkpoint, snapshot
+from chattermap.plans.checkpoints import snapshot
 
 DAMPING = 0.85
 
 
-def damped_pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:
+def damped_pagerank(
+    edges: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4
+) -> DataFrame:
     """PageRank with restarts (Page et al., 1999); each score is within that relative tolerance.
 
     Vertices without links spread their score evenly, which only rescales the solution of
@@ -25,7 +27,7 @@ def damped_pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float
     graph = number_vertices(distinct_links(edges))
     restart = graph.vertices.frame.selectExpr("node", "1D AS total", "0D AS fresh")
     state = restart.withColumn("fresh", F.lit(1.0))
-    with Flow(checkpoint(graph.shares(damping)), graph.vertices.rows) as flow:
+    with Flow(snapshot(graph.shares(damping))) as flow:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = flow.step(state, plus=restart)
@@ -55,7 +57,7 @@ def personalized_pagerank(
     if not seeds.rows:
         return graph.with_names(state).limit(0)
     # A seed has two rows in the state: what came along links, and its part of the restarts.
-    with Flow(checkpoint(graph.shares(damping)), graph.vertices.rows + seeds.rows) as flow:
+    with Flow(snapshot(graph.shares(damping))) as flow:
         for _ in range(n_iter):
             arrived = snapshot(flow.step(state), mass="coalesce(sum(score), 0)")
             state = arrived.frame.union(spread_over_seeds(1 - arrived.measures["mass"]))
@@ -68,10 +70,10 @@ def hubs_and_authorities(edges: DataFrame, n_iter: int = 20) -> DataFrame:
     if n_iter < 1:
         raise ValueError("n_iter must be at least 1")
     graph = number_vertices(distinct_links(edges))
-    along = checkpoint(graph.edges.select("src", "dst")).withColumn("share", F.lit(1.0))
-    against = along.selectExpr("dst AS src", "src AS dst", "share")
+    along = snapshot(graph.edges.selectExpr("src", "dst", "1D AS share"))
+    against = along.select("dst AS src", "src AS dst", "share")
     hubs = graph.vertices.frame.selectExpr("node", "1D AS value")
-    with Flow(along, graph.vertices.rows) as forward, Flow(against, graph.vertices.rows) as backward:
+    with Flow(along) as forward, Flow(against) as backward:
         for done in range(1, n_iter):
             hubs = backward.step(forward.step(hubs))
             if done % 2 == 0:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import once
+from chattermap.functions.rows import aggregate, once
 from chattermap.functions.text import ascii_lower, first_mention, plain_handle, strict_mentions
 from chattermap.operators.engagement import timed_posts
 from chattermap.plans.checkpoints import checkpoint
@@ -59,12 +59,13 @@ def undirected_links(edges: DataFrame) -> DataFrame:
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each row as it is, with ``forward`` true, and with its ends swapped."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", *others)
+    directions = "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)"
+    return edges.selectExpr(directions, *others)
 
 
 def all_mention_edges(posts: DataFrame) -> DataFrame:
     """Links from every strict mention, ignoring ASCII case; ``weight`` counts their posts."""
-    handles = F.array_distinct(F.transform(strict_mentions("text"), ascii_lower))
+    handles = F.array_distinct(F.transform(strict_mentions("text"), F.lower))
     pairs = posts.where("contains(text, '@')").select(
         ascii_lower("twitter_username").alias("src"), F.explode(handles).alias("dst")
     )
@@ -79,17 +80,10 @@ def mention_target_audit(posts: DataFrame) -> DataFrame:
     roles = posts.select("twitter_username", first_mention("text").alias("target")).selectExpr(
         "stack(2, twitter_username, 1, 0, target, 0, 1) AS (name, wrote, mentions)"
     )
-    names = checkpoint(
-        roles.dropna(subset="name")
-        .groupBy("name")
-        .agg(F.sum("wrote").alias("wrote"), F.sum("mentions").alias("mentions"))
-        .withColumn("plain", plain_handle("name"))
-    )
-    owners = (
-        names.where("wrote > 0 AND plain != ''")
-        .groupBy("plain")
-        .agg(F.expr("min(struct(-wrote, name)).name AS owner"))
-    )
+    counts = aggregate(roles.dropna(), ["name"], wrote="sum(wrote)", mentions="sum(mentions)")
+    names = checkpoint(counts.withColumn("plain", plain_handle("name")))
+    authors = names.where("wrote > 0 AND plain != ''")
+    owners = aggregate(authors, ["plain"], owner="min(struct(-wrote, name)).name")
     return join_lookup(names.where("mentions > 0"), owners, "plain", "left").selectExpr(
         "name AS target",
         "mentions",

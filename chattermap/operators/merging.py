@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import quoted
-from chattermap.plans.checkpoints import Snapshot, snapshot
+from chattermap.functions.rows import aggregate, quoted, union_all
+from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, rows_in, rows_outside
 from chattermap.sources.datasets import POST_COLUMNS
 
@@ -29,25 +29,24 @@ def update_from(
     An assignment is a column or SQL text in which ``source.x`` is a column of the source and a
     plain name one of the target. Raises ``DuplicateKeyError`` if the source repeats a key.
     """
-    names = [on] if isinstance(on, str) else list(on)
-    keys = dict(on) if isinstance(on, Mapping) else dict(zip(names, names))
     if unknown := set(assignments) - set(target.columns):
         raise ValueError(f"the target has no column {', '.join(sorted(unknown))}")
     if "source" in target.columns:
         raise ValueError("the target must not have a column called source")
-    key_columns = [F.col(theirs).alias(ours) for ours, theirs in keys.items()]
-    keyed = source.select(*key_columns, F.struct("*").alias("source")).dropna(subset=names)
-    joined = join_lookup(target, _one_row_per_key(keyed, names), names, "left")
+    key = [on] if isinstance(on, str) else list(on)
+    source_key = on.values() if isinstance(on, Mapping) else key
+    renamed = [F.col(theirs).alias(ours) for ours, theirs in zip(key, source_key)]
+    changes = snapshot(source.select(*renamed, F.struct("*").alias("source")).dropna(subset=key))
+    _unique_keys(changes.frame, key)
 
-    def new_value(name: str) -> Column:
-        old = F.col(quoted(name))
-        if name not in assignments:
-            return old
-        value = assignments[name]
-        new = (F.expr(value) if isinstance(value, str) else value).cast(target.schema[name].dataType)
-        return F.when(F.isnotnull("source"), new).otherwise(old).alias(name)
+    def updated(name: str, value: Column | str) -> Column:
+        new = F.expr(value) if isinstance(value, str) else value
+        typed = new.cast(target.schema[name].dataType)
+        return F.when(F.isnotnull("source"), typed).otherwise(F.col(quoted(name)))
 
-    return joined.select(*map(new_value, target.columns))
+    columns = {name: updated(name, value) for name, value in assignments.items()}
+    joined = join_lookup(target, changes, key, "left")
+    return joined.withColumns(columns).select(*map(quoted, target.columns))
 
 
 def upsert(
@@ -58,17 +57,18 @@ def upsert(
     Null is a key like any other. If ``action`` is given, a column of that name tells of each row
     whether it was 'kept', 'updated' or 'inserted'.
     """
-    changes = _one_row_per_key(source.select(*map(quoted, target.columns)), on)
-    keys = changes.select(*map(quoted, on))
+    changes = checkpoint(source.select(*map(quoted, target.columns)))
+    keys = _unique_keys(changes, on)
     kept = rows_outside(target, keys)
     if action is None:
-        return kept.unionByName(changes.frame)
+        return kept.unionByName(changes)
     replaced = snapshot(rows_in(target.select(*on), keys).distinct())
-    return (
-        kept.withColumn(action, F.lit("kept"))
-        .unionByName(rows_in(changes.frame, replaced).withColumn(action, F.lit("updated")))
-        .unionByName(rows_outside(changes.frame, replaced).withColumn(action, F.lit("inserted")))
-    )
+    parts = {
+        "kept": kept,
+        "updated": rows_in(changes, replaced),
+        "inserted": rows_outside(changes, replaced),
+    }
+    return union_all(rows.withColumn(action, F.lit(name)) for name, rows in parts.items())
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -98,9 +98,10 @@ def latest_feed_posts(lines: DataFrame) -> DataFrame:
     return greatest_per_key(lines, ["id"], ["received_at", "line_id"]).select(*POST_COLUMNS)
 
 
-def _one_row_per_key(source: DataFrame, key: Sequence[str]) -> Snapshot:
-    stored = snapshot(source)
-    counts = stored.frame.groupBy(F.struct(*key).alias("key")).count()
-    if repeated := counts.where("count > 1").first():
-        raise DuplicateKeyError(f"the source has several rows for {repeated.key.asDict()}")
-    return stored
+def _unique_keys(source: DataFrame, key: Sequence[str]) -> Snapshot:
+    """The source's keys. Raises ``DuplicateKeyError`` if one occurs twice."""
+    keys = snapshot(aggregate(source, key, _copies="count(*)"), repeats="count_if(_copies > 1)")
+    if keys.measures["repeats"]:
+        example = keys.frame.where("_copies > 1").drop("_copies").first()
+        raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
+    return keys.select(*map(quoted, key))

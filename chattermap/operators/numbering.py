@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup
 
@@ -18,18 +19,23 @@ class NumberedGraph:
     """A graph whose vertices, null among them, have distinct 64-bit numbers.
 
     ``vertices`` has ``node`` (the number), ``name``, and the counts ``in_rows`` and ``out_rows``
-    of the edge rows that end and start there. ``edges`` has the numbers ``src`` and ``dst`` of
-    each distinct edge without a null end, and its ``copies``.
+    of the ``edge_rows`` input rows that end and start there. ``edges`` has the numbers ``src`` and
+    ``dst`` of each distinct edge without a null end, and its ``copies``.
     """
 
     vertices: Snapshot
     edges: DataFrame
+    edge_rows: int
 
     def with_names(self, values: DataFrame) -> DataFrame:
         """Every vertex with its row of ``values``, if any; ``node`` is its name again."""
         joined = self.vertices.frame.select("node", "name").join(values, "node", "left")
         return joined.drop("node").withColumnRenamed("name", "node")
 
+    def loops(self) -> DataFrame:
+        """An edge from each vertex to itself, over which it keeps its state in a loop's join."""
+        return self.vertices.frame.selectExpr("node AS src", "node AS dst")
+
     def shares(self, scale: float = 1.0) -> DataFrame:
         """The edges with their ``share`` of the rows that leave their source, times ``scale``."""
         senders = self.vertices.select("node AS src", "out_rows")
@@ -43,7 +49,7 @@ class NumberedGraph:
         """
         labelled = self.vertices.frame.join(labels, "node", "left")
         members = checkpoint(labelled.selectExpr("name AS node", "coalesce(label, node) AS label"))
-        groups = members.groupBy("label").agg(F.min("node").alias(group), F.count("*").alias("size"))
+        groups = aggregate(members, ["label"], **{group: "min(node)"}, size="count(*)")
         return join_lookup(members, groups, "label")
 
 
@@ -52,20 +58,20 @@ def number_vertices(edges: DataFrame) -> NumberedGraph:
 
     The numbers are checked to be distinct; after a collision, another seed is tried.
     """
-    named = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("copies")))
-    degrees = (
-        named.selectExpr("stack(2, src, 0L, copies, dst, copies, 0L) AS (name, in_rows, out_rows)")
-        .groupBy("name")
-        .agg(F.sum("in_rows").alias("in_rows"), F.sum("out_rows").alias("out_rows"))
-    )
+    named = checkpoint(aggregate(edges, ["src", "dst"], copies="count(*)"))
+    ends = named.selectExpr("stack(2, src, 0L, copies, dst, copies, 0L) AS (name, arrive, leave)")
+    degrees = aggregate(ends, ["name"], in_rows="sum(arrive)", out_rows="sum(leave)")
     for seed in count():
         numbered = degrees.selectExpr(f"{_number('name', seed)} AS node", "*")
         checked = numbered.selectExpr("*", "count(*) OVER (PARTITION BY node) > 1 AS clash")
-        vertices = snapshot(checked, clashes="count_if(clash)")
+        vertices = snapshot(checked, clashes="count_if(clash)", edge_rows="sum(out_rows)")
         if not vertices.measures["clashes"]:
-            break
-    ends = [f"{_number(end, seed)} AS {end}" for end in ("src", "dst")]
-    return NumberedGraph(vertices.select(*numbered.columns), named.dropna().selectExpr(*ends, "copies"))
+            numbers = [f"{_number(end, seed)} AS {end}" for end in ("src", "dst")]
+            return NumberedGraph(
+                vertices=vertices.select(*numbered.columns),
+                edges=named.dropna().selectExpr(*numbers, "copies"),
+                edge_rows=vertices.measures["edge_rows"] or 0,
+            )
 
 
 def compose_labels(merges: Sequence[Snapshot]) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import Flow
-from chattermap.plans.checkpoints import checkpoint, snapshot
+from chattermap.plans.checkpoints import snapshot
 from chattermap.plans.joins import join_lookup
 from chattermap.plans.ordering import top_rows
 
@@ -36,8 +36,8 @@ def rank_init(edges: DataFrame, n_nodes: int | None = None) -> DataFrame:
     ``weight`` is 1 over the vertex's outgoing rows, or null if it sends nothing.
     """
     ends = edges.selectExpr("stack(2, src, 1, dst, NULL) AS (node, outgoing)")
-    weight = F.expr("1 / sum(IF(node IS NULL, NULL, outgoing)) AS weight")
-    vertices = snapshot(ends.groupBy("node").agg(weight))
+    weight = "1 / sum(IF(node IS NULL, NULL, outgoing))"
+    vertices = snapshot(aggregate(ends, ["node"], weight=weight))
     return vertices.frame.withColumn("score", F.lit(_start_score(n_nodes, vertices.rows)))
 
 
@@ -60,21 +60,19 @@ def rank_outflow(contributions: DataFrame) -> DataFrame:
 def rank_balance(edges: DataFrame, state: DataFrame) -> DataFrame:
     """One step as an account per vertex: ``weight``, ``inflow``, ``outflow`` and new ``score``."""
     inflow = rank_inflow(rank_contributions(edges, state))
-    return (
-        union_all([state, inflow])
-        .groupBy("node")
-        .agg(
-            F.max("weight").alias("weight"),
-            F.max("score").alias("held"),
-            F.zeroifnull(F.sum("val")).alias("inflow"),
-        )
-        .selectExpr(
-            "node",
-            "weight",
-            "inflow",
-            "IF(weight IS NULL, 0, held) AS outflow",
-            "IF(weight IS NULL, held, 0) + IF(node IS NULL, 0, inflow) AS score",
-        )
+    accounts = aggregate(
+        union_all([state, inflow]),
+        ["node"],
+        weight="max(weight)",
+        held="max(score)",
+        inflow="coalesce(sum(val), 0)",
+    )
+    return accounts.selectExpr(
+        "node",
+        "weight",
+        "inflow",
+        "IF(weight IS NULL, 0, held) AS outflow",
+        "IF(weight IS NULL, held, 0) + IF(node IS NULL, 0, inflow) AS score",
     )
 
 
@@ -90,7 +88,7 @@ class RankFlow(Flow):
         self.graph = number_vertices(edges)
         keepers = self.graph.vertices.frame.where("out_rows = 0 OR name IS NULL")
         moves = self.graph.shares().union(keepers.selectExpr("node", "node", "1D"))
-        super().__init__(checkpoint(moves), self.graph.vertices.rows)
+        super().__init__(snapshot(moves))
 
     def start(self, n_nodes: int | None = None) -> DataFrame:
         """The numbered state in which all vertices have the same score."""
@@ -100,7 +98,8 @@ class RankFlow(Flow):
     def numbered(self, scores: DataFrame) -> DataFrame:
         """The numbered state for scores by name."""
         named = scores.selectExpr("node AS scored", "score")
-        return self.graph.vertices.frame.join(named, F.expr("name <=> scored")).select("node", "score")
+        matched = self.graph.vertices.frame.join(named, F.expr("name <=> scored"))
+        return matched.select("node", "score")
 
     def named(self, state: DataFrame) -> DataFrame:
         """``(node, score)`` by name for every vertex."""
@@ -139,20 +138,17 @@ def rank_main_sources(edges: DataFrame, n_iter: int = ITERATIONS) -> DataFrame:
     vertices = flow.graph.vertices.frame
     senders = vertices.where("out_rows > 0").join(held, "node")
     per_row = senders.selectExpr("node AS src", "name", "score / out_rows AS per_row")
-    main = f"min(struct(-round(sent, {SCORE_DECIMALS}), name, sent)) AS main"
-    totals = (
-        join_lookup(flow.graph.edges, per_row, "src")
-        .selectExpr("dst AS node", "name", "per_row * copies AS sent")
-        .groupBy("node")
-        .agg(F.sum("sent").alias("received"), F.expr(main))
-    )
+    carried = join_lookup(flow.graph.edges, per_row, "src")
+    sent = carried.selectExpr("dst AS node", "name", "per_row * copies AS sent")
+    main = f"min(struct(-round(sent, {SCORE_DECIMALS}), name, sent))"
+    totals = aggregate(sent, ["node"], received="sum(sent)", main=main)
     return totals.join(vertices, "node").selectExpr(
         "name AS node", "received", "main.name AS main_source", "main.sent"
     )
 
 
 def _flow_at(contributions: DataFrame, end: str) -> DataFrame:
-    return contributions.groupBy(F.col(end).alias("node")).agg(F.expr("sum(weight * score) AS val"))
+    return aggregate(contributions, [F.col(end).alias("node")], val="sum(weight * score)")
 
 
 def _start_score(n_nodes: int | None, vertex_count: int) -> float:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.functions.text import LIVE_PHRASES, contains_all
 from chattermap.functions.times import utc_week
 from chattermap.operators.degrees import degree_votes
@@ -26,14 +26,12 @@ def account_signals(posts: DataFrame, edges: DataFrame, by: Sequence[str] = ())
     """``avg_likes`` and ``in_degree`` of each name that posts or is a target, null included."""
     likes = posts.select(*by, "twitter_username", "like_num", F.lit(True).alias("is_author"))
     sources = edges.selectExpr(*by, "dst AS twitter_username", "int(src IS NOT NULL) AS sources")
-    return (
-        union_all([likes, sources])
-        .groupBy(*by, "twitter_username")
-        .agg(
-            F.avg("like_num").alias("avg_likes"),
-            F.sum("sources").alias("in_degree"),
-            F.bool_or("is_author").alias("is_author"),
-        )
+    return aggregate(
+        union_all([likes, sources]),
+        [*by, "twitter_username"],
+        avg_likes="avg(like_num)",
+        in_degree="sum(sources)",
+        is_author="bool_or(is_author)",
     )
 
 
@@ -42,24 +40,12 @@ def popularity_thresholds(posts: DataFrame, edges: DataFrame) -> DataFrame:
     return _thresholds(account_signals(posts, edges), ())
 
 
-def user_cohorts(posts: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_cohorts(posts: DataFrame, edges: DataFrame) -> DataFrame:
     """Call each author 'popular' (both thresholds reached), 'unpopular' (none) or 'neither'.
 
-    An author who is never mentioned or has no like counts is 'neither'. With ``by``, each group
-    of those columns has thresholds of its own.
+    An author who is never mentioned or has no like counts is 'neither'.
     """
-    signals = checkpoint(account_signals(posts, edges, by))
-    authors = signals.where("is_author AND twitter_username IS NOT NULL")
-    thresholds = _thresholds(signals, by)
-    if by:
-        judged = join_lookup(authors, thresholds, by)
-    else:
-        means = thresholds.first().asDict()
-        judged = authors.withColumns({name: F.lit(v).cast("double") for name, v in means.items()})
-    liked = F.expr(f"avg_likes >= mean_likes - abs(mean_likes) * {_RELATIVE_TOLERANCE}")
-    known = F.expr("in_degree >= mean_in_degree")
-    cohort = F.when(liked & known, "popular").when(~liked & ~known, "unpopular").otherwise("neither")
-    return judged.select(*by, "twitter_username", "avg_likes", "in_degree", cohort.alias("cohort"))
+    return _classified(checkpoint(account_signals(posts, edges)), ())
 
 
 def popular_users(posts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -89,19 +75,19 @@ def cohort_mention_rate(
     return leaving.join(targets, [*by, "dst"], "left").groupBy(*by).agg(rate)
 
 
-def upward_mention_rate(posts: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def upward_mention_rate(posts: DataFrame, edges: DataFrame) -> DataFrame:
     """The probability that an edge from an unpopular author ends at a popular one."""
-    authors = user_cohorts(posts, edges, by)
-    unpopular, popular = authors.where("cohort = 'unpopular'"), authors.where("cohort = 'popular'")
-    return cohort_mention_rate(edges, unpopular, popular, by)
+    return _upward_rate(edges, user_cohorts(posts, edges), ())
 
 
 def weekly_upward_mention_rate(posts: DataFrame) -> DataFrame:
     """``upward_mention_rate`` for each UTC week with posts, judging by that week's posts alone."""
     week = ["week_start"]
     dated = timed_posts(posts).withColumn("week_start", utc_week("second"))
-    rates = upward_mention_rate(dated, checkpoint(mention_edges(dated, by=week)), week)
-    return dated.select(week).distinct().join(rates, week, "left")
+    edges = checkpoint(mention_edges(dated, by=week))
+    signals = checkpoint(account_signals(dated, edges, week))
+    rates = _upward_rate(edges, _classified(signals, week), week)
+    return signals.select(week).distinct().join(rates, week, "left")
 
 
 def likes_degree_correlation(posts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -127,28 +113,42 @@ def likes_degree_correlation(posts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def influence_profile(posts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each author's posts, mean likes, announcements, degrees and directed triangles."""
-    announces = contains_all("text", LIVE_PHRASES).cast("long").alias("announcements")
-    activity = posts.select("twitter_username", "like_num", F.lit(1).alias("n_posts"), announces)
-    degrees = degree_votes(edges).withColumnRenamed("node", "twitter_username")
-    corners = cycles(edges).selectExpr("explode(array(a, b, c)) AS twitter_username", "1 AS triangles")
-
-    def total(name: str):
-        return F.zeroifnull(F.sum(name)).alias(name)
-
-    return (
-        union_all([activity, degrees, corners])
-        .dropna(subset="twitter_username")
-        .groupBy("twitter_username")
-        .agg(
-            total("n_posts"),
-            F.avg("like_num").alias("avg_likes"),
-            *map(total, ["announcements", "in_degree", "out_degree", "triangles"]),
-        )
-        .where("n_posts > 0")
+    announces = contains_all("text", LIVE_PHRASES).alias("announces")
+    activity = posts.select(F.col("twitter_username").alias("node"), "like_num", announces)
+    corners = cycles(edges).selectExpr("explode(array(a, b, c)) AS node", "true AS corner")
+    profiles = aggregate(
+        union_all([activity, degree_votes(edges), corners]).dropna(subset="node"),
+        [F.col("node").alias("twitter_username")],
+        n_posts="count(announces)",
+        avg_likes="avg(like_num)",
+        announcements="count_if(announces)",
+        in_degree="coalesce(sum(in_degree), 0)",
+        out_degree="coalesce(sum(out_degree), 0)",
+        triangles="count(corner)",
     )
+    return profiles.where("n_posts > 0")
 
 
 def _thresholds(signals: DataFrame, by: Sequence[str]) -> DataFrame:
-    return signals.groupBy(*by).agg(
-        F.avg("avg_likes").alias("mean_likes"), F.avg("in_degree").alias("mean_in_degree")
-    )
+    return aggregate(signals, by, mean_likes="avg(avg_likes)", mean_in_degree="avg(in_degree)")
+
+
+def _classified(signals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The authors with their ``cohort``, by the thresholds of their group of ``by``."""
+    authors = signals.where("is_author AND twitter_username IS NOT NULL")
+    thresholds = _thresholds(signals, by)
+    if by:
+        judged = join_lookup(authors, thresholds, by)
+    else:
+        means = thresholds.first().asDict()
+        judged = authors.withColumns({name: F.lit(v).cast("double") for name, v in means.items()})
+    liked = F.expr(f"avg_likes >= mean_likes - abs(mean_likes) * {_RELATIVE_TOLERANCE}")
+    known = F.expr("in_degree >= mean_in_degree")
+    clear_case = F.when(liked & known, "popular").when(~liked & ~known, "unpopular")
+    cohort = clear_case.otherwise("neither").alias("cohort")
+    return judged.select(*by, "twitter_username", "avg_likes", "in_degree", cohort)
+
+
+def _upward_rate(edges: DataFrame, authors: DataFrame, by: Sequence[str]) -> DataFrame:
+    unpopular, popular = authors.where("cohort = 'unpopular'"), authors.where("cohort = 'popular'")
+    return cohort_mention_rate(edges, unpopular, popular, by)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import row_digest
+from chattermap.functions.rows import aggregate, row_digest
 from chattermap.functions.text import HANDLE_PATTERN
 from chattermap.functions.times import epoch_second
 from chattermap.sources.datasets import POST_COLUMNS
@@ -43,15 +43,15 @@ def validate_posts(posts: DataFrame) -> DataFrame:
         "no_text": text == "",
         "no_target": text.contains("@") & ~text.rlike(f"@{HANDLE_PATTERN}"),
     }
+    flawed = [F.count_if(test).alias(name) for name, test in flaws.items()]
     # Texts stay out of the shuffle: equal rows meet under their digest.
-    versions = posts.groupBy("id", row_digest(POST_COLUMNS)).agg(
-        F.count("*").alias("copies"), *(F.count_if(test).alias(name) for name, test in flaws.items())
-    )
+    equal_rows = posts.groupBy("id", row_digest(POST_COLUMNS))
+    versions = equal_rows.agg(F.count("*").alias("copies"), *flawed)
     totals = {
         **{name: f"sum({name})" for name in flaws},
         "repeated_id": "sum(copies - null_id) - count(DISTINCT id)",
         "repeated_row": "sum(copies - 1)",
     }
-    summary = versions.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()))
+    summary = aggregate(versions, [], **totals).fillna(0)
     pairs = ", ".join(f"'{name}', {name}" for name in totals)
     return summary.selectExpr(f"stack({len(totals)}, {pairs}) AS (check_name, bad_rows)")

@@ -5,79 +5,28 @@ The edges are read once per hop, so they should be a stored table or a checkpoin
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.functions.times import utc_timestamp
 from chattermap.operators.mentions import distinct_links, links, timed_mentions
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
+from chattermap.plans.checkpoints import Snapshot, snapshot
 from chattermap.plans.joins import join_lookup, unseen_rows
 
 _LEVELS_PER_MERGE = 8
-
-
-class Search:
-    """A search in progress. Iterating over it advances one hop and yields the new level.
-
-    Rows hold ``node``, ``distance`` and the columns of the seeds. Searches that run side by side
-    differ in the columns ``apart``. Each further column needs a SQL aggregate in ``carry``, which
-    derives it from the rows of a vertex's predecessors ``src``. An edge is followed only if it
-    and the row at its source meet the SQL condition ``along``.
-    """
-
-    def __init__(
-        self,
-        adjacency: Adjacency,
-        seeds: DataFrame,
-        apart: Sequence[str] = (),
-        carry: Sequence[str] = (),
-        along: str = "true",
-    ):
-        self._adjacency = adjacency
-        self._key = [*apart, "node"]
-        self._aggregates = [F.expr(sql) for sql in ("min(distance) + 1 AS distance", *carry)]
-        self._along = along
-        self._levels = 0
-        self._frontier = self.visited = snapshot(seeds.withColumn("distance", F.expr("0L")))
-
-    def __iter__(self) -> Iterator[Snapshot]:
-        while self._frontier.rows:
-            arrivals = self._adjacency.follow(self._frontier).where(self._along)
-            reached = arrivals.withColumnRenamed("dst", "node").groupBy(self._key).agg(*self._aggregates)
-            self._frontier = snapshot(self._unvisited(reached))
-            if self._frontier.rows:
-                self._visit(self._frontier)
-                yield self._frontier
-
-    def run(self, max_hops: int | None = None) -> DataFrame:
-        """Advance by that many hops, or until nothing new is reached, and return all rows."""
-        for _ in islice(self, max_hops):
-            pass
-        return self.visited.frame
-
-    def _unvisited(self, reached: DataFrame) -> DataFrame:
-        if self._frontier.is_small and not self.visited.is_small:
-            # In the long tail of a search, the many visited rows are scanned but not shuffled.
-            return unseen_rows(snapshot(reached), self.visited.frame, self._key)
-        return reached.join(self.visited.join_side, self._key, "left_anti")
-
-    def _visit(self, level: Snapshot) -> None:
-        self.visited = self.visited.union(level)
-        self._levels += 1
-        if self._levels % _LEVELS_PER_MERGE == 0:
-            self.visited = snapshot(self.visited.frame.repartition(*self._key))
+_BEFORE_ALL_TIME = -(2**62)
 
 
 def start_row(spark: SparkSession, start: str) -> DataFrame:
     """The row ``(node, distance)`` of a search's start, which need not be in the graph."""
     if start is None:
         raise ValueError("a search needs a start that is not null")
-    return spark.range(1, numPartitions=1).select(F.lit(start).alias("node"), F.expr("0L AS distance"))
+    return spark.sql("SELECT :start AS node, 0L AS distance", {"start": start})
 
 
 def bfs_frontier(edges: DataFrame, distances: DataFrame, level: int) -> DataFrame:
@@ -90,8 +39,8 @@ def bfs_frontier(edges: DataFrame, distances: DataFrame, level: int) -> DataFram
 
 def bfs_distances(edges: DataFrame, start: str, n_iter: int) -> DataFrame:
     """The ``distance`` in hops of every ``node`` that is at most ``n_iter`` hops from the start."""
-    with Adjacency(_followable(edges)) as adjacency:
-        return Search(adjacency, start_row(edges.sparkSession, start)).run(n_iter)
+    seed = start_row(edges.sparkSession, start)
+    return _search(_followable(edges), seed, proceed=f"distance < {n_iter:d}")
 
 
 def bfs_many_starts(edges: DataFrame, requests: DataFrame) -> DataFrame:
@@ -100,21 +49,20 @@ def bfs_many_starts(edges: DataFrame, requests: DataFrame) -> DataFrame:
     A request with a null start, or a null or negative limit, gives no rows.
     """
     valid = requests.where("start_node IS NOT NULL AND n_iter >= 0")
-    farthest = "max(n_iter) AS n_iter"
-    seeds = valid.groupBy("start_node").agg(F.expr(farthest)).withColumn("node", F.col("start_node"))
-    with Adjacency(_followable(edges)) as adjacency:
-        search = Search(adjacency, seeds, ["start_node"], [farthest], "distance < n_iter")
-        reached = search.run().drop("n_iter")
-    answers = join_lookup(reached, valid, "start_node").where("distance <= n_iter")
+    farthest = {"n_iter": "max(n_iter)"}
+    starts = aggregate(valid, ["start_node"], **farthest)
+    seeds = starts.selectExpr("*", "start_node AS node", "0L AS distance")
+    reached = _search(_followable(edges), seeds, "distance < n_iter", ["start_node"], farthest)
+    answers = join_lookup(reached.drop("n_iter"), valid, "start_node").where("distance <= n_iter")
     return answers.select("request_id", "node", "distance")
 
 
 def shortest_paths(edges: DataFrame, start: str, n_iter: int) -> DataFrame:
-    """Distances with the number of shortest paths and the one ``path`` via smallest predecessors."""
-    seed = start_row(edges.sparkSession, start).selectExpr("*", "1L AS path_count", "array(node) AS path")
-    carry = ["sum(path_count) AS path_count", "array_append(min_by(path, src), node) AS path"]
-    with Adjacency(checkpoint(distinct_links(edges))) as adjacency:
-        return Search(adjacency, seed, carry=carry).run(n_iter)
+    """Distances, the number of shortest paths, and the one ``path`` via smallest predecessors."""
+    seed = start_row(edges.sparkSession, start)
+    seed = seed.selectExpr("*", "1L AS path_count", "array(node) AS path")
+    carry = {"path_count": "sum(path_count)", "path": "array_append(min_by(path, src), node)"}
+    return _search(snapshot(distinct_links(edges)), seed, f"distance < {n_iter:d}", carry=carry)
 
 
 def hops_to_nearest(edges: DataFrame, goals: DataFrame) -> DataFrame:
@@ -122,10 +70,9 @@ def hops_to_nearest(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     Among equally near goals the smallest name wins. There is no hop limit.
     """
-    seeds = goals.selectExpr("node", "node AS nearest").dropna().distinct()
-    with Adjacency(links(edges).selectExpr("dst AS src", "src AS dst")) as backward:
-        reached = Search(backward, seeds, carry=["min(nearest) AS nearest"]).run()
-    return reached.select("node", "distance", "nearest")
+    seeds = goals.selectExpr("node", "0L AS distance", "node AS nearest").dropna().distinct()
+    backward = links(edges).selectExpr("dst AS src", "src AS dst")
+    return _search(backward, seeds, carry={"nearest": "min(nearest)"})
 
 
 def shortened_distances(
@@ -137,21 +84,17 @@ def shortened_distances(
     them. Only the added edges and the vertices that they improve are followed.
     """
     known = snapshot(distances.select("node", "distance"))
-    within_limit = F.col("distance") <= n_iter
-
-    def one_hop_on(followed: DataFrame) -> DataFrame:
-        return followed.selectExpr("dst AS node", "distance + 1 AS distance").where(within_limit)
-
-    offers = one_hop_on(join_lookup(_followable(added), known.select("node AS src", "distance"), "src"))
     best = known.frame
+    followed = join_lookup(_followable(added), known.select("node AS src", "distance"), "src")
     with Adjacency(_followable(edges)) as adjacency:
-        for _ in range(n_iter):
-            improved = _improvements(offers, best, "distance")
+        while True:
+            offers = followed.selectExpr("dst AS node", "distance + 1 AS distance")
+            improved = _improvements(offers.where(f"distance <= {n_iter:d}"), best, "distance")
             if not improved.rows:
                 break
             best = best.union(improved.frame)
-            offers = one_hop_on(adjacency.follow(improved))
-    shortest = best.groupBy("node").agg(F.min("distance").alias("new_distance"))
+            followed = adjacency.follow(improved)
+    shortest = aggregate(best, ["node"], new_distance="min(distance)")
     compared = known.frame.toDF("node", "old_distance").join(shortest, "node", "right")
     return compared.where("old_distance IS DISTINCT FROM new_distance")
 
@@ -161,30 +104,62 @@ def earliest_reach(posts: DataFrame, start: str, max_posts: int) -> DataFrame:
 
     Each mention of a chain is by the target of the one before, and strictly later than it.
     """
-    mentions = checkpoint(timed_mentions(posts).selectExpr("src", "dst", "second AS sent"))
-    seed = start_row(posts.sparkSession, start).select("node", F.lit(-(2**62)).alias("second"))
+    mentions = snapshot(timed_mentions(posts).selectExpr("src", "dst", "second AS sent"))
+    seed = start_row(posts.sparkSession, start).selectExpr("node", f"{_BEFORE_ALL_TIME} AS second")
     improved = snapshot(seed)
     best = improved.frame
     with Adjacency(mentions) as adjacency:
         for _ in range(max_posts):
-            offers = adjacency.follow(improved).where("sent > second")
-            improved = _improvements(offers.selectExpr("dst AS node", "sent AS second"), best, "second")
+            in_time = adjacency.follow(improved).where("sent > second")
+            offers = in_time.selectExpr("dst AS node", "sent AS second")
+            improved = _improvements(offers, best, "second")
             if not improved.rows:
                 break
             best = best.union(improved.frame)
-    earliest = best.where(F.col("node") != start).groupBy("node").agg(F.min("second").alias("second"))
+    earliest = aggregate(best.where(F.col("node") != start), ["node"], second="min(second)")
     return earliest.select("node", utc_timestamp("second").alias("reached_at"))
 
 
+def _search(
+    edges: DataFrame | Snapshot,
+    seeds: DataFrame,
+    proceed: str = "true",
+    apart: Sequence[str] = (),
+    carry: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The seeds ``(node, distance, ...)`` and all that they reach, level by level.
+
+    Only rows that meet the SQL condition ``proceed`` are followed. Searches that run side by side
+    differ in the columns ``apart``. Each further column needs a SQL aggregate in ``carry``, which
+    derives it from the rows of a vertex's predecessors ``src``.
+    """
+    key = [*apart, "node"]
+    aggregates = {"distance": "min(distance) + 1", **(carry or {})}
+    frontier = visited = snapshot(seeds, proceeding=f"count_if({proceed})")
+    with Adjacency(edges) as adjacency:
+        for level in count(1):
+            if not frontier.measures["proceeding"]:
+                return visited.frame
+            arrivals = adjacency.follow(frontier.where(proceed)).withColumnRenamed("dst", "node")
+            reached = aggregate(arrivals, key, **aggregates)
+            if frontier.is_small and not visited.is_small:
+                # In the long tail of a search, the many visited rows are scanned, not shuffled.
+                unvisited = unseen_rows(snapshot(reached), visited.frame, key)
+            else:
+                unvisited = reached.join(visited.join_side, key, "left_anti")
+            frontier = snapshot(unvisited, proceeding=f"count_if({proceed})")
+            visited = visited.union(frontier)
+            if level % _LEVELS_PER_MERGE == 0 and frontier.measures["proceeding"]:
+                visited = snapshot(visited.frame.repartition(*key))
+
+
 def _followable(edges: DataFrame) -> DataFrame:
     return links(edges).select("src", "dst")
 
 
 def _improvements(offers: DataFrame, known: DataFrame, cost: str) -> Snapshot:
     """The lowest offer for each ``node`` where it beats all that is known of the node."""
-    lowest = (
-        union_all([offers, known.withColumnRenamed(cost, "known")])
-        .groupBy("node")
-        .agg(F.min(cost).alias(cost), F.min("known").alias("known"))
-    )
-    return snapshot(lowest.where(f"known IS NULL OR {cost} < known").drop("known"))
+    both = union_all([offers, known.withColumnRenamed(cost, "known")])
+    lowest = aggregate(both, ["node"], offer=f"min({cost})", known="min(known)")
+    better = lowest.where("known IS NULL OR offer < known")
+    return snapshot(better.selectExpr("node", f"offer AS {cost}"))

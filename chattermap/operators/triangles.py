@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import distinct_links, links, undirected_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_both_ends, join_lookup
@@ -77,7 +78,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Per vertex, ignoring direction: neighbours, linked pairs of them, and that share of pairs."""
     pairs = checkpoint(undirected_links(edges))
     degrees = _degrees(pairs)
-    higher = snapshot(_by_degree(pairs, degrees).groupBy("low").agg(F.collect_list("high").alias("above")))
+    higher = snapshot(aggregate(_by_degree(pairs, degrees), ["low"], above="collect_list(high)"))
     opened = higher.frame.where("size(above) > 1").selectExpr(
         "low", "explode(above) AS high", "above AS wanted"
     )
@@ -110,9 +111,11 @@ def _by_degree(pairs: DataFrame, degrees: Snapshot) -> DataFrame:
 def _higher_links(edges: DataFrame) -> Snapshot:
     """Per vertex ``low``, its ``targets`` and ``sources`` among the vertices of higher degree."""
     pairs = checkpoint(distinct_links(edges))
-    lists = _by_degree(pairs, _degrees(pairs)).groupBy("low").agg(
-        F.expr("collect_list(IF(outward, high, NULL)) AS targets"),
-        F.expr("collect_list(IF(outward, NULL, high)) AS sources"),
+    lists = aggregate(
+        _by_degree(pairs, _degrees(pairs)),
+        ["low"],
+        targets="collect_list(IF(outward, high, NULL))",
+        sources="collect_list(IF(outward, NULL, high))",
     )
     return snapshot(lists, openings="sum(2D * size(targets) * size(sources))")
 

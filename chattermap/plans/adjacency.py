@@ -8,67 +8,45 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.plans.checkpoints import WORD_BYTES, Snapshot, checkpoint, fits_broadcast
+from chattermap.plans.checkpoints import Snapshot, checkpoint
 from chattermap.plans.joins import SALT, HotKeys, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 5
+_MIN_EDGES_PER_EXTRA_PARTITION = 100_000
 
 
 class Adjacency:
     """Stored edges ``(src, dst, ...)`` that are shuffled at most once, however often followed.
 
-    State of a proven small size is broadcast. The first larger state makes the edges be
-    partitioned by source, hubs being salted, and cached; from then on only the state moves.
-    A lost cache block is rebuilt from the stored edges. Use as a context manager.
-
-    ``vertex_count`` is the promise that state which is not a snapshot has at most that many
-    rows, all of fixed-width columns. ``also_on`` names further columns in which an edge and the
-    state must agree.
+    State that was measured to be small is broadcast. Any other state makes the edges be
+    partitioned by source, hubs being salted, and cached; from then on only the state moves. A
+    lost cache block is rebuilt from the stored edges. ``also_on`` names further columns in which
+    an edge and the state must agree. Use as a context manager, which frees the cache.
     """
 
-    def __init__(
-        self, edges: DataFrame, vertex_count: int | None = None, also_on: Sequence[str] = ()
-    ):
-        self._edges = edges
+    def __init__(self, edges: DataFrame | Snapshot, also_on: Sequence[str] = ()):
+        self._edges = edges.frame if isinstance(edges, Snapshot) else edges
+        self._edge_count = edges.rows if isinstance(edges, Snapshot) else None
         self._on = ["src", *also_on]
-        self._vertex_count = vertex_count
-        self._hubs: HotKeys | None = None
-        self._partitioned: DataFrame | None = None
+        self._layout: _Layout | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._partitioned is not None:
-            self._partitioned.unpersist()
+        if self._layout:
+            self._layout.edges.unpersist()
+            self._layout = None
 
     def follow(self, state: DataFrame | Snapshot) -> DataFrame:
-        """One row per edge and state row whose ``node`` is its source, with both's columns."""
-        frame = state.frame if isinstance(state, Snapshot) else state
-        senders = frame.withColumnRenamed("node", "src")
-        if self._is_small(state):
+        """One row per edge and state row whose ``node`` is its source, with the columns of both."""
+        measured = isinstance(state, Snapshot)
+        senders = (state.frame if measured else state).withColumnRenamed("node", "src")
+        if measured and state.is_small:
             return self._edges.join(F.broadcast(senders), self._on)
-        if self._partitioned is None:
-            self._partition()
-        senders = self._hubs.replicate(senders).hint("merge")
-        return self._partitioned.join(senders, self._hubs.join_keys).drop(SALT)
-
-    def _is_small(self, state: DataFrame | Snapshot) -> bool:
-        if isinstance(state, Snapshot):
-            return state.is_small
-        if self._vertex_count is None:
-            return False
-        size = self._vertex_count * WORD_BYTES * (len(state.columns) + 1)
-        return fits_broadcast(state.sparkSession, size)
-
-    def _partition(self) -> None:
-        self._hubs = HotKeys(self._edges, self._on)
-        keys = self._hubs.join_keys
-        partitions = shuffle_partitions(self._edges.sparkSession)
-        spread = self._hubs.split(self._edges).repartition(partitions, *keys)
-        self._partitioned = spread.sortWithinPartitions(*keys).persist()
-        # Spark knows the partitioning and order of a cache only once it is filled.
-        self._partitioned.count()
+        if not self._layout:
+            self._layout = _Layout(self._edges, self._on, self._edge_count)
+        return self._layout.join(senders)
 
 
 class Flow(Adjacency):
@@ -80,7 +58,8 @@ class Flow(Adjacency):
         A vertex at which nothing arrives has no row, which stands for zero.
         """
         values = [name for name in state.columns if name != "node"]
-        sent = self.follow(state).selectExpr("dst AS node", *(f"{v} * share AS {v}" for v in values))
+        shares = [f"{name} * share AS {name}" for name in values]
+        sent = self.follow(state).selectExpr("dst AS node", *shares)
         if plus is not None:
             sent = sent.unionByName(plus)
         return sent.groupBy("node").sum(*values).toDF("node", *values)
@@ -94,3 +73,26 @@ class Flow(Adjacency):
             if done % STEPS_PER_CHECKPOINT == 0 or done == steps:
                 state = checkpoint(state)
         return state
+
+
+class _Layout:
+    """Edges cached in the partitions and the order in which a merge join needs them."""
+
+    def __init__(self, edges: DataFrame, on: Sequence[str], edge_count: int | None):
+        spark = edges.sparkSession
+        self._hubs = HotKeys(edges, on)
+        self._keys = self._hubs.join_keys
+        self._partitions = shuffle_partitions(spark)
+        if edge_count is not None:
+            useful = edge_count // _MIN_EDGES_PER_EXTRA_PARTITION
+            cores = spark.sparkContext.defaultParallelism
+            self._partitions = min(self._partitions, max(useful, cores))
+        spread = self._hubs.split(edges).repartition(self._partitions, *self._keys)
+        self.edges = spread.sortWithinPartitions(*self._keys).persist()
+        # Spark knows the partitioning and order of a cache only once it is filled.
+        self.edges.count()
+
+    def join(self, senders: DataFrame) -> DataFrame:
+        # Spark drops this shuffle if the state comes out of an aggregate that is split alike.
+        placed = self._hubs.replicate(senders).repartition(self._partitions, *self._keys)
+        return self.edges.join(placed.hint("merge"), self._keys).drop(SALT)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from chattermap.functions.rows import quoted
 from chattermap.sources import folders
 
-WORD_BYTES = 8
+_WORD_BYTES = 8
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
@@ -100,7 +100,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Snapshot]]:
 def _measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame], measures: Mapping[str, str]
 ) -> Snapshot:
-    width = " + ".join([f"{WORD_BYTES}L", *map(_width, rows.schema)])
+    width = " + ".join([f"{_WORD_BYTES}L", *map(_width, rows.schema)])
     wanted = {"_rows": "count(*)", "_size": f"coalesce(sum({width}), 0)", **measures}
     observation = Observation()
     aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()]
@@ -115,9 +115,9 @@ def _width(column: T.StructField) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         content = f"octet_length({name})"
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = f"array_size({name}) * {WORD_BYTES}L"
+        content = f"array_size({name}) * {_WORD_BYTES}L"
     elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
         content = f"octet_length(CAST({name} AS STRING)) * 2L"
     else:
-        return str(WORD_BYTES)
-    return f"{WORD_BYTES} + coalesce({content}, 0)"
+        return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"

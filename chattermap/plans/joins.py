@@ -71,7 +71,8 @@ class HotKeys:
         """
         if not self:
             return rows
-        part = f"CAST(pmod(xxhash64(spark_partition_id(), *), {self._parts}) AS INT)"
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        part = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {self._parts}))"
         return rows.selectExpr("*", f"{part} AS {self._salt}")
 
     def replicate(self, rows: DataFrame) -> DataFrame:

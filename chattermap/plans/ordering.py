@@ -57,10 +57,11 @@ def running_total(
         .where("_carried != 0")
         .select(piece.alias("_piece"), "_carried")
     )
+    within_range = _sum_so_far(amount, [*groups, "_range"], order)
     return (
         ranged.withColumn("_piece", piece)
         .join(F.broadcast(carried), "_piece", "left")
-        .withColumn(name, _sum_so_far(amount, [*groups, "_range"], order) + F.zeroifnull("_carried"))
+        .withColumn(name, within_range + F.zeroifnull("_carried"))
         .drop("_piece", "_range", "_carried")
     )
 

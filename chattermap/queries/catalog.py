@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,11 @@ class Query(NamedTuple):
     sql: str | None
 
 
-QUERIES = {
-    name: Query(member, member.__doc__.splitlines()[0], getattr(module, f"{name.upper()}_SQL", None))
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
-}
+def _queries_of(module: ModuleType) -> Iterator[tuple[str, Query]]:
+    for name, member in vars(module).items():
+        if inspect.isfunction(member) and member.__module__ == module.__name__:
+            sql = getattr(module, f"{name.upper()}_SQL", None)
+            yield name, Query(member, (member.__doc__ or name).splitlines()[0], sql)
+
+
+QUERIES = {name: query for module in _MODULES for name, query in _queries_of(module)}

@@ -1,4 +1,4 @@
-"""The graph that most queries start from."""
+"""What most queries start from."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from chattermap.operators.mentions import mention_edges
 from chattermap.plans.checkpoints import checkpoint
 from chattermap.sources.datasets import read_posts
 
+# The account that searches start from, and how many hops they follow, unless told otherwise.
+START = "A"
+MAX_HOPS = 5
+
 
 def edges_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mention edges, for an operator that reads them once."""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.models import automation, embeddings, likes, live_posts, next_mentions, segments
 from chattermap.operators.mentions import mention_edges
+from chattermap.operators.pagerank import pagerank_top
 from chattermap.plans.checkpoints import checkpoint
 from chattermap.plans.joins import join_lookup
-from chattermap.queries.inputs import edges_of_posts
+from chattermap.queries.inputs import START, edges_of_posts, stored_edges_of_posts
 from chattermap.sources import tables
 from chattermap.sources.datasets import read_dataset, read_posts
 from chattermap.sources.feed import readable_posts, valid_lines
@@ -31,7 +32,8 @@ def predict_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each post announces a live stream, learned from the labelled posts."""
     texts = checkpoint(live_posts.post_texts(read_posts(spark, data_dir)))
-    labels, folder = read_dataset(spark, data_dir, "post_labels"), scratch_folder(spark, "live-model")
+    labels = read_dataset(spark, data_dir, "post_labels")
+    folder = scratch_folder(spark, "live-model")
     evaluation = live_posts.train_live_classifier(texts, labels, folder)
     logger.info("classifier stored in %s: %s", folder, evaluation.first().asDict())
     return live_posts.classify_texts(texts, folder).drop("text")
@@ -64,6 +66,17 @@ def account_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.account_embeddings(edges_of_posts(spark, data_dir))
 
 
+def similar_accounts(spark: SparkSession, data_dir: str, account: str = START) -> DataFrame:
+    """The ten accounts whose place in the mention graph is most like that of one account."""
+    return embeddings.similar_accounts(account_embeddings(spark, data_dir), account)
+
+
 def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each author is a bot, from timing, texts and mentions, with the reasons why."""
     return automation.automation_scores(read_posts(spark, data_dir))
+
+
+def pagerank_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 leading accounts by undamped PageRank once likely bots are taken out of the graph."""
+    scores = automated_account_scores(spark, data_dir)
+    return pagerank_top(automation.without_bots(stored_edges_of_posts(spark, data_dir), scores))

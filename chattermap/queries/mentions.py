@@ -163,7 +163,8 @@ waits AS (
     FROM mentions m LEFT JOIN mentions a ON a.src = m.dst AND a.dst = m.src
         AND a.posted > m.posted AND a.posted <= m.posted + INTERVAL 1 DAY
     GROUP BY m.src, m.dst, m.posted)
-SELECT dst AS target, count(*) AS mentions, count(delay) AS answered, avg(delay) AS avg_delay_seconds
+SELECT dst AS target, count(*) AS mentions, count(delay) AS answered,
+    avg(delay) AS avg_delay_seconds
 FROM waits GROUP BY ALL
 """
 

@@ -107,7 +107,8 @@ def best_day_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_DAY_PER_USER_SQL = """
-SELECT twitter_username, left(create_time, 3) AS day, avg(like_num) AS avg_likes, count(*) AS n_posts
+SELECT twitter_username, left(create_time, 3) AS day, avg(like_num) AS avg_likes,
+    count(*) AS n_posts
 FROM posts
 WHERE twitter_username IS NOT NULL AND like_num IS NOT NULL
     AND day IN ('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun')
@@ -130,7 +131,7 @@ FROM timed GROUP BY ALL
 
 
 def daily_author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's daily posts and likes with a seven-day total, kept in a folder split by date."""
+    """Each author's daily posts and likes with a seven-day total, in a folder split by date."""
     return write_daily_summary(read_posts(spark, data_dir), scratch_folder(spark, "daily-summary"))
 
 
@@ -142,7 +143,8 @@ daily AS (
     FROM timed WHERE twitter_username IS NOT NULL GROUP BY ALL)
 SELECT *, (
     SELECT sum(likes)::BIGINT FROM daily
-    WHERE twitter_username = d.twitter_username AND post_date BETWEEN d.post_date - 6 AND d.post_date
+    WHERE twitter_username = d.twitter_username
+        AND post_date BETWEEN d.post_date - 6 AND d.post_date
 ) AS likes_7d
 FROM daily d
 """

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.jobs.rank_tables import resume_pagerank, store_pagerank
+from chattermap.jobs.updates import update_table
 from chattermap.operators import link_analysis, pagerank
 from chattermap.queries.inputs import edges_of_posts, stored_edges_of_posts
 from chattermap.queries.shared_sql import EDGES, LINKS, rank_steps
 from chattermap.sources.datasets import read_dataset
-from chattermap.sources.tables import scratch_database
+from chattermap.sources.tables import save_table, scratch_database
 
 _RANKS = f"WITH RECURSIVE {EDGES}, {rank_steps('edges')}"
 
@@ -63,6 +64,20 @@ FROM weights w JOIN ranks r ON r.node IS NOT DISTINCT FROM w.node AND step = 1
 """
 
 
+def update_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of start scores, updated in place by adding what each vertex is sent."""
+    edges, table = stored_edges_of_posts(spark, data_dir), f"{scratch_database(spark)}.ranks"
+    state = save_table(pagerank.rank_init(edges), table)
+    inflow = pagerank.rank_inflow(pagerank.rank_contributions(edges, state))
+    return update_table(table, inflow, "node", {"score": "score + source.val"})
+
+
+UPDATE_RANK_TABLE_SQL = f"""
+SELECT node, weight, score + coalesce(val, 0) AS score
+FROM ({RANK_INIT_SQL}) LEFT JOIN ({RANK_INFLOW_SQL}) USING (node)
+"""
+
+
 def rank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One step of undamped PageRank as a balance per vertex: inflow, outflow and new score."""
     edges = stored_edges_of_posts(spark, data_dir)

@@ -11,7 +11,8 @@ POSTED_AT = r"""
 
 EDGES = f"""
 edges AS (
-    SELECT DISTINCT twitter_username AS src, {TARGET} AS dst FROM posts WHERE contains(text, '@'))"""
+    SELECT DISTINCT twitter_username AS src, {TARGET} AS dst
+    FROM posts WHERE contains(text, '@'))"""
 
 LINKS = f"""{EDGES},
 links AS (SELECT * FROM edges WHERE src <> dst),

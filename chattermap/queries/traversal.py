@@ -8,17 +8,15 @@ from chattermap.jobs import distance_tables
 from chattermap.jobs.edge_tables import store_mention_edges
 from chattermap.operators import traversal
 from chattermap.operators.popularity import popular_users
-from chattermap.queries.inputs import stored_edges_of_posts
+from chattermap.queries.inputs import MAX_HOPS, START, stored_edges_of_posts
 from chattermap.queries.shared_sql import COHORTS, EDGES, TIMED_MENTIONS, hops_from_start
 from chattermap.sources.datasets import read_dataset, read_posts
 from chattermap.sources.tables import scratch_database
 
-# The account that searches start from, and how many hops they follow, unless told otherwise.
-START = "A"
-MAX_HOPS = 5
 
-
-def bfs_frontier(spark: SparkSession, data_dir: str, start: str = START, level: int = 2) -> DataFrame:
+def bfs_frontier(
+    spark: SparkSession, data_dir: str, start: str = START, level: int = 2
+) -> DataFrame:
     """The vertices that a search of the stored graph reaches next, once it has done ``level``."""
     edges = read_dataset(spark, data_dir, "graph_edges")
     return traversal.bfs_frontier(edges, traversal.bfs_distances(edges, start, level), level)

@@ -10,10 +10,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs write many checkpoints; Spark removes those that nothing points to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints pass through this serializer, and Java's own is much slower.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A loop runs the same generated classes again and again; the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counting the rows of streaming state costs one more lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -91,8 +91,8 @@ def save_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     if spark.catalog.tableExists(name):
         raise TableExistsError(f"table {name} exists already")
-    writer = rows.write.format("parquet").option("path", _next_version(spark, name))
-    writer.saveAsTable(name, partitionBy=list(partition_by) or None)
+    writer = rows.write.options(path=_next_version(spark, name), **folders.MARK_COMPLETE)
+    writer.saveAsTable(name, format="parquet", partitionBy=list(partition_by) or None)
     return spark.table(name)
 
 
@@ -129,7 +129,7 @@ def replace_table(rows: DataFrame, name: str) -> DataFrame:
     old_partitions = old.get("partition_columns", [])
     partitions = [column for column in old_partitions if column in rows.columns]
     version = _next_version(spark, name)
-    rows.write.parquet(version, partitionBy=partitions or None)
+    rows.write.options(**folders.MARK_COMPLETE).parquet(version, partitionBy=partitions or None)
 
     plain = old.get("provider") == "parquet" and not old_partitions and "num_buckets" not in old
     if plain and spark.table(name).dtypes == rows.dtypes:

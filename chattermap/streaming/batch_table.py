@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
-from chattermap.plans.checkpoints import Snapshot
+from chattermap.functions.rows import aggregate, union_all
+from chattermap.plans.checkpoints import Snapshot, snapshot
 from chattermap.plans.joins import rows_in
 from chattermap.sources import folders
 from chattermap.sources.tables import no_rows
@@ -45,15 +44,17 @@ class BatchTable:
         self._folder = folder
         self._key = list(key)
         self._merge_every = merge_every
-        self._empty = no_rows(spark, f"{schema}, _batch bigint, _deleted boolean")
+        self._empty = no_rows(spark, f"{schema}, _batch long, _deleted boolean")
         self._columns = self._empty.columns[:-2]
 
-    def read(self, before: int | None = None, keys: Snapshot | None = None) -> DataFrame:
-        """The rows as they are now or were ``before`` a batch, all or only those of some keys."""
-        parts = self._needed(self._parts(), before)
+    def read(
+        self, before: int | None = None, keys: DataFrame | Snapshot | None = None
+    ) -> DataFrame:
+        """The rows as they are now or were ``before`` a batch; all, or those with the ``keys``."""
+        parts = _needed(self._parts(), before)
         rows = self._scan(parts)
         if keys is not None and parts:
-            rows = rows_in(rows, keys)
+            rows = rows_in(rows, keys if isinstance(keys, Snapshot) else snapshot(keys.distinct()))
         if self._key and len(parts) > 1:
             rows = self._last_versions(rows)
         return rows.where("NOT _deleted").select(self._columns)
@@ -68,34 +69,48 @@ class BatchTable:
         return any(part.batch_id >= batch_id for part in self._parts())
 
     def write(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Add a batch's rows and remove its ``deleted`` keys, unless that was done before."""
-        parts = self._parts()
-        if parts and parts[-1].batch_id >= batch_id:
+        """Store a batch's rows and remove its ``deleted`` keys, unless that was done before."""
+        if self.has(batch_id):
             return
-        changes = [rows.select(self._columns).withColumn("_deleted", F.lit(False))]
+        stamp = f"{batch_id:d}L AS _batch"
+        changes = [self._empty, rows.selectExpr(*self._columns, stamp, "false AS _deleted")]
         if deleted is not None:
-            changes.append(deleted.select(self._key).withColumn("_deleted", F.lit(True)))
-        content = union_all([self._empty, *changes]).withColumn("_batch", F.lit(batch_id).cast("long"))
-
-        needed = self._needed(parts, None)
-        is_whole = bool(self._key) and len(needed) >= self._merge_every
-        if is_whole:
-            content = self._last_versions(self._scan(needed).union(content)).where("NOT _deleted")
-        label = f"{'whole' if is_whole else 'changes'}_{batch_id - BEFORE_FIRST_BATCH:010d}"
-        content.write.parquet(folders.new_folder(self._folder, label))
-        if is_whole:
-            # The parts just merged stay for one more cycle: a repeated batch reads them again.
-            for part in parts[: -len(needed)]:
-                folders.discard_own_folder(self._spark, part.path)
+            changes.append(deleted.selectExpr(*self._key, stamp, "true AS _deleted"))
+
+        parts = self._parts()
+        current = _needed(parts)
+        if not self._key or len(current) < self._merge_every:
+            self._store("changes", batch_id, union_all(changes))
+            return
+        merged = self._last_versions(union_all([self._scan(current), *changes]))
+        self._store("whole", batch_id, merged.where("NOT _deleted"))
+        # The parts just merged stay for one more cycle, since a repeated batch reads them again.
+        for part in parts[: -len(current)]:
+            folders.discard_own_folder(self._spark, part.path)
+
+    def add(self, batch_id: int, amounts: DataFrame) -> None:
+        """Raise the stored numbers of some keys by a batch's amounts, one row for each key."""
+        if self.has(batch_id):
+            return
+        if self._parts():
+            added = snapshot(amounts)
+            both = added.frame.unionByName(self.read(keys=added.select(*self._key)))
+            sums = {name: f"sum({name})" for name in self._columns if name not in self._key}
+            amounts = aggregate(both, self._key, **sums)
+        self.write(batch_id, amounts)
+
+    def _last_versions(self, rows: DataFrame) -> DataFrame:
+        last = {name: f"max_by({name}, _batch)" for name in rows.columns if name not in self._key}
+        return aggregate(rows, self._key, **last)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self._empty
         return self._spark.read.schema(self._empty.schema).parquet(*(part.path for part in parts))
 
-    def _last_versions(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self._key]
-        return rows.groupBy(self._key).agg(*(F.max_by(v, "_batch").alias(v) for v in values))
+    def _store(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        label = f"{kind}_{batch_id - BEFORE_FIRST_BATCH:010d}"
+        rows.write.options(**folders.MARK_COMPLETE).parquet(folders.new_folder(self._folder, label))
 
     def _parts(self) -> list[_Part]:
         parts = []
@@ -105,8 +120,9 @@ class BatchTable:
             parts.append(_Part(int(number) + BEFORE_FIRST_BATCH, kind == "whole", path))
         return sorted(parts)
 
-    @staticmethod
-    def _needed(parts: list[_Part], before: int | None) -> list[_Part]:
-        """The last whole version before a batch, and the changes since."""
-        earlier = [part for part in parts if before is None or part.batch_id < before]
-        return earlier[max((i for i, part in enumerate(earlier) if part.is_whole), default=0) :]
+
+def _needed(parts: list[_Part], before: int | None = None) -> list[_Part]:
+    """The last whole version before a batch, and the changes since."""
+    earlier = [part for part in parts if before is None or part.batch_id < before]
+    last_whole = max((i for i, part in enumerate(earlier) if part.is_whole), default=0)
+    return earlier[last_whole:]

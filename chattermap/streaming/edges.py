@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import union_all
+from chattermap.functions.rows import aggregate
 from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import distinct_links, links
 from chattermap.operators.triangles import cycles, triangle_count
@@ -24,29 +24,26 @@ class Degrees(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._edges = self.table("edges", EDGES_SCHEMA)
-        self._degrees = self.table("degrees", "node string, in_degree bigint, out_degree bigint", ["node"])
+        schema = "node string, in_degree long, out_degree long"
+        self._degrees = self.table("degrees", schema, ["node"])
 
     def start_from(self, edges: DataFrame) -> None:
         """Store the graph that the stream adds to, and its degrees, unless an earlier run has."""
-        self._edges.write(BEFORE_FIRST_BATCH, edges.select(_ENDS).dropna().distinct())
-        self._degrees.write(BEFORE_FIRST_BATCH, self._added_degrees(BEFORE_FIRST_BATCH))
+        self._add_edges(BEFORE_FIRST_BATCH, self.select(edges).distinct())
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select(_ENDS).dropna()
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        arrived = snapshot(batch.frame.distinct())
-        self._edges.write(batch_id, unseen_rows(arrived, self._edges.read(batch_id), _ENDS))
-        added = snapshot(self._added_degrees(batch_id))
-        earlier = self._degrees.read(batch_id, added.select("node"))
-        totals = earlier.union(added.frame).groupBy("node").sum().toDF(*earlier.columns)
-        self._degrees.write(batch_id, totals)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = snapshot(batch.distinct())
+        self._add_edges(batch_id, unseen_rows(arrived, self._edges.read(before=batch_id), _ENDS))
 
     def result(self) -> DataFrame:
         return self._degrees.read()
 
-    def _added_degrees(self, batch_id: int) -> DataFrame:
-        return vertex_degrees(self._edges.written_by(batch_id)).fillna(0)
+    def _add_edges(self, batch_id: int, new_edges: DataFrame) -> None:
+        self._edges.write(batch_id, new_edges)
+        self._degrees.add(batch_id, vertex_degrees(self._edges.written_by(batch_id)).fillna(0))
 
 
 class TriangleGrowth(StreamJob):
@@ -59,28 +56,28 @@ class TriangleGrowth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = self.table("edges", f"{EDGES_SCHEMA}, batch_no bigint", _ENDS)
-        self._counts = self.table("counts", "batch_no bigint, new_triangles bigint", ["batch_no"])
+        self._edges = self.table("edges", f"{EDGES_SCHEMA}, batch_no long", _ENDS)
+        self._counts = self.table("counts", "batch_no long, new_triangles long", ["batch_no"])
 
     def start_from(self, edges: DataFrame) -> None:
         """Store the graph that the stream adds to, and its triangles, unless an earlier run has."""
+        if self._counts.has(BEFORE_FIRST_BATCH):
+            return
         initial = "bigint(NULL) AS batch_no"
         self._edges.write(BEFORE_FIRST_BATCH, distinct_links(edges).selectExpr("*", initial))
-        if not self._counts.has(BEFORE_FIRST_BATCH):
-            count = triangle_count(self._edges.written_by(BEFORE_FIRST_BATCH))
-            self._counts.write(BEFORE_FIRST_BATCH, count.selectExpr(initial, "triangle_count AS new_triangles"))
+        count = triangle_count(self._edges.written_by(BEFORE_FIRST_BATCH)).toDF("new_triangles")
+        self._counts.write(BEFORE_FIRST_BATCH, count.selectExpr("*", initial))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select("batch_no", *_ENDS)
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        changed = self._new_or_moved(batch.frame, batch_id)
-        counts = [self._counts.read(batch_id), batch.frame.selectExpr("batch_no", "0L AS new_triangles")]
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self._new_or_moved(batch, batch_id)
+        moves = batch.selectExpr("batch_no", "0L AS change")
         if changed.rows:
-            counts.append(_triangle_moves(self._surroundings(changed, batch_id)))
-        totals = union_all(counts).groupBy("batch_no").agg(F.sum("new_triangles").alias("new_triangles"))
+            moves = moves.union(_triangle_moves(self._surroundings(changed, batch_id)))
         self._edges.write(batch_id, changed.frame)
-        self._counts.write(batch_id, totals)
+        self._counts.add(batch_id, aggregate(moves, ["batch_no"], new_triangles="sum(change)"))
 
     def result(self) -> DataFrame:
         # The table has one row per delivery, which bounds this window.
@@ -88,20 +85,20 @@ class TriangleGrowth(StreamJob):
         return self._counts.read().withColumn("total_triangles", total).dropna(subset="batch_no")
 
     def _new_or_moved(self, rows: DataFrame, batch_id: int) -> Snapshot:
-        arrived = snapshot(links(rows).groupBy(_ENDS).agg(F.min("batch_no").alias("batch_no")))
-        stored = _as_before(self._edges.read(batch_id, arrived.select(*_ENDS))).drop("batch_no")
-        compared = arrived.frame.join(stored, _ENDS, "left").fillna(False, "existed")
+        arrived = snapshot(aggregate(links(rows), _ENDS, batch_no="min(batch_no)"))
+        stored = _unchanged(self._edges.read(before=batch_id, keys=arrived.select(*_ENDS)))
+        compared = arrived.frame.join(stored.drop("batch_no"), _ENDS, "left").fillna(False)
         return snapshot(compared.where("NOT existed OR batch_no < old_batch_no"))
 
     def _surroundings(self, changed: Snapshot, batch_id: int) -> Snapshot:
         """The changed edges, and the stored ones that can precede or follow one in a cycle."""
-        before = self._edges.read(batch_id, snapshot(changed.frame.selectExpr("src AS dst").distinct()))
-        after = self._edges.read(batch_id, snapshot(changed.frame.selectExpr("dst AS src").distinct()))
-        unchanged = before.union(after).distinct().join(changed.join_side, _ENDS, "left_anti")
-        return snapshot(changed.frame.unionByName(_as_before(unchanged)))
+        preceding = self._edges.read(before=batch_id, keys=changed.frame.selectExpr("src AS dst"))
+        following = self._edges.read(before=batch_id, keys=changed.frame.selectExpr("dst AS src"))
+        around = preceding.union(following).distinct().join(changed.join_side, _ENDS, "left_anti")
+        return snapshot(changed.frame.unionByName(_unchanged(around)))
 
 
-def _as_before(stored: DataFrame) -> DataFrame:
+def _unchanged(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "batch_no AS old_batch_no", "true AS existed")
 
 
@@ -109,10 +106,11 @@ def _triangle_moves(edges: Snapshot) -> DataFrame:
     """For each triangle, +1 under its delivery and, if it is not new, -1 under its former one."""
     triangles = checkpoint(cycles(edges.frame))
     sides = triangles.selectExpr("*", "stack(3, a, b, b, c, c, a) AS (src, dst)")
-    latest = ["max(batch_no) AS now", "max(old_batch_no) AS was", "bool_and(existed) AS existed"]
-    return (
-        join_lookup(sides, edges, _ENDS)
-        .groupBy(triangles.columns)
-        .agg(*map(F.expr, latest))
-        .selectExpr("stack(2, now, 1L, was, -bigint(existed)) AS (batch_no, new_triangles)")
+    dated = aggregate(
+        join_lookup(sides, edges, _ENDS),
+        triangles.columns,
+        now="max(batch_no)",
+        was="max(old_batch_no)",
+        existed="bool_and(existed)",
     )
+    return dated.selectExpr("stack(2, now, 1L, was, -bigint(existed)) AS (batch_no, change)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattermap.plans.checkpoints import Snapshot, scratch_tables
+from chattermap.plans.checkpoints import scratch_tables
 from chattermap.streaming.batch_table import BatchTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -48,7 +48,7 @@ class StreamJob(ABC):
         """The streaming part of the job: the rows that each micro-batch hands to ``apply``."""
 
     @abstractmethod
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write one non-empty batch to the tables, reading them only as they were before it."""
 
     @abstractmethod
@@ -56,7 +56,7 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the job; keyword arguments choose a trigger, as in ``processingTime='1 minute'``."""
+        """Start the job; keywords choose a trigger, as in ``processingTime='1 minute'``."""
         writer = (
             self.select(stream)
             .writeStream.outputMode("update")
@@ -86,4 +86,4 @@ class StreamJob(ABC):
         with scratch_tables(self.spark) as store:
             batch = store(rows)
             if batch.rows:
-                self.apply(batch, batch_id)
+                self.apply(batch.frame, batch_id)

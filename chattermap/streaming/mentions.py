@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattermap.functions import times
 from chattermap.operators.mentions import mention_posts, timed_mentions
-from chattermap.plans.checkpoints import Snapshot, snapshot
+from chattermap.plans.checkpoints import snapshot
 from chattermap.plans.joins import join_many_to_many, unseen_rows
 from chattermap.sources.datasets import EDGES_SCHEMA
 from chattermap.streaming.job import StreamJob, first_arrivals
@@ -23,8 +23,8 @@ class MentionEdges(StreamJob):
     def select(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(mention_posts(stream).select("src", "dst"))
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        self._edges.write(batch_id, batch.frame)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._edges.write(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._edges.read()
@@ -49,7 +49,7 @@ class TrendingTargets(StreamJob):
         self._slides_per_window = slides_per_window
         self._min_authors = min_authors
         self._key = ["window_start", "target"]
-        schema = "window_start timestamp_ntz, target string, authors bigint"
+        schema = "window_start timestamp_ntz, target string, authors long"
         self._counts = self.table("counts", schema, self._key)
         self._trending = self.table("trending", schema, self._key)
 
@@ -58,13 +58,10 @@ class TrendingTargets(StreamJob):
         slides = F.explode(F.sequence(last - (self._slides_per_window - 1), last))
         return first_arrivals(timed_mentions(stream).select(slides.alias("slide"), "dst", "src"))
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        starts = batch.frame.withColumn("second", F.col("slide") * self._slide)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        starts = batch.withColumn("second", F.col("slide") * self._slide)
         counted = starts.groupBy(times.utc_timestamp("second"), "dst").count()
-        added = snapshot(counted.toDF(*self._key, "authors"))
-        earlier = self._counts.read(batch_id, added.select(*self._key))
-        totals = added.frame.union(earlier).groupBy(self._key).agg(F.sum("authors").alias("authors"))
-        self._counts.write(batch_id, totals)
+        self._counts.add(batch_id, counted.toDF(*self._key, "authors"))
         changed = self._counts.written_by(batch_id)
         self._trending.write(batch_id, changed.where(F.col("authors") >= self._min_authors))
 
@@ -78,16 +75,16 @@ class AnsweredMentions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = times.HOUR):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        self._mentions = self.table("mentions", f"id bigint, {EDGES_SCHEMA}, second bigint")
+        self._mentions = self.table("mentions", f"id long, {EDGES_SCHEMA}, second long")
         self._pairs = self.table("pairs", "mention_id long, answer_id long, delay_seconds long")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(timed_mentions(stream).dropna())
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        self._mentions.write(batch_id, batch.frame)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._mentions.write(batch_id, batch)
         pairs = (
-            self._near_opposites(batch.frame, self._mentions.read(before=batch_id + 1))
+            self._near_opposites(batch, self._mentions.read(before=batch_id + 1))
             .selectExpr(
                 "IF(second < new_second, id, new_id) AS mention_id",
                 "IF(second < new_second, new_id, id) AS answer_id",

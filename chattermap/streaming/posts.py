@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattermap.functions import times
-from chattermap.functions.rows import row_digest, union_all
+from chattermap.functions.rows import aggregate, row_digest, union_all
 from chattermap.functions.text import LIVE_PHRASES, contains_all
 from chattermap.operators.engagement import timed_posts
-from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
+from chattermap.plans.checkpoints import checkpoint, snapshot
 from chattermap.sources.datasets import POST_COLUMNS
 from chattermap.sources.feed import valid_lines
 from chattermap.streaming.batch_table import BEFORE_FIRST_BATCH
@@ -24,14 +24,14 @@ class KeywordAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] = LIVE_PHRASES):
         super().__init__(spark, folder)
         self._terms = terms
-        self._alerts = self.table("alerts", "id bigint, text string")
+        self._alerts = self.table("alerts", "id long, text string")
 
     def select(self, stream: DataFrame) -> DataFrame:
         matches = valid_lines(stream).where(contains_all("text", self._terms))
         return first_arrivals(matches.select("id", "text"))
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        self._alerts.write(batch_id, batch.frame)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._alerts.write(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -42,7 +42,7 @@ class LikesByDay(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "day string, n_posts bigint, n_liked bigint, likes double"
+        schema = "day string, n_posts long, n_liked long, likes double"
         self._totals = self.table("totals", schema, ["day"])
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -50,13 +50,19 @@ class LikesByDay(StreamJob):
         rows = stream.select(day, "like_num", row_digest(POST_COLUMNS).alias("digest"))
         return first_arrivals(rows).drop("digest")
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        earlier = self._totals.read(before=batch_id)
-        added = batch.frame.selectExpr("day", "1L", "bigint(like_num IS NOT NULL)", "double(like_num)")
-        self._totals.write(batch_id, earlier.union(added).groupBy("day").sum().toDF(*earlier.columns))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        added = aggregate(
+            batch,
+            ["day"],
+            n_posts="count(*)",
+            n_liked="count(like_num)",
+            likes="sum(double(like_num))",
+        )
+        self._totals.add(batch_id, added)
 
     def result(self) -> DataFrame:
-        return self._totals.read().selectExpr("day", "n_posts", "try_divide(likes, n_liked) AS avg_likes")
+        mean = F.try_divide("likes", "n_liked").alias("avg_likes")
+        return self._totals.read().select("day", "n_posts", mean)
 
 
 class LikeCounts(StreamJob):
@@ -64,13 +70,9 @@ class LikeCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._archived = self.table("archived", "post_id bigint, archived bigint")
-        self._latest = self.table(
-            "latest",
-            "post_id bigint, like_num bigint, observed_at timestamp_ntz, update_id bigint,"
-            " readings bigint, gain bigint",
-            ["post_id"],
-        )
+        reading = "post_id long, like_num long, observed_at timestamp_ntz, update_id long"
+        self._latest = self.table("latest", f"{reading}, readings long, gain long", ["post_id"])
+        self._archived = self.table("archived", "post_id long, archived long")
 
     def start_from(self, posts: DataFrame) -> None:
         """Store the highest archived count of each post, unless an earlier run has done so."""
@@ -81,27 +83,25 @@ class LikeCounts(StreamJob):
         readings = stream.select("post_id", "like_num", "observed_at", "update_id")
         return first_arrivals(readings.dropna(subset="like_num"))
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
-        posts = snapshot(batch.frame.select("post_id").distinct())
-        readings = [batch.frame.withColumn("readings", F.lit(1)), self._latest.read(batch_id, posts)]
-        latest = (
-            union_all(readings)
-            .groupBy("post_id")
-            .agg(
-                F.expr("max(struct(observed_at, update_id, like_num)) AS latest"),
-                F.sum("readings").alias("readings"),
-            )
-            .join(self._archived.read(keys=posts), "post_id", "left")
-            .selectExpr("post_id", "latest.*", "readings", "latest.like_num - archived AS gain")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        posts = snapshot(batch.select("post_id").distinct())
+        earlier = self._latest.read(before=batch_id, keys=posts)
+        merged = aggregate(
+            union_all([earlier, batch.withColumn("readings", F.lit(1))]),
+            ["post_id"],
+            latest="max(struct(observed_at, update_id, like_num))",
+            readings="sum(readings)",
         )
-        self._latest.write(batch_id, latest)
+        compared = merged.join(self._archived.read(keys=posts), "post_id", "left")
+        gain = "latest.like_num - archived AS gain"
+        self._latest.write(batch_id, compared.selectExpr("post_id", "latest.*", "readings", gain))
 
     def result(self) -> DataFrame:
         return self._latest.read().drop("update_id")
 
 
 class PostingBursts(StreamJob):
-    """From posts: each author's runs of at least ``min_posts`` with no gap over ``max_gap`` seconds.
+    """From posts: each author's runs of ``min_posts`` or more with no gap over ``max_gap`` seconds.
 
     Runs of any size are stored, since late posts can extend them or merge several into one.
     """
@@ -110,37 +110,48 @@ class PostingBursts(StreamJob):
         super().__init__(spark, folder)
         self._max_gap = max_gap
         self._min_posts = min_posts
-        schema = "twitter_username string, first bigint, last bigint, n_posts bigint"
-        self._runs = self.table("bursts", schema, ["twitter_username", "first"])
+        schema = "author string, first long, last long, n_posts long"
+        self._runs = self.table("bursts", schema, ["author", "first"])
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(timed_posts(stream).select("twitter_username", "id", "second").dropna())
+        posts = timed_posts(stream).selectExpr("twitter_username AS author", "id", "second")
+        return first_arrivals(posts.dropna()).drop("id")
 
-    def apply(self, batch: Snapshot, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Posts within one period of the gap's length always share a run. Reduced to one row per
         # period, even the busiest author has a number of rows that the calendar bounds.
-        new_runs = (
-            batch.frame.withColumn("period", times.period_number("second", self._max_gap))
-            .groupBy("twitter_username", "period")
-            .agg(*map(F.expr, ["min(second) AS first", "max(second) AS last", "count(*) AS n_posts"]))
+        new_runs = aggregate(
+            batch,
+            ["author", times.period_number("second", self._max_gap).alias("period")],
+            first="min(second)",
+            last="max(second)",
+            n_posts="count(*)",
         )
-        authors = snapshot(batch.frame.select("twitter_username").distinct())
-        pieces = checkpoint(self._with_start(union_all([new_runs, self._runs.read(batch_id, authors)])))
-        changed = (
-            pieces.groupBy("twitter_username", F.col("start").alias("first"))
-            .agg(*map(F.expr, ["max(last) AS last", "sum(n_posts) AS n_posts", "count(period) AS new"]))
-            .where("new > 0")
+        stored_runs = self._runs.read(before=batch_id, keys=batch.select("author"))
+        pieces = checkpoint(self._with_start(union_all([new_runs, stored_runs])))
+        joined = aggregate(
+            pieces,
+            ["author", F.col("start").alias("first")],
+            last="max(last)",
+            n_posts="sum(n_posts)",
+            has_changed="count(period) > 0",
         )
-        self._runs.write(batch_id, changed, deleted=pieces.where("period IS NULL AND first != start"))
+        swallowed = pieces.where("period IS NULL AND first != start")
+        self._runs.write(batch_id, joined.where("has_changed"), deleted=swallowed)
 
     def result(self) -> DataFrame:
         bursts = self._runs.read().where(F.col("n_posts") >= self._min_posts)
-        start, end = times.utc_timestamp("first"), times.utc_timestamp("last")
-        return bursts.select("twitter_username", start.alias("burst_start"), end.alias("burst_end"), "n_posts")
+        return bursts.select(
+            F.col("author").alias("twitter_username"),
+            times.utc_timestamp("first").alias("burst_start"),
+            times.utc_timestamp("last").alias("burst_end"),
+            "n_posts",
+        )
 
     def _with_start(self, pieces: DataFrame) -> DataFrame:
         """Give each piece the ``start`` of the run formed by all pieces that touch each other."""
-        in_order = Window.partitionBy("twitter_username").orderBy("first", "period")
+        in_order = Window.partitionBy("author").orderBy("first", "period")
         reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(reach.isNull() | (F.col("first") - reach > self._max_gap), F.col("first"))
-        return pieces.withColumn("start", opening).withColumn("start", F.max("start").over(in_order))
+        marked = pieces.withColumn("start", opening)
+        return marked.withColumn("start", F.max("start").over(in_order))

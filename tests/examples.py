@@ -61,7 +61,9 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
     """All datasets in miniature, dense in nulls, repeats, ties and boundary values."""
     chance = random.Random(seed)
     pick = chance.choice
-    handles = ["A", "A", "a", "bot", "bot", "bot", "Bob", "bob", "bob.", "u10", "u2", "x-", "_", "."]
+    handles = [
+        "A", "A", "a", "bot", "bot", "bot", "Bob", "bob", "bob.", "u10", "u2", "x-", "_", "."
+    ]
     names = [*handles, "", "o'b", "bob ", "İz", "😀", "￮", None]
     offsets = [0, 1, 1800, 1801, 3600, 3601, 7200, 9000, 86399, 86400, 86401, 7 * 86400, -21600]
     bad_times = [None, "", "Mo", at(0).lower(), f" {at(0)}", f"{at(0)}\n", "2024-03-05T14:07:09Z"]
@@ -84,7 +86,9 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         if chance.random() < 0.2:
             return pick([None, "", "[]", "{}", "7", payload(1)[:-3], payload("1"), payload(1.5)])
         likes = pick([likes, likes, likes, "1.2K", 2.5])
-        return payload(post_id and post_id + pick([0, 100]), pick([author, "new"]), likes, text, time)
+        return payload(
+            post_id and post_id + pick([0, 100]), pick([author, "new"]), likes, text, time
+        )
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + chance.sample(rows, len(rows) // 5)
@@ -93,7 +97,9 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         (i, pick([1, 1, 1, 2, 3, 5, 8, 999]), pick([None, -1, 3, 50]), moment(pick(offsets[:4])))
         for i in range(40)
     ]
-    rules = [["going live", "www.twitch"], ["%_"], ["ž", "", None], ["@", "@"], [], None, [""], ["."]]
+    rules = [
+        ["going live", "www.twitch"], ["%_"], ["ž", "", None], ["@", "@"], [], None, [""], ["."]
+    ]
     requests = [("A", 5), ("A", 1), ("A", 5), ("o'b", 2), ("nobody", 3), ("bot", 0), (None, 2)]
     requests += [("bob", None), ("bob", -1)]
     lists = ["verified", "Verified", "gamers", "", None]

@@ -20,7 +20,7 @@ from tests.support import assert_rows, edge_frame, post_frame, sql_rows
 
 def share_within(estimated: dict, exact: dict, relative: float, absolute: float) -> float:
     assert estimated.keys() == exact.keys()
-    close = [abs(estimated[key] - value) <= max(relative * value, absolute) for key, value in exact.items()]
+    close = [abs(estimated[key] - n) <= max(relative * n, absolute) for key, n in exact.items()]
     return sum(close) / len(close)
 
 
@@ -33,7 +33,9 @@ def test_in_degrees_of_realistic_posts(spark, small_data):
 
 def test_audience_sketches_of_overlapping_loads_combine(spark, database):
     def fans(first: int, last: int):
-        return spark.range(first, last).selectExpr("string(id) AS twitter_username", "'@star' AS text")
+        return spark.range(first, last).selectExpr(
+            "string(id) AS twitter_username", "'@star' AS text"
+        )
 
     odd = post_frame(spark, [(1, author, None, 0, "@x") for author in ("", "", "x", None)])
     for load in (fans(0, 60_000), fans(30_000, 90_000), odd):
@@ -72,7 +74,9 @@ def test_heavy_targets_of_realistic_posts(spark, small_data):
 def test_heavy_targets_among_far_more_names_than_a_sketch_holds(spark):
     cases = "WHEN id % 1000 < 300 THEN 'star' WHEN id % 1000 < 305 THEN 'just'"
     target = f"CASE {cases} WHEN id % 1000 < 308 THEN 'light' ELSE string(id) END"
-    posts = spark.range(400_000).selectExpr("string(NULL) AS twitter_username", f"'@' || {target} AS text")
+    posts = spark.range(400_000).selectExpr(
+        "string(NULL) AS twitter_username", f"'@' || {target} AS text"
+    )
     reported = dict(sketches.approx_heavy_targets(posts).collect())
     assert_heavy_targets(reported, {"star": 120_000, "just": 2000, "light": 1200}, 400_000)
 
@@ -112,7 +116,9 @@ def test_small_reaches_are_exact(spark, large_scale):
 
 def test_betweenness_is_exact_when_the_sample_covers_all_pairs(spark, either_scale):
     edges = random_edges(22, 90, seed=3)
-    assert_rows(approx_betweenness(edge_frame(spark, edges)), brute_force.betweenness(edges).items())
+    assert_rows(
+        approx_betweenness(edge_frame(spark, edges)), brute_force.betweenness(edges).items()
+    )
 
 
 def test_betweenness_in_a_realistic_graph(spark, small_data):

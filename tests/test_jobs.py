@@ -150,7 +150,9 @@ def test_missing_edges_are_added_once_under_their_lowest_batch(spark, database):
     edge_tables.store_distinct_edges(edge_frame(spark, ["ab", "ab", ("a", None)]), table)
     rows = [(7, None, None), (7, "b", "b"), (2, None, None), (2, None, None), (2, "a", None)]
     for _ in range(2):
-        stored = edge_tables.append_missing_batches(frame(spark, rows, SCHEMAS["edge_batches"]), table)
+        stored = edge_tables.append_missing_batches(
+            frame(spark, rows, SCHEMAS["edge_batches"]), table
+        )
         assert_rows(stored, [("a", "b", None), ("a", None, None), (None, None, 2), ("b", "b", 7)])
 
 

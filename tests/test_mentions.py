@@ -106,7 +106,12 @@ def test_list_matrix_has_a_cell_for_lists_without_edges(spark, edges):
     members = frame(spark, [("eve", "x"), ("ann", "x"), ("zed", "y")], SCHEMAS["cohort_members"])
     assert_rows(
         account_lists.list_mention_matrix(edges, members),
-        [("x", "x", 6, 2, 1 / 3), ("x", "y", 6, 0, 0.0), ("y", "x", 0, 0, None), ("y", "y", 0, 0, None)],
+        [
+            ("x", "x", 6, 2, 1 / 3),
+            ("x", "y", 6, 0, 0.0),
+            ("y", "x", 0, 0, None),
+            ("y", "y", 0, 0, None),
+        ],
     )
 
 

@@ -33,10 +33,14 @@ def test_predicted_likes_beat_the_mean_on_the_feed(spark, small_data):
 
 
 def test_likes_are_predicted_for_unknown_authors_and_null_fields(spark, tmp_path):
-    archive = [(i, name, at(i), n, "hi") for i in range(20) for name, n in (("big", 999), ("low", 0))]
+    archive = [
+        (i, name, at(i), n, "hi") for i in range(20) for name, n in (("big", 999), ("low", 0))
+    ]
     archive += [(0, "low", None, -1, None), (0, None, None, 30, None), (0, "big", "", None, "")]
     likes.train_like_model(post_frame(spark, archive), str(tmp_path / "model"))
-    new = post_frame(spark, [(1, name, at(5), 7, "hi") for name in ("big", "new", "low")] + [(None,) * 5])
+    new = post_frame(
+        spark, [(1, name, at(5), 7, "hi") for name in ("big", "new", "low")] + [(None,) * 5]
+    )
     scored = likes.predict_likes(new, str(tmp_path / "model"))
     predicted = dict(scored.select("twitter_username", "predicted_likes").collect())
     assert predicted["big"] > 500 > predicted["new"] > 1 > predicted["low"] >= 0
@@ -51,12 +55,15 @@ def test_the_classifier_beats_the_phrase_search_on_held_out_labels(spark, small_
     texts = "SELECT id, max(text) AS text FROM posts WHERE id NOTNULL AND text NOTNULL GROUP BY id"
     held_out = sql_rows(
         small_data,
-        f"""SELECT id, max(is_live), max({ANNOUNCES}) FROM ({texts}) JOIN post_labels ON post_id = id
+        f"""SELECT id, max(is_live), max({ANNOUNCES})
+        FROM ({texts}) JOIN post_labels ON post_id = id
         WHERE id % 5 = 0 GROUP BY id HAVING count(DISTINCT is_live) = 1""",
     )
     rows = learning.classify_live_posts(spark, small_data).collect()
     assert sorted(row.id for row in rows) == sorted(dict(sql_rows(small_data, texts)))
-    assert all(0 <= row.probability <= 1 and row.is_live == (row.probability >= 0.5) for row in rows)
+    assert all(
+        0 <= row.probability <= 1 and row.is_live == (row.probability >= 0.5) for row in rows
+    )
 
     is_live = {row.id: row.is_live for row in rows}
     model = f1([(label, is_live[post_id]) for post_id, label, _ in held_out])
@@ -70,7 +77,9 @@ def test_held_out_and_conflicting_labels_do_not_inform_the_classifier(spark, tmp
     labels = [(i, text != "nice day") for i, text in written.items() if text]
     labels += [(i, False) for i in range(201, 300, 5)] + [(2, None), (999, True)]
     texts, folder = frame(spark, written.items(), "id bigint, text string"), str(tmp_path / "model")
-    report = live_posts.train_live_classifier(texts, frame(spark, labels, SCHEMAS["post_labels"]), folder)
+    report = live_posts.train_live_classifier(
+        texts, frame(spark, labels, SCHEMAS["post_labels"]), folder
+    )
     chance = dict(live_posts.classify_texts(texts, folder).select("text", "probability").collect())
     assert chance["ON AIR now"] > 0.9 and chance["nice day"] < 0.1
     assert chance["secret"] == chance["disputed"] == chance[""]
@@ -95,8 +104,12 @@ def test_predicted_mentions_beat_fame_on_the_feed(spark, small_data):
 
 
 def test_all_eligible_names_are_predicted_if_there_are_few(spark):
-    written = [("a", "@b"), ("a", "@c cc @unlinked"), ("b", "@c @a"), ("", "@"), (None, "@z"), ("y", "@y")]
-    history = next_mentions.mention_history(post_frame(spark, [(1, a, None, 0, t) for a, t in written]))
+    written = [
+        ("a", "@b"), ("a", "@c cc @unlinked"), ("b", "@c @a"), ("", "@"), (None, "@z"), ("y", "@y")
+    ]
+    history = next_mentions.mention_history(
+        post_frame(spark, [(1, a, None, 0, t) for a, t in written])
+    )
     forecast = next_mentions.forecast_mentions(history, next_mentions.fit_mixture(history))
     assert_rows(forecast.model, [("b", 1, "a")])
     later = edge_frame(spark, ["ba", "ba"])
@@ -128,7 +141,9 @@ def test_segments_are_tight_and_all_used(spark, small_data):
 def test_authors_with_equal_features_share_a_segment(spark, likes_of_c):
     authors = {"a": None, "b": 0, "c": likes_of_c, None: 9}
     posts = post_frame(spark, [(1, name, None, n, None) for name, n in authors.items()])
-    segment_of = dict(segments.segment_authors(posts).select("twitter_username", "segment").collect())
+    segment_of = dict(
+        segments.segment_authors(posts).select("twitter_username", "segment").collect()
+    )
     assert segment_of.keys() == {"a", "b", "c"} and segment_of["a"] == segment_of["b"]
     assert (segment_of["c"] == segment_of["a"]) == (likes_of_c < 0)
 
@@ -155,7 +170,9 @@ def test_embeddings_place_held_out_links_closer_than_random_pairs(spark, small_d
 
 
 def test_similar_accounts_come_from_the_same_circle(spark, large_scale):
-    edges = [(f"{circle}{i}", f"{circle}{j}") for circle in "ab" for i in range(5) for j in range(i)]
+    edges = [
+        (f"{circle}{i}", f"{circle}{j}") for circle in "ab" for i in range(5) for j in range(i)
+    ]
     edges += [("a0", "b0"), ("a1", "a1"), ("a1", None), ("", "b2")]
     vectors = embeddings.account_embeddings(edge_frame(spark, edges))
     assert vectors.count() == 11
@@ -176,7 +193,9 @@ def test_planted_bots_score_high_and_a_busy_person_does_not(spark):
             (i, "ann", at(awake), 3, f"@{chance.choice(['bob', 'cat'])} {words}"),
         ]
     scores = automation.automation_scores(post_frame(spark, rows))
-    assert_rows(scores.where("bot_score > 0.2").select("twitter_username"), [("timer",), ("sprayer",)])
+    assert_rows(
+        scores.where("bot_score > 0.2").select("twitter_username"), [("timer",), ("sprayer",)]
+    )
     edges = edge_frame(spark, [("sprayer", "ann"), ("ann", "timer"), ("ann", "bob"), ("ann", None)])
     assert_rows(automation.without_bots(edges, scores, 0.9), [("ann", "bob"), ("ann", None)])
 
@@ -185,6 +204,17 @@ def test_the_reply_bot_leads_the_scores_of_realistic_posts(spark, small_data):
     [(bot, authors)] = sql_rows(
         small_data, "SELECT mode(twitter_username), count(DISTINCT twitter_username) FROM posts"
     )
-    rows = learning.automated_account_scores(spark, small_data).orderBy(F.desc("bot_score")).collect()
+    rows = learning.automated_account_scores(spark, small_data).orderBy(
+        F.desc("bot_score")
+    ).collect()
     assert len(rows) == authors and rows[0].twitter_username == bot
     assert 1 >= rows[0].bot_score > 0.9 and 0.5 > rows[1].bot_score and rows[-1].bot_score >= 0
+
+
+def test_the_ranking_without_bots_is_that_of_the_graph_without_the_reply_bot(spark, small_data):
+    [(bot,)] = sql_rows(small_data, "SELECT mode(twitter_username) FROM posts")
+    edges = [edge for edge in sql_rows(small_data, MENTION_EDGES_SQL) if bot not in edge]
+    scores = brute_force.undamped_pagerank(edges, 20)
+    leaders = sorted(scores, key=lambda node: (-round(scores[node], 12), node is None, node))
+    expected = [(place, node, scores[node]) for place, node in enumerate(leaders[:100], 1)]
+    assert_rows(learning.pagerank_without_bots(spark, small_data), expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -12,7 +13,13 @@ from chattermap.operators.mentions import timed_mentions
 from chattermap.plans import ordering
 from chattermap.plans.adjacency import Flow
 from chattermap.plans.checkpoints import checkpoint, fits_broadcast, snapshot
-from chattermap.plans.joins import HOT_KEY_ROWS_SETTING, SALT, HotKeys, join_lookup, join_many_to_many
+from chattermap.plans.joins import (
+    HOT_KEY_ROWS_SETTING,
+    SALT,
+    HotKeys,
+    join_lookup,
+    join_many_to_many,
+)
 from chattermap.queries import posts
 from chattermap.sources.datasets import read_posts
 from tests.support import assert_rows, frame, plan_of, settings
@@ -37,13 +44,17 @@ def test_a_join_that_is_hot_on_both_sides_equals_a_plain_join(spark, large_scale
 
 
 def test_salting_matches_keys_of_different_integer_types(spark, large_scale):
-    many, few = frame(spark, [(7, i) for i in range(20)], "key long, x int"), frame(spark, [(7,)], "key int")
+    many, few = frame(spark, [(7, i) for i in range(20)], "key long, x int"), frame(
+        spark, [(7,)], "key int"
+    )
     assert join_lookup(many, few, "key").count() == 20
 
 
 @pytest.mark.parametrize("other_column", ["id", "0"], ids=["different rows", "exact copies"])
 def test_a_key_with_a_third_of_the_rows_is_spread_out(spark, other_column):
-    rows = spark.range(90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, -1, id) AS key", other_column)
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, -1, id) AS key", other_column
+    )
     with settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
         hot = HotKeys(rows, ["key"])
     largest = hot.split(rows).groupBy(hot.join_keys).count().agg(F.max("count")).first()[0]
@@ -63,22 +74,28 @@ def test_snapshots_are_reliable_checkpoints(spark):
 
 
 def test_each_step_of_a_flow_shuffles_only_the_state_and_only_once(spark):
-    moves = checkpoint(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst", "0.5D AS share"))
+    ring = spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst", "0.5D AS share")
     state = checkpoint(spark.range(50).selectExpr("id AS node", "8D AS score"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Flow(moves, 50) as flow:
-        result = flow.step(flow.step(flow.step(state)))
-        assert plan_of(result, "simple").count("ENSURE_REQUIREMENTS") == 1 + 3
-        assert_rows(result, [(node, 1.0) for node in range(50)])
+    with Flow(checkpoint(ring)) as flow:
+        third = flow.step(flow.step(flow.step(state)))
+        shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+#\d+)", plan_of(third, "simple"))
+        # One shuffle fills the cache, one places the first state, and each step adds one.
+        assert len(set(shuffled_by)) == 2 + 3
+        assert_rows(third, [(node, 1.0) for node in range(50)])
 
 
 @pytest.mark.parametrize("groups", [["team"], []])
 def test_running_totals_across_ranges(spark, large_scale, groups):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot"] * 6 + ["a", None]), i, chance.randint(-3, 3)) for i in range(200)]
+    rows = [
+        (chance.choice(["hot"] * 6 + ["a", None]), i, chance.randint(-3, 3)) for i in range(200)
+    ]
     expected = []
     for team in ("hot", "a", None) if groups else ("all",):
         members = [row for row in reversed(rows) if team in (row[0], "all")]
-        expected += [(*row, total) for row, total in zip(members, accumulate(r[2] for r in members))]
+        expected += [
+            (*row, total) for row, total in zip(members, accumulate(r[2] for r in members))
+        ]
     table = frame(spark, rows, "team string, place int, amount int")
     totals = ordering.running_total(table, groups, [F.desc("place")], F.col("amount"), "total")
     assert_rows(totals, expected)

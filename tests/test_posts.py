@@ -49,7 +49,9 @@ def test_best_day_and_likes_by_user(spark):
 def test_best_day_ties_go_to_the_smallest_name_and_nulls_come_last(spark):
     days = [("Wed", 5), (None, 5), ("Tue", 5), ("Fri", None)]
     posts = post_frame(spark, [(1, "ann", day, likes, "") for day, likes in days])
-    assert [row.day for row in engagement.best_day(posts, 4).collect()] == ["Tue", "Wed", None, "Fri"]
+    assert [row.day for row in engagement.best_day(posts, 4).collect()] == [
+        "Tue", "Wed", None, "Fri"
+    ]
     assert_rows(engagement.best_day_per_user(posts), [("ann", "Tue", 5.0, 1)])
 
 
@@ -106,7 +108,9 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_row_digest_tells_look_alikes_apart(spark):
-    pairs = [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("ab", None), ("-", "ab"), ("1:a", "")]
+    pairs = [
+        ("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("ab", None), ("-", "ab"), ("1:a", "")
+    ]
     digests = frame(spark, pairs * 2, "x string, y string").select(row_digest(["x", "y"]))
     assert digests.distinct().count() == len(pairs)
 

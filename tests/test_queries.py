@@ -34,7 +34,9 @@ def outcomes(request, spark, small_data, tmp_path_factory):
     if kind != "realistic":
         rows = awkward_datasets() if kind == "awkward" else {}
         data_dir = write_datasets(tmp_path_factory.mktemp(kind), **rows)
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames
+    ]
     names = [case["name"] for case in cases if case["outcomes"] == kind]
     with settings(spark, LARGE_SCALE if kind == "awkward" else {}), ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(check, spark, name, data_dir) for name in names}

@@ -41,7 +41,9 @@ def deliver(data_dir: Path, dataset: str, rows) -> None:
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_batching_stops_and_restarts_do_not_change_the_result(spark, tmp_path, monkeypatch, job_class):
+def test_batching_stops_and_restarts_do_not_change_the_result(
+    spark, tmp_path, monkeypatch, job_class
+):
     streamed, initial, sql = JOBS[job_class]
     datasets = awkward_datasets()
     rows = random.Random(1).sample(datasets[streamed], len(datasets[streamed]))
@@ -90,7 +92,9 @@ def test_a_late_edge_moves_its_triangle_to_an_earlier_delivery(spark, tmp_path):
         return job.catch_up(stream_dataset(spark, str(tmp_path), "edge_batches"))
 
     assert_rows(counts_after((1, "a", "b"), (1, "b", "c"), (3, "c", "a")), [(1, 0, 0), (3, 1, 1)])
-    assert_rows(counts_after((2, "c", "a"), (4, None, "a")), [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 0, 1)])
+    assert_rows(
+        counts_after((2, "c", "a"), (4, None, "a")), [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 0, 1)]
+    )
 
 
 def test_a_batch_table_keeps_history_through_merges_and_ignores_unfinished_writes(spark, tmp_path):

@@ -34,7 +34,9 @@ def test_triangles_are_directed_cycles(spark, edges, expected):
 
 def test_triangles_around_hubs(spark, either_scale):
     edges = random_edges(40, 500, seed=1, hubs=2)
-    assert_rows(triangles.directed_triangles(edge_frame(spark, edges)), brute_force.triangles(edges))
+    assert_rows(
+        triangles.directed_triangles(edge_frame(spark, edges)), brute_force.triangles(edges)
+    )
 
 
 def test_the_neighbours_of_a_hub_are_never_paired(spark):
@@ -78,12 +80,16 @@ def test_strong_components_with_hubs(spark, large_scale):
 
 def test_core_numbers_with_hubs_and_a_clique(spark, large_scale):
     edges = random_edges(40, 130, seed=4) + list(combinations(["u1", "u2", "v", "w", "x", "y"], 2))
-    assert_rows(cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges).items())
+    assert_rows(
+        cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges).items()
+    )
 
 
 def test_components_and_cores_of_realistic_posts(spark, small_data):
     edges = sql_rows(small_data, MENTION_EDGES_SQL)
-    assert_rows(structure.strong_components(spark, small_data), brute_force.strong_components(edges))
+    assert_rows(
+        structure.strong_components(spark, small_data), brute_force.strong_components(edges)
+    )
     assert_rows(structure.core_numbers(spark, small_data), brute_force.core_numbers(edges).items())
 
 
@@ -110,7 +116,9 @@ def test_communities_find_planted_cliques_despite_a_hub(spark, large_scale):
     edges = [pair for clique in cliques for pair in combinations(clique, 2)]
     edges += [("hub", name) for clique in cliques for name in clique[:2]]
     edges += [("x", ""), ("x", "x"), (None, "a1")]
-    assert_good_communities(communities.mention_communities(edge_frame(spark, edges)).collect(), edges)
+    assert_good_communities(
+        communities.mention_communities(edge_frame(spark, edges)).collect(), edges
+    )
 
 
 @pytest.mark.parametrize(("hub_friends", "shared_hubs"), [(100, 8), (6, 8), (0, 2)])

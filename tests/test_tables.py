@@ -40,7 +40,9 @@ def test_an_append_matches_columns_by_name_and_may_read_its_table(spark, table):
 
 def test_saving_refuses_a_taken_name_until_it_is_dropped(spark, table):
     tables.drop_table(spark, table)
-    tables.save_statement(spark, "SELECT max(src) AS last FROM {g}", table, g=edge_frame(spark, GRAPH))
+    tables.save_statement(
+        spark, "SELECT max(src) AS last FROM {g}", table, g=edge_frame(spark, GRAPH)
+    )
     with pytest.raises(tables.TableExistsError):
         tables.save_table(edge_frame(spark, GRAPH), table)
     assert_rows(spark.table(table), ["H"])
@@ -107,7 +109,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_an_update_changes_matched_rows_only(spark, either_scale):
     target = frame(spark, [("a", 1)] * 4 + [("b", 2), ("c", 3), (None, 4)], SCORES)
-    source = frame(spark, [("a", 10), ("b", None), ("z", 1), (None, 5), (None, 6)], "dst string, val int")
+    source = frame(
+        spark, [("a", 10), ("b", None), ("z", 1), (None, 5), (None, 6)], "dst string, val int"
+    )
     updated = update_from(target, source, {"node": "dst"}, {"score": "score + source.val"})
     assert_rows(updated, [("a", 11)] * 4 + [("b", None), ("c", 3), (None, 4)])
 

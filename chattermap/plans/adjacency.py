@@ -93,6 +93,8 @@ class _Layout:
         self.edges.count()
 
     def join(self, senders: DataFrame) -> DataFrame:
-        # Spark drops this shuffle if the state comes out of an aggregate that is split alike.
-        placed = self._hubs.replicate(senders).repartition(self._partitions, *self._keys)
+        placed = self._hubs.replicate(senders)
+        if self._partitions != shuffle_partitions(senders.sparkSession):
+            # Otherwise Spark would shuffle the edges to match the state's finer partitioning.
+            placed = placed.repartition(self._partitions, *self._keys)
         return self.edges.join(placed.hint("merge"), self._keys).drop(SALT)

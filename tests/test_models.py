@@ -148,25 +148,28 @@ def test_authors_with_equal_features_share_a_segment(spark, likes_of_c):
     assert (segment_of["c"] == segment_of["a"]) == (likes_of_c < 0)
 
 
-def test_embeddings_place_held_out_links_closer_than_random_pairs(spark, small_data):
-    chance = random.Random(1)
+def test_embeddings_find_held_out_links_nearly_as_well_as_uncompressed_vectors(spark, small_data):
     graph = brute_force.neighbours(sql_rows(small_data, MENTION_EDGES_SQL))
     pairs = sorted((a, b) for a in graph for b in graph[a] if a < b)
-    chance.shuffle(pairs)
-    vectors = embeddings.account_embeddings(edge_frame(spark, pairs[500:])).collect()
-    vector = {node: np.array(embedding) for node, embedding in vectors}
-    assert all(np.linalg.norm(v) == pytest.approx(1, abs=1e-5) for v in vector.values())
-
-    def share_closer_than_chance(links: list[tuple]) -> float:
-        others = chance.choices(sorted(vector), k=9 * len(links))
-        trials = zip(links * 9, others)
-        return np.mean([vector[a] @ vector[b] > vector[a] @ vector[c] for (a, b), c in trials])
-
-    # Everybody links to the stars and the bot, so such links say little about being alike.
-    held_out = [(a, b) for a, b in pairs[:500] if a in vector and b in vector]
-    without_hubs = [link for link in held_out if all(len(graph[end]) < 40 for end in link)]
-    assert share_closer_than_chance(held_out) > 0.65
-    assert share_closer_than_chance(without_hubs) > 0.75
+    random.Random(1).shuffle(pairs)
+    names, matrix = brute_force.link_matrix(pairs[500:])
+    index = {name: i for i, name in enumerate(names)}
+    held_out = [(index[a], index[b]) for a, b in pairs[:500] if a in index and b in index]
+
+    def area_under_curve(vectors: np.ndarray) -> float:
+        similarity = vectors @ vectors.T
+        return np.mean([np.sign(similarity[a, b] - similarity[a]) for a, b in held_out]) / 2 + 0.5
+
+    learned = dict(embeddings.account_embeddings(edge_frame(spark, pairs[500:])).collect())
+    short = np.array([learned[name] for name in names])
+    assert np.linalg.norm(short, axis=1) == pytest.approx(1, abs=1e-5)
+
+    neighbours, uncompressed = matrix + matrix.T, np.eye(len(names))
+    for _ in range(6):
+        uncompressed += neighbours @ uncompressed
+        uncompressed /= np.linalg.norm(uncompressed, axis=1, keepdims=True)
+    assert area_under_curve(short) > max(0.65, area_under_curve(neighbours) + 0.05)
+    assert area_under_curve(short) > 0.9 * area_under_curve(uncompressed)
 
 
 def test_similar_accounts_come_from_the_same_circle(spark, large_scale):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from chattermap.jobs.report import ANALYSES, run_analyses, summarize
 from chattermap.operators.quality import require_post_columns
 from chattermap.queries.catalog import QUERIES
+from chattermap.queries.stores import database_in
 from chattermap.session import build_session
 from chattermap.sources import tables
 
@@ -26,7 +27,11 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.query].run(build_session(), arguments.data)
+    query = QUERIES[arguments.query]
+    if arguments.store and not query.takes_store:
+        raise SystemExit(f"{arguments.query} keeps nothing; use --output to store its result")
+    options = {"store": arguments.store} if arguments.store else {}
+    result = query.run(build_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -37,7 +42,7 @@ def _report(arguments: argparse.Namespace) -> None:
     spark = build_session()
     posts = tables.scan_table(spark, arguments.posts)
     require_post_columns(posts)
-    database = tables.open_database(spark, arguments.database, arguments.folder)
+    database = database_in(spark, arguments.store)
     summarize(run_analyses(posts, database, arguments.only)).show(vertical=True, truncate=False)
 
 
@@ -49,14 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query and show or store its result")
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder with posts.parquet and other datasets")
+    run.add_argument("--store", help="folder that keeps the query's tables from run to run")
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show if there is no output")
     run.set_defaults(command=_run)
 
     report = commands.add_parser("report", help="run the standard analyses and store the results")
     report.add_argument("--posts", required=True, help="table name, or path with a slash")
-    report.add_argument("--database", default="chattermap", help="database for the results")
-    report.add_argument("--folder", required=True, help="folder of that database")
+    report.add_argument("--store", required=True, help="folder that keeps the result tables")
     report.add_argument("--only", nargs="+", choices=ANALYSES, default=ANALYSES)
     report.set_defaults(command=_report)
     return parser

@@ -39,9 +39,9 @@ def append_batches(batches: DataFrame, table: str) -> DataFrame:
 
 
 def store_distinct_edges(edges: DataFrame, table: str) -> DataFrame:
-    """Start a table for ``append_missing_batches``; its first edges have a null ``batch_no``."""
-    distinct = edges.select(_ENDS).distinct()
-    return tables.save_table(distinct.withColumn("batch_no", F.lit(None).cast("long")), table)
+    """Start a table for ``append_missing_batches`` unless it exists; ``batch_no`` is null here."""
+    initial = edges.select(_ENDS).distinct().withColumn("batch_no", F.lit(None).cast("long"))
+    return tables.save_unless_stored(initial, table)
 
 
 def append_missing_batches(batches: DataFrame, table: str) -> DataFrame:
@@ -52,8 +52,9 @@ def append_missing_batches(batches: DataFrame, table: str) -> DataFrame:
 
 
 def store_graph(posts: DataFrame, edge_table: str, degree_table: str) -> None:
-    """Store the mention edges and their in-degrees, ready for ``refresh_graph``."""
-    tables.save_table(in_degrees(store_mention_edges(posts, edge_table)), degree_table)
+    """Store the mention edges and their in-degrees for ``refresh_graph``, unless they are there."""
+    edges = tables.save_unless_stored(mention_edges(posts), edge_table)
+    tables.save_unless_stored(in_degrees(edges), degree_table)
 
 
 def refresh_graph(new_posts: DataFrame, edge_table: str, degree_table: str) -> DataFrame:

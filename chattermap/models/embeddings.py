@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattermap.operators.mentions import both_ways, undirected_links
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import Flow
-from chattermap.plans.checkpoints import checkpoint, snapshot
+from chattermap.plans.checkpoints import checkpoint
 from chattermap.plans.ordering import top_rows
 
 
@@ -25,12 +25,12 @@ def account_embeddings(
     if dimensions < 1:
         raise ValueError("an embedding needs at least one dimension")
     graph = number_vertices(undirected_links(edges))
-    arcs = snapshot(both_ways(graph.edges).select("src", "dst").union(graph.loops()))
+    arcs = both_ways(graph.edges).select("src", "dst").union(graph.loops())
     axes = [f"x{i}" for i in range(dimensions)]
 
     directions = [f"xxhash64(name, {seed:d}, '{x}') / pow(2, 63) AS {x}" for x in axes]
     vectors = _unit_length(graph.vertices.frame.selectExpr("node", *directions), axes)
-    with Flow(arcs.select("*", "1D AS share")) as flow:
+    with Flow(arcs.withColumn("share", F.lit(1.0))) as flow:
         for _ in range(hops):
             vectors = checkpoint(_unit_length(flow.step(vectors), axes))
     embedding = f"CAST(array({', '.join(axes)}) AS ARRAY<FLOAT>) AS embedding"

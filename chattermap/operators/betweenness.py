@@ -78,7 +78,7 @@ def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
     )
     with (
         scratch_tables(arcs.sparkSession) as store,
-        Adjacency(snapshot(arcs), also_on=["forward"]) as adjacency,
+        Adjacency(checkpoint(arcs), also_on=["forward"]) as adjacency,
     ):
         visited = history = store(_with_next_moves(ends.frame.withColumn("spent", F.lit(False))))
         while visited.rows:

@@ -56,7 +56,7 @@ def _move_vertices(arcs: DataFrame, volumes: Snapshot, total: float, level: int)
     loops = volumes.frame.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume")
     to_listeners = join_lookup(arcs, volumes.select("node AS dst", "volume"), "dst")
     announced = volumes.frame.selectExpr("node", "node AS label", "volume AS label_volume")
-    with Adjacency(snapshot(to_listeners.unionByName(loops))) as adjacency:
+    with Adjacency(to_listeners.unionByName(loops)) as adjacency:
         for sweep in range(1, _SWEEPS_PER_LEVEL + 1):
             seed, direction = f"{level}, {(sweep + 1) // 2}", "<" if sweep % 2 else ">"
             allowed = f"xxhash64({seed}, best) {direction} xxhash64({seed}, label)"

@@ -116,7 +116,7 @@ def _first_ancestor_and_descendant(
     firsts = {side: first(side) for side in sides}
 
     state = vertices.frame.selectExpr("node", "node AS ancestor", "node AS descendant")
-    with Adjacency(snapshot(union_all([both_ways(edges), loops]))) as adjacency:
+    with Adjacency(union_all([both_ways(edges), loops])) as adjacency:
         for passes in count(1):
             for _ in range(_HOPS_PER_PASS):
                 heard = adjacency.follow(state).selectExpr(*offers)

@@ -27,7 +27,7 @@ def damped_pagerank(
     graph = number_vertices(distinct_links(edges))
     restart = graph.vertices.frame.selectExpr("node", "1D AS total", "0D AS fresh")
     state = restart.withColumn("fresh", F.lit(1.0))
-    with Flow(snapshot(graph.shares(damping))) as flow:
+    with Flow(graph.shares(damping)) as flow:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = flow.step(state, plus=restart)
@@ -57,7 +57,7 @@ def personalized_pagerank(
     if not seeds.rows:
         return graph.with_names(state).limit(0)
     # A seed has two rows in the state: what came along links, and its part of the restarts.
-    with Flow(snapshot(graph.shares(damping))) as flow:
+    with Flow(graph.shares(damping)) as flow:
         for _ in range(n_iter):
             arrived = snapshot(flow.step(state), mass="coalesce(sum(score), 0)")
             state = arrived.frame.union(spread_over_seeds(1 - arrived.measures["mass"]))
@@ -70,8 +70,8 @@ def hubs_and_authorities(edges: DataFrame, n_iter: int = 20) -> DataFrame:
     if n_iter < 1:
         raise ValueError("n_iter must be at least 1")
     graph = number_vertices(distinct_links(edges))
-    along = snapshot(graph.edges.selectExpr("src", "dst", "1D AS share"))
-    against = along.select("dst AS src", "src AS dst", "share")
+    along = graph.edges.selectExpr("src", "dst", "1D AS share")
+    against = along.selectExpr("dst AS src", "src AS dst", "share")
     hubs = graph.vertices.frame.selectExpr("node", "1D AS value")
     with Flow(along) as forward, Flow(against) as backward:
         for done in range(1, n_iter):

@@ -88,7 +88,7 @@ class RankFlow(Flow):
         self.graph = number_vertices(edges)
         keepers = self.graph.vertices.frame.where("out_rows = 0 OR name IS NULL")
         moves = self.graph.shares().union(keepers.selectExpr("node", "node", "1D"))
-        super().__init__(snapshot(moves))
+        super().__init__(moves)
 
     def start(self, n_nodes: int | None = None) -> DataFrame:
         """The numbered state in which all vertices have the same score."""

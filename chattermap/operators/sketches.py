@@ -12,7 +12,7 @@ from chattermap.functions.times import written_day
 from chattermap.operators.mentions import links, mention_posts
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import snapshot
+from chattermap.plans.checkpoints import checkpoint, snapshot
 
 # HyperLogLog sizes as log2 of the registers; the standard error is 1.04 / sqrt(registers).
 AUDIENCE_PRECISION = 13
@@ -79,8 +79,8 @@ def approx_reach(edges: DataFrame, hops: int = 5, precision: int = REACH_PRECISI
     once per hop (Boldi et al., 2011), so pairs of vertices are never listed.
     """
     graph = number_vertices(edges.select("src", "dst").dropna())
-    backward = snapshot(graph.loops().union(links(graph.edges).select("dst", "src")))
-    first_hop = (backward.frame if hops else graph.loops()).groupBy(F.col("dst").alias("node"))
+    backward = checkpoint(graph.loops().union(links(graph.edges).select("dst", "src")))
+    first_hop = (backward if hops else graph.loops()).groupBy(F.col("dst").alias("node"))
     sketches = snapshot(first_hop.agg(F.hll_sketch_agg("src", precision).alias("sketch")))
     with Adjacency(backward) as adjacency:
         for _ in range(1, hops):

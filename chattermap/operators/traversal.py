@@ -15,7 +15,7 @@ from chattermap.functions.rows import aggregate, union_all
 from chattermap.functions.times import utc_timestamp
 from chattermap.operators.mentions import distinct_links, links, timed_mentions
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, snapshot
+from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, unseen_rows
 
 _LEVELS_PER_MERGE = 8
@@ -62,7 +62,7 @@ def shortest_paths(edges: DataFrame, start: str, n_iter: int) -> DataFrame:
     seed = start_row(edges.sparkSession, start)
     seed = seed.selectExpr("*", "1L AS path_count", "array(node) AS path")
     carry = {"path_count": "sum(path_count)", "path": "array_append(min_by(path, src), node)"}
-    return _search(snapshot(distinct_links(edges)), seed, f"distance < {n_iter:d}", carry=carry)
+    return _search(checkpoint(distinct_links(edges)), seed, f"distance < {n_iter:d}", carry=carry)
 
 
 def hops_to_nearest(edges: DataFrame, goals: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def earliest_reach(posts: DataFrame, start: str, max_posts: int) -> DataFrame:
 
     Each mention of a chain is by the target of the one before, and strictly later than it.
     """
-    mentions = snapshot(timed_mentions(posts).selectExpr("src", "dst", "second AS sent"))
+    mentions = checkpoint(timed_mentions(posts).selectExpr("src", "dst", "second AS sent"))
     seed = start_row(posts.sparkSession, start).selectExpr("node", f"{_BEFORE_ALL_TIME} AS second")
     improved = snapshot(seed)
     best = improved.frame
@@ -121,7 +121,7 @@ def earliest_reach(posts: DataFrame, start: str, max_posts: int) -> DataFrame:
 
 
 def _search(
-    edges: DataFrame | Snapshot,
+    edges: DataFrame,
     seeds: DataFrame,
     proceed: str = "true",
     apart: Sequence[str] = (),

@@ -3,50 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Self
+from contextlib import ExitStack
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.plans.checkpoints import Snapshot, checkpoint
+from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables
 from chattermap.plans.joins import SALT, HotKeys, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 5
 _MIN_EDGES_PER_EXTRA_PARTITION = 100_000
 
 
+class _Layout(NamedTuple):
+    edges: DataFrame
+    hubs: HotKeys
+    partitions: int
+
+
 class Adjacency:
-    """Stored edges ``(src, dst, ...)`` that are shuffled at most once, however often followed.
+    """Edges ``(src, dst, ...)`` that are shuffled at most once, however often they are followed.
+
+    State that was measured to be small is broadcast to the edges as they are given. Any other
+    state makes the edges be stored, partitioned by source with hubs salted, and cached; from then
+    on only the state moves. A lost cache block is rebuilt from the stored edges. ``also_on`` names
+    further columns in which an edge and the state must agree.
 
-    State that was measured to be small is broadcast. Any other state makes the edges be
-    partitioned by source, hubs being salted, and cached; from then on only the state moves. A
-    lost cache block is rebuilt from the stored edges. ``also_on`` names further columns in which
-    an edge and the state must agree. Use as a context manager, which frees the cache.
+    Use as a context manager, and checkpoint what is needed afterwards.
     """
 
-    def __init__(self, edges: DataFrame | Snapshot, also_on: Sequence[str] = ()):
-        self._edges = edges.frame if isinstance(edges, Snapshot) else edges
-        self._edge_count = edges.rows if isinstance(edges, Snapshot) else None
+    def __init__(self, edges: DataFrame, also_on: Sequence[str] = ()):
+        self._edges = edges
         self._on = ["src", *also_on]
         self._layout: _Layout | None = None
+        self._resources = ExitStack()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._layout:
-            self._layout.edges.unpersist()
-            self._layout = None
+        self._layout = None
+        self._resources.close()
 
     def follow(self, state: DataFrame | Snapshot) -> DataFrame:
         """One row per edge and state row whose ``node`` is its source, with the columns of both."""
         measured = isinstance(state, Snapshot)
         senders = (state.frame if measured else state).withColumnRenamed("node", "src")
         if measured and state.is_small:
-            return self._edges.join(F.broadcast(senders), self._on)
-        if not self._layout:
-            self._layout = _Layout(self._edges, self._on, self._edge_count)
-        return self._layout.join(senders)
+            edges = self._layout.edges.drop(SALT) if self._layout else self._edges
+            return edges.join(F.broadcast(senders), self._on)
+
+        edges, hubs, partitions = self._layout = self._layout or self._lay_out()
+        senders = hubs.replicate(senders)
+        if partitions != shuffle_partitions(senders.sparkSession):
+            # Otherwise Spark would shuffle the edges to match the state's finer partitioning.
+            senders = senders.repartition(partitions, *hubs.join_keys)
+        return edges.join(senders.hint("merge"), hubs.join_keys).drop(SALT)
+
+    def _lay_out(self) -> _Layout:
+        spark = self._edges.sparkSession
+        # Over a checkpoint, Spark would find the cache for only one of its uses within a plan.
+        stored = self._resources.enter_context(scratch_tables(spark))(self._edges)
+        useful = stored.rows // _MIN_EDGES_PER_EXTRA_PARTITION
+        cores = spark.sparkContext.defaultParallelism
+        partitions = min(shuffle_partitions(spark), max(useful, cores))
+
+        hubs = HotKeys(stored, self._on)
+        spread = hubs.split(stored.frame).repartition(partitions, *hubs.join_keys)
+        edges = spread.sortWithinPartitions(*hubs.join_keys).persist()
+        self._resources.callback(edges.unpersist)
+        # Spark knows the partitioning and order of a cache only once it is filled.
+        edges.write.format("noop").mode("append").save()
+        return _Layout(edges, hubs, partitions)
 
 
 class Flow(Adjacency):
@@ -73,28 +102,3 @@ class Flow(Adjacency):
             if done % STEPS_PER_CHECKPOINT == 0 or done == steps:
                 state = checkpoint(state)
         return state
-
-
-class _Layout:
-    """Edges cached in the partitions and the order in which a merge join needs them."""
-
-    def __init__(self, edges: DataFrame, on: Sequence[str], edge_count: int | None):
-        spark = edges.sparkSession
-        self._hubs = HotKeys(edges, on)
-        self._keys = self._hubs.join_keys
-        self._partitions = shuffle_partitions(spark)
-        if edge_count is not None:
-            useful = edge_count // _MIN_EDGES_PER_EXTRA_PARTITION
-            cores = spark.sparkContext.defaultParallelism
-            self._partitions = min(self._partitions, max(useful, cores))
-        spread = self._hubs.split(edges).repartition(self._partitions, *self._keys)
-        self.edges = spread.sortWithinPartitions(*self._keys).persist()
-        # Spark knows the partitioning and order of a cache only once it is filled.
-        self.edges.count()
-
-    def join(self, senders: DataFrame) -> DataFrame:
-        placed = self._hubs.replicate(senders)
-        if self._partitions != shuffle_partitions(senders.sparkSession):
-            # Otherwise Spark would shuffle the edges to match the state's finer partitioning.
-            placed = placed.repartition(self._partitions, *self._keys)
-        return self.edges.join(placed.hint("merge"), self._keys).drop(SALT)

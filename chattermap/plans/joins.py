@@ -39,26 +39,18 @@ class HotKeys:
     """The keys with very many rows in a table, and the salt that spreads them over tasks."""
 
     def __init__(
-        self, rows: DataFrame, on: Sequence[str], limit: int | None = None, salt: str = SALT
+        self,
+        table: DataFrame | Snapshot,
+        on: Sequence[str],
+        limit: int | None = None,
+        salt: str = SALT,
     ):
-        spark = rows.sparkSession
-        limit = limit or hot_key_rows(spark)
-        kinds = dict(rows.dtypes)
-        typed = ", ".join(f"try_cast({quoted(name)} AS {kinds[name]})" for name in on)
-        fingerprint = f"xxhash64({typed})"
-        counts = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {limit:d}")
-
-        most_parts = 4 * shuffle_partitions(spark)
-        by_parts = defaultdict(list)
-        for key, size in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
-            by_parts[min(4 ** (size // limit).bit_length(), most_parts)].append(f"{key}L")
-        cases = " ".join(
-            f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {parts}"
-            for parts, keys in by_parts.items()
-        )
-        self._parts = f"CASE {cases} ELSE 1 END" if cases else None
+        rows = table.frame if isinstance(table, Snapshot) else table
+        limit = limit or hot_key_rows(rows.sparkSession)
+        too_short = isinstance(table, Snapshot) and table.rows <= limit
+        self._parts = None if too_short else _parts_per_key(rows, on, limit)
         self._salt = salt
-        self.join_keys = [*on, salt] if cases else list(on)
+        self.join_keys = [*on, salt] if self else list(on)
 
     def __bool__(self) -> bool:
         return self._parts is not None
@@ -141,6 +133,29 @@ def unseen_rows(batch: Snapshot, stored: DataFrame, on: Sequence[str]) -> DataFr
     return batch.frame.selectExpr("*", packed).join(present, "_key", "left_anti").drop("_key")
 
 
+def _parts_per_key(rows: DataFrame, on: Sequence[str], limit: int) -> str | None:
+    """SQL for the number of parts that a row's key is split into, or None if no key is hot.
+
+    Keys are told by their hash; one that shares a hot key's hash is merely split as well.
+    """
+    kinds = dict(rows.dtypes)
+    typed = ", ".join(f"try_cast({quoted(name)} AS {kinds[name]})" for name in on)
+    fingerprint = f"xxhash64({typed})"
+    counts = rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > limit)
+
+    most_parts = 4 * shuffle_partitions(rows.sparkSession)
+    keys_by_parts = defaultdict(list)
+    for key, size in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
+        # Several small parts per task even out better than one full one.
+        parts = min(2 ** (4 * size // limit).bit_length(), most_parts)
+        keys_by_parts[parts].append(f"{key}L")
+    cases = " ".join(
+        f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {parts}"
+        for parts, keys in keys_by_parts.items()
+    )
+    return f"CASE {cases} ELSE 1 END" if cases else None
+
+
 def _broadcast_or_salt(
     many: DataFrame, few: Snapshot, keys: list[str], how: str, profile: DataFrame
 ) -> DataFrame:

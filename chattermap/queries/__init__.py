@@ -1,7 +1,9 @@
 """Ready-made queries. Each takes a session and a folder of datasets, and returns a DataFrame.
 
-A query that stores tables or models puts them in a new place under ``spark.checkpoint.dir``; call
-the function of ``jobs``, ``streaming`` or ``models`` behind it to choose the place yourself.
+A query that keeps tables, a stream or a model also takes ``store``, a folder on shared storage. A
+later run with the same store finds what the earlier one left there: streams and loads continue, and
+updates apply to the same copy. Without it, each run works in a new place under
+``spark.checkpoint.dir``.
 
 Where a result can be stated exactly, a constant ``<NAME>_SQL`` beside the query states it in
 DuckDB's SQL, and the tests compare the two.

@@ -45,6 +45,11 @@ class Query(NamedTuple):
     purpose: str
     sql: str | None
 
+    @property
+    def takes_store(self) -> bool:
+        """Whether the query keeps tables, a stream or a model."""
+        return "store" in inspect.signature(self.run).parameters
+
 
 def _queries_of(module: ModuleType) -> Iterator[tuple[str, Query]]:
     for name, member in vars(module).items():

@@ -8,13 +8,13 @@ from chattermap.jobs.audience_tables import add_to_audiences
 from chattermap.operators import audiences, betweenness, sketches, triangles
 from chattermap.queries.inputs import edges_of_posts
 from chattermap.queries.shared_sql import LINKS
+from chattermap.queries.stores import database_in
 from chattermap.sources.datasets import read_dataset, read_posts
-from chattermap.sources.tables import scratch_database
 
 
-def approx_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_in_degrees(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """About how many authors mention each account, from stored sketches that later loads add to."""
-    table = f"{scratch_database(spark)}.audiences"
+    table = f"{database_in(spark, store)}.audiences"
     return sketches.estimate_in_degrees(add_to_audiences(read_posts(spark, data_dir), table))
 
 

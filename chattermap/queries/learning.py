@@ -12,52 +12,55 @@ from chattermap.operators.pagerank import pagerank_top
 from chattermap.plans.checkpoints import checkpoint
 from chattermap.plans.joins import join_lookup
 from chattermap.queries.inputs import START, edges_of_posts, stored_edges_of_posts
+from chattermap.queries.stores import database_in, folder_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import read_dataset, read_posts
 from chattermap.sources.feed import readable_posts, valid_lines
-from chattermap.sources.folders import scratch_folder
+from chattermap.sources.folders import new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def predict_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_likes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The likes to expect for the feed's new posts, by a model learned from the archive."""
-    posts, folder = read_posts(spark, data_dir), scratch_folder(spark, "like-model")
+    posts = read_posts(spark, data_dir)
+    folder = new_folder(folder_in(spark, store, "models"), "likes")
     likes.train_like_model(posts, folder)
+    logger.info("like model stored in %s", folder)
     lines = checkpoint(valid_lines(read_dataset(spark, data_dir, "post_feed")).drop("like_num"))
     new_lines = join_lookup(lines, posts.select("id").distinct(), "id", "left_anti")
     return likes.predict_likes(new_lines, folder).select("line_id", "id", "predicted_likes")
 
 
-def classify_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_live_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The chance that each post announces a live stream, learned from the labelled posts."""
     texts = checkpoint(live_posts.post_texts(read_posts(spark, data_dir)))
     labels = read_dataset(spark, data_dir, "post_labels")
-    folder = scratch_folder(spark, "live-model")
+    folder = new_folder(folder_in(spark, store, "models"), "announcements")
     evaluation = live_posts.train_live_classifier(texts, labels, folder)
     logger.info("classifier stored in %s: %s", folder, evaluation.first().asDict())
     return live_posts.classify_texts(texts, folder).drop("text")
 
 
-def predict_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_mentions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ten accounts that each author is likely to mention next, checked against the feed."""
-    database = tables.scratch_database(spark)
+    database = database_in(spark, store)
     history = next_mentions.mention_history(read_posts(spark, data_dir))
     mixture = next_mentions.fit_mixture(history)
     forecast = next_mentions.forecast_mentions(history, mixture)
-    predicted = tables.save_table(forecast.model, f"{database}.predictions")
+    predicted = tables.replace_table(forecast.model, f"{database}.predictions")
     later = mention_edges(readable_posts(read_dataset(spark, data_dir, "post_feed")))
     hits = next_mentions.count_hits(later, model_hits=predicted, baseline_hits=forecast.baseline)
-    report = tables.save_table(hits, f"{database}.hits")
+    report = tables.replace_table(hits, f"{database}.hits")
     logger.info("%s, stored in %s: %s", mixture, database, report.first().asDict())
     return predicted
 
 
-def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_segments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Five segments of authors by activity, likes and degrees; their profiles are stored."""
     authors = segments.segment_authors(read_posts(spark, data_dir))
     profiles = segments.describe_segments(authors)
-    tables.save_table(profiles, f"{tables.scratch_database(spark)}.segments")
+    tables.replace_table(profiles, f"{database_in(spark, store)}.segments")
     return authors.select("twitter_username", "segment")
 
 

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 
 from chattermap.jobs import dated_folders, edge_tables, post_tables
 from chattermap.queries.shared_sql import EDGES, FEED, TARGET
+from chattermap.queries.stores import database_in, folder_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import read_dataset, read_posts
 from chattermap.sources.feed import valid_lines
-from chattermap.sources.folders import scratch_folder
 
 VERTEX_STATEMENT = "SELECT DISTINCT explode(array(src, dst)) AS node FROM {graph_edges}"
 
 
 def save_query_result(
-    spark: SparkSession, data_dir: str, statement: str = VERTEX_STATEMENT, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = VERTEX_STATEMENT,
+    name: str = "saved",
+    store: str | None = None,
 ) -> DataFrame:
     """Store the result of a SQL statement over ``{graph_edges}`` in place of any leftover table.
 
     Saving is then tried a second time, to confirm that the new table is protected.
     """
-    table = table or f"{tables.scratch_database(spark)}.saved"
+    table = f"{database_in(spark, store)}.{name}"
     edges = read_dataset(spark, data_dir, "graph_edges")
     tables.drop_table(spark, table)
     saved = tables.save_statement(spark, statement, table, graph_edges=edges)
@@ -37,9 +41,9 @@ def save_query_result(
 SAVE_QUERY_RESULT_SQL = "SELECT src AS node FROM graph_edges UNION SELECT dst FROM graph_edges"
 
 
-def append_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_edges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Append all delivered batches to a stored edge table, and count each edge's copies there."""
-    table = f"{tables.scratch_database(spark)}.edges"
+    table = f"{database_in(spark, store)}.all_edges"
     edge_tables.load_edges(read_dataset(spark, data_dir, "graph_edges"), table)
     stored = edge_tables.append_batches(read_dataset(spark, data_dir, "edge_batches"), table)
     return stored.groupBy("src", "dst").agg(F.count("*").alias("copies"))
@@ -51,9 +55,9 @@ FROM (SELECT src, dst FROM graph_edges UNION ALL SELECT src, dst FROM edge_batch
 """
 
 
-def append_missing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_missing_edges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Append only the delivered edges that a table lacks, and list them with their batch."""
-    table = f"{tables.scratch_database(spark)}.edges"
+    table = f"{database_in(spark, store)}.distinct_edges"
     edge_tables.store_distinct_edges(read_dataset(spark, data_dir, "graph_edges"), table)
     batches = read_dataset(spark, data_dir, "edge_batches")
     return edge_tables.append_missing_batches(batches, table).dropna(subset="batch_no")
@@ -67,10 +71,10 @@ GROUP BY ALL
 """
 
 
-def deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replace a stored posts table by a version of itself with one row per post."""
-    database = tables.scratch_database(spark)
-    tables.save_table(read_posts(spark, data_dir), f"{database}.posts")
+    database = database_in(spark, store)
+    tables.save_unless_stored(read_posts(spark, data_dir), f"{database}.posts")
     return post_tables.deduplicate_posts(spark, f"{database}.posts", f"{database}.posts_without_id")
 
 
@@ -81,10 +85,11 @@ ORDER BY like_num DESC NULLS LAST, text DESC NULLS LAST, twitter_username DESC N
 """
 
 
-def update_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_like_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Update the likes in a stored posts table from later readings, marking the rows changed."""
-    table = f"{tables.scratch_database(spark)}.posts"
-    tables.save_table(read_posts(spark, data_dir).withColumn("updated", F.lit(False)), table)
+    table = f"{database_in(spark, store)}.updated_posts"
+    posts = read_posts(spark, data_dir).withColumn("updated", F.lit(False))
+    tables.save_unless_stored(posts, table)
     readings = read_dataset(spark, data_dir, "like_updates")
     return post_tables.apply_like_readings(table, readings, flag="updated")
 
@@ -99,9 +104,9 @@ FROM posts LEFT JOIN latest ON post_id = id
 """
 
 
-def load_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_post_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the valid posts of the raw feed, quarantine the rest, and give every line's status."""
-    folder = scratch_folder(spark, "feed")
+    folder = folder_in(spark, store, "feed")
     destinations = f"{folder}/posts", f"{folder}/quarantine"
     dated_folders.load_feed(read_dataset(spark, data_dir, "post_feed"), *destinations)
     return dated_folders.loaded_lines(spark, *destinations)
@@ -114,10 +119,10 @@ FROM lines LEFT JOIN valid v USING (line_id)
 """
 
 
-def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the feed into a stored archive, inserting new posts and replacing known ones."""
-    table = f"{tables.scratch_database(spark)}.posts"
-    tables.save_table(read_posts(spark, data_dir), table)
+    table = f"{database_in(spark, store)}.merged_posts"
+    tables.save_unless_stored(read_posts(spark, data_dir), table)
     return post_tables.merge_feed(table, read_dataset(spark, data_dir, "post_feed"), "action")
 
 
@@ -132,10 +137,12 @@ UNION ALL SELECT *, 'inserted' FROM latest ANTI JOIN posts USING (id)
 """
 
 
-def refresh_mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_mention_edges(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Bring a stored mention graph up to date with the feed, and list the in-degrees that rose."""
-    database = tables.scratch_database(spark)
-    stored = f"{database}.edges", f"{database}.in_degrees"
+    database = database_in(spark, store)
+    stored = f"{database}.refreshed_edges", f"{database}.in_degrees"
     edge_tables.store_graph(read_posts(spark, data_dir), *stored)
     new_posts = valid_lines(read_dataset(spark, data_dir, "post_feed"))
     return edge_tables.refresh_graph(new_posts, *stored)

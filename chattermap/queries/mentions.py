@@ -8,13 +8,14 @@ from chattermap.jobs.edge_tables import store_mention_edges
 from chattermap.operators import degrees, mentions, timeline
 from chattermap.queries.inputs import edges_of_posts
 from chattermap.queries.shared_sql import EDGES, LINKS, TARGET, TIMED_MENTIONS
+from chattermap.queries.stores import database_in
 from chattermap.sources.datasets import read_posts
-from chattermap.sources.tables import scratch_database
 
 
-def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_edges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The graph of who mentions whom, stored as a new edge table."""
-    return store_mention_edges(read_posts(spark, data_dir), f"{scratch_database(spark)}.edges")
+    table = f"{database_in(spark, store)}.mention_edges"
+    return store_mention_edges(read_posts(spark, data_dir), table)
 
 
 MENTION_EDGES_SQL = f"WITH {EDGES} SELECT * FROM edges"

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chattermap.jobs.dated_folders import write_daily_summary
 from chattermap.operators import engagement, quality, search
 from chattermap.queries.shared_sql import ANNOUNCES, POSTED_AT, TARGET, TIMED
+from chattermap.queries.stores import database_in, folder_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import dataset_path, read_dataset, read_posts
-from chattermap.sources.folders import scratch_folder
 
 
-def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Check that the posts can be read by storing and returning any three of them."""
     posts = tables.scan_table(spark, dataset_path(data_dir, "posts"))
-    return tables.save_table(quality.preview(posts), f"{tables.scratch_database(spark)}.preview")
+    return tables.save_table(quality.preview(posts), f"{database_in(spark, store)}.preview")
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +130,10 @@ FROM timed GROUP BY ALL
 """
 
 
-def daily_author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_author_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each author's daily posts and likes with a seven-day total, in a folder split by date."""
-    return write_daily_summary(read_posts(spark, data_dir), scratch_folder(spark, "daily-summary"))
+    folder = folder_in(spark, store, "daily-summary")
+    return write_daily_summary(read_posts(spark, data_dir), folder)
 
 
 DAILY_AUTHOR_SUMMARY_SQL = f"""

@@ -9,8 +9,9 @@ from chattermap.jobs.updates import update_table
 from chattermap.operators import link_analysis, pagerank
 from chattermap.queries.inputs import edges_of_posts, stored_edges_of_posts
 from chattermap.queries.shared_sql import EDGES, LINKS, rank_steps
+from chattermap.queries.stores import database_in
 from chattermap.sources.datasets import read_dataset
-from chattermap.sources.tables import save_table, scratch_database
+from chattermap.sources.tables import replace_table
 
 _RANKS = f"WITH RECURSIVE {EDGES}, {rank_steps('edges')}"
 
@@ -64,10 +65,11 @@ FROM weights w JOIN ranks r ON r.node IS NOT DISTINCT FROM w.node AND step = 1
 """
 
 
-def update_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_rank_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """A stored table of start scores, updated in place by adding what each vertex is sent."""
-    edges, table = stored_edges_of_posts(spark, data_dir), f"{scratch_database(spark)}.ranks"
-    state = save_table(pagerank.rank_init(edges), table)
+    edges = stored_edges_of_posts(spark, data_dir)
+    table = f"{database_in(spark, store)}.updated_ranks"
+    state = replace_table(pagerank.rank_init(edges), table)
     inflow = pagerank.rank_inflow(pagerank.rank_contributions(edges, state))
     return update_table(table, inflow, "node", {"score": "score + source.val"})
 
@@ -100,9 +102,9 @@ def pagerank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGERANK_SCORES_SQL = f"{_RANKS} SELECT node, score FROM ranks WHERE step = 20"
 
 
-def pagerank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_top(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The 100 leading accounts by undamped PageRank, read from the stored table of all scores."""
-    database = scratch_database(spark)
+    database = database_in(spark, store)
     scores = store_pagerank(
         edges_of_posts(spark, data_dir),
         vertex_table=f"{database}.vertices",
@@ -119,9 +121,10 @@ FROM ranks WHERE step = 20 QUALIFY position <= 100
 """
 
 
-def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_restart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Undamped PageRank of the stored graph, stopped after ten steps and finished by a new run."""
-    edges, table = read_dataset(spark, data_dir, "graph_edges"), f"{scratch_database(spark)}.ranks"
+    edges = read_dataset(spark, data_dir, "graph_edges")
+    table = f"{database_in(spark, store)}.graph_ranks"
     resume_pagerank(edges, table, stop_after=10)
     resume_pagerank(edges, table)
     return spark.table(table)

@@ -10,13 +10,13 @@ from chattermap.queries.mentions import MAX_DEGREES_SQL, MENTION_EDGES_SQL
 from chattermap.queries.posts import BEST_DAY_SQL, KEYWORD_SEARCH_SQL
 from chattermap.queries.ranking import PAGERANK_TOP_SQL
 from chattermap.queries.structure import TRIANGLE_COUNT_SQL
+from chattermap.queries.stores import database_in
 from chattermap.sources.datasets import read_posts
-from chattermap.sources.tables import scratch_database
 
 
-def answer_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_all_questions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the seven standard analyses, store each result, and sum them up in one row."""
-    return summarize(run_analyses(read_posts(spark, data_dir), scratch_database(spark)))
+    return summarize(run_analyses(read_posts(spark, data_dir), database_in(spark, store)))
 
 
 ANSWER_ALL_QUESTIONS_SQL = f"""

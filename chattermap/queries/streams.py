@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.queries.shared_sql import ANNOUNCES, EDGES, FEED, TIMED, TIMED_MENTIONS
+from chattermap.queries.stores import folder_in
 from chattermap.sources.datasets import read_dataset, read_posts, stream_dataset
-from chattermap.sources.folders import scratch_folder
 from chattermap.streaming.edges import Degrees, TriangleGrowth
 from chattermap.streaming.mentions import AnsweredMentions, MentionEdges, TrendingTargets
 from chattermap.streaming.posts import KeywordAlerts, LikeCounts, LikesByDay, PostingBursts
 
 
-def stream_keyword_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """One alert for each live-stream announcement in the feed, however often it is delivered."""
-    job = KeywordAlerts(spark, scratch_folder(spark, "alerts"))
+    job = KeywordAlerts(spark, folder_in(spark, store, "alerts"))
     return job.catch_up(stream_dataset(spark, data_dir, "post_feed"))
 
 
 STREAM_KEYWORD_ALERTS_SQL = f"WITH {FEED} SELECT DISTINCT id, text FROM valid WHERE {ANNOUNCES}"
 
 
-def stream_likes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_likes_by_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The mean likes per weekday of arriving posts, counting a row delivered twice only once."""
-    job = LikesByDay(spark, scratch_folder(spark, "likes-by-day"))
+    job = LikesByDay(spark, folder_in(spark, store, "likes-by-day"))
     return job.catch_up(stream_dataset(spark, data_dir, "posts"))
 
 
@@ -33,9 +35,9 @@ FROM (SELECT DISTINCT * FROM posts) GROUP BY ALL
 """
 
 
-def stream_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_like_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each post's latest like count from a stream of readings, with its gain over the archive."""
-    job = LikeCounts(spark, scratch_folder(spark, "like-counts"))
+    job = LikeCounts(spark, folder_in(spark, store, "like-counts"))
     job.start_from(read_posts(spark, data_dir))
     return job.catch_up(stream_dataset(spark, data_dir, "like_updates"))
 
@@ -49,9 +51,11 @@ FROM (
 """
 
 
-def stream_posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posting_bursts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each author's bursts of at least three posts with no more than half an hour between them."""
-    job = PostingBursts(spark, scratch_folder(spark, "bursts"))
+    job = PostingBursts(spark, folder_in(spark, store, "bursts"))
     return job.catch_up(stream_dataset(spark, data_dir, "posts"))
 
 
@@ -72,18 +76,20 @@ FROM numbered GROUP BY twitter_username, burst HAVING n_posts >= 3
 """
 
 
-def stream_mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mention_edges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The mention graph, grown as posts arrive, with each edge added once."""
-    job = MentionEdges(spark, scratch_folder(spark, "mention-edges"))
+    job = MentionEdges(spark, folder_in(spark, store, "mention-edges"))
     return job.catch_up(stream_dataset(spark, data_dir, "posts"))
 
 
 STREAM_MENTION_EDGES_SQL = f"WITH {EDGES} SELECT * FROM edges"
 
 
-def stream_trending_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_targets(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The accounts that at least three authors mention within a day, in sliding windows."""
-    job = TrendingTargets(spark, scratch_folder(spark, "trending"))
+    job = TrendingTargets(spark, folder_in(spark, store, "trending"))
     return job.catch_up(stream_dataset(spark, data_dir, "posts"))
 
 
@@ -95,9 +101,11 @@ FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM mentions) GROUP BY ALL HAVIN
 """
 
 
-def stream_answered_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answered_mentions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Conversations as they happen: the mentions that are returned within an hour."""
-    job = AnsweredMentions(spark, scratch_folder(spark, "answers"))
+    job = AnsweredMentions(spark, folder_in(spark, store, "answers"))
     return job.catch_up(stream_dataset(spark, data_dir, "posts"))
 
 
@@ -110,9 +118,9 @@ WHERE delay_seconds BETWEEN 1 AND 3600 AND m.id IS NOT NULL AND a.id IS NOT NULL
 """
 
 
-def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_degrees(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every vertex's degrees, kept current as new edges stream into the stored graph."""
-    job = Degrees(spark, scratch_folder(spark, "degrees"))
+    job = Degrees(spark, folder_in(spark, store, "degrees"))
     job.start_from(read_dataset(spark, data_dir, "graph_edges"))
     return job.catch_up(stream_dataset(spark, data_dir, "edge_batches"))
 
@@ -126,9 +134,11 @@ FROM (SELECT unnest([src, dst]) AS node, unnest([false, true]) AS inward FROM gr
 """
 
 
-def stream_triangle_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_triangle_growth(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The count of directed triangles, kept current as batches of edges arrive."""
-    job = TriangleGrowth(spark, scratch_folder(spark, "triangles"))
+    job = TriangleGrowth(spark, folder_in(spark, store, "triangles"))
     job.start_from(read_dataset(spark, data_dir, "graph_edges"))
     return job.catch_up(stream_dataset(spark, data_dir, "edge_batches"))
 

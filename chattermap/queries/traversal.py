@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.jobs import distance_tables
-from chattermap.jobs.edge_tables import store_mention_edges
 from chattermap.operators import traversal
 from chattermap.operators.popularity import popular_users
 from chattermap.queries.inputs import MAX_HOPS, START, stored_edges_of_posts
 from chattermap.queries.shared_sql import COHORTS, EDGES, TIMED_MENTIONS, hops_from_start
+from chattermap.queries.stores import database_in
 from chattermap.sources.datasets import read_dataset, read_posts
-from chattermap.sources.tables import scratch_database
 
 
 def bfs_frontier(
@@ -28,11 +27,15 @@ WITH RECURSIVE {hops_from_start("reached", "graph_edges")} SELECT * FROM reached
 
 
 def bfs_distances(
-    spark: SparkSession, data_dir: str, start: str = START, n_iter: int = MAX_HOPS
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    n_iter: int = MAX_HOPS,
+    store: str | None = None,
 ) -> DataFrame:
     """Load the edge list into a table and store each vertex's hop distance from the start."""
-    edges, database = read_dataset(spark, data_dir, "graph_edges"), scratch_database(spark)
-    stored = f"{database}.edges", f"{database}.distances"
+    edges, database = read_dataset(spark, data_dir, "graph_edges"), database_in(spark, store)
+    stored = f"{database}.search_edges", f"{database}.distances"
     return distance_tables.load_and_search(edges, *stored, start, n_iter)
 
 
@@ -40,25 +43,33 @@ BFS_DISTANCES_SQL = f"WITH RECURSIVE {hops_from_start('reached', 'graph_edges')}
 
 
 def bfs_restart(
-    spark: SparkSession, data_dir: str, start: str = START, n_iter: int = MAX_HOPS
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    n_iter: int = MAX_HOPS,
+    store: str | None = None,
 ) -> DataFrame:
     """Distances in the mention graph, stopped after two levels and finished by a new run."""
-    database = scratch_database(spark)
-    edges = store_mention_edges(read_posts(spark, data_dir), f"{database}.edges")
-    distance_tables.begin_search(spark, f"{database}.distances", start)
-    distance_tables.continue_search(edges, f"{database}.distances", min(n_iter, 2))
-    return distance_tables.continue_search(edges, f"{database}.distances", n_iter)
+    edges = stored_edges_of_posts(spark, data_dir)
+    table = f"{database_in(spark, store)}.mention_distances"
+    distance_tables.begin_search(spark, table, start)
+    distance_tables.continue_search(edges, table, min(n_iter, 2))
+    return distance_tables.continue_search(edges, table, n_iter)
 
 
 BFS_RESTART_SQL = f"WITH RECURSIVE {EDGES}, {hops_from_start('reached', 'edges')} FROM reached"
 
 
 def bfs_after_append(
-    spark: SparkSession, data_dir: str, start: str = START, n_iter: int = MAX_HOPS
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    n_iter: int = MAX_HOPS,
+    store: str | None = None,
 ) -> DataFrame:
     """Update stored distances for the delivered edges, and list the vertices that came closer."""
-    edges, database = read_dataset(spark, data_dir, "graph_edges"), scratch_database(spark)
-    stored = f"{database}.edges", f"{database}.distances"
+    edges, database = read_dataset(spark, data_dir, "graph_edges"), database_in(spark, store)
+    stored = f"{database}.grown_edges", f"{database}.grown_distances"
     distance_tables.load_and_search(edges, *stored, start, n_iter)
     added = read_dataset(spark, data_dir, "edge_batches")
     return distance_tables.append_and_update(added, *stored, n_iter)

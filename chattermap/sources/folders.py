@@ -52,6 +52,12 @@ def discard_own_folder(spark: SparkSession, folder: str) -> None:
         file_system.delete(path, True)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A path in full, with its file system, so that it means the same wherever it is used."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)

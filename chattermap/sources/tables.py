@@ -43,6 +43,7 @@ def open_database(spark: SparkSession, name: str, folder: str) -> str:
     """
     if spark.catalog.databaseExists(name):
         return name
+    folder = folders.qualified(spark, folder)
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :at", {"name": name, "at": folder})
     markers = folders.matching_paths(spark, f"{folder}/*/{_VERSIONS}/{{{_COMPLETE},{_DROPPED}}}")
     latest = {marker.split("/")[-3]: marker for marker in markers}
@@ -79,8 +80,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def create_table(spark: SparkSession, name: str, schema: StructType | str) -> None:
     """Create an empty table unless it exists; an existing table keeps its rows."""
-    if not spark.catalog.tableExists(name):
-        save_table(no_rows(spark, schema), name)
+    save_unless_stored(no_rows(spark, schema), name)
+
+
+def save_unless_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Return the table, which starts with these rows if it does not exist yet."""
+    spark = rows.sparkSession
+    return spark.table(name) if spark.catalog.tableExists(name) else save_table(rows, name)
 
 
 def save_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
@@ -11,6 +11,7 @@ from chattermap.operators.mentions import distinct_links, links
 from chattermap.operators.triangles import cycles, triangle_count
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, unseen_rows
+from chattermap.plans.ordering import running_total
 from chattermap.sources.datasets import EDGES_SCHEMA
 from chattermap.streaming.batch_table import BEFORE_FIRST_BATCH
 from chattermap.streaming.job import StreamJob
@@ -80,9 +81,9 @@ class TriangleGrowth(StreamJob):
         self._counts.add(batch_id, aggregate(moves, ["batch_no"], new_triangles="sum(change)"))
 
     def result(self) -> DataFrame:
-        # The table has one row per delivery, which bounds this window.
-        total = F.sum("new_triangles").over(Window.orderBy(F.asc_nulls_first("batch_no")))
-        return self._counts.read().withColumn("total_triangles", total).dropna(subset="batch_no")
+        order, rise = [F.asc_nulls_first("batch_no")], F.col("new_triangles")
+        totals = running_total(self._counts.read(), [], order, rise, "total_triangles")
+        return totals.dropna(subset="batch_no")
 
     def _new_or_moved(self, rows: DataFrame, batch_id: int) -> Snapshot:
         arrived = snapshot(aggregate(links(rows), _ENDS, batch_no="min(batch_no)"))

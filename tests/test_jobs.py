@@ -10,6 +10,7 @@ from chattermap import cli
 from chattermap.jobs import dated_folders, edge_tables, post_tables, report
 from chattermap.operators import mentions
 from chattermap.queries.posts import BEST_DAY_SQL
+from chattermap.queries.stores import database_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import SCHEMAS
 from chattermap.sources.feed import parse_feed
@@ -192,7 +193,13 @@ def test_the_command_line_lists_runs_and_reports(spark, tiny_data, tmp_path, cap
     cli.main(["run", "best_day", "--data", tiny_data, "--output", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), tiny_data, BEST_DAY_SQL)
 
-    place = ["--database", "from_command_line", "--folder", str(tmp_path / "tables")]
-    cli.main(["report", "--posts", f"{tiny_data}/posts.parquet", *place, "--only", "best_day"])
+    store = str(tmp_path / "store")
+    posts = f"{tiny_data}/posts.parquet"
+    cli.main(["report", "--posts", posts, "--store", store, "--only", "best_day", "mention_edges"])
     assert "best_avg_likes" in capsys.readouterr().out
-    assert_matches_sql(spark.table("from_command_line.best_day"), tiny_data, BEST_DAY_SQL)
+    stored = spark.table(f"{database_in(spark, store)}.best_day")
+    assert_matches_sql(stored, tiny_data, BEST_DAY_SQL)
+    with pytest.raises(tables.TableExistsError):
+        cli.main(["run", "mention_edges", "--data", tiny_data, "--store", store])
+    with pytest.raises(SystemExit, match="keeps nothing"):
+        cli.main(["run", "best_day", "--data", tiny_data, "--store", store])

@@ -78,9 +78,10 @@ def test_each_step_of_a_flow_shuffles_only_the_state_and_only_once(spark):
     state = checkpoint(spark.range(50).selectExpr("id AS node", "8D AS score"))
     with Flow(checkpoint(ring)) as flow:
         third = flow.step(flow.step(flow.step(state)))
-        shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+#\d+)", plan_of(third, "simple"))
+        plan = plan_of(third, "simple")
+        assert plan.count("InMemoryTableScan") == 3
         # One shuffle fills the cache, one places the first state, and each step adds one.
-        assert len(set(shuffled_by)) == 2 + 3
+        assert len(set(re.findall(r"Exchange hashpartitioning\((\w+#\d+)", plan))) == 2 + 3
         assert_rows(third, [(node, 1.0) for node in range(50)])
 
 

@@ -7,15 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chattermap.queries.catalog import QUERIES
+from chattermap.queries.stores import database_in
 from tests.examples import awkward_datasets
 from tests.support import LARGE_SCALE, assert_matches_sql, plan_of, settings, write_datasets
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, name: str, data_dir: str, **options: str) -> None:
     query = QUERIES[name]
-    result = query.run(spark, data_dir)
+    result = query.run(spark, data_dir, **options)
     plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     if query.sql:
@@ -45,3 +46,26 @@ def outcomes(request, spark, small_data, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name):
     outcomes[name].result()
+
+
+def test_a_second_run_on_the_same_store_gives_the_same_rows(spark, tiny_data, tmp_path):
+    repeatable = [
+        "append_missing_edges",
+        "bfs_distances",
+        "daily_author_summary",
+        "deduplicate_posts",
+        "load_post_feed",
+        "pagerank_top",
+        "save_query_result",
+        "stream_degrees",
+        "stream_like_counts",
+        "update_like_counts",
+    ]
+    database_in(spark, str(tmp_path))
+
+    def run_twice(name: str) -> None:
+        for _ in range(2):
+            check(spark, name, tiny_data, store=str(tmp_path))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(run_twice, repeatable))

@@ -78,11 +78,11 @@ def test_strong_components_with_hubs(spark, large_scale):
     assert_rows(found, brute_force.strong_components(edges))
 
 
-def test_core_numbers_with_hubs_and_a_clique(spark, large_scale):
-    edges = random_edges(40, 130, seed=4) + list(combinations(["u1", "u2", "v", "w", "x", "y"], 2))
-    assert_rows(
-        cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges).items()
-    )
+def test_core_numbers_with_hubs_a_clique_and_a_tail_that_unravels_slowly(spark, large_scale):
+    edges = random_edges(70, 230, seed=4) + list(combinations(["u1", "u2", "v", "w", "x", "y"], 2))
+    edges += pairwise(["u0", *(f"tail{i}" for i in range(12))])
+    found = cores.core_numbers(edge_frame(spark, edges))
+    assert_rows(found, brute_force.core_numbers(edges).items())
 
 
 def test_components_and_cores_of_realistic_posts(spark, small_data):

@@ -98,6 +98,12 @@ def latest_feed_posts(lines: DataFrame) -> DataFrame:
     return greatest_per_key(lines, ["id"], ["received_at", "line_id"]).select(*POST_COLUMNS)
 
 
+def unarchived(arrived: DataFrame, archive: DataFrame) -> DataFrame:
+    """The arrived rows whose ``id`` the archive lacks."""
+    known = rows_in(archive.select("id"), snapshot(arrived.select("id").distinct()))
+    return join_lookup(arrived, known.distinct(), "id", "left_anti")
+
+
 def _unique_keys(source: DataFrame, key: Sequence[str]) -> Snapshot:
     """The source's keys. Raises ``DuplicateKeyError`` if one occurs twice."""
     keys = snapshot(aggregate(source, key, _copies="count(*)"), repeats="count_if(_copies > 1)")

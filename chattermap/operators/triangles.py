@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
+from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import distinct_links, links, undirected_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_both_ends, join_lookup
@@ -77,7 +78,7 @@ def approx_triangle_count(
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Per vertex, ignoring direction: neighbours, linked pairs of them, and that share of pairs."""
     pairs = checkpoint(undirected_links(edges))
-    degrees = _degrees(pairs)
+    degrees = _total_degrees(vertex_degrees(pairs).fillna(0))
     higher = snapshot(aggregate(_by_degree(pairs, degrees), ["low"], above="collect_list(high)"))
     opened = higher.frame.where("size(above) > 1").selectExpr(
         "low", "explode(above) AS high", "above AS wanted"
@@ -94,9 +95,8 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     return counted.withColumn("coefficient", share)
 
 
-def _degrees(pairs: DataFrame) -> Snapshot:
-    ends = pairs.selectExpr("explode(array(src, dst)) AS node")
-    return snapshot(ends.groupBy("node").agg(F.count("*").alias("degree")))
+def _total_degrees(degrees: DataFrame) -> Snapshot:
+    return snapshot(degrees.selectExpr("node", "in_degree + out_degree AS degree"))
 
 
 def _by_degree(pairs: DataFrame, degrees: Snapshot) -> DataFrame:
@@ -111,8 +111,10 @@ def _by_degree(pairs: DataFrame, degrees: Snapshot) -> DataFrame:
 def _higher_links(edges: DataFrame) -> Snapshot:
     """Per vertex ``low``, its ``targets`` and ``sources`` among the vertices of higher degree."""
     pairs = checkpoint(distinct_links(edges))
+    # A vertex that lacks incoming or outgoing links is on no cycle, and takes its links with it.
+    passable = _total_degrees(vertex_degrees(pairs).dropna())
     lists = aggregate(
-        _by_degree(pairs, _degrees(pairs)),
+        _by_degree(pairs, passable),
         ["low"],
         targets="collect_list(IF(outward, high, NULL))",
         sources="collect_list(IF(outward, NULL, high))",

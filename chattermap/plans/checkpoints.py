@@ -67,7 +67,8 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
     folders.shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to ``rows`` can fail.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def snapshot(rows: DataFrame, **measures: str) -> Snapshot:

@@ -6,6 +6,7 @@ or a cache, which is the usual case in graph work. So hot keys are found and sal
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -22,6 +23,7 @@ MAX_SALTED_KEYS = 1000
 SALT = "_salt"
 # In a many-to-many join, the work for a key is the product of its rows on both sides.
 _HOT_ROWS_IF_MULTIPLIED = 2000
+_UNSTABLE_TYPES = re.compile("float|double|map<|variant")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -59,12 +61,13 @@ class HotKeys:
         """Deal the rows of each hot key into its parts.
 
         The salt depends on a row's values and its input partition but not on row order, so it
-        separates exact copies and is the same when a lost task is run again.
+        separates exact copies and is the same when a lost task is run again. It leaves out
+        floating-point values, whose last digits can differ between two attempts.
         """
         if not self:
             return rows
-        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
-        part = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {self._parts}))"
+        stable = [quoted(name) for name, kind in rows.dtypes if not _UNSTABLE_TYPES.search(kind)]
+        part = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *stable])}), {self._parts}))"
         return rows.selectExpr("*", f"{part} AS {self._salt}")
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
-    Spark applies such a limit before the shuffle as well, so even the largest group sends at
-    most ``k`` rows per task.
+    Spark applies a limit of up to 1000 before the shuffle as well, so even the largest group sends
+    at most ``k`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     leading = rows.withColumn("position", position).where(F.col("position") <= k)

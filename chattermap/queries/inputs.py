@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermap.operators.mentions import mention_edges
+from chattermap.operators.mentions import mention_edges, mention_posts
 from chattermap.plans.checkpoints import checkpoint
 from chattermap.sources.datasets import read_posts
 
@@ -13,6 +13,11 @@ START = "A"
 MAX_HOPS = 5
 
 
+def mentions_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One edge per post, for an operator that collapses repeats in a shuffle of its own."""
+    return mention_posts(read_posts(spark, data_dir)).select("src", "dst")
+
+
 def edges_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mention edges, for an operator that reads them once."""
     return mention_edges(read_posts(spark, data_dir))

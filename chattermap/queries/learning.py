@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.models import automation, embeddings, likes, live_posts, next_mentions, segments
 from chattermap.operators.mentions import mention_edges
+from chattermap.operators.merging import unarchived
 from chattermap.operators.pagerank import pagerank_top
 from chattermap.plans.checkpoints import checkpoint
-from chattermap.plans.joins import join_lookup
-from chattermap.queries.inputs import START, edges_of_posts, stored_edges_of_posts
+from chattermap.queries.inputs import START, mentions_of_posts, stored_edges_of_posts
 from chattermap.queries.stores import database_in, folder_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import read_dataset, read_posts
@@ -28,8 +28,8 @@ def predict_likes(spark: SparkSession, data_dir: str, store: str | None = None)
     likes.train_like_model(posts, folder)
     logger.info("like model stored in %s", folder)
     lines = checkpoint(valid_lines(read_dataset(spark, data_dir, "post_feed")).drop("like_num"))
-    new_lines = join_lookup(lines, posts.select("id").distinct(), "id", "left_anti")
-    return likes.predict_likes(new_lines, folder).select("line_id", "id", "predicted_likes")
+    predicted = likes.predict_likes(unarchived(lines, posts), folder)
+    return predicted.select("line_id", "id", "predicted_likes")
 
 
 def classify_live_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def author_segments(spark: SparkSession, data_dir: str, store: str | None = None
 
 def account_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short vector per account of the mention graph, to find similar ones and to feed models."""
-    return embeddings.account_embeddings(edges_of_posts(spark, data_dir))
+    return embeddings.account_embeddings(mentions_of_posts(spark, data_dir))
 
 
 def similar_accounts(spark: SparkSession, data_dir: str, account: str = START) -> DataFrame:

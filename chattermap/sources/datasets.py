@@ -25,6 +25,7 @@ SCHEMAS = {
     "search_rules": "rule_id bigint, terms array<string>",
     "bfs_requests": "request_id bigint, start_node string, n_iter bigint",
 }
+_BATCH_BYTES_PER_CORE = 2**29
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -45,9 +46,15 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a dataset as a stream of its files, those present and those still to come."""
+    """Read a dataset as a stream of its files, those present and those still to come.
+
+    A large backlog is cut into several batches, so that a stop does not lose all progress.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source accepts a single file only through a pattern; this one fits a folder too.
     return reader.parquet(dataset_path(data_dir, "{" + name + "}"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,11 @@ from chattermap.sources.tables import scratch_database
 from tests.support import LARGE_SCALE, settings
 
 
+def pytest_collection_modifyitems(items):
+    """The query tests go first: they compute side by side the results that others look into."""
+    items.sort(key=lambda item: item.path.name != "test_queries.py")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -45,6 +51,12 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def realistic(spark, small_data):
+    """The result of a ready-made query on the small dataset; each query runs only once."""
+    return cache(lambda query: query(spark, small_data))
+
+
 @pytest.fixture
 def database(spark) -> str:
     return scratch_database(spark)

@@ -24,10 +24,10 @@ def share_within(estimated: dict, exact: dict, relative: float, absolute: float)
     return sum(close) / len(close)
 
 
-def test_in_degrees_of_realistic_posts(spark, small_data):
+def test_in_degrees_of_realistic_posts(realistic, small_data):
     sql = f"SELECT {TARGET} AS t, count(DISTINCT twitter_username) AS n FROM posts GROUP BY t"
     exact = {target: n for target, n in sql_rows(small_data, sql) if target and n}
-    estimated = dict(estimates.approx_in_degrees(spark, small_data).collect())
+    estimated = dict(realistic(estimates.approx_in_degrees).collect())
     assert share_within(estimated, exact, 0.05, 1) == 1
 
 
@@ -45,10 +45,10 @@ def test_audience_sketches_of_overlapping_loads_combine(spark, database):
     assert max(len(row.sketch) for row in stored.collect()) < 10_000
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, small_data):
+def test_quantiles_are_values_of_nearly_the_right_rank(realistic, small_data):
     sql = "SELECT left(create_time, 3), list(like_num) FROM posts WHERE like_num NOTNULL GROUP BY 1"
     likes = {day: sorted(values) for day, values in sql_rows(small_data, sql)}
-    rows = estimates.approx_like_quantiles(spark, small_data).collect()
+    rows = realistic(estimates.approx_like_quantiles).collect()
     assert_rows([row[:2] for row in rows], [(day, len(values)) for day, values in likes.items()])
     for day, n, *quantiles in rows:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -64,10 +64,10 @@ def assert_heavy_targets(reported: dict, exact: dict, total: int) -> None:
         assert abs(mentions - exact[target]) <= 0.001 * total
 
 
-def test_heavy_targets_of_realistic_posts(spark, small_data):
+def test_heavy_targets_of_realistic_posts(realistic, small_data):
     sql = f"SELECT {TARGET} AS t, count(*) FROM posts WHERE t IS NOT NULL GROUP BY t"
     exact = dict(sql_rows(small_data, sql))
-    reported = dict(estimates.approx_heavy_targets(spark, small_data).collect())
+    reported = dict(realistic(estimates.approx_heavy_targets).collect())
     assert_heavy_targets(reported, exact, sum(exact.values()))
 
 
@@ -81,9 +81,9 @@ def test_heavy_targets_among_far_more_names_than_a_sketch_holds(spark):
     assert_heavy_targets(reported, {"star": 120_000, "just": 2000, "light": 1200}, 400_000)
 
 
-def test_few_triangles_are_counted_exactly(spark, small_data):
+def test_few_triangles_are_counted_exactly(spark, realistic, small_data):
     exact = sql_rows(small_data, TRIANGLE_COUNT_SQL)
-    assert_rows(estimates.approx_triangle_count(spark, small_data), exact)
+    assert_rows(realistic(estimates.approx_triangle_count), exact)
     no_cycle = edge_frame(spark, ["ab", "bc", "cd", "da", "aa", ("a", None)])
     assert_rows(triangles.approx_triangle_count(no_cycle, first_sample=1), [(0,)])
 
@@ -102,9 +102,9 @@ def reach_within(edges, hops: int) -> dict:
     return {n: sum(d <= hops for d in brute_force.search(graph, n)[0].values()) for n in graph}
 
 
-def test_reach_in_a_realistic_graph(spark, small_data):
+def test_reach_in_a_realistic_graph(realistic, small_data):
     exact = reach_within(sql_rows(small_data, "SELECT * FROM graph_edges"), 5)
-    estimated = dict(estimates.approx_reach(spark, small_data).collect())
+    estimated = dict(realistic(estimates.approx_reach).collect())
     assert share_within(estimated, exact, 0.2, 2) == 1
     assert all(estimated[node] == 1 for node, reach in exact.items() if reach == 1)
 
@@ -121,9 +121,9 @@ def test_betweenness_is_exact_when_the_sample_covers_all_pairs(spark, either_sca
     )
 
 
-def test_betweenness_in_a_realistic_graph(spark, small_data):
+def test_betweenness_in_a_realistic_graph(realistic, small_data):
     exact = brute_force.betweenness(sql_rows(small_data, "SELECT * FROM graph_edges"))
-    estimated = dict(estimates.approx_betweenness(spark, small_data).collect())
+    estimated = dict(realistic(estimates.approx_betweenness).collect())
     assert estimated.keys() == exact.keys()
     for node, value in exact.items():
         assert math.isclose(estimated[node], value, abs_tol=0.01 + 0.25 * value if value else 0)

@@ -19,11 +19,11 @@ from tests.examples import POSTS, at
 from tests.support import assert_rows, edge_frame, frame, post_frame, sql_rows
 
 
-def test_predicted_likes_beat_the_mean_on_the_feed(spark, small_data):
+def test_predicted_likes_beat_the_mean_on_the_feed(realistic, small_data):
     sql = f"WITH {FEED} SELECT line_id, like_num FROM valid ANTI JOIN posts USING (id)"
     actual = dict(sql_rows(small_data, sql))
     [(mean,)] = sql_rows(small_data, "SELECT avg(ln(1 + like_num)) FROM posts WHERE like_num >= 0")
-    rows = learning.predict_likes(spark, small_data).collect()
+    rows = realistic(learning.predict_likes).collect()
     assert sorted(row.line_id for row in rows) == sorted(actual)
     assert all(0 <= row.predicted_likes < math.inf for row in rows)
 
@@ -51,7 +51,7 @@ def f1(pairs: list[tuple[bool, bool]]) -> float:
     return 2 * sum(a and b for a, b in pairs) / sum(a + b for a, b in pairs)
 
 
-def test_the_classifier_beats_the_phrase_search_on_held_out_labels(spark, small_data):
+def test_the_classifier_beats_the_phrase_search_on_held_out_labels(realistic, small_data):
     texts = "SELECT id, max(text) AS text FROM posts WHERE id NOTNULL AND text NOTNULL GROUP BY id"
     held_out = sql_rows(
         small_data,
@@ -59,7 +59,7 @@ def test_the_classifier_beats_the_phrase_search_on_held_out_labels(spark, small_
         FROM ({texts}) JOIN post_labels ON post_id = id
         WHERE id % 5 = 0 GROUP BY id HAVING count(DISTINCT is_live) = 1""",
     )
-    rows = learning.classify_live_posts(spark, small_data).collect()
+    rows = realistic(learning.classify_live_posts).collect()
     assert sorted(row.id for row in rows) == sorted(dict(sql_rows(small_data, texts)))
     assert all(
         0 <= row.probability <= 1 and row.is_live == (row.probability >= 0.5) for row in rows
@@ -86,7 +86,7 @@ def test_held_out_and_conflicting_labels_do_not_inform_the_classifier(spark, tmp
     assert report.first().held_out == 20
 
 
-def test_predicted_mentions_beat_fame_on_the_feed(spark, small_data):
+def test_predicted_mentions_beat_fame_on_the_feed(realistic, small_data):
     graph = brute_force.successors(brute_force.links_of(sql_rows(small_data, MENTION_EDGES_SQL)))
     later = set(sql_rows(small_data, f"WITH {FEED} SELECT twitter_username, {TARGET} FROM lines"))
     by_fame = f"WITH {LINKS} SELECT dst FROM links GROUP BY dst ORDER BY count(*) DESC, dst"
@@ -95,7 +95,7 @@ def test_predicted_mentions_beat_fame_on_the_feed(spark, small_data):
     strangers = {src: [n for n in famous if n != src and n not in graph[src]] for src in authors}
     baseline = {(src, dst) for src in authors for dst in strangers[src][:10]}
 
-    rows = learning.predict_mentions(spark, small_data).collect()
+    rows = realistic(learning.predict_mentions).collect()
     predicted = {(row.src, row.dst) for row in rows}
     assert_rows([row[:2] for row in rows], [(src, n) for src in authors for n in range(1, 11)])
     assert len(predicted) == len(rows)
@@ -116,7 +116,7 @@ def test_all_eligible_names_are_predicted_if_there_are_few(spark):
     assert_rows(next_mentions.count_hits(later, **forecast._asdict()), [(1, 1)])
 
 
-def test_segments_are_tight_and_all_used(spark, small_data):
+def test_segments_are_tight_and_all_used(realistic, small_data):
     features = sql_rows(
         small_data,
         f"""WITH {LINKS}
@@ -125,7 +125,7 @@ def test_segments_are_tight_and_all_used(spark, small_data):
             (SELECT count(*) FROM links WHERE src = twitter_username)
         FROM posts WHERE twitter_username IS NOT NULL GROUP BY twitter_username""",
     )
-    segment_of = dict(learning.author_segments(spark, small_data).collect())
+    segment_of = dict(realistic(learning.author_segments).collect())
     assert len(segment_of) == len(features) and set(segment_of.values()) == set(range(5))
 
     points = np.log1p([row[1:] for row in features])
@@ -203,21 +203,21 @@ def test_planted_bots_score_high_and_a_busy_person_does_not(spark):
     assert_rows(automation.without_bots(edges, scores, 0.9), [("ann", "bob"), ("ann", None)])
 
 
-def test_the_reply_bot_leads_the_scores_of_realistic_posts(spark, small_data):
+def test_the_reply_bot_leads_the_scores_of_realistic_posts(realistic, small_data):
     [(bot, authors)] = sql_rows(
         small_data, "SELECT mode(twitter_username), count(DISTINCT twitter_username) FROM posts"
     )
-    rows = learning.automated_account_scores(spark, small_data).orderBy(
+    rows = realistic(learning.automated_account_scores).orderBy(
         F.desc("bot_score")
     ).collect()
     assert len(rows) == authors and rows[0].twitter_username == bot
     assert 1 >= rows[0].bot_score > 0.9 and 0.5 > rows[1].bot_score and rows[-1].bot_score >= 0
 
 
-def test_the_ranking_without_bots_is_that_of_the_graph_without_the_reply_bot(spark, small_data):
+def test_the_ranking_without_bots_is_that_of_the_graph_without_the_reply_bot(realistic, small_data):
     [(bot,)] = sql_rows(small_data, "SELECT mode(twitter_username) FROM posts")
     edges = [edge for edge in sql_rows(small_data, MENTION_EDGES_SQL) if bot not in edge]
     scores = brute_force.undamped_pagerank(edges, 20)
     leaders = sorted(scores, key=lambda node: (-round(scores[node], 12), node is None, node))
     expected = [(place, node, scores[node]) for place, node in enumerate(leaders[:100], 1)]
-    assert_rows(learning.pagerank_without_bots(spark, small_data), expected)
+    assert_rows(realistic(learning.pagerank_without_bots), expected)

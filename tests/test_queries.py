@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from chattermap.queries.catalog import QUERIES
 from chattermap.queries.stores import database_in
@@ -12,21 +13,31 @@ from tests.examples import awkward_datasets
 from tests.support import LARGE_SCALE, assert_matches_sql, plan_of, settings, write_datasets
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
-
-
-def check(spark, name: str, data_dir: str, **options: str) -> None:
-    query = QUERIES[name]
-    result = query.run(spark, data_dir, **options)
+REPEATABLE_ON_ONE_STORE = (
+    "append_missing_edges",
+    "bfs_distances",
+    "daily_author_summary",
+    "deduplicate_posts",
+    "load_post_feed",
+    "pagerank_top",
+    "save_query_result",
+    "stream_degrees",
+    "stream_like_counts",
+    "update_like_counts",
+)
+
+
+def check(name: str, result: DataFrame, data_dir: str) -> None:
     plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    if query.sql:
-        assert_matches_sql(result, data_dir, query.sql)
+    if QUERIES[name].sql:
+        assert_matches_sql(result, data_dir, QUERIES[name].sql)
     else:
         result.collect()
 
 
 @pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
-def outcomes(request, spark, small_data, tmp_path_factory):
+def outcomes(request, spark, realistic, small_data, tmp_path_factory):
     """The selected queries' checks, run side by side: on small data each mostly waits for Spark.
 
     The awkward data goes through the plans meant for large inputs.
@@ -35,12 +46,16 @@ def outcomes(request, spark, small_data, tmp_path_factory):
     if kind != "realistic":
         rows = awkward_datasets() if kind == "awkward" else {}
         data_dir = write_datasets(tmp_path_factory.mktemp(kind), **rows)
-    cases = [
-        item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames
-    ]
+
+    def run_and_check(name: str) -> None:
+        query = QUERIES[name].run
+        check(name, realistic(query) if kind == "realistic" else query(spark, data_dir), data_dir)
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["outcomes"] == kind]
     with settings(spark, LARGE_SCALE if kind == "awkward" else {}), ThreadPoolExecutor(8) as pool:
-        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+        return {name: pool.submit(run_and_check, name) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -49,23 +64,11 @@ def test_query(outcomes, name):
 
 
 def test_a_second_run_on_the_same_store_gives_the_same_rows(spark, tiny_data, tmp_path):
-    repeatable = [
-        "append_missing_edges",
-        "bfs_distances",
-        "daily_author_summary",
-        "deduplicate_posts",
-        "load_post_feed",
-        "pagerank_top",
-        "save_query_result",
-        "stream_degrees",
-        "stream_like_counts",
-        "update_like_counts",
-    ]
     database_in(spark, str(tmp_path))
 
     def run_twice(name: str) -> None:
         for _ in range(2):
-            check(spark, name, tiny_data, store=str(tmp_path))
+            check(name, QUERIES[name].run(spark, tiny_data, store=str(tmp_path)), tiny_data)
 
     with ThreadPoolExecutor(8) as pool:
-        list(pool.map(run_twice, repeatable))
+        list(pool.map(run_twice, REPEATABLE_ON_ONE_STORE))

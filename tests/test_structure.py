@@ -85,12 +85,12 @@ def test_core_numbers_with_hubs_a_clique_and_a_tail_that_unravels_slowly(spark,
     assert_rows(found, brute_force.core_numbers(edges).items())
 
 
-def test_components_and_cores_of_realistic_posts(spark, small_data):
+def test_components_and_cores_of_realistic_posts(realistic, small_data):
     edges = sql_rows(small_data, MENTION_EDGES_SQL)
     assert_rows(
-        structure.strong_components(spark, small_data), brute_force.strong_components(edges)
+        realistic(structure.strong_components), brute_force.strong_components(edges)
     )
-    assert_rows(structure.core_numbers(spark, small_data), brute_force.core_numbers(edges).items())
+    assert_rows(realistic(structure.core_numbers), brute_force.core_numbers(edges).items())
 
 
 def assert_good_communities(rows, edges) -> None:
@@ -106,8 +106,8 @@ def assert_good_communities(rows, edges) -> None:
     assert brute_force.modularity(edges, community) >= 0.9 * sequential
 
 
-def test_communities_of_realistic_posts_come_close_to_sequential_louvain(spark, small_data):
-    rows = structure.mention_communities(spark, small_data).collect()
+def test_communities_of_realistic_posts_come_close_to_sequential_louvain(realistic, small_data):
+    rows = realistic(structure.mention_communities).collect()
     assert_good_communities(rows, sql_rows(small_data, MENTION_EDGES_SQL))
 
 

@@ -90,13 +90,15 @@ def bfs_many_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BFS_MANY_STARTS_SQL = """
-WITH RECURSIVE walks(request_id, n_iter, node, hops) AS (
+WITH RECURSIVE reached(request_id, n_iter, node, distance) USING KEY (request_id, node) AS (
     SELECT request_id, n_iter, start_node, 0::BIGINT FROM bfs_requests
     WHERE start_node IS NOT NULL AND n_iter >= 0
-    UNION
-    SELECT request_id, n_iter, dst, hops + 1 FROM walks JOIN graph_edges ON src = node
-    WHERE hops < n_iter AND dst IS NOT NULL)
-SELECT request_id, node, min(hops) AS distance FROM walks GROUP BY ALL
+    UNION ALL
+    SELECT DISTINCT r.request_id, n_iter, dst, distance + 1
+    FROM reached r JOIN graph_edges ON src = r.node
+    ANTI JOIN recurring.reached known ON known.request_id = r.request_id AND known.node = dst
+    WHERE distance < n_iter AND dst IS NOT NULL)
+SELECT request_id, node, distance FROM reached
 """
 
 

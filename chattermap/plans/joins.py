@@ -49,7 +49,8 @@ class HotKeys:
     ):
         rows = table.frame if isinstance(table, Snapshot) else table
         limit = limit or hot_key_rows(rows.sparkSession)
-        too_short = isinstance(table, Snapshot) and table.rows <= limit
+        # In a table of only a few tasks' worth of rows, no key can hold up a stage.
+        too_short = isinstance(table, Snapshot) and table.rows <= 8 * limit
         self._parts = None if too_short else _parts_per_key(rows, on, limit)
         self._salt = salt
         self.join_keys = [*on, salt] if self else list(on)

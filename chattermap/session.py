@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A loop runs the same generated classes again and again; the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Counting the rows of streaming state costs one more lookup for every row written.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

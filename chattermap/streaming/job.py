@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chattermap.functions.rows import aggregate
 from chattermap.plans.checkpoints import scratch_tables
 from chattermap.streaming.batch_table import BatchTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows of the state costs one more lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_NUMBERS_PER_STATE_ROW = 8
+_STARTING = threading.Lock()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -31,6 +41,25 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals_in_runs(stream: DataFrame, number: str) -> DataFrame:
+    """Like ``first_arrivals``, for rows that come in runs of consecutive values of ``number``.
+
+    Neighbouring numbers share one row of state, which cuts the lookups and writes.
+    """
+    size = _NUMBERS_PER_STATE_ROW
+    others = [name for name in stream.columns if name != number]
+    firsts = [f"min(IF(pmod({number}, {size}) = {i}, _batch_time, NULL))" for i in range(size)]
+    blocks = aggregate(
+        stream.withColumn("_batch_time", F.current_timestamp()),
+        [*others, F.expr(f"{number} - pmod({number}, {size}) AS _start")],
+        _firsts=f"array({', '.join(firsts)})",
+        _last="max(_batch_time)",
+    )
+    places = blocks.selectExpr("*", "posexplode(_firsts) AS (_offset, _first)")
+    new = places.where("_first = _last").withColumn(number, F.expr("_start + _offset"))
+    return new.select(stream.columns)
+
+
 class StreamJob(ABC):
     """A stream that keeps the tables in ``folder`` current.
 
@@ -63,14 +92,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._process)
         )
-        store_is_chosen = self.spark.conf.get(_STATE_STORE_SETTING, None) is not None
-        if not store_is_chosen:
-            self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        with _defaults(self.spark, _STATE_STORE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            if not store_is_chosen:
-                self.spark.conf.unset(_STATE_STORE_SETTING)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived and is not done yet, stop, and return the result."""
@@ -87,3 +110,17 @@ class StreamJob(ABC):
             batch = store(rows)
             if batch.rows:
                 self.apply(batch.frame, batch_id)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks, for as long as a starting query copies them."""
+    with _STARTING:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

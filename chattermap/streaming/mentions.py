@@ -10,7 +10,7 @@ from chattermap.operators.mentions import mention_posts, timed_mentions
 from chattermap.plans.checkpoints import snapshot
 from chattermap.plans.joins import join_many_to_many, unseen_rows
 from chattermap.sources.datasets import EDGES_SCHEMA
-from chattermap.streaming.job import StreamJob, first_arrivals
+from chattermap.streaming.job import StreamJob, first_arrivals, first_arrivals_in_runs
 
 
 class MentionEdges(StreamJob):
@@ -56,7 +56,8 @@ class TrendingTargets(StreamJob):
     def select(self, stream: DataFrame) -> DataFrame:
         last = times.period_number("second", self._slide)
         slides = F.explode(F.sequence(last - (self._slides_per_window - 1), last))
-        return first_arrivals(timed_mentions(stream).select(slides.alias("slide"), "dst", "src"))
+        in_windows = timed_mentions(stream).select(slides.alias("slide"), "dst", "src")
+        return first_arrivals_in_runs(in_windows, "slide").drop("src")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         starts = batch.withColumn("second", F.col("slide") * self._slide)

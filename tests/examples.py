@@ -7,7 +7,15 @@ import random
 from datetime import datetime, timedelta
 
 # Eight vertices and 18 edges; D is the only one without successors.
-SUCCESSORS = {"A": "BEFG", "B": "CEFG", "C": "D", "E": "FH", "F": "DGH", "G": "H", "H": "ACD"}
+SUCCESSORS = {
+    "A": ["B", "E", "F", "G"],
+    "B": ["C", "E", "F", "G"],
+    "C": ["D"],
+    "E": ["F", "H"],
+    "F": ["D", "G", "H"],
+    "G": ["H"],
+    "H": ["A", "C", "D"],
+}
 GRAPH = [(src, dst) for src, successors in SUCCESSORS.items() for dst in successors]
 
 POSTS = [

@@ -37,7 +37,9 @@ def deliver(data_dir: Path, dataset: str, rows) -> None:
     folder = data_dir / f"{dataset}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(rows, SCHEMAS[dataset]), folder / f"{number}.parquet")
+    # A running stream must never see a half-written file.
+    pq.write_table(arrow_table(rows, SCHEMAS[dataset]), data_dir / "incoming")
+    (data_dir / "incoming").rename(folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("job_class", JOBS)
@@ -72,6 +74,37 @@ def test_batching_stops_and_restarts_do_not_change_the_result(
     assert_matches_sql(run(), str(tmp_path), sql)
 
 
+def test_a_running_job_picks_up_new_files_and_keeps_its_state_off_the_heap(spark, tmp_path):
+    deliver(tmp_path, "posts", [(1, "ann", None, 0, "@bob")] * 2)
+    job = MentionEdges(spark, str(tmp_path / "job"))
+    query = job.start(stream_dataset(spark, str(tmp_path), "posts"))
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "posts", [(2, "ann", None, 0, "@bob"), (3, None, None, 0, "@")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("ann", "bob"), (None, None)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_late_post_corrects_only_the_windows_it_falls_into(spark, tmp_path):
+    job = TrendingTargets(spark, str(tmp_path / "job"))
+
+    def windows_after(*posts: tuple[str, int]):
+        deliver(
+            tmp_path, "posts", [(1, author, at(second), 0, "@star") for author, second in posts]
+        )
+        return job.catch_up(stream_dataset(spark, str(tmp_path), "posts")).drop("target")
+
+    def windows(authors_by_hour: dict[int, int]) -> list[tuple]:
+        return [(moment(3600 * hour), authors) for hour, authors in authors_by_hour.items()]
+
+    assert_rows(windows_after(("a", 0), ("b", 0), ("c", 21600)), windows({-12: 3, -6: 3, 0: 3}))
+    assert_rows(windows_after(("d", -1), ("a", -1)), windows({-18: 3, -12: 4, -6: 4, 0: 3}))
+
+
 def test_a_late_post_merges_two_written_bursts(spark, tmp_path):
     job = PostingBursts(spark, str(tmp_path / "job"))
 

@@ -1,7 +1,13 @@
-"""Communities by modularity, with a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities by modularity, with a parallel form of the Louvain method (Blondel et al., 2008).
+
+The *volume* of a vertex or community is its number of link ends. A partition is kept as rows of
+*members* ``(node, label, volume)``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,10 +16,22 @@ from chattermap.functions.rows import aggregate
 from chattermap.operators.mentions import both_ways, undirected_links
 from chattermap.operators.numbering import compose_labels, number_vertices
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, scratch_tables, snapshot
+from chattermap.plans.checkpoints import Snapshot, Store, scratch_tables, snapshot
 from chattermap.plans.joins import join_both_ends, join_lookup
 
-_SWEEPS_PER_LEVEL = 4
+# Below this modularity, moves made at the same time cost so much that they are worth repairing.
+WEAK_MODULARITY = 0.3
+_SWEEPS = 4
+_REPAIR_PASSES = 3
+
+
+@dataclass(frozen=True)
+class _WeightedGraph:
+    """``arcs (src, dst, weight)`` both ways, ``volumes (node, volume)``, and their ``total``."""
+
+    arcs: DataFrame
+    volumes: Snapshot
+    total: float
 
 
 def mention_communities(edges: DataFrame, min_gain: float = 0.15) -> DataFrame:
@@ -21,55 +39,70 @@ def mention_communities(edges: DataFrame, min_gain: float = 0.15) -> DataFrame:
 
     Vertices move to the neighbouring community that raises modularity most; then each community
     becomes one vertex of a smaller graph. Gains fall quickly from level to level, so that repeats
-    until a level adds less than the share ``min_gain``. A level that does harm is undone.
-    Direction is ignored. A vertex's *volume* is its number of link ends.
+    until a level adds less than the share ``min_gain``. Direction is ignored.
     """
-    graph = number_vertices(undirected_links(edges))
-    arcs = both_ways(graph.edges).selectExpr("src", "dst", "1L AS weight")
-    volumes = graph.vertices.select("node", "double(in_rows + out_rows) AS volume")
-    total = 2.0 * max(graph.edge_rows, 1)
-    merges, modularity = [], -1.0
+    numbered = number_vertices(undirected_links(edges))
+    graph = _WeightedGraph(
+        arcs=both_ways(numbered.edges).selectExpr("src", "dst", "1L AS weight"),
+        volumes=numbered.vertices.select("node", "double(in_rows + out_rows) AS volume"),
+        total=2.0 * max(numbered.edge_rows, 1),
+    )
     with scratch_tables(edges.sparkSession) as store:
-        for level in count():
-            members = _move_vertices(arcs, volumes, total, level)
-            labels = members.select("node", "label")
-            merged = _label_volumes(members).toDF("node", "volume")
-            volumes = store(merged, squares="coalesce(sum(volume * volume), 0)")
-            between = store(_contracted(arcs, labels), weight="coalesce(sum(weight), 0)")
-            inside = 1 - between.measures["weight"] / total
-            reached = inside - volumes.measures["squares"] / total**2
-            if reached > modularity:
-                merges.append(labels)
-            if not between.rows or reached - modularity <= min_gain * abs(reached):
-                break
-            arcs, modularity = between.frame, reached
-    return graph.named_groups(compose_labels(merges), "community").drop("label")
-
-
-def _move_vertices(arcs: DataFrame, volumes: Snapshot, total: float, level: int) -> Snapshot:
-    """Start each vertex in a community of its own, and let all choose a ``label`` several times.
+        labels, modularity = _merge_level_by_level(graph, min_gain, store)
+        if modularity < WEAK_MODULARITY:
+            labels = _repair(graph, labels, modularity, store)
+    return numbered.named_groups(labels, "community").drop("label")
+
+
+def _merge_level_by_level(
+    graph: _WeightedGraph, min_gain: float, store: Store
+) -> tuple[DataFrame, float]:
+    """The labels after the last level that did good, and their modularity.
 
     Two neighbours that choose at the same time could swap for ever. So communities are put in a
     random order, and moves go only down that order in one sweep and only up in the next.
     """
+    merges, best = [], -1.0
+    for level in count():
+        seeds = [f"{level}, {turn}" for turn in range(_SWEEPS // 2)]
+        rules = [f"xxhash64({s}, best) {way} xxhash64({s}, label)" for s in seeds for way in "<>"]
+        members = _move(graph, graph.volumes.select("node", "node AS label", "volume"), rules)
+        graph, modularity = _contract(graph, members, store)
+        if modularity > best:
+            merges.append(members.select("node", "label"))
+        if modularity - best <= min_gain * abs(modularity):
+            return compose_labels(merges), max(modularity, best)
+        best = modularity
+
+
+def _repair(graph: _WeightedGraph, labels: DataFrame, best: float, store: Store) -> DataFrame:
+    """Let single vertices choose again, two in five at a time, and keep the best partition seen."""
+    latest = graph.volumes.frame.join(labels, "node")
+    for attempt in range(_REPAIR_PASSES):
+        rules = [f"pmod(xxhash64({attempt}, {sweep}, dst), 5) < 2" for sweep in range(_SWEEPS)]
+        members = _move(graph, store(latest), rules)
+        _, modularity = _contract(graph, members, store)
+        latest = members.frame
+        if modularity > best:
+            labels, best = latest.drop("volume"), modularity
+    return labels
+
+
+def _move(graph: _WeightedGraph, members: Snapshot, rules: Sequence[str]) -> Snapshot:
+    """One sweep per SQL rule: each vertex that the rule allows to takes its best label."""
     # Over a weightless loop, a vertex hears of its own community even if no neighbour is in it.
-    loops = volumes.frame.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume")
-    to_listeners = join_lookup(arcs, volumes.select("node AS dst", "volume"), "dst")
-    announced = volumes.frame.selectExpr("node", "node AS label", "volume AS label_volume")
+    loops = graph.volumes.frame.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume")
+    to_listeners = join_lookup(graph.arcs, graph.volumes.select("node AS dst", "volume"), "dst")
     with Adjacency(to_listeners.unionByName(loops)) as adjacency:
-        for sweep in range(1, _SWEEPS_PER_LEVEL + 1):
-            seed, direction = f"{level}, {(sweep + 1) // 2}", "<" if sweep % 2 else ">"
-            allowed = f"xxhash64({seed}, best) {direction} xxhash64({seed}, label)"
-            choices = _best_labels(adjacency.follow(announced), total, seed)
-            chosen = f"IF({allowed}, best, label) AS label"
+        for rule in rules:
+            announced = join_lookup(members.frame.drop("volume"), _label_volumes(members), "label")
+            choices = _best_labels(adjacency.follow(announced), graph.total)
+            chosen = f"IF({rule}, best, label) AS label"
             members = snapshot(choices.selectExpr("dst AS node", chosen, "volume"))
-            if sweep < _SWEEPS_PER_LEVEL:
-                labels = members.frame.drop("volume")
-                announced = join_lookup(labels, _label_volumes(members), "label")
     return members
 
 
-def _best_labels(heard: DataFrame, total: float, seed: str) -> DataFrame:
+def _best_labels(heard: DataFrame, total: float) -> DataFrame:
     """Per listener ``dst``: its ``label`` now, and the ``best`` one for modularity."""
     ties = aggregate(
         heard,
@@ -78,14 +111,24 @@ def _best_labels(heard: DataFrame, total: float, seed: str) -> DataFrame:
         own="bool_or(src = dst)",
     )
     gain = f"weight - volume * (label_volume - IF(own, volume, 0)) / {total!r}D"
-    best = f"max_by(label, struct({gain}, own, xxhash64({seed}, label)))"
+    best = f"max_by(label, struct({gain}, own, xxhash64(label)))"
     return aggregate(ties, ["dst", "volume"], best=best, label="max(IF(own, label, NULL))")
 
 
-def _label_volumes(members: Snapshot) -> DataFrame:
-    return aggregate(members.frame, ["label"], label_volume="sum(volume)")
+def _contract(
+    graph: _WeightedGraph, members: Snapshot, store: Store
+) -> tuple[_WeightedGraph, float]:
+    """The graph with one vertex per community, and the modularity of the partition."""
+    ends = join_both_ends(graph.arcs, members.select("node", "label"))
+    crossing = ends.where("src_label != dst_label").groupBy("src_label", "dst_label").sum("weight")
+    arcs = store(crossing.toDF("src", "dst", "weight"), weight="coalesce(sum(weight), 0)")
+    volumes = store(
+        _label_volumes(members).toDF("node", "volume"), squares="coalesce(sum(volume * volume), 0)"
+    )
+    inside = 1 - arcs.measures["weight"] / graph.total
+    by_chance = volumes.measures["squares"] / graph.total**2
+    return _WeightedGraph(arcs.frame, volumes, graph.total), inside - by_chance
 
 
-def _contracted(arcs: DataFrame, labels: Snapshot) -> DataFrame:
-    crossing = join_both_ends(arcs, labels).where("src_label != dst_label")
-    return crossing.groupBy("src_label", "dst_label").sum("weight").toDF("src", "dst", "weight")
+def _label_volumes(members: Snapshot) -> DataFrame:
+    return aggregate(members.frame, ["label"], label_volume="sum(volume)")

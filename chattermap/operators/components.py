@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import both_ways, links, undirected_links
 from chattermap.operators.numbering import compose_labels, number_vertices
 from chattermap.plans.adjacency import Adjacency
-from chattermap.plans.checkpoints import Snapshot, scratch_tables, snapshot
+from chattermap.plans.checkpoints import Snapshot, Store, scratch_tables, snapshot
 from chattermap.plans.joins import join_both_ends, join_lookup
 from chattermap.sources.tables import no_rows
 
@@ -95,7 +94,7 @@ def _first_within_two_hops(pairs: DataFrame, seed: int) -> Snapshot:
 
 
 def _first_ancestor_and_descendant(
-    edges: DataFrame, vertices: Snapshot, seed: int, store: Callable[..., Snapshot]
+    edges: DataFrame, vertices: Snapshot, seed: int, store: Store
 ) -> Snapshot:
     """Pass the first known ``ancestor`` along the edges and ``descendant`` against them."""
 

@@ -26,7 +26,7 @@ _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Stored rows, with their number, an upper bound on their bytes and any further measures."""
+    """Stored rows, with their number, their size in bytes and any further measures."""
 
     frame: DataFrame
     rows: int
@@ -44,7 +44,7 @@ class Snapshot:
         return F.broadcast(self.frame) if self.is_small else self.frame
 
     def select(self, *expressions: str) -> Snapshot:
-        """Keep or rename columns, which leaves the bound on the size valid."""
+        """Keep, rename or derive narrow columns, for which the measured size still stands."""
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
     def where(self, condition: Column | str) -> Snapshot:
@@ -57,6 +57,9 @@ class Snapshot:
         return Snapshot(both, self.rows + other.rows, self.size + other.size)
 
 
+Store = Callable[..., Snapshot]
+
+
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` bytes are within the session's broadcast threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -77,7 +80,7 @@ def snapshot(rows: DataFrame, **measures: str) -> Snapshot:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., Snapshot]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Provide a variant of ``snapshot`` that writes Parquet tables, which last for the block.
 
     A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a

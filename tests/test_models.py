@@ -207,9 +207,7 @@ def test_the_reply_bot_leads_the_scores_of_realistic_posts(realistic, small_data
     [(bot, authors)] = sql_rows(
         small_data, "SELECT mode(twitter_username), count(DISTINCT twitter_username) FROM posts"
     )
-    rows = realistic(learning.automated_account_scores).orderBy(
-        F.desc("bot_score")
-    ).collect()
+    rows = realistic(learning.automated_account_scores).orderBy(F.desc("bot_score")).collect()
     assert len(rows) == authors and rows[0].twitter_username == bot
     assert 1 >= rows[0].bot_score > 0.9 and 0.5 > rows[1].bot_score and rows[-1].bot_score >= 0
 

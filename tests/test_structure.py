@@ -93,7 +93,7 @@ def test_components_and_cores_of_realistic_posts(realistic, small_data):
     assert_rows(realistic(structure.core_numbers), brute_force.core_numbers(edges).items())
 
 
-def assert_good_communities(rows, edges) -> None:
+def assert_good_communities(rows, edges, share: float = 0.9) -> None:
     community = {row.node: row.community for row in rows}
     component = {node: name for node, name, _ in brute_force.weak_components(edges)}
     sizes = Counter(community.values())
@@ -103,7 +103,7 @@ def assert_good_communities(rows, edges) -> None:
         assert row["size"] == sizes[row.community]
         assert component[row.node] == component[row.community]
     sequential = brute_force.modularity(edges, brute_force.louvain(edges))
-    assert brute_force.modularity(edges, community) >= 0.9 * sequential
+    assert brute_force.modularity(edges, community) >= share * sequential
 
 
 def test_communities_of_realistic_posts_come_close_to_sequential_louvain(realistic, small_data):
@@ -121,6 +121,13 @@ def test_communities_find_planted_cliques_despite_a_hub(spark, large_scale):
     )
 
 
+def test_communities_of_a_graph_that_three_hubs_dominate(spark, tiny_data):
+    edges = sql_rows(tiny_data, MENTION_EDGES_SQL)
+    edges += [(f"hub{i}", name) for name in brute_force.neighbours(edges) for i in range(3)]
+    rows = communities.mention_communities(edge_frame(spark, edges)).collect()
+    assert_good_communities(rows, edges, share=0.8)
+
+
 @pytest.mark.parametrize(("hub_friends", "shared_hubs"), [(100, 8), (6, 8), (0, 2)])
 def test_suggestions_are_exact_however_hubs_are_defined(spark, hub_friends, shared_hubs):
     mutual = random_edges(60, 200, seed=5, hubs=3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from chattermap.queries.stores import database_in
 from tests.examples import awkward_datasets
 from tests.support import LARGE_SCALE, assert_matches_sql, plan_of, settings, write_datasets
 
+DOCUMENTATION = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8").splitlines()
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 REPEATABLE_ON_ONE_STORE = (
     "append_missing_edges",
@@ -28,6 +30,8 @@ REPEATABLE_ON_ONE_STORE = (
 
 
 def check(name: str, result: DataFrame, data_dir: str) -> None:
+    [entry] = [line for line in DOCUMENTATION if line.startswith(f"| `{name}`")]
+    assert entry.endswith(f"| {', '.join(result.columns)} |")
     plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     if QUERIES[name].sql:

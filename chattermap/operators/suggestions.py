@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.rows import aggregate
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.mentions import both_ways, distinct_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, join_many_to_many
@@ -14,6 +14,7 @@ from chattermap.plans.ordering import each_position, number_rows, top_per_group
 HUB_FRIENDS = 128
 SHARED_HUBS = 8
 _PAIR = ["node", "candidate"]
+_FRIENDSHIP = ["friend", "candidate"]
 
 
 def contact_suggestions(
@@ -22,9 +23,9 @@ def contact_suggestions(
     """For each account, the ``k`` names it has no link to that share the most friends with it.
 
     The result is exact, yet the friends of a hub (an account with more than ``hub_friends``) are
-    not paired with each other. All accounts with the same largest hubs, up to ``shared_hubs`` of
-    them, read the head of one common ranking instead. Other friends are followed one by one. The
-    two settings decide only how the work is done.
+    not paired with each other. For its ``shared_hubs`` largest hubs, an account instead reads the
+    heads of rankings that it has in common with others. Its remaining friends are followed one by
+    one. The two settings decide only how the work is done.
     """
     links = checkpoint(distinct_links(edges))
     mutual = both_ways(links).groupBy("src", "dst").count().where("count = 2")
@@ -59,33 +60,43 @@ def _with_shared_hubs(
     shortlisted = _shortlists(hub_lists.frame, friends, links, k).selectExpr("*", "0L")
     candidates = aggregate(counts.union(shortlisted), _PAIR, followed="sum(shared_friends)")
     with_hubs = join_lookup(checkpoint(candidates), hub_lists, "node", "left")
-    counted = _count_hubs(with_hubs, friends, [*_PAIR, "followed"])
-    return counted.selectExpr(*_PAIR, "followed + shared_hubs AS shared_friends")
+    probes = with_hubs.selectExpr(*_PAIR, "followed", "explode_outer(hubs) AS friend")
+    tested = join_lookup(probes, friends.select("*", "true AS shared"), _FRIENDSHIP, "left")
+    return aggregate(tested, _PAIR, shared_friends="max(followed) + count(shared)")
 
 
 def _shortlists(hub_lists: DataFrame, friends: Snapshot, links: DataFrame, k: int) -> DataFrame:
     """The pairs that may be among an account's first ``k`` although they share only its hubs.
 
-    Each leading part of a hub list has one ranking: the friends of its last hub, by how many of
-    its hubs they have. A candidate has its full count in the ranking of the last hub it shares,
-    and whoever precedes it there also precedes it in the end. So an account needs to read only
-    ``k`` places of each ranking, plus one for itself and one for each name it links to.
+    A candidate who shares one hub is found among that hub's friends, ranked by name. One who
+    shares several is found in the ranking for the account's hub list up to the last of them. In
+    both cases, whoever precedes it there also precedes it in the end. So an account needs to read
+    only ``k`` places of each ranking, plus one for itself and one for each name it links to.
     """
-    parts = "explode(transform(hubs, (hub, i) -> slice(hubs, 1, i + 1))) AS hubs"
-    readers = hub_lists.selectExpr("node", parts)
+    singles = "transform(hubs, hub -> array(hub))"
+    leading_parts = "transform(hubs, (hub, i) -> slice(hubs, 1, i + 1))"
+    wanted = f"explode(array_union({singles}, {leading_parts})) AS hubs"
+    readers = hub_lists.selectExpr("node", wanted)
     rankings = checkpoint(readers.selectExpr("hubs", "element_at(hubs, -1) AS friend").distinct())
-    entries = join_many_to_many(friends.frame, rankings, ["friend"])
-    scored = _count_hubs(entries.drop("friend"), friends, ["hubs", "candidate"])
-    ranked = number_rows(scored, ["hubs"], [F.desc("shared_hubs"), "candidate"])
+
+    of_one = join_lookup(friends.frame, rankings.where("size(hubs) = 1"), "friend")
+    entries = union_all([of_one.drop("friend"), _friends_of_several(rankings, friends)])
+    ranked = number_rows(entries, ["hubs"], [F.desc("other_hubs"), "candidate"])
 
     depths = aggregate(links, [F.col("src").alias("node")], depth=f"count(*) + {k + 1:d}")
     places = each_position(readers.join(depths, "node"), "depth")
     return join_lookup(places, ranked, ["hubs", "position"]).select(_PAIR)
 
 
-def _count_hubs(rows: DataFrame, friends: Snapshot, key: list[str]) -> DataFrame:
-    """Per row, given by ``key``: how many of its ``hubs`` are friends of its ``candidate``."""
-    probes = rows.selectExpr(*key, "explode_outer(hubs) AS friend")
-    known = friends.select("*", "true AS shared")
-    tested = join_lookup(probes, known, ["friend", "candidate"], "left")
-    return aggregate(tested, key, shared_hubs="count(shared)")
+def _friends_of_several(rankings: DataFrame, friends: Snapshot) -> DataFrame:
+    """Per list of ``hubs``: the friends of the last that have ``other_hubs`` of it, and how many.
+
+    The common friends of two hubs are found once, from the smaller, for all lists with both.
+    """
+    two_hubs = ["friend", "other"]
+    pairs = rankings.selectExpr("*", "explode(array_remove(hubs, friend)) AS other")
+    probes = join_many_to_many(friends.frame, pairs.select(two_hubs).distinct(), ["friend"])
+    of_other = friends.select("friend AS other", "candidate")
+    common = checkpoint(join_lookup(probes, of_other, ["other", "candidate"], "left_semi"))
+    listed = join_many_to_many(common, pairs, two_hubs)
+    return aggregate(listed, ["hubs", "candidate"], other_hubs="count(*)")

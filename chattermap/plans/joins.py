@@ -108,9 +108,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     limit = min(hot_key_rows(spark), _HOT_ROWS_IF_MULTIPLIED)
     rows, columns = HotKeys(left, on, limit, "_row"), HotKeys(right, on, limit, "_column")
     keys = list(dict.fromkeys([*rows.join_keys, *columns.join_keys]))
-    # The output can dwarf the input, so keep Spark from merging partitions that look small.
-    spread = columns.replicate(rows.split(left)).repartition(shuffle_partitions(spark), *keys)
-    return spread.join(rows.replicate(columns.split(right)), keys).drop("_row", "_column")
+    # The output can dwarf the input. With a fixed partitioning, Spark does not merge partitions
+    # that look small, and the work stays spread whichever side it may choose to broadcast.
+    partitions = shuffle_partitions(spark)
+    lefts = columns.replicate(rows.split(left)).repartition(partitions, *keys)
+    rights = rows.replicate(columns.split(right)).repartition(partitions, *keys)
+    return lefts.join(rights, keys).drop("_row", "_column")
 
 
 def rows_in(stored: DataFrame, keys: Snapshot) -> DataFrame:

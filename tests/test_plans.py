@@ -43,6 +43,18 @@ def test_a_join_that_is_hot_on_both_sides_equals_a_plain_join(spark, large_scale
     assert_rows(joined, left.join(right, "key").collect())
 
 
+@pytest.mark.parametrize("sizes", [(3000, 300), (300, 3000)])
+def test_the_output_of_one_hot_key_is_made_by_many_tasks(spark, sizes):
+    left, right = (
+        spark.range(size, numPartitions=1).selectExpr(
+            "string(id DIV 9999) AS key", f"id AS n{size}"
+        )
+        for size in sizes
+    )
+    per_task = join_many_to_many(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 900_000 / 2
+
+
 def test_salting_matches_keys_of_different_integer_types(spark, large_scale):
     many, few = frame(spark, [(7, i) for i in range(20)], "key long, x int"), frame(
         spark, [(7,)], "key int"

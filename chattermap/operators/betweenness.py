@@ -13,7 +13,7 @@ from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables, s
 from chattermap.plans.joins import join_lookup
 from chattermap.plans.ordering import top_per_group, top_rows
 
-# An end of a search with no more edges to follow than this does not wait for the other end.
+# If neither end of a search has more edges to follow than this, they move together.
 _CHEAP_STEP = 64
 _PLACE = ["pair", "forward", "node", "distance"]
 
@@ -71,7 +71,7 @@ def _draw_pairs(
 
 
 def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
-    """Every step taken, from a ``parent`` with that many shortest ``paths`` to a ``node``."""
+    """The steps that can matter, from a ``parent`` with that many ``paths`` to a ``node``."""
     degrees = graph.vertices.select("node AS dst", "in_rows", "out_rows")
     arcs = join_lookup(both_ways(links(graph.edges)), degrees, "dst").selectExpr(
         "src", "dst", "forward", "IF(forward, out_rows, in_rows) AS onward"
@@ -85,13 +85,18 @@ def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
             earlier = visited.frame.withColumn("spent", F.expr("spent OR moves"))
             visited = store(_with_next_moves(union_all([earlier, _steps(adjacency, visited)])))
             history = history.union(visited)
-        return checkpoint(_steps(adjacency, snapshot(history.frame.where("moves"))))
+
+        # A search's last step is its largest, and matters only where it meets the other end.
+        steps = _steps(adjacency, snapshot(history.frame.where("moves")))
+        known = history.frame.selectExpr("pair", "node", "true AS is_known").distinct()
+        useful = join_lookup(steps, known, ["pair", "node"], "left").where("is_known OR together")
+        return checkpoint(useful.select(*_PLACE, "parent", "paths"))
 
 
 def _steps(adjacency: Adjacency, visited: Snapshot) -> DataFrame:
-    moving = visited.where("moves").select(*_PLACE, "paths")
-    arrival = ["dst AS node", "distance + 1 AS distance", "src AS parent"]
-    return adjacency.follow(moving).selectExpr("pair", "forward", *arrival, "paths", "onward")
+    moving = visited.where("moves").select(*_PLACE, "paths", "together")
+    arrivals = adjacency.follow(moving).withColumnsRenamed({"src": "parent", "dst": "node"})
+    return arrivals.withColumn("distance", F.expr("distance + 1"))
 
 
 def _with_next_moves(arrivals: DataFrame) -> DataFrame:
@@ -99,29 +104,28 @@ def _with_next_moves(arrivals: DataFrame) -> DataFrame:
 
     ``spent`` tells whether a vertex's edges have been followed, and is null for a new arrival.
     """
-    visited = aggregate(
-        arrivals,
-        ["pair", "node"],
-        met="min(forward) != max(forward)",
-        forward="max(forward)",
-        distance="min(distance)",
-        paths="coalesce(sum(IF(spent IS NULL, NULL, paths)), sum(paths))",
-        onward="max(onward)",
-        spent="coalesce(max(spent), false)",
-    )
+    vertex = {
+        "forward": "max(forward)",
+        "distance": "min(distance)",
+        "paths": "coalesce(sum(IF(spent IS NULL, NULL, paths)), sum(paths))",
+        "onward": "max(onward)",
+        "spent": "coalesce(max(spent), false)",
+    }
     work = aggregate(
-        visited,
+        aggregate(arrivals, ["pair", "node"], met="min(forward) != max(forward)", **vertex),
         ["pair"],
         has_met="bool_or(met)",
         ahead="sum(IF(forward AND NOT spent, onward, 0))",
         behind="sum(IF(forward OR spent, 0, onward))",
     )
-    # At most one row per sampled pair.
-    unfinished = F.broadcast(work.where("NOT has_met AND ahead > 0 AND behind > 0"))
-    is_cheaper = f"IF(forward, ahead, behind) <= greatest(least(ahead, behind), {_CHEAP_STEP})"
-    return visited.join(unfinished, "pair").selectExpr(
-        *_PLACE, "paths", "onward", "spent", f"NOT spent AND {is_cheaper} AS moves"
+    turns = work.where("NOT has_met AND ahead > 0 AND behind > 0").selectExpr(
+        "pair", "ahead <= behind AS turn", f"greatest(ahead, behind) <= {_CHEAP_STEP} AS together"
     )
+    # There is at most one turn per sampled pair.
+    unfinished = arrivals.drop("together").join(F.broadcast(turns), "pair")
+    visited = aggregate(unfinished, ["pair", "node", "turn", "together"], **vertex)
+    moves = F.expr("NOT spent AND (together OR forward = turn)")
+    return visited.withColumn("moves", moves).drop("turn")
 
 
 def _meetings(arrivals: DataFrame) -> DataFrame:

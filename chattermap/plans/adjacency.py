@@ -9,6 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables
 from chattermap.plans.joins import SALT, HotKeys, shuffle_partitions
 
@@ -59,7 +60,8 @@ class Adjacency:
         if partitions != shuffle_partitions(senders.sparkSession):
             # Otherwise Spark would shuffle the edges to match the state's finer partitioning.
             senders = senders.repartition(partitions, *hubs.join_keys)
-        return edges.join(senders.hint("merge"), hubs.join_keys).drop(SALT)
+        joined = edges.join(senders.hint("merge"), hubs.join_keys)
+        return joined.drop(SALT) if hubs else joined
 
     def _lay_out(self) -> _Layout:
         spark = self._edges.sparkSession
@@ -86,12 +88,11 @@ class Flow(Adjacency):
 
         A vertex at which nothing arrives has no row, which stands for zero.
         """
-        values = [name for name in state.columns if name != "node"]
-        shares = [f"{name} * share AS {name}" for name in values]
-        sent = self.follow(state).selectExpr("dst AS node", *shares)
+        sums = {name: f"sum({name} * share)" for name in state.columns if name != "node"}
+        sent = self.follow(state)
         if plus is not None:
-            sent = sent.unionByName(plus)
-        return sent.groupBy("node").sum(*values).toDF("node", *values)
+            sent = union_all([sent, plus.selectExpr("node AS dst", "1D AS share", *sums)])
+        return aggregate(sent, [F.expr("dst AS node")], **sums)
 
     def advance(self, state: DataFrame, steps: int, plus: DataFrame | None = None) -> DataFrame:
         """The state after that many steps, with a checkpoint every few steps and at the end."""

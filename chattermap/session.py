@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan again after every stage, which adds up in loops.
+    "spark.sql.ui.explainMode": "simple",
     # Iterative jobs write many checkpoints; Spark removes those that nothing points to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Checkpoints pass through this serializer, and Java's own is much slower.

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="chattermap-")
-    if not in_use:
+    if not in_use or not in_use.startswith(qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder
 

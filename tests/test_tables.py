@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chattermap.jobs.updates import update_table, upsert_table
 from chattermap.operators.merging import DuplicateKeyError, update_from
+from chattermap.plans.checkpoints import checkpoint
 from chattermap.sources import folders, tables
 from chattermap.sources.datasets import EDGES_SCHEMA
 from tests.examples import GRAPH
@@ -101,6 +102,14 @@ def test_only_files_written_in_this_run_are_ever_deleted(spark, table, tmp_path)
     assert not any(Path(file.removeprefix("file:")).exists() for file in ours)
 
 
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(folders.CHECKPOINT_SETTING, str(tmp_path))
+    stored = checkpoint(session.range(3))
+    assert list(tmp_path.rglob("part-*")) and stored.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,7 +7,6 @@ or a cache, which is the usual case in graph work. So hot keys are found and sal
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from chattermap.plans.checkpoints import Snapshot, snapshot
 
 HOT_KEY_ROWS_SETTING = "spark.chattermap.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-# Any key beyond the hottest thousand holds under a thousandth of the rows and is joined unsalted.
-MAX_SALTED_KEYS = 1000
 SALT = "_salt"
+# Any key beyond the hottest thousand holds under a thousandth of the rows.
+_HOTTEST_KEYS = 1000
 # In a many-to-many join, the work for a key is the product of its rows on both sides.
 _HOT_ROWS_IF_MULTIPLIED = 2000
 _UNSTABLE_TYPES = re.compile("float|double|map<|variant")
@@ -38,7 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 class HotKeys:
-    """The keys with very many rows in a table, and the salt that spreads them over tasks."""
+    """The keys with very many rows in a table, and the salt that spreads them over tasks.
+
+    All hot keys are kept in a stored table, by their hash; a key that shares a hot key's hash is
+    merely split as well.
+    """
 
     def __init__(
         self,
@@ -49,33 +52,41 @@ class HotKeys:
     ):
         rows = table.frame if isinstance(table, Snapshot) else table
         limit = limit or hot_key_rows(rows.sparkSession)
+        kinds = dict(rows.dtypes)
+        typed = ", ".join(f"try_cast({quoted(name)} AS {kinds[name]})" for name in on)
+        self._fingerprint = f"xxhash64({typed}) AS _hot_key"
         # In a table of only a few tasks' worth of rows, no key can hold up a stage.
         too_short = isinstance(table, Snapshot) and table.rows <= 8 * limit
-        self._parts = None if too_short else _parts_per_key(rows, on, limit)
+        self._parts = None if too_short else _parts_per_key(rows, self._fingerprint, limit)
         self._salt = salt
         self.join_keys = [*on, salt] if self else list(on)
 
     def __bool__(self) -> bool:
-        return self._parts is not None
+        return self._parts is not None and self._parts.rows > 0
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key into its parts.
-
-        The salt depends on a row's values and its input partition but not on row order, so it
-        separates exact copies and is the same when a lost task is run again. It leaves out
-        floating-point values, whose last digits can differ between two attempts.
-        """
-        if not self:
-            return rows
-        stable = [quoted(name) for name, kind in rows.dtypes if not _UNSTABLE_TYPES.search(kind)]
-        part = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *stable])}), {self._parts}))"
-        return rows.selectExpr("*", f"{part} AS {self._salt}")
+        """Deal the rows of each hot key into its parts."""
+        return self._salted(rows, f"int(pmod({_scatter(rows)}, _parts))") if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the other side's rows of each hot key into all of its parts."""
-        if not self:
-            return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS {self._salt}")
+        return self._salted(rows, "explode(sequence(0, _parts - 1))") if self else rows
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        keyed, parts = rows.selectExpr("*", self._fingerprint), self._parts.frame
+        if self._parts.is_small:
+            known = keyed.join(F.broadcast(parts), "_hot_key", "left")
+        else:
+            # The hottest keys would skew even this lookup, so they are settled before its shuffle.
+            hottest = parts.orderBy(F.desc("_parts"), "_hot_key").limit(_HOTTEST_KEYS)
+            known = (
+                keyed.join(F.broadcast(hottest), "_hot_key", "left")
+                .withColumn("_hot_key", F.expr(f"IF(_parts IS NULL, _hot_key, {_scatter(rows)})"))
+                .join(parts.toDF("_hot_key", "_further"), "_hot_key", "left")
+                .withColumn("_parts", F.coalesce("_parts", "_further"))
+            )
+        complete = known.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+        return complete.selectExpr(*map(quoted, rows.columns), f"{salt} AS {self._salt}")
 
 
 def join_lookup(
@@ -140,27 +151,22 @@ def unseen_rows(batch: Snapshot, stored: DataFrame, on: Sequence[str]) -> DataFr
     return batch.frame.selectExpr("*", packed).join(present, "_key", "left_anti").drop("_key")
 
 
-def _parts_per_key(rows: DataFrame, on: Sequence[str], limit: int) -> str | None:
-    """SQL for the number of parts that a row's key is split into, or None if no key is hot.
-
-    Keys are told by their hash; one that shares a hot key's hash is merely split as well.
-    """
-    kinds = dict(rows.dtypes)
-    typed = ", ".join(f"try_cast({quoted(name)} AS {kinds[name]})" for name in on)
-    fingerprint = f"xxhash64({typed})"
+def _parts_per_key(rows: DataFrame, fingerprint: str, limit: int) -> Snapshot:
+    """Every key with more than ``limit`` rows, and the number of parts that it is split into."""
     counts = rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > limit)
+    # Several small parts per task even out better than one full one.
+    parts = f"least(4 * count DIV {limit} + 1, {4 * shuffle_partitions(rows.sparkSession)})"
+    return snapshot(counts.selectExpr("_hot_key", f"int({parts}) AS _parts"))
 
-    most_parts = 4 * shuffle_partitions(rows.sparkSession)
-    keys_by_parts = defaultdict(list)
-    for key, size in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
-        # Several small parts per task even out better than one full one.
-        parts = min(2 ** (4 * size // limit).bit_length(), most_parts)
-        keys_by_parts[parts].append(f"{key}L")
-    cases = " ".join(
-        f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {parts}"
-        for parts, keys in keys_by_parts.items()
-    )
-    return f"CASE {cases} ELSE 1 END" if cases else None
+
+def _scatter(rows: DataFrame) -> str:
+    """SQL for a hash of a row's values and its input partition.
+
+    It separates exact copies and, as it ignores row order, is the same when a lost task is run
+    again. It leaves out floating-point values, whose last digits can differ between two attempts.
+    """
+    stable = [quoted(name) for name, kind in rows.dtypes if not _UNSTABLE_TYPES.search(kind)]
+    return f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
 
 
 def _broadcast_or_salt(

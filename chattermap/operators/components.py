@@ -22,16 +22,21 @@ _PASSES_BEFORE_SHORTCUTS = 5
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """Each linked name's ``component``, named after its smallest member, and its ``size``.
+    """Each linked name's ``component``, named after its smallest member, and its ``size``."""
+    graph = number_vertices(undirected_links(edges))
+    labels = component_labels(graph.edges.select("src", "dst"))
+    return graph.named_groups(labels, "component").drop("label")
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """For each ``node`` of the stored ``(src, dst)`` pairs, a ``label`` that its component shares.
 
     The graph is contracted repeatedly: under a fresh random order, every vertex is merged into
     the first one within two hops (Lacki et al., 2018). The number of passes grows with the
     logarithm of a component's size, not with its diameter, and each pass has fewer edges.
     """
-    spark = edges.sparkSession
-    graph = number_vertices(undirected_links(edges))
-    pairs, merges = graph.edges.select("src", "dst"), []
-    with scratch_tables(spark) as store:
+    merges = []
+    with scratch_tables(pairs.sparkSession) as store:
         for seed in count():
             merges.append(_first_within_two_hops(pairs, seed))
             merged = join_both_ends(pairs, merges[-1]).select("src_label", "dst_label")
@@ -39,7 +44,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
             if not remaining.rows:
                 break
             pairs = remaining.frame
-    return graph.named_groups(compose_labels(merges), "component").drop("label")
+    return compose_labels(merges)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def write_marker(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, path = _resolve(spark, file)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

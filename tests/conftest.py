@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Tests that measure work look up the metrics of finished stages.
+            "spark.ui.retainedStages": "100000",
+            "spark.ui.retainedTasks": "1",
             # The jobs are too short to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -42,13 +45,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def test_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01"
+        pytest.exit(message, pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def tiny_data(test_data) -> str:
+    return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_data(test_data) -> str:
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,9 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +48,49 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """After each checkpoint, forget all shuffle output and all cached blocks."""
+    frame_class = type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def checkpoint_and_forget(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return stored
+
+    with patch.object(frame_class, "checkpoint", checkpoint_and_forget):
+        yield
+
+
+@dataclass
+class Work:
+    """What Spark did: its jobs, and the rows that their tasks read from files and shuffled."""
+
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """Provide a ``Work`` that is filled in when the block ends."""
+    context = spark.sparkContext._jsc.sc()
+    scheduler, work = context.dagScheduler(), Work()
+    first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    work.jobs = scheduler.numTotalJobs() - first_job
+    for stage_id in range(first_stage, scheduler.nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+
+
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)

@@ -7,27 +7,15 @@ import pytest
 from chattermap.operators import components, pagerank, traversal
 from tests import brute_force
 from tests.examples import random_edges
-from tests.support import assert_rows, edge_frame
+from tests.support import assert_rows, edge_frame, losing_executors
 
 EDGES = random_edges(25, 70, seed=9)
 
 
 @pytest.fixture(autouse=True)
-def forgetful_executors(spark, large_scale, monkeypatch):
-    """After each checkpoint, forget all shuffle output and all cached blocks."""
-    frame_class = type(spark.range(1))
-    checkpoint = frame_class.checkpoint
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-
-    def checkpoint_and_forget(frame):
-        stored = checkpoint(frame)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached, True)
-        return stored
-
-    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_forget)
+def forgetful_executors(spark, large_scale):
+    with losing_executors(spark):
+        yield
 
 
 def test_pagerank(spark):

@@ -15,14 +15,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from chattermap.llm import arrays
 
 # The pieces that byte-level vocabularies encode apart: contractions, letters, digits, other signs
 # and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECES = regex.compile(SPLIT_PATTERN)
+# This engine knows the same letters as tiktoken's; the regex module has a later Unicode version.
+_PIECES = Split(Regex(SPLIT_PATTERN), "isolated")
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _LEAF_BYTES = 8
@@ -109,7 +111,8 @@ class ByteBpe:
 
     def _encode_segment(self, segment: bytes) -> list[int]:
         ids: list[int] = []
-        for piece in map(str.encode, _PIECES.findall(segment.decode())):
+        for match, _ in _PIECES.pre_tokenize_str(segment.decode()):
+            piece = match.encode()
             ids += (self._ranks[piece],) if piece in self._ranks else self.encode_tree(piece)
         return ids
 

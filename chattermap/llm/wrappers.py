@@ -8,6 +8,7 @@ only one side has becomes optional. The result matches every page that either of
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
@@ -22,6 +23,8 @@ MAX_TERMS = 2000
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 60
 _MAX_GROUP_TERMS = 4
+# Pages that agree in this many longest blocks are copies of one article, whatever their adverts.
+_TELLING_BLOCKS = 3
 
 
 class Term(NamedTuple):
@@ -67,7 +70,7 @@ def page_wrapper(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
     """The wrapper of one page, with its repeats folded, and the texts of its blocks."""
     stream = list(tokens)
     texts = [token.text for token in stream if isinstance(token, Block)]
-    article = _hash(max(texts, key=len, default=""))
+    article = _hash("".join(heapq.nlargest(_TELLING_BLOCKS, texts, key=len)))
     numbers = iter(range(len(texts)))
     open_elements: list[tuple[str, list[Term]]] = [(ROOT, [])]
     for token in stream:

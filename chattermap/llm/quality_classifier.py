@@ -49,7 +49,8 @@ def score_quality(
     """Per row: ``doc_id``, ``kept``, ``quality``, ``text_quality``, ``host_prior``, ``path_prior``.
 
     ``quality`` is the posterior probability of being good, and ``text_quality`` that by the text
-    alone. A document is kept if its quality is at least ``min_quality``.
+    alone. ``host_prior`` rests on the host's other paths, and ``path_prior`` also on the path's
+    other documents. A document is kept if its quality is at least ``min_quality``.
     """
     return _posteriors(docs, model, host, path).select(
         F.col("row.doc_id").alias("doc_id"),

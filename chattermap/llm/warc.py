@@ -21,7 +21,6 @@ from chattermap.llm import warc_format, workers
 from chattermap.llm.columns import or_empty
 from chattermap.llm.warc_format import WarcError
 from chattermap.plans.joins import join_lookup
-from chattermap.sources import folders
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 2**30
@@ -75,7 +74,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     workers.prepare_workers(spark)
-    folder = folders.qualified(spark, folder)
+    folder = workers.output_folder(spark, folder)
     payload = or_empty("html").cast("binary")
     digested = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

@@ -84,6 +84,14 @@ def runs_of(
     return map(run, remaining)
 
 
+def output_folder(spark: SparkSession, folder: str) -> str:
+    """The full path of a folder for ``new_file``. It must be empty, so that nothing is replaced."""
+    folder = folders.qualified(spark, folder)
+    if folders.matching_paths(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    return folder
+
+
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is whole.

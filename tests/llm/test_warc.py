@@ -9,7 +9,7 @@ import struct
 
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from chattermap.llm import queries, warc, warc_format
 from chattermap.llm.warc_format import FrameReader, WarcError
@@ -122,7 +122,7 @@ def test_an_empty_table_and_a_folder_that_is_taken(spark, tmp_path):
     manifest = warc.write_archives(frame(spark, [], PAGES), str(tmp_path))
     assert_rows(warc.read_listed(manifest), [])
     assert_rows(warc.read_archives(spark, str(tmp_path)), [])
-    with pytest.raises(AnalysisException, match="exists"):
+    with pytest.raises(FileExistsError):
         warc.write_archives(frame(spark, [(1, "u", "h")], PAGES), str(tmp_path))
 
 

@@ -67,8 +67,9 @@ def _prose(term: Term, page_chars: float, in_article: bool) -> _Part | None:
     inside = in_article or tag in _LANDMARKS
     inner = [part for child in term.body if (part := _prose(child, page_chars, inside))]
     tags = frozenset({tag}).union(*(part.tags for part in inner))
-    frames_page = "main" in tags or ({"h1", "p"} <= tags and usual_chars > page_chars / 2)
-    if furniture and not frames_page:
+    # A name like "has-sidebar" on an element around the article says nothing about its text.
+    is_central = tag == "article" or usual_chars > page_chars / 2
+    if furniture and not ("main" in tags or (is_central and {"h1", "p"} <= tags)):
         # The header of an article itself still contributes its headline.
         keeps_headline = in_article and furniture == {"header"}
         inner = [part for part in inner if keeps_headline and part.tags & HEADINGS]

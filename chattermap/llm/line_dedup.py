@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
-from chattermap.llm.columns import has_words, or_empty, pack, text_key, unpack
+from chattermap.llm.columns import WHITE_SPACE, has_words, or_empty, pack, text_key, unpack
 from chattermap.plans.checkpoints import Snapshot, Store, scratch_tables, snapshot
 from chattermap.plans.joins import join_lookup
 
 MIN_SITES = 10
 SKETCH_BITS = 12
-_WHITE_SPACE = " \t\x0b\x0c\r"
 # A HyperLogLog estimate has a relative standard error of 1.04 over the root of its registers.
 _ERROR_FACTOR = 1.04
 _STANDARD_ERRORS = 6
@@ -62,7 +61,7 @@ def _lines(docs: DataFrame, site: Column | str) -> DataFrame:
         or_empty("text").alias("text"),
     )
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line_key = text_key(F.btrim("line", F.lit(_WHITE_SPACE))).alias("line_key")
+    line_key = text_key(F.btrim("line", F.lit(WHITE_SPACE))).alias("line_key")
     return lines.where(has_words("line")).select("text_key", "site", "line_no", line_key)
 
 

@@ -2,7 +2,8 @@
 
 The model is a mixture of three ways to pick a new target: by ``fame`` (its share of all links),
 as a ``contact`` (its share of the author's mentions, given or received, at any place in a post),
-or by ``introduction`` (a contact's close tie). The mixture is learned from the newest links.
+or by ``introduction`` (a contact's share times that contact's own share for the name, by the best
+such contact). The mixture is learned from the newest links.
 """
 
 from __future__ import annotations
@@ -18,11 +19,9 @@ from chattermap.functions.times import epoch_second
 from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import both_ways, distinct_links, links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
-from chattermap.plans.joins import join_both_ends, join_lookup
+from chattermap.plans.joins import join_both_ends, join_lookup, join_many_to_many
 from chattermap.plans.ordering import each_position, number_rows, top_per_group
 
-# A tie is close if it makes up this share of an account's mentions. Hubs have no close ties.
-CLOSE_TIE_SHARE = 0.04
 # The mixture is fitted to how the links after this quantile of time follow from those before it.
 HISTORY_SHARE = 0.8
 _GRID_STEPS = 10
@@ -67,7 +66,8 @@ def fit_mixture(history: DataFrame) -> Mixture:
     cutoff = history.agg(F.percentile_approx("since", HISTORY_SHARE)).first()[0]
     is_new = F.coalesce(F.col("since") > F.lit(cutoff), F.lit(False))
     earlier, new_links = history.where(~is_new), history.where(is_new).select(_PAIR)
-    evidence = new_links.join(_personal_evidence(earlier), _PAIR, "left")
+    shares = _contact_shares(earlier)
+    evidence = _strongest([new_links, shares.join(new_links, _PAIR), _introduced(new_links, shares)])
     examples = _with_fame(evidence, _accounts(earlier.where("is_link")))
 
     steps = _GRID_STEPS
@@ -84,17 +84,19 @@ def fit_mixture(history: DataFrame) -> Mixture:
 def forecast_mentions(history: DataFrame, mixture: Mixture, k: int = 10) -> Forecast:
     """For each author with a link, the ``k`` likeliest linked names that they have no link to.
 
-    Every eligible name takes part: one without personal evidence scores by fame alone, so it can
-    be chosen only if it is among the author's ``k`` most famous eligible names.
+    A name scores by its likelier explanation: picked directly, by fame or as a contact, or
+    introduced. Ties go to the more famous name. Every eligible name and every tie takes part,
+    though a hub's contacts are never paired: a name that is no contact can be among the first
+    ``k`` only if it is so by fame, or in the ranking of one contact's own ties.
     """
     known = history.where("is_link").select(_PAIR)
-    accounts = _accounts(known)
+    accounts, shares = _accounts(known), _contact_shares(history)
     baseline = checkpoint(_most_famous(known, accounts, k))
-    candidates = _personal_evidence(history).join(baseline.select(_PAIR), _PAIR, "full")
-    scored = _with_fame(candidates.join(known, _PAIR, "left_anti"), accounts)
-    chance = sum(F.col(way) * share for way, share in mixture._asdict().items())
-    best = top_per_group(scored, ["src"], [chance.cast("float").desc(), "dst"], k)
-    return Forecast(best.select(baseline.columns), baseline)
+    ways = [baseline.select(_PAIR), shares, _leading_introductions(shares, accounts, k)]
+    scored = _with_fame(_strongest(ways).join(known, _PAIR, "left_anti"), accounts)
+    fame, contact, introduction = (F.col(way) * share for way, share in mixture._asdict().items())
+    order = [F.greatest(fame + contact, introduction).desc(), F.desc("fame"), "dst"]
+    return Forecast(top_per_group(scored, ["src"], order, k).select(baseline.columns), baseline)
 
 
 def count_hits(later_edges: DataFrame, **predictions: DataFrame) -> DataFrame:
@@ -126,13 +128,43 @@ def _most_famous(known: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
     return top_per_group(eligible, ["src"], ["place"], k).select("src", "position", "dst")
 
 
-def _personal_evidence(history: DataFrame) -> DataFrame:
-    """The chances ``contact`` and ``introduction`` of the pairs for which one is not zero."""
+def _contact_shares(history: DataFrame) -> DataFrame:
+    """Each tie with its share ``contact`` of its source's mentions, and that source's ``n_ties``."""
     ties = checkpoint(aggregate(both_ways(history), _PAIR, posts="sum(posts)"))
-    totals = aggregate(ties, ["src"], total="sum(posts)")
-    shares = join_lookup(ties, totals, "src").selectExpr(*_PAIR, "posts / total AS contact")
-    shares = checkpoint(shares)
-    close = shares.where(F.col("contact") >= CLOSE_TIE_SHARE).toDF("via", "dst", "onward")
-    paths = join_lookup(shares.withColumnRenamed("dst", "via"), close, "via")
-    ways = union_all([shares, paths.selectExpr(*_PAIR, "contact * onward AS introduction")])
-    return aggregate(links(ways), _PAIR, contact="sum(contact)", introduction="sum(introduction)")
+    totals = aggregate(ties, ["src"], total="sum(posts)", n_ties="count(*)")
+    shares = join_lookup(ties, totals, "src")
+    return checkpoint(shares.selectExpr(*_PAIR, "posts / total AS contact", "n_ties"))
+
+
+def _strongest(ways: list[DataFrame]) -> DataFrame:
+    offers = links(union_all(ways))
+    return aggregate(offers, _PAIR, contact="max(contact)", introduction="max(introduction)")
+
+
+def _introduced(pairs: DataFrame, shares: DataFrame) -> DataFrame:
+    """All introductions of the given pairs, found from the end that has fewer contacts."""
+    sizes = snapshot(shares.selectExpr("src AS node", "n_ties").distinct())
+    nearer = "IF(src_n_ties <= dst_n_ties, src, dst) AS end"
+    ends = checkpoint(join_both_ends(pairs, sizes).selectExpr(*_PAIR, nearer))
+    paths = join_many_to_many(ends, shares.selectExpr("src AS end", "dst AS via"), ["end"])
+    first = join_lookup(paths, shares.selectExpr("src", "dst AS via", "contact"), ["src", "via"])
+    second = shares.selectExpr("src AS via", "dst", "contact AS onward")
+    both = join_lookup(checkpoint(first), second, ["via", "dst"])
+    return both.selectExpr(*_PAIR, "contact * onward AS introduction")
+
+
+def _leading_introductions(shares: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
+    """Each author reads each contact's ranking, far enough to pass themself and their links."""
+    offers = join_lookup(shares, accounts.select("node AS dst", "in_degree"), "dst")
+    order = [F.desc("contact"), F.desc("in_degree"), "dst"]
+    ranked = number_rows(offers, ["src"], order, "place")
+    rankings = snapshot(ranked.selectExpr("src AS via", "place", "dst", "contact AS onward"))
+    lengths = aggregate(rankings.frame, ["via"], length="count(*)")
+
+    authors = accounts.where("out_degree > 0").select("node AS src", "out_degree")
+    readers = join_lookup(shares.selectExpr("src", "dst AS via", "contact"), authors, "src")
+    depths = join_lookup(readers, lengths, "via").selectExpr(
+        "src", "via", "contact", f"least(length, out_degree + {k + 1:d}) AS depth"
+    )
+    read = join_lookup(each_position(depths, "depth", "place"), rankings, ["via", "place"])
+    return read.selectExpr(*_PAIR, "contact * onward AS introduction")

@@ -13,6 +13,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_STRING_FIELDS = [name for name, kind in POST_COLUMNS.items() if kind == "string"]
+# A string field's name, or one with an escape in it, before a value that is no string or null.
+_NON_STRING_VALUE = rf'(?:{"|".join(_STRING_FIELDS)}|\\u00\w{{2,20}})"\s*+:\s*+[^"n]'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|\s++|.'
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -20,7 +24,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     The status is the first that applies: 'bad_json' unless the payload is one complete JSON
     object, 'bad_id' unless its id is an unquoted 64-bit integer, 'bad_likes' if it has a like
-    count that is no such integer, and otherwise 'ok'.
+    count that is no such integer, and otherwise 'ok'. A string field that holds another kind of
+    value gets that value's JSON text, exactly as written.
     """
     fields = [f"IF(status = 'ok', post.{name}, NULL) AS {name}" for name in POST_COLUMNS]
     return _decoded(feed).selectExpr("*", *fields).drop("post")
@@ -45,7 +50,36 @@ def _decoded(feed: DataFrame) -> DataFrame:
         .when(F.isnotnull("post.rejected"), "bad_likes")
         .otherwise("ok")
     )
-    return feed.withColumn("post", once(post)).withColumn("status", once(status))
+    decoded = feed.withColumn("post", once(post)).withColumn("status", once(status))
+
+    # Spark would respell numbers and objects, so the rare lines with such values are read again.
+    affected = F.col("payload").rlike(_NON_STRING_VALUE) & (F.col("status") != "bad_json")
+    strings = ", ".join(f"{name} string" for name in _STRING_FIELDS)
+    reread = F.from_json(_quote_values("payload"), strings, {"allowUnquotedControlChars": "true"})
+    exact = F.col("post")
+    for name in _STRING_FIELDS:
+        exact = exact.withField(name, F.coalesce(f"verbatim.{name}", f"post.{name}"))
+    with_verbatim = decoded.withColumn("verbatim", once(F.when(affected, reread)))
+    return with_verbatim.withColumn("post", exact).drop("verbatim")
+
+
+def _quote_values(payload: str) -> Column:
+    """A JSON object in which each value that is no string or null has become a string."""
+
+    def step(state: Column, token: Column) -> Column:
+        before, quote = state["depth"], F.lit('"')
+        after = before + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        written = (
+            F.when(F.least(before, after) > 1, F.regexp_replace(token, r'["\\]', r"\\$0"))
+            .when(after > 1, F.concat(quote, token))
+            .when(before > 1, F.concat(token, quote))
+            .when(token.rlike("^[-0-9tf]"), F.concat(quote, token, quote))
+            .otherwise(token)
+        )
+        return F.struct(after.alias("depth"), F.concat(state["json"], written).alias("json"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("json"))
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), start, step)["json"]
 
 
 def _is_one_object(payload: Column) -> Column:

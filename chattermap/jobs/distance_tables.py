@@ -19,6 +19,14 @@ def load_and_search(
     return tables.replace_table(distances, distance_table)
 
 
+def store_and_search(
+    edges: DataFrame, edge_table: str, distance_table: str, start: str, n_iter: int
+) -> DataFrame:
+    """Create or replace both tables, so that they hold these edges alone and their distances."""
+    stored = tables.replace_table(edges.select("src", "dst"), edge_table)
+    return tables.replace_table(traversal.bfs_distances(stored, start, n_iter), distance_table)
+
+
 def append_and_update(
     added: DataFrame, edge_table: str, distance_table: str, n_iter: int
 ) -> DataFrame:
@@ -35,6 +43,14 @@ def begin_search(spark: SparkSession, table: str, start: str) -> None:
     tables.replace_table(traversal.start_row(spark, start), table)
 
 
+def can_continue(spark: SparkSession, table: str, start: str, n_iter: int) -> bool:
+    """Whether the table holds a search from this start that has not gone beyond ``n_iter`` hops."""
+    if not spark.catalog.tableExists(table):
+        return False
+    from_start = F.bool_or((F.col("distance") == 0) & (F.col("node") == start))
+    return bool(spark.table(table).agg(from_start & (F.max("distance") <= n_iter)).first()[0])
+
+
 def append_level(edges: DataFrame, table: str, level: int) -> None:
     """Append the vertices at ``level`` that the table lacks; a second time there are none."""
     distances = edges.sparkSession.table(table)

@@ -48,11 +48,17 @@ def bfs_restart(
     start: str = START,
     n_iter: int = MAX_HOPS,
     store: str | None = None,
+    fresh: bool = False,
 ) -> DataFrame:
-    """Distances in the mention graph, stopped after two levels and finished by a new run."""
+    """Distances in the mention graph, stopped after two levels and finished by a new run.
+
+    A search from the same start that the store holds already is continued. Ask for a ``fresh``
+    one if the posts have changed since.
+    """
     edges = stored_edges_of_posts(spark, data_dir)
     table = f"{database_in(spark, store)}.mention_distances"
-    distance_tables.begin_search(spark, table, start)
+    if fresh or not distance_tables.can_continue(spark, table, start, n_iter):
+        distance_tables.begin_search(spark, table, start)
     distance_tables.continue_search(edges, table, min(n_iter, 2))
     return distance_tables.continue_search(edges, table, n_iter)
 
@@ -70,7 +76,7 @@ def bfs_after_append(
     """Update stored distances for the delivered edges, and list the vertices that came closer."""
     edges, database = read_dataset(spark, data_dir, "graph_edges"), database_in(spark, store)
     stored = f"{database}.grown_edges", f"{database}.grown_distances"
-    distance_tables.load_and_search(edges, *stored, start, n_iter)
+    distance_tables.store_and_search(edges, *stored, start, n_iter)
     added = read_dataset(spark, data_dir, "edge_batches")
     return distance_tables.append_and_update(added, *stored, n_iter)
 

@@ -8,10 +8,11 @@ import pytest
 
 from chattermap.jobs import distance_tables
 from chattermap.operators import traversal
+from chattermap.queries.traversal import bfs_restart
 from chattermap.sources import tables
 from tests import brute_force
 from tests.examples import GRAPH, at, moment, random_edges
-from tests.support import assert_rows, edge_frame, frame, post_frame, settings
+from tests.support import assert_rows, edge_frame, frame, post_frame, settings, write_datasets
 
 
 def distances(edges, start: str, limit: int) -> dict:
@@ -94,3 +95,25 @@ def test_a_search_continues_after_a_half_appended_level(spark, database):
     assert spark.table(table).count() == 8
     distance_tables.begin_search(spark, table, "A")
     assert_rows(spark.table(table), [("A", 0)])
+
+
+def test_a_second_run_on_a_store_skips_the_finished_levels(spark, tmp_path, monkeypatch):
+    posts = [(1, src, None, 0, f"@{dst}") for src, dst in pairwise("ABCDEFG")]
+    data_dir, levels = write_datasets(tmp_path / "data", posts=posts), []
+    append_level = distance_tables.append_level
+
+    def recording(edges, table, level):
+        levels.append(level)
+        append_level(edges, table, level)
+
+    def levels_searched(reached: str, **options) -> set[int]:
+        levels.clear()
+        found = bfs_restart(spark, data_dir, reached[0], len(reached) - 1, str(tmp_path), **options)
+        assert_rows(found, [(node, hops) for hops, node in enumerate(reached)])
+        return set(levels)
+
+    monkeypatch.setattr(distance_tables, "append_level", recording)
+    assert levels_searched("ABCD") == {1, 2, 3}
+    assert levels_searched("ABCDE") == {3, 4}
+    assert levels_searched("ABC") == levels_searched("BCD") == {1, 2}
+    assert levels_searched("BCD", fresh=True) == {1, 2}

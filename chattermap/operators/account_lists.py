@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chattermap.operators.mentions import distinct_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup
+from chattermap.plans.ordering import each_position, number_rows
 
 
 def list_edges(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -40,13 +41,13 @@ def list_mention_matrix(edges: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("from_cohort", F.col("cohort").alias("to_cohort"))
         .agg(F.sum("count").alias("edges_hit"))
     )
-    # The matrix has a cell for every two lists, so its header is the square root of its size.
-    lists = memberships.frame.selectExpr("cohort AS from_cohort").distinct()
-    header = lists.agg(F.collect_list("from_cohort")).scalar()
+    # The matrix has a cell for every two lists: each list looks up all lists by their numbers.
+    lists = snapshot(number_rows(memberships.frame.select("cohort").distinct(), [], ["cohort"]))
+    rows = lists.frame.select(F.col("cohort").alias("from_cohort"), F.lit(lists.rows).alias("n"))
+    cells = each_position(rows.join(leaving, "from_cohort", "left"), "n")
     return (
-        lists.join(leaving, "from_cohort", "left")
-        .withColumn("header", header)
-        .selectExpr("from_cohort", "explode(header) AS to_cohort", "edges_out")
+        join_lookup(cells, lists.select("position", "cohort AS to_cohort"), "position")
+        .select("from_cohort", "to_cohort", "edges_out")
         .join(hits, ["from_cohort", "to_cohort"], "left")
         .fillna(0, ["edges_out", "edges_hit"])
         .withColumn("rate", F.try_divide("edges_hit", "edges_out"))

@@ -73,6 +73,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_out(spark, other_column):
     assert largest <= 30_000 / 4
 
 
+def test_all_of_more_than_a_thousand_hot_keys_are_spread_out(spark, either_scale):
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id")
+    hot = HotKeys(rows, ["key"], limit=20)
+    spread = hot.split(rows)
+    parts = spread.groupBy("key").agg(F.count_distinct(SALT).alias("parts"))
+    assert parts.where("parts > 4").count() == 1500
+    assert spread.join(hot.replicate(spark.range(2000).toDF("key")), hot.join_keys).count() == 60_000
+
+
 def test_broadcasting_depends_on_measured_bytes(spark):
     short, long = (snapshot(frame(spark, [("é" * n,)], "name string")) for n in (10, 600))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate, union_all
 from chattermap.plans.checkpoints import Snapshot, snapshot
@@ -16,11 +18,18 @@ from chattermap.sources.tables import no_rows
 
 # Rows that are there before the stream starts are written under this batch id.
 BEFORE_FIRST_BATCH = -1
+BUCKET_ROWS_SETTING = "spark.chattermap.bucketRows"
+DEFAULT_BUCKET_ROWS = 1_000_000
+_PART_NAME = re.compile(r"batches_(\d+)_(\d+)_rows_(\d+)_buckets_(\d+)-")
 
 
 class _Part(NamedTuple):
-    batch_id: int
-    is_whole: bool
+    """A folder with what the batches from ``first`` to ``last`` wrote."""
+
+    first: int
+    last: int
+    rows: int
+    buckets: int
     path: str
 
 
@@ -28,8 +37,12 @@ class BatchTable:
     """A table kept as one folder per micro-batch; a folder counts only once it is complete.
 
     Without a ``key``, batches append rows. With one, a batch updates, inserts or deletes rows by
-    writing only those, and readers take each key's last version. So that they need not merge ever
-    more versions, every ``merge_every``-th batch writes the table whole.
+    writing only those, and readers take each key's last version.
+
+    A large folder is split into buckets by a hash of the columns ``bucket_by``, by default the key,
+    and a lookup by those columns reads only the buckets of its keys. Once ``merge_every`` recent
+    folders outweigh the oldest of them they are merged, so both the number of folders and the
+    times that a row is rewritten grow only with the logarithm of the table's size.
     """
 
     def __init__(
@@ -38,11 +51,13 @@ class BatchTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
-        merge_every: int = 32,
+        bucket_by: Sequence[str] = (),
+        merge_every: int = 8,
     ):
         self._spark = spark
         self._folder = folder
         self._key = list(key)
+        self._bucket_by = list(bucket_by or key)
         self._merge_every = merge_every
         self._empty = no_rows(spark, f"{schema}, _batch long, _deleted boolean")
         self._columns = self._empty.columns[:-2]
@@ -50,23 +65,28 @@ class BatchTable:
     def read(
         self, before: int | None = None, keys: DataFrame | Snapshot | None = None
     ) -> DataFrame:
-        """The rows as they are now or were ``before`` a batch; all, or those with the ``keys``."""
-        parts = _needed(self._parts(), before)
-        rows = self._scan(parts)
-        if keys is not None and parts:
-            rows = rows_in(rows, keys if isinstance(keys, Snapshot) else snapshot(keys.distinct()))
+        """The rows as they are now or were ``before`` the latest batch or a later one.
+
+        With ``keys``, only the rows that equal one of them in its columns.
+        """
+        parts = [part for part in self._parts() if before is None or part.last < before]
+        if keys is None or not parts:
+            rows = self._scan(parts)
+        else:
+            keys = keys if isinstance(keys, Snapshot) else snapshot(keys.distinct())
+            rows = rows_in(self._scan(parts, self._buckets_of(keys.frame, parts)), keys)
         if self._key and len(parts) > 1:
             rows = self._last_versions(rows)
         return rows.where("NOT _deleted").select(self._columns)
 
     def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch appended, updated or inserted."""
-        rows = self._scan([part for part in self._parts() if part.batch_id == batch_id])
+        """The rows that the latest batch appended, updated or inserted."""
+        rows = self._scan([part for part in self._parts() if part.first <= batch_id <= part.last])
         return rows.where(f"_batch = {batch_id:d} AND NOT _deleted").select(self._columns)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been written."""
-        return any(part.batch_id >= batch_id for part in self._parts())
+        return any(part.last >= batch_id for part in self._parts())
 
     def write(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store a batch's rows and remove its ``deleted`` keys, unless that was done before."""
@@ -77,16 +97,12 @@ class BatchTable:
         if deleted is not None:
             changes.append(deleted.selectExpr(*self._key, stamp, "true AS _deleted"))
 
-        parts = self._parts()
-        current = _needed(parts)
-        if not self._key or len(current) < self._merge_every:
-            self._store("changes", batch_id, union_all(changes))
-            return
-        merged = self._last_versions(union_all([self._scan(current), *changes]))
-        self._store("whole", batch_id, merged.where("NOT _deleted"))
-        # The parts just merged stay for one more cycle, since a repeated batch reads them again.
-        for part in parts[: -len(current)]:
+        earlier = self._parts()
+        # Folders merged during an earlier batch have no readers left; those merged now still may.
+        for part in set(self._folders()) - set(earlier):
             folders.discard_own_folder(self._spark, part.path)
+        self._store(batch_id, batch_id, union_all(changes))
+        self._compact(earlier)
 
     def add(self, batch_id: int, amounts: DataFrame) -> None:
         """Raise the stored numbers of some keys by a batch's amounts, one row for each key."""
@@ -99,30 +115,76 @@ class BatchTable:
             amounts = aggregate(both, self._key, **sums)
         self.write(batch_id, amounts)
 
+    def _compact(self, parts: list[_Part]) -> None:
+        for i in range(len(parts) - self._merge_every + 1):
+            if parts[i].rows <= sum(part.rows for part in parts[i + 1 :]):
+                merged = self._scan(parts[i:])
+                if self._key:
+                    merged = self._last_versions(merged)
+                # A deletion must stay on record for as long as an older folder may hold its key.
+                kept = merged if i else merged.where("NOT _deleted")
+                self._store(parts[i].first, parts[-1].last, kept)
+                return
+
     def _last_versions(self, rows: DataFrame) -> DataFrame:
         last = {name: f"max_by({name}, _batch)" for name in rows.columns if name not in self._key}
         return aggregate(rows, self._key, **last)
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _bucket(self, buckets: int) -> Column:
+        kinds = dict(self._empty.dtypes)
+        typed = [F.col(name).cast(kinds[name]) for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _buckets_of(self, keys: DataFrame, parts: list[_Part]) -> set[int] | None:
+        """The keys' buckets in the most finely split folder, or None if all must be read."""
+        finest = max(part.buckets for part in parts)
+        if finest == 1 or not set(self._bucket_by) <= set(keys.columns):
+            return None
+        return {bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()}
+
+    def _scan(self, parts: list[_Part], buckets: set[int] | None = None) -> DataFrame:
+        paths = [path for part in parts for path in self._paths(part, buckets)]
+        if not paths:
             return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(*(part.path for part in parts))
-
-    def _store(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        label = f"{kind}_{batch_id - BEFORE_FIRST_BATCH:010d}"
-        rows.write.options(**folders.MARK_COMPLETE).parquet(folders.new_folder(self._folder, label))
+        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths)
+
+    def _paths(self, part: _Part, buckets: set[int] | None) -> list[str]:
+        # Numbers of buckets are powers of two, so a finer bucket lies within one coarser bucket.
+        wanted = {str(bucket % part.buckets) for bucket in buckets or ()}
+        if buckets is None or 2 * len(wanted) > part.buckets:
+            return [part.path]
+        return folders.matching_paths(self._spark, f"{part.path}/_bucket={{{','.join(wanted)}}}")
+
+    def _store(self, first: int, last: int, rows: DataFrame) -> None:
+        counted = snapshot(rows)
+        bucket_rows = int(self._spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        buckets = 2 ** (counted.rows // bucket_rows).bit_length() if self._bucket_by else 1
+        if buckets > 1:
+            bucketed = counted.frame.withColumn("_bucket", self._bucket(buckets))
+            writer = bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        else:
+            writer = counted.frame.coalesce(counted.rows // bucket_rows + 1).write
+        numbers = "_".join(f"{batch_id - BEFORE_FIRST_BATCH:010d}" for batch_id in (first, last))
+        label = f"batches_{numbers}_rows_{counted.rows}_buckets_{buckets}"
+        writer.options(**folders.MARK_COMPLETE).parquet(folders.new_folder(self._folder, label))
 
     def _parts(self) -> list[_Part]:
-        parts = []
-        for marker in folders.matching_paths(self._spark, f"{self._folder}/*_[0-9]*-*/_SUCCESS"):
-            path = posixpath.dirname(marker)
-            kind, number = posixpath.basename(path).split("-")[0].split("_")
-            parts.append(_Part(int(number) + BEFORE_FIRST_BATCH, kind == "whole", path))
-        return sorted(parts)
-
-
-def _needed(parts: list[_Part], before: int | None = None) -> list[_Part]:
-    """The last whole version before a batch, and the changes since."""
-    earlier = [part for part in parts if before is None or part.batch_id < before]
-    last_whole = max((i for i, part in enumerate(earlier) if part.is_whole), default=0)
-    return earlier[last_whole:]
+        """The complete folders that have not been merged into another, oldest first."""
+        parts: list[_Part] = []
+        for part in sorted(self._folders(), key=lambda part: (part.first, -part.last)):
+            if not parts or part.last > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _folders(self) -> list[_Part]:
+        markers = folders.matching_paths(self._spark, f"{self._folder}/*/_SUCCESS")
+        return [_part_at(posixpath.dirname(marker)) for marker in markers]
+
+
+def _part_at(path: str) -> _Part:
+    name = _PART_NAME.match(posixpath.basename(path))
+    if not name:
+        raise ValueError(f"{path} is not laid out like a part of this table")
+    first, last, rows, buckets = map(int, name.groups())
+    return _Part(first + BEFORE_FIRST_BATCH, last + BEFORE_FIRST_BATCH, rows, buckets, path)

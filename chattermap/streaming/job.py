@@ -100,9 +100,11 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> BatchTable:
         """One of the job's tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by)
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         # Stored once, the batch can be read many times without running the stateful plan again.

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from chattermap.functions import times
 from chattermap.operators.mentions import mention_posts, timed_mentions
-from chattermap.plans.checkpoints import snapshot
+from chattermap.plans.checkpoints import checkpoint, snapshot
 from chattermap.plans.joins import join_many_to_many, unseen_rows
 from chattermap.sources.datasets import EDGES_SCHEMA
 from chattermap.streaming.job import StreamJob, first_arrivals, first_arrivals_in_runs
 
+_SLOT = ["src", "dst", "period"]
+
 
 class MentionEdges(StreamJob):
     """From posts: the mention graph, to which each edge is appended when it is first seen."""
@@ -76,16 +78,19 @@ class AnsweredMentions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = times.HOUR):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        self._mentions = self.table("mentions", f"id long, {EDGES_SCHEMA}, second long")
-        self._pairs = self.table("pairs", "mention_id long, answer_id long, delay_seconds long")
+        mention = f"id long, {EDGES_SCHEMA}, second long, period long"
+        self._mentions = self.table("mentions", mention, bucket_by=_SLOT)
+        pair = "mention_id long, answer_id long, delay_seconds long"
+        self._pairs = self.table("pairs", pair, bucket_by=["mention_id", "answer_id"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(timed_mentions(stream).dropna())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._mentions.write(batch_id, batch)
-        pairs = (
-            self._near_opposites(batch, self._mentions.read(before=batch_id + 1))
+        period = times.period_number("second", 2 * self._max_delay)
+        self._mentions.write(batch_id, batch.withColumn("period", period))
+        pairs = snapshot(
+            self._near_opposites(batch)
             .selectExpr(
                 "IF(second < new_second, id, new_id) AS mention_id",
                 "IF(second < new_second, new_id, id) AS answer_id",
@@ -94,19 +99,16 @@ class AnsweredMentions(StreamJob):
             .where(F.col("delay_seconds").between(1, self._max_delay))
             .distinct()
         )
-        written = self._pairs.read(before=batch_id)
-        self._pairs.write(batch_id, unseen_rows(snapshot(pairs), written, pairs.columns))
+        written = self._pairs.read(before=batch_id, keys=pairs)
+        self._pairs.write(batch_id, unseen_rows(pairs, written, written.columns))
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _near_opposites(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+    def _near_opposites(self, new: DataFrame) -> DataFrame:
         """Join new posts, as mentions or answers, to opposite posts of about the same time."""
-        # The span in which a post can have partners lies within two periods of this length.
-        delay, length = self._max_delay, 2 * self._max_delay
-        earliest, latest = new.selectExpr("min(second)", "max(second)").first()
-        nearby = stored.where(F.col("second").between(earliest - delay, latest + delay))
-        first_period = f"floor((second - {delay:d}) / {length:d})"
+        # The span in which a post can have partners lies within two periods.
+        first_period = f"floor((second - {self._max_delay:d}) / {2 * self._max_delay:d})"
         wanted = new.selectExpr(
             "dst AS src",
             "src AS dst",
@@ -114,5 +116,5 @@ class AnsweredMentions(StreamJob):
             "id AS new_id",
             "second AS new_second",
         )
-        placed = nearby.withColumn("period", times.period_number("second", length))
-        return join_many_to_many(placed, wanted, ["src", "dst", "period"])
+        nearby = checkpoint(self._mentions.read(keys=wanted.select(_SLOT)))
+        return join_many_to_many(nearby, wanted, _SLOT)

@@ -72,7 +72,8 @@ class LikeCounts(StreamJob):
         super().__init__(spark, folder)
         reading = "post_id long, like_num long, observed_at timestamp_ntz, update_id long"
         self._latest = self.table("latest", f"{reading}, readings long, gain long", ["post_id"])
-        self._archived = self.table("archived", "post_id long, archived long")
+        archived = "post_id long, archived long"
+        self._archived = self.table("archived", archived, bucket_by=["post_id"])
 
     def start_from(self, posts: DataFrame) -> None:
         """Store the highest archived count of each post, unless an earlier run has done so."""
@@ -111,7 +112,7 @@ class PostingBursts(StreamJob):
         self._max_gap = max_gap
         self._min_posts = min_posts
         schema = "author string, first long, last long, n_posts long"
-        self._runs = self.table("bursts", schema, ["author", "first"])
+        self._runs = self.table("bursts", schema, ["author", "first"], bucket_by=["author"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         posts = timed_posts(stream).selectExpr("twitter_username AS author", "id", "second")

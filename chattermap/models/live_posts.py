@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from chattermap.sources import folders
 
 # Labels of posts whose id is divisible by this are kept for evaluation and never trained on.
 HOLD_OUT_DIVISOR = 5
-# The model uses the terms whose chi-squared statistic against the label is at least this.
-MIN_CHI_SQUARED = 6.0
-MAX_VOCABULARY = 5000
+# Every word and word pair is hashed into one of this many features, which bounds the model.
+N_FEATURES = 2**16
 
 
 def post_texts(posts: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_live_classifier(texts: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Fit a logistic regression on words and word pairs, and store it in a new folder.
+    """Fit a logistic regression on all words and word pairs, and store it in a new folder.
 
     Returns, and stores beside the model, one row with the number of ``held_out`` posts and the F1
     scores on them of the model and of the phrase search.
@@ -49,8 +48,10 @@ def train_live_classifier(texts: DataFrame, labels: DataFrame, folder: str) -> D
     )
     training = labelled.frame.where("NOT held_out")
     examples = _with_terms(training).selectExpr("terms", "double(label) AS label")
-    if vocabulary := _telling_terms(examples, **labelled.measures):
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    if 0 < labelled.measures["positives"] < labelled.measures["examples"]:
+        vectorizer = HashingTF(
+            numFeatures=N_FEATURES, binary=True, inputCol="terms", outputCol="features"
+        )
         regression = LogisticRegression(regParam=0.01, elasticNetParam=0.5, maxIter=20)
         fitted = regression.fit(vectorizer.transform(examples))
         PipelineModel([vectorizer, fitted]).save(f"{folder}/model")
@@ -65,7 +66,7 @@ def train_live_classifier(texts: DataFrame, labels: DataFrame, folder: str) -> D
 
 
 def classify_texts(texts: DataFrame, folder: str) -> DataFrame:
-    """Add ``probability`` and ``is_live`` by the stored model; 0 if no term told anything."""
+    """Add ``probability`` and ``is_live`` by the stored model; 0 if none could be trained."""
     if folders.matching_paths(texts.sparkSession, f"{folder}/model"):
         scored = PipelineModel.load(f"{folder}/model").transform(_with_terms(texts))
         chance = vector_to_array("probability")[1]
@@ -82,22 +83,6 @@ def _with_terms(texts: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.array_union("words", "pairs"))
 
 
-def _telling_terms(rows: DataFrame, examples: int, positives: int) -> list[str]:
-    """The terms whose presence depends on the label, the most telling first."""
-    if not 0 < positives < examples:
-        return []
-    rate, seen = positives / examples, F.count("*")
-    variance = seen * (1 - seen / examples) * rate * (1 - rate)
-    chi_squared = F.try_divide((F.sum("label") - seen * rate) ** 2, variance)
-    terms = (
-        rows.select(F.explode("terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(chi_squared.alias("chi_squared"))
-        .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-    )
-    return [row.term for row in terms.orderBy(F.desc("chi_squared"), "term").take(MAX_VOCABULARY)]
-
-
 def _f1(predicted: Column) -> Column:
     actual = F.col("label")
     found = F.count_if(predicted & actual)

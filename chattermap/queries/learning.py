@@ -18,6 +18,8 @@ from chattermap.sources.datasets import read_dataset, read_posts
 from chattermap.sources.feed import readable_posts, valid_lines
 from chattermap.sources.folders import new_folder
 
+EMBEDDINGS_TABLE = "account_embeddings"
+
 logger = logging.getLogger(__name__)
 
 
@@ -64,14 +66,23 @@ def author_segments(spark: SparkSession, data_dir: str, store: str | None = None
     return authors.select("twitter_username", "segment")
 
 
-def account_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_embeddings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """A short vector per account of the mention graph, to find similar ones and to feed models."""
-    return embeddings.account_embeddings(mentions_of_posts(spark, data_dir))
+    vectors = embeddings.account_embeddings(mentions_of_posts(spark, data_dir))
+    return tables.replace_table(vectors, f"{database_in(spark, store)}.{EMBEDDINGS_TABLE}")
+
 
+def similar_accounts(
+    spark: SparkSession, data_dir: str, account: str = START, store: str | None = None
+) -> DataFrame:
+    """The ten accounts whose place in the mention graph is most like that of one account.
 
-def similar_accounts(spark: SparkSession, data_dir: str, account: str = START) -> DataFrame:
-    """The ten accounts whose place in the mention graph is most like that of one account."""
-    return embeddings.similar_accounts(account_embeddings(spark, data_dir), account)
+    The vectors are read from the store, and learned first only if it has none.
+    """
+    table = f"{database_in(spark, store)}.{EMBEDDINGS_TABLE}"
+    stored = spark.catalog.tableExists(table)
+    vectors = spark.table(table) if stored else account_embeddings(spark, data_dir, store)
+    return embeddings.similar_accounts(vectors, account)
 
 
 def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from chattermap.queries.shared_sql import ANNOUNCES, FEED, LINKS, TARGET
 from chattermap.sources.datasets import SCHEMAS
 from tests import brute_force
 from tests.examples import POSTS, at
-from tests.support import assert_rows, edge_frame, frame, post_frame, sql_rows
+from tests.support import assert_rows, edge_frame, frame, post_frame, sql_rows, stop
 
 
 def test_predicted_likes_beat_the_mean_on_the_feed(realistic, small_data):
@@ -86,6 +86,27 @@ def test_held_out_and_conflicting_labels_do_not_inform_the_classifier(spark, tmp
     assert report.first().held_out == 20
 
 
+def test_every_one_of_six_thousand_telling_terms_is_learned(spark, tmp_path):
+    topics = [" ".join(f"t{topic}w{word}" for word in range(60)) for topic in range(100)]
+    texts = frame(spark, [(i, topics[i // 10]) for i in range(1000)], "id bigint, text string")
+    labels = frame(spark, [(i, i < 500) for i in range(1000)], SCHEMAS["post_labels"])
+    report = live_posts.train_live_classifier(texts, labels, str(tmp_path))
+    assert report.first().model_f1 == 1
+    assert live_posts.classify_texts(texts, str(tmp_path)).where("is_live != (id < 500)").isEmpty()
+
+
+def test_a_contact_with_thirty_equal_ties_introduces_them(spark):
+    circle = [f"tie{i:02d}" for i in range(30)]
+    written = [("ann", "host"), *(("host", name) for name in circle)]
+    written += [(f"fan{i}", f"star{i % 100}") for i in range(200)]
+    history = next_mentions.mention_history(
+        post_frame(spark, [(1, src, None, 0, f"@{dst}") for src, dst in written])
+    )
+    forecast = next_mentions.forecast_mentions(history, next_mentions.Mixture())
+    assert_rows(forecast.model.where("src = 'ann'").drop("src"), enumerate(circle[:10], 1))
+    assert forecast.baseline.where("src = 'ann' AND dst LIKE 'tie%'").isEmpty()
+
+
 def test_predicted_mentions_beat_fame_on_the_feed(realistic, small_data):
     graph = brute_force.successors(brute_force.links_of(sql_rows(small_data, MENTION_EDGES_SQL)))
     later = set(sql_rows(small_data, f"WITH {FEED} SELECT twitter_username, {TARGET} FROM lines"))
@@ -184,6 +205,12 @@ def test_similar_accounts_come_from_the_same_circle(spark, large_scale):
     assert_rows(embeddings.similar_accounts(vectors, "unknown"), [])
 
 
+def test_a_lookup_in_stored_embeddings_trains_nothing(spark, tiny_data, tmp_path, monkeypatch):
+    learning.account_embeddings(spark, tiny_data, store=str(tmp_path))
+    monkeypatch.setattr(embeddings, "account_embeddings", stop)
+    assert learning.similar_accounts(spark, tiny_data, store=str(tmp_path)).count() == 10
+
+
 def test_planted_bots_score_high_and_a_busy_person_does_not(spark):
     chance = random.Random(2)
     rows = list(POSTS) + [(7, "copied", at(0), 0, "one post @ann")] * 200 + [(None,) * 5]

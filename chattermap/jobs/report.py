@@ -60,7 +60,7 @@ def run_analyses(
         "mention_edges": lambda: mentions.mention_edges(posts),
         "max_degrees": lambda: degrees.max_degrees(edges()),
         "cohort_mention_rate": lambda: popularity.upward_mention_rate(posts, edges()),
-        "triangle_count": lambda: triangles.triangle_count(edges()),
+        "triangle_count": lambda: triangles.triangle_count(edges(), stored=True),
         "pagerank_top": leaders,
     }
 

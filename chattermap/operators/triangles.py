@@ -18,6 +18,7 @@ from chattermap.plans.joins import join_both_ends, join_lookup
 
 # The neighbours of the upper end of a link that close a cycle with its lower end.
 _CLOSERS = "array_intersect(wanted, IF(outward, targets, sources))"
+_FIRST_RATE, _MOST_RATE_GROWTH = 2**-10, 32
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:
@@ -43,24 +44,26 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     return rotations.where("(n1 < n2) = (n2 < n3)")
 
 
-def triangle_count(edges: DataFrame) -> DataFrame:
-    """The number of directed triangles, in one row."""
-    return cycles(edges).agg(F.count("*").alias("triangle_count"))
+def triangle_count(edges: DataFrame, stored: bool = False) -> DataFrame:
+    """The number of directed triangles, in one row.
+
+    Edges that are distinct and ``stored`` in a table are read from there, without a copy.
+    """
+    higher = _higher_links(edges, stored)
+    closed = _with_upper_lists(_open_links(higher), higher)
+    return closed.selectExpr(f"coalesce(sum(size({_CLOSERS})), 0) AS triangle_count")
 
 
-def approx_triangle_count(
-    edges: DataFrame, relative_error: float = 0.02, first_sample: int = 1_000_000
-) -> DataFrame:
+def approx_triangle_count(edges: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Estimate the number of directed triangles, with at most about that relative standard error.
 
     A link that could close w triangles is examined with probability ``rate * w``, so none adds
-    more than ``1 / rate`` to the estimate and the variance is at most ``triangles / rate``. The
-    rate starts where some ``first_sample`` links are examined and rises until the bound is met,
-    which for a graph with few triangles means all links. Hashing makes the choice repeatable.
+    more than ``1 / rate`` to the estimate and the variance is at most ``triangles / rate``. For
+    any graph the rate starts at 1/1024 and rises until that bound is met, which for a graph with
+    few triangles means all links. Hashing makes the choice repeatable.
     """
     higher = _higher_links(edges)
-    needed = relative_error**-2
-    rate = min(1.0, first_sample / max(higher.measures["openings"] or 0, 1))
+    needed, rate = relative_error**-2, _FIRST_RATE
     draw = F.expr("xxhash64(low, high, outward) / pow(2, 64) + 0.5")
     while True:
         chance = F.least(F.lit(1.0), F.size("wanted") * rate)
@@ -72,7 +75,7 @@ def approx_triangle_count(
         evidence = estimate.measures["value"] * rate
         if rate == 1.0 or evidence >= needed:
             return estimate.frame
-        rate = min(1.0, rate * min(2 * needed / max(evidence, 1.0), 32.0))
+        rate = min(1.0, rate * min(2 * needed / max(evidence, 1.0), _MOST_RATE_GROWTH))
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
@@ -108,9 +111,9 @@ def _by_degree(pairs: DataFrame, degrees: Snapshot) -> DataFrame:
     )
 
 
-def _higher_links(edges: DataFrame) -> Snapshot:
+def _higher_links(edges: DataFrame, stored: bool = False) -> Snapshot:
     """Per vertex ``low``, its ``targets`` and ``sources`` among the vertices of higher degree."""
-    pairs = checkpoint(distinct_links(edges))
+    pairs = links(edges) if stored else checkpoint(distinct_links(edges))
     # A vertex that lacks incoming or outgoing links is on no cycle, and takes its links with it.
     passable = _total_degrees(vertex_degrees(pairs).dropna())
     lists = aggregate(
@@ -119,7 +122,7 @@ def _higher_links(edges: DataFrame) -> Snapshot:
         targets="collect_list(IF(outward, high, NULL))",
         sources="collect_list(IF(outward, NULL, high))",
     )
-    return snapshot(lists, openings="sum(2D * size(targets) * size(sources))")
+    return snapshot(lists)
 
 
 def _open_links(higher: Snapshot) -> DataFrame:

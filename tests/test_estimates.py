@@ -15,7 +15,7 @@ from chattermap.queries.shared_sql import TARGET
 from chattermap.queries.structure import TRIANGLE_COUNT_SQL
 from tests import brute_force
 from tests.examples import random_edges
-from tests.support import assert_rows, edge_frame, post_frame, sql_rows
+from tests.support import assert_rows, edge_frame, post_frame, sql_rows, write_datasets
 
 
 def share_within(estimated: dict, exact: dict, relative: float, absolute: float) -> float:
@@ -85,15 +85,16 @@ def test_few_triangles_are_counted_exactly(spark, realistic, small_data):
     exact = sql_rows(small_data, TRIANGLE_COUNT_SQL)
     assert_rows(realistic(estimates.approx_triangle_count), exact)
     no_cycle = edge_frame(spark, ["ab", "bc", "cd", "da", "aa", ("a", None)])
-    assert_rows(triangles.approx_triangle_count(no_cycle, first_sample=1), [(0,)])
+    assert_rows(triangles.approx_triangle_count(no_cycle), [(0,)])
 
 
-def test_many_triangles_are_estimated_from_a_repeatable_sample(spark):
-    rows = random_edges(200, 16_000, seed=1)
-    edges, exact = edge_frame(spark, rows), len(brute_force.triangles(rows))
-    [(estimate,)] = triangles.approx_triangle_count(edges, first_sample=2000).collect()
+def test_many_triangles_are_estimated_from_a_repeatable_sample(spark, tmp_path):
+    rows = [(src, dst) for src, dst in random_edges(200, 16_000, seed=1) if str(dst)[1:].isdigit()]
+    data_dir = write_datasets(tmp_path, posts=[(1, src, None, 0, f"@{dst}") for src, dst in rows])
+    [(estimate,)] = estimates.approx_triangle_count(spark, data_dir).collect()
+    exact = len(brute_force.triangles(rows))
     assert 0 < abs(estimate - exact) <= 0.1 * exact
-    again = triangles.approx_triangle_count(edges.union(edges).repartition(3), first_sample=2000)
+    again = triangles.approx_triangle_count(edge_frame(spark, rows * 2).repartition(3))
     assert_rows(again, [(estimate,)])
 
 

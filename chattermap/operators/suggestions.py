@@ -9,30 +9,27 @@ from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.mentions import both_ways, distinct_links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
 from chattermap.plans.joins import join_lookup, join_many_to_many
-from chattermap.plans.ordering import each_position, number_rows, top_per_group
+from chattermap.plans.ordering import each_position, number_rows, running_total, top_per_group
 
 HUB_FRIENDS = 128
-SHARED_HUBS = 8
 _PAIR = ["node", "candidate"]
 _FRIENDSHIP = ["friend", "candidate"]
 
 
-def contact_suggestions(
-    edges: DataFrame, k: int = 5, hub_friends: int = HUB_FRIENDS, shared_hubs: int = SHARED_HUBS
-) -> DataFrame:
+def contact_suggestions(edges: DataFrame, k: int = 5, hub_friends: int = HUB_FRIENDS) -> DataFrame:
     """For each account, the ``k`` names it has no link to that share the most friends with it.
 
-    The result is exact, yet the friends of a hub (an account with more than ``hub_friends``) are
-    not paired with each other. For its ``shared_hubs`` largest hubs, an account instead reads the
-    heads of rankings that it has in common with others. Its remaining friends are followed one by
-    one. The two settings decide only how the work is done.
+    The result is exact. Accounts with the same hubs (friends who have more than ``hub_friends``)
+    are not paired with each other: candidates are ranked once for their list of hubs, and each
+    account reads the head of that ranking. Its other friends are followed one by one. The work
+    grows with the number of different lists, and ``hub_friends`` decides only how it is done.
     """
     links = checkpoint(distinct_links(edges))
     mutual = both_ways(links).groupBy("src", "dst").count().where("count = 2")
     friends = snapshot(mutual.selectExpr("src AS friend", "dst AS candidate"))
     own_friends = friends.frame.toDF("friend", "node")
 
-    hubs = _largest_hubs(own_friends, hub_friends, shared_hubs)
+    hubs = _shared_hubs(own_friends, hub_friends)
     followed = checkpoint(own_friends.join(hubs.join_side, ["node", "friend"], "left_anti"))
     paths = join_many_to_many(followed, friends.frame, ["friend"])
     counts = aggregate(paths, _PAIR, shared_friends="count(*)")
@@ -43,49 +40,70 @@ def contact_suggestions(
     return best.select("node", "position", "candidate", "shared_friends")
 
 
-def _largest_hubs(own_friends: DataFrame, hub_friends: int, shared_hubs: int) -> Snapshot:
-    """``(node, friend, position)`` for each account's largest hubs, in one order for all."""
+def _shared_hubs(own_friends: DataFrame, hub_friends: int) -> Snapshot:
+    """``(node, friend, position)`` for each account's hubs, largest first, as far as they recur.
+
+    Ranking a list costs as much as following its last hub once for each hub in it. So a list is
+    kept as far as at least as many accounts have it as it is long, which also bounds its length by
+    the root of the number of friendships.
+    """
     sizes = own_friends.groupBy("friend").count().where(F.col("count") > hub_friends)
     with_hub = join_lookup(own_friends, sizes, "friend")
-    leading = top_per_group(with_hub, ["node"], [F.desc("count"), "friend"], shared_hubs)
-    return snapshot(leading.drop("count"))
+    placed = number_rows(with_hub, ["node"], [F.desc("count"), "friend"])
+    mark = F.xxhash64("friend").cast("decimal(20)")
+    listed = checkpoint(running_total(placed, ["node"], ["position"], mark, "list"))
+    recurring = listed.groupBy("list", "position").count().where("count >= position")
+    shared = join_lookup(listed, recurring.drop("count"), ["list", "position"], "left_semi")
+    return snapshot(shared.select("node", "friend", "position"))
 
 
 def _with_shared_hubs(
     counts: DataFrame, hubs: DataFrame, friends: Snapshot, links: DataFrame, k: int
 ) -> DataFrame:
-    """Add the candidates that can lead through hubs alone, and count the hubs for all of them."""
+    """Count the hubs for the followed candidates, and add those that can lead by hubs alone.
+
+    Whoever precedes such a candidate in its list's ranking also precedes it in the end. So an
+    account reads only ``k`` places, plus one for itself and one for each name it links to.
+    """
     in_order = "sort_array(collect_list(struct(position, friend))).friend"
-    hub_lists = snapshot(aggregate(hubs, ["node"], hubs=in_order))
-    shortlisted = _shortlists(hub_lists.frame, friends, links, k).selectExpr("*", "0L")
-    candidates = aggregate(counts.union(shortlisted), _PAIR, followed="sum(shared_friends)")
-    with_hubs = join_lookup(checkpoint(candidates), hub_lists, "node", "left")
-    probes = with_hubs.selectExpr(*_PAIR, "followed", "explode_outer(hubs) AS friend")
+    depths = aggregate(links, [F.col("src").alias("node")], depth=f"count(*) + {k + 1:d}")
+    readers = snapshot(aggregate(hubs, ["node"], hubs=in_order).join(depths, "node"))
+    lists = checkpoint(aggregate(readers.frame, ["hubs"], depth="max(depth)"))
+    shortlisted = _shortlists(lists, friends).withColumn("shared_friends", F.lit(0))
+    counted = _plus_hubs(shortlisted, ["hubs", "candidate"], friends)
+    ranked = number_rows(counted, ["hubs"], [F.desc("shared_friends"), "candidate"])
+    read = join_lookup(each_position(readers.frame, "depth"), ranked, ["hubs", "position"])
+
+    followed = join_lookup(checkpoint(counts), readers.select("node", "hubs"), "node", "left")
+    both = _plus_hubs(followed, _PAIR, friends).union(read.select(*_PAIR, "shared_friends"))
+    return aggregate(both, _PAIR, shared_friends="max(shared_friends)")
+
+
+def _plus_hubs(candidates: DataFrame, key: list[str], friends: Snapshot) -> DataFrame:
+    """Raise ``shared_friends`` by the number of ``hubs`` that the candidate is a friend of."""
+    probes = candidates.selectExpr("*", "explode_outer(hubs) AS friend")
     tested = join_lookup(probes, friends.select("*", "true AS shared"), _FRIENDSHIP, "left")
-    return aggregate(tested, _PAIR, shared_friends="max(followed) + count(shared)")
+    return aggregate(tested, key, shared_friends="max(shared_friends) + count(shared)")
 
 
-def _shortlists(hub_lists: DataFrame, friends: Snapshot, links: DataFrame, k: int) -> DataFrame:
-    """The pairs that may be among an account's first ``k`` although they share only its hubs.
+def _shortlists(lists: DataFrame, friends: Snapshot) -> DataFrame:
+    """Per list of ``hubs``, candidates among which are the ``depth`` that share the most of them.
 
     A candidate who shares one hub is found among that hub's friends, ranked by name. One who
-    shares several is found in the ranking for the account's hub list up to the last of them. In
-    both cases, whoever precedes it there also precedes it in the end. So an account needs to read
-    only ``k`` places of each ranking, plus one for itself and one for each name it links to.
+    shares several is found in the ranking for the list up to the last of them. Lists that begin
+    alike have those rankings in common.
     """
     singles = "transform(hubs, hub -> array(hub))"
     leading_parts = "transform(hubs, (hub, i) -> slice(hubs, 1, i + 1))"
-    wanted = f"explode(array_union({singles}, {leading_parts})) AS hubs"
-    readers = hub_lists.selectExpr("node", wanted)
+    wanted = f"explode(array_union({singles}, {leading_parts})) AS part"
+    readers = lists.selectExpr("hubs", "depth", wanted).toDF("list", "depth", "hubs")
     rankings = checkpoint(readers.selectExpr("hubs", "element_at(hubs, -1) AS friend").distinct())
 
     of_one = join_lookup(friends.frame, rankings.where("size(hubs) = 1"), "friend")
     entries = union_all([of_one.drop("friend"), _friends_of_several(rankings, friends)])
     ranked = number_rows(entries, ["hubs"], [F.desc("other_hubs"), "candidate"])
-
-    depths = aggregate(links, [F.col("src").alias("node")], depth=f"count(*) + {k + 1:d}")
-    places = each_position(readers.join(depths, "node"), "depth")
-    return join_lookup(places, ranked, ["hubs", "position"]).select(_PAIR)
+    heads = join_lookup(each_position(readers, "depth"), ranked, ["hubs", "position"])
+    return checkpoint(heads.selectExpr("list AS hubs", "candidate").distinct())
 
 
 def _friends_of_several(rankings: DataFrame, friends: Snapshot) -> DataFrame:

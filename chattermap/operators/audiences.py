@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
@@ -12,6 +12,8 @@ from chattermap.plans.joins import join_lookup, join_many_to_many
 from chattermap.plans.ordering import number_rows
 
 _PAIR = ["large", "large_size", "small", "small_size"]
+# Filters give way by this much, so that rounding never costs a pair.
+_ROUNDING = 1e-6
 
 
 def similar_audiences(edges: DataFrame, threshold: float = 0.5, min_size: int = 3) -> DataFrame:
@@ -19,8 +21,9 @@ def similar_audiences(edges: DataFrame, threshold: float = 0.5, min_size: int =
 
     An audience is the set of authors who link to a name; it must have ``min_size`` members. With
     each audience sorted from its rarest author to its most prolific, two similar ones must meet
-    among their first members (Xiao et al., 2008). Only names that do are compared, so an author
-    who mentions everybody pairs up nobody, and still no qualifying pair is missed.
+    among their first members (Xiao et al., 2008). Only names that do are compared, and no
+    qualifying pair is missed. A prolific author is among the first members only of an audience that
+    has few rarer ones: at the default threshold, no more than a third.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
@@ -50,31 +53,22 @@ def _sorted_audiences(edges: DataFrame, min_size: int) -> Snapshot:
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that meet often enough among their first members.
-
-    Looking a tenth further into each audience, and asking for as many more meetings, keeps two
-    large audiences from being compared because of a few chance members (Wang et al., 2012).
-    """
+    """Pairs that meet among their first members, and have enough left after their last meeting."""
 
     def first_members(role: str, least_shared: float) -> DataFrame:
-        size = F.col("size")
-        length = size - F.ceil(size * least_shared - 1e-9) + _meetings(size)
-        rows = members.where(F.col("position") <= length)
-        return rows.selectExpr("src", f"dst AS {role}", f"size AS {role}_size")
+        rest = F.col("size") - F.col("position")
+        rows = members.where(rest + 1 >= F.col("size") * least_shared - _ROUNDING)
+        return rows.select("src", "dst", "size", rest).toDF(
+            "src", role, f"{role}_size", f"{role}_rest"
+        )
 
     large = first_members("large", threshold)
     small = first_members("small", 2 * threshold / (1 + threshold))
-    least_overlap = F.floor(F.col("large_size") * threshold)
-    return (
+    meetings = (
         join_many_to_many(large, small, ["src"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") / F.col("large_size") >= threshold)
-        .groupBy(_PAIR)
-        .count()
-        .where(F.col("count") >= F.least(_meetings(F.col("small_size")), least_overlap))
-        .drop("count")
     )
-
-
-def _meetings(size: Column) -> Column:
-    return F.floor(size / 10) + 1
+    bounded = aggregate(meetings, _PAIR, most="count(*) + least(min(large_rest), min(small_rest))")
+    needed = F.expr("large_size + small_size") * (threshold / (1 + threshold))
+    return bounded.where(F.col("most") >= needed - _ROUNDING).drop("most")

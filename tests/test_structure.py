@@ -14,7 +14,7 @@ from chattermap.queries import structure
 from chattermap.queries.mentions import MENTION_EDGES_SQL
 from tests import brute_force
 from tests.examples import GRAPH, random_edges
-from tests.support import assert_rows, edge_frame, sql_rows
+from tests.support import assert_rows, edge_frame, measured_work, sql_rows
 
 
 @pytest.mark.parametrize(
@@ -85,6 +85,19 @@ def test_core_numbers_with_hubs_a_clique_and_a_tail_that_unravels_slowly(spark,
     assert_rows(found, brute_force.core_numbers(edges).items())
 
 
+def test_the_jobs_for_core_numbers_grow_far_slower_than_a_chain(spark):
+    def jobs_for(length: int) -> int:
+        chain = [f"c{i}" for i in range(length)]
+        edges = [*combinations("wxyz", 2), *pairwise(["w", *chain]), *pairwise("xabcdefgy")]
+        edges += [(name, f"leaf{name}") for name in chain[::3]]
+        with measured_work(spark) as work:
+            found = cores.core_numbers(edge_frame(spark, edges))
+        assert_rows(found, brute_force.core_numbers(edges).items())
+        return work.jobs
+
+    assert jobs_for(640) < 2 * jobs_for(40)
+
+
 def test_components_and_cores_of_realistic_posts(realistic, small_data):
     edges = sql_rows(small_data, MENTION_EDGES_SQL)
     assert_rows(
@@ -128,11 +141,11 @@ def test_communities_of_a_graph_that_three_hubs_dominate(spark, tiny_data):
     assert_good_communities(rows, edges, share=0.8)
 
 
-@pytest.mark.parametrize(("hub_friends", "shared_hubs"), [(100, 8), (6, 8), (0, 2)])
-def test_suggestions_are_exact_however_hubs_are_defined(spark, hub_friends, shared_hubs):
+@pytest.mark.parametrize("hub_friends", [100, 6, 0])
+def test_suggestions_are_exact_however_hubs_are_defined(spark, hub_friends):
     mutual = random_edges(60, 200, seed=5, hubs=3)
     edges = mutual + [(b, a) for a, b in mutual] + [("u9", f"u{i}") for i in range(55)]
-    found = contact_suggestions(edge_frame(spark, edges), 5, hub_friends, shared_hubs)
+    found = contact_suggestions(edge_frame(spark, edges), 5, hub_friends)
     assert_rows(found, brute_force.contact_suggestions(edges))
 
 
@@ -143,6 +156,16 @@ def test_suggestions_through_hubs_with_salted_joins(spark, large_scale):
     assert_rows(found, brute_force.contact_suggestions(edges, 3))
 
 
+def test_accounts_that_share_twelve_hubs_are_not_paired(spark):
+    # Pairing the friends of a single hub would take 400 million rows.
+    friendships = spark.range(12 * 20_000).selectExpr("'hub' || id % 12 a", "string(id DIV 12) b")
+    with measured_work(spark) as work:
+        found = contact_suggestions(friendships.selectExpr("stack(2, a, b, b, a) AS (src, dst)"))
+        counts = found.groupBy("shared_friends").count().collect()
+    assert_rows(counts, [(12, 5 * 20_000), (20_000, 5 * 12)])
+    assert work.rows_shuffled < 100 * 12 * 20_000
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 3), (0.05, 1), (0.8, 2)])
 def test_similar_audiences_miss_no_pair(spark, threshold, min_size):
     chance = random.Random(8)
@@ -160,3 +183,13 @@ def test_an_author_who_mentions_everybody_pairs_up_nobody(spark):
     targets = spark.range(50_000).selectExpr("string(id) AS dst", "id DIV 2 AS couple")
     fans = "explode(array('bot', 'own' || dst, 'shared' || couple)) AS src"
     assert audiences.similar_audiences(targets.selectExpr(fans, "dst")).count() == 25_000
+
+
+def test_six_authors_who_mention_everybody_pair_up_nobody(spark):
+    # Each of the six would pair 50,000 targets; every target also has four authors of its own.
+    edges = spark.range(10 * 50_000).selectExpr(
+        "IF(id % 10 < 6, 'shared' || id % 10, 'own' || id) AS src", "string(id DIV 10) AS dst"
+    )
+    with measured_work(spark) as work:
+        assert audiences.similar_audiences(edges).isEmpty()
+    assert work.rows_shuffled < 10 * 10 * 50_000

@@ -16,6 +16,7 @@ from chattermap.plans.ordering import top_per_group, top_rows
 # If neither end of a search has more edges to follow than this, they move together.
 _CHEAP_STEP = 64
 _PLACE = ["pair", "forward", "node", "distance"]
+_LEVEL = ["pair", "forward", "distance"]
 
 
 def approx_betweenness(edges: DataFrame, samples: int = 2000, seed: int = 0) -> DataFrame:
@@ -80,52 +81,63 @@ def _search_from_both_ends(graph: NumberedGraph, ends: Snapshot) -> DataFrame:
         scratch_tables(arcs.sparkSession) as store,
         Adjacency(checkpoint(arcs), also_on=["forward"]) as adjacency,
     ):
-        visited = history = store(_with_next_moves(ends.frame.withColumn("spent", F.lit(False))))
-        while visited.rows:
-            earlier = visited.frame.withColumn("spent", F.expr("spent OR moves"))
-            visited = store(_with_next_moves(union_all([earlier, _steps(adjacency, visited)])))
-            history = history.union(visited)
+        visited, sides = ends, store(_open_sides(ends.frame.withColumn("met", F.lit(False))))
+        steps, needed = [], []
+        while sides.rows:
+            # There are at most two sides per sampled pair.
+            turns = F.broadcast(sides.frame.where("moves").select(_LEVEL))
+            moving = snapshot(visited.frame.join(turns, _LEVEL, "left_semi")[[*_PLACE, "paths"]])
+            steps.append(store(_steps(adjacency, moving)).frame)
+            searching = F.broadcast(sides.frame.select("pair"))
+            level = store(_new_level(visited.frame.join(searching, "pair", "left_semi"), steps[-1]))
+            visited = visited.union(level.select(*ends.frame.columns))
+            needed += [moving.frame, level.frame.where("met")]
+            waiting = sides.frame.withColumn("onward", F.expr("IF(moves, 0, onward)"))
+            sides = store(_open_sides(union_all([waiting, level.frame])))
 
         # A search's last step is its largest, and matters only where it meets the other end.
-        steps = _steps(adjacency, snapshot(history.frame.where("moves")))
-        known = history.frame.selectExpr("pair", "node", "true AS is_known").distinct()
-        useful = join_lookup(steps, known, ["pair", "node"], "left").where("is_known OR together")
+        places = union_all(rows.select("pair", "node") for rows in needed).distinct()
+        useful = join_lookup(union_all(steps), places, ["pair", "node"], "left_semi")
         return checkpoint(useful.select(*_PLACE, "parent", "paths"))
 
 
-def _steps(adjacency: Adjacency, visited: Snapshot) -> DataFrame:
-    moving = visited.where("moves").select(*_PLACE, "paths", "together")
+def _steps(adjacency: Adjacency, moving: Snapshot) -> DataFrame:
     arrivals = adjacency.follow(moving).withColumnsRenamed({"src": "parent", "dst": "node"})
     return arrivals.withColumn("distance", F.expr("distance + 1"))
 
 
-def _with_next_moves(arrivals: DataFrame) -> DataFrame:
-    """The visited vertices of the pairs that have neither met nor run dry, and which of them move.
+def _new_level(visited: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The vertices that a step reaches first, and those at which the two ends have ``met``."""
+    places = aggregate(
+        union_all([visited, arrivals]),
+        ["pair", "node"],
+        met="min(forward) != max(forward)",
+        is_new="count(parent) = count(*)",
+        forward="max(forward)",
+        distance="min(distance)",
+        paths="sum(paths)",
+        onward="max(onward)",
+    )
+    return places.where("is_new OR met").drop("is_new")
 
-    ``spent`` tells whether a vertex's edges have been followed, and is null for a new arrival.
-    """
-    vertex = {
-        "forward": "max(forward)",
-        "distance": "min(distance)",
-        "paths": "coalesce(sum(IF(spent IS NULL, NULL, paths)), sum(paths))",
-        "onward": "max(onward)",
-        "spent": "coalesce(max(spent), false)",
-    }
-    work = aggregate(
-        aggregate(arrivals, ["pair", "node"], met="min(forward) != max(forward)", **vertex),
-        ["pair"],
-        has_met="bool_or(met)",
-        ahead="sum(IF(forward AND NOT spent, onward, 0))",
-        behind="sum(IF(forward OR spent, 0, onward))",
+
+def _open_sides(frontiers: DataFrame) -> DataFrame:
+    """Both sides of each search that has neither met nor run dry, and whether each ``moves``."""
+    sides = aggregate(
+        frontiers,
+        ["pair", "forward"],
+        distance="max(distance)",
+        onward="sum(onward)",
+        met="bool_or(met)",
     )
-    turns = work.where("NOT has_met AND ahead > 0 AND behind > 0").selectExpr(
-        "pair", "ahead <= behind AS turn", f"greatest(ahead, behind) <= {_CHEAP_STEP} AS together"
+    compared = sides.selectExpr(
+        "*",
+        "sum(onward) OVER (PARTITION BY pair) - onward AS opposite",
+        "bool_or(met OR onward = 0) OVER (PARTITION BY pair) AS finished",
     )
-    # There is at most one turn per sampled pair.
-    unfinished = arrivals.drop("together").join(F.broadcast(turns), "pair")
-    visited = aggregate(unfinished, ["pair", "node", "turn", "together"], **vertex)
-    moves = F.expr("NOT spent AND (together OR forward = turn)")
-    return visited.withColumn("moves", moves).drop("turn")
+    smaller = "onward < opposite OR (onward = opposite AND forward)"
+    moves = f"greatest(onward, opposite) <= {_CHEAP_STEP} OR {smaller} AS moves"
+    return compared.where("NOT finished").selectExpr(*sides.columns, moves)
 
 
 def _meetings(arrivals: DataFrame) -> DataFrame:

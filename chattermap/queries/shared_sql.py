@@ -94,3 +94,15 @@ def hops_from_start(name: str, edges: str) -> str:
     SELECT dst, hops + 1 FROM {name}_walks JOIN {edges} ON src = node
     WHERE hops < 5 AND dst IS NOT NULL),
 {name} AS (SELECT node, min(hops) AS distance FROM {name}_walks GROUP BY node)"""
+
+
+def components_of(arcs: str) -> str:
+    """Recursively, ``components(node, component, size)`` of edges that are given both ways."""
+    return f"""
+smallest(node, component) USING KEY (node) AS (
+    SELECT DISTINCT src, src FROM {arcs}
+    UNION ALL
+    SELECT dst, min(s.component) FROM smallest s JOIN {arcs} ON src = s.node
+    JOIN recurring.smallest known ON known.node = dst
+    WHERE s.component < known.component GROUP BY dst),
+components AS (SELECT *, count(*) OVER (PARTITION BY component) AS size FROM smallest)"""

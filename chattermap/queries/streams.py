@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermap.queries.shared_sql import ANNOUNCES, EDGES, FEED, TIMED, TIMED_MENTIONS
-from chattermap.queries.stores import folder_in
+from chattermap.queries.shared_sql import (
+    ANNOUNCES,
+    EDGES,
+    FEED,
+    TIMED,
+    TIMED_MENTIONS,
+    components_of,
+)
+from chattermap.queries.stores import database_in, folder_in
+from chattermap.sources import tables
 from chattermap.sources.datasets import read_dataset, read_posts, stream_dataset
-from chattermap.streaming.edges import Degrees, TriangleGrowth
+from chattermap.streaming.edges import Degrees, TriangleGrowth, WeakComponents
 from chattermap.streaming.mentions import AnsweredMentions, MentionEdges, TrendingTargets
 from chattermap.streaming.posts import KeywordAlerts, LikeCounts, LikesByDay, PostingBursts
 
@@ -156,3 +164,23 @@ SELECT batch_no,
     (SELECT count(*) FROM closed WHERE since IS NULL OR since <= batch_no) AS total_triangles
 FROM (SELECT DISTINCT batch_no FROM edge_batches)
 """
+
+
+def stream_weak_components(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """The connected components, kept current as batches of edges arrive and stored as a table."""
+    job = WeakComponents(spark, folder_in(spark, store, "components"))
+    job.start_from(read_dataset(spark, data_dir, "graph_edges"))
+    current = job.catch_up(stream_dataset(spark, data_dir, "edge_batches"))
+    return tables.replace_table(current, f"{database_in(spark, store)}.components")
+
+
+STREAM_WEAK_COMPONENTS_SQL = f"""
+WITH RECURSIVE arcs AS (
+    SELECT unnest([e.src, e.dst]) AS src, unnest([e.dst, e.src]) AS dst
+    FROM (FROM graph_edges UNION ALL BY NAME FROM edge_batches) e
+    WHERE e.src IS NOT NULL AND e.dst IS NOT NULL),
+{components_of("arcs")}
+FROM components
+"""

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
-from chattermap.operators.degrees import vertex_degrees
-from chattermap.operators.mentions import distinct_links, links
-from chattermap.operators.triangles import cycles, triangle_count
+from chattermap.operators.components import component_labels
+from chattermap.operators.degrees import vertex_degrees, vertices
+from chattermap.operators.mentions import both_ways, distinct_links, links, undirected_links
+from chattermap.operators.triangles import triangle_count
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
-from chattermap.plans.joins import join_lookup, unseen_rows
+from chattermap.plans.joins import join_both_ends, join_lookup, join_many_to_many, unseen_rows
 from chattermap.plans.ordering import running_total
 from chattermap.sources.datasets import EDGES_SCHEMA
 from chattermap.streaming.batch_table import BEFORE_FIRST_BATCH
 from chattermap.streaming.job import StreamJob
 
 _ENDS = ["src", "dst"]
+_DEGREES = "node string, in_degree long, out_degree long"
 
 
 class Degrees(StreamJob):
@@ -24,9 +26,8 @@ class Degrees(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = self.table("edges", EDGES_SCHEMA)
-        schema = "node string, in_degree long, out_degree long"
-        self._degrees = self.table("degrees", schema, ["node"])
+        self._edges = self.table("edges", EDGES_SCHEMA, bucket_by=_ENDS)
+        self._degrees = self.table("degrees", _DEGREES, ["node"])
 
     def start_from(self, edges: DataFrame) -> None:
         """Store the graph that the stream adds to, and its degrees, unless an earlier run has."""
@@ -37,7 +38,8 @@ class Degrees(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = snapshot(batch.distinct())
-        self._add_edges(batch_id, unseen_rows(arrived, self._edges.read(before=batch_id), _ENDS))
+        known = self._edges.read(before=batch_id, keys=arrived)
+        self._add_edges(batch_id, unseen_rows(arrived, known, _ENDS))
 
     def result(self) -> DataFrame:
         return self._degrees.read()
@@ -52,12 +54,16 @@ class TriangleGrowth(StreamJob):
 
     An edge belongs to the lowest delivery that holds it, and a triangle to the highest of its
     edges'. A late row can move an edge, and with it triangles, to an earlier delivery. The initial
-    graph has a null ``batch_no``. Only triangles around new or moved edges are looked at.
+    graph has a null ``batch_no``. Only the triangles of new or moved edges are looked at, each
+    edge's from the end with fewer neighbours, so an edge into a hub does not load the hub's.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._edges = self.table("edges", f"{EDGES_SCHEMA}, batch_no long", _ENDS)
+        arc = "node string, third string, forward boolean"
+        self._neighbours = self.table("neighbours", arc, bucket_by=["node", "forward"])
+        self._degrees = self.table("degrees", _DEGREES, ["node"])
         self._counts = self.table("counts", "batch_no long, new_triangles long", ["batch_no"])
 
     def start_from(self, edges: DataFrame) -> None:
@@ -66,7 +72,9 @@ class TriangleGrowth(StreamJob):
             return
         initial = "bigint(NULL) AS batch_no"
         self._edges.write(BEFORE_FIRST_BATCH, distinct_links(edges).selectExpr("*", initial))
-        count = triangle_count(self._edges.written_by(BEFORE_FIRST_BATCH)).toDF("new_triangles")
+        graph = self._edges.written_by(BEFORE_FIRST_BATCH).select(_ENDS)
+        self._index(BEFORE_FIRST_BATCH, graph)
+        count = triangle_count(graph, stored=True).toDF("new_triangles")
         self._counts.write(BEFORE_FIRST_BATCH, count.selectExpr("*", initial))
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -76,8 +84,9 @@ class TriangleGrowth(StreamJob):
         changed = self._new_or_moved(batch, batch_id)
         moves = batch.selectExpr("batch_no", "0L AS change")
         if changed.rows:
-            moves = moves.union(_triangle_moves(self._surroundings(changed, batch_id)))
-        self._edges.write(batch_id, changed.frame)
+            self._edges.write(batch_id, changed.frame)
+            self._index(batch_id, changed.frame.where("NOT existed").select(_ENDS))
+            moves = moves.union(self._triangle_moves(changed))
         self._counts.add(batch_id, aggregate(moves, ["batch_no"], new_triangles="sum(change)"))
 
     def result(self) -> DataFrame:
@@ -85,33 +94,101 @@ class TriangleGrowth(StreamJob):
         totals = running_total(self._counts.read(), [], order, rise, "total_triangles")
         return totals.dropna(subset="batch_no")
 
+    def _index(self, batch_id: int, new_edges: DataFrame) -> None:
+        self._neighbours.write(batch_id, both_ways(new_edges).toDF("node", "third", "forward"))
+        self._degrees.add(batch_id, vertex_degrees(new_edges).fillna(0))
+
     def _new_or_moved(self, rows: DataFrame, batch_id: int) -> Snapshot:
         arrived = snapshot(aggregate(links(rows), _ENDS, batch_no="min(batch_no)"))
-        stored = _unchanged(self._edges.read(before=batch_id, keys=arrived.select(*_ENDS)))
-        compared = arrived.frame.join(stored.drop("batch_no"), _ENDS, "left").fillna(False)
+        stored = self._edges.read(before=batch_id, keys=arrived.select(*_ENDS))
+        earlier = stored.selectExpr(*_ENDS, "batch_no AS old_batch_no", "true AS existed")
+        compared = arrived.frame.join(earlier, _ENDS, "left").fillna(False)
         return snapshot(compared.where("NOT existed OR batch_no < old_batch_no"))
 
-    def _surroundings(self, changed: Snapshot, batch_id: int) -> Snapshot:
-        """The changed edges, and the stored ones that can precede or follow one in a cycle."""
-        preceding = self._edges.read(before=batch_id, keys=changed.frame.selectExpr("src AS dst"))
-        following = self._edges.read(before=batch_id, keys=changed.frame.selectExpr("dst AS src"))
-        around = preceding.union(following).distinct().join(changed.join_side, _ENDS, "left_anti")
-        return snapshot(changed.frame.unionByName(_unchanged(around)))
-
-
-def _unchanged(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr("*", "batch_no AS old_batch_no", "true AS existed")
-
-
-def _triangle_moves(edges: Snapshot) -> DataFrame:
-    """For each triangle, +1 under its delivery and, if it is not new, -1 under its former one."""
-    triangles = checkpoint(cycles(edges.frame))
-    sides = triangles.selectExpr("*", "stack(3, a, b, b, c, c, a) AS (src, dst)")
-    dated = aggregate(
-        join_lookup(sides, edges, _ENDS),
-        triangles.columns,
-        now="max(batch_no)",
-        was="max(old_batch_no)",
-        existed="bool_and(existed)",
-    )
-    return dated.selectExpr("stack(2, now, 1L, was, -bigint(existed)) AS (batch_no, change)")
+    def _triangle_moves(self, changed: Snapshot) -> DataFrame:
+        """For each triangle, +1 under its delivery and, if it is not new, -1 under its former."""
+        rotations = "stack(3, cycle[0], cycle[1], cycle[1], cycle[2], cycle[2], cycle[0])"
+        sides = self._possible_cycles(changed.frame).selectExpr("*", f"{rotations} AS (src, dst)")
+        stored = self._edges.read(keys=sides.select(_ENDS))
+        dated = stored.join(changed.frame.drop("batch_no"), _ENDS, "left")
+        triangles = aggregate(
+            join_lookup(sides, dated, _ENDS),
+            ["cycle"],
+            sides="count(*)",
+            now="max(batch_no)",
+            was="max(IF(existed IS NULL, batch_no, old_batch_no))",
+            existed="bool_and(existed IS NOT false)",
+        )
+        moves = "stack(2, now, 1L, was, -bigint(existed)) AS (batch_no, change)"
+        return triangles.where("sides = 3").selectExpr(moves)
+
+    def _possible_cycles(self, edges: DataFrame) -> DataFrame:
+        """Each edge with the fewer of its target's successors and its source's predecessors."""
+        ends = join_both_ends(edges, snapshot(self._degrees.read(keys=vertices(edges))))
+        chosen = ends.selectExpr(*_ENDS, "dst_out_degree <= src_in_degree AS forward")
+        searches = checkpoint(chosen.withColumn("node", F.expr("IF(forward, dst, src)")))
+        neighbours = checkpoint(self._neighbours.read(keys=searches.select("node", "forward")))
+        paths = join_many_to_many(searches, neighbours, ["node", "forward"])
+        cycle = "least(array(src, dst, third), array(dst, third, src), array(third, src, dst))"
+        return checkpoint(paths.selectExpr(f"{cycle} AS cycle").distinct())
+
+
+class WeakComponents(StreamJob):
+    """From edges: each vertex's component, named after its smallest member, and its size.
+
+    A vertex is stored with a label, and a label with its component's name and size. Components
+    that a batch joins take the label of the largest, so only the smaller ones are rewritten, and
+    no vertex more often than the logarithm of their number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        membership = "node string, label string"
+        self._labels = self.table("labels", membership, ["node"])
+        self._members = self.table("members", membership, ["node", "label"], bucket_by=["label"])
+        self._groups = self.table("groups", "label string, component string, size long", ["label"])
+
+    def start_from(self, edges: DataFrame) -> None:
+        """Store the components of the graph that the stream adds to, unless an earlier run has."""
+        if not self._groups.has(BEFORE_FIRST_BATCH):
+            self.apply(self.select(edges), BEFORE_FIRST_BATCH)
+
+    def select(self, stream: DataFrame) -> DataFrame:
+        return stream.select(_ENDS).dropna()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        names = snapshot(vertices(batch))
+        known = names.frame.join(self._labels.read(before=batch_id, keys=names), "node", "left")
+        ends = snapshot(known.selectExpr("node", "nvl(label, node) label", "label IS NULL is_new"))
+        new = ends.frame.where("is_new").drop("is_new")
+        joined = self._joined_groups(batch, ends, batch_id)
+        merged = snapshot(
+            aggregate(
+                joined,
+                ["merger"],
+                label="max(struct(size, label)).label",
+                component="min(component)",
+                size="sum(size)",
+            )
+        )
+        heirs = join_lookup(joined, merged.select("merger", "label AS heir"), "merger")
+        absorbed = snapshot(heirs.where("label != heir").select("label", "heir"))
+
+        leaving = checkpoint(self._members.read(before=batch_id, keys=absorbed.select("label")))
+        moving = join_lookup(leaving.union(new), absorbed, "label", "left")
+        relabelled = checkpoint(moving.selectExpr("node", "coalesce(heir, label) AS label"))
+        self._labels.write(batch_id, relabelled)
+        self._members.write(batch_id, relabelled, deleted=leaving)
+        self._groups.write(batch_id, merged.frame, deleted=absorbed.frame)
+
+    def result(self) -> DataFrame:
+        return join_lookup(self._labels.read(), self._groups.read(), "label").drop("label")
+
+    def _joined_groups(self, batch: DataFrame, ends: Snapshot, batch_id: int) -> DataFrame:
+        """The components that a batch touches, a new vertex being one, with their ``merger``."""
+        stored = self._groups.read(before=batch_id, keys=ends.frame.select("label"))
+        groups = stored.union(ends.frame.where("is_new").selectExpr("label", "node", "1L"))
+        between = join_both_ends(batch, ends).select("src_label", "dst_label").toDF(*_ENDS)
+        mergers = component_labels(checkpoint(undirected_links(between))).toDF("label", "merger")
+        joined = groups.join(mergers, "label", "left")
+        return checkpoint(joined.withColumn("merger", F.coalesce("merger", "label")))

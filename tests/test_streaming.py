@@ -12,12 +12,20 @@ from pyspark.errors import StreamingQueryException
 from chattermap.plans.checkpoints import snapshot
 from chattermap.queries import streams
 from chattermap.sources.datasets import SCHEMAS, read_dataset, stream_dataset
-from chattermap.streaming.batch_table import BatchTable
-from chattermap.streaming.edges import Degrees, TriangleGrowth
+from chattermap.streaming.batch_table import BUCKET_ROWS_SETTING, BatchTable
+from chattermap.streaming.edges import Degrees, TriangleGrowth, WeakComponents
 from chattermap.streaming.mentions import AnsweredMentions, MentionEdges, TrendingTargets
 from chattermap.streaming.posts import KeywordAlerts, LikeCounts, LikesByDay, PostingBursts
 from tests.examples import at, awkward_datasets, moment
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, stop
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    measured_work,
+    settings,
+    stop,
+)
 
 # Each job with the dataset that it streams, the one it starts from, and the SQL for its result.
 JOBS = {
@@ -30,6 +38,7 @@ JOBS = {
     AnsweredMentions: ("posts", None, streams.STREAM_ANSWERED_MENTIONS_SQL),
     Degrees: ("edge_batches", "graph_edges", streams.STREAM_DEGREES_SQL),
     TriangleGrowth: ("edge_batches", "graph_edges", streams.STREAM_TRIANGLE_GROWTH_SQL),
+    WeakComponents: ("edge_batches", "graph_edges", streams.STREAM_WEAK_COMPONENTS_SQL),
 }
 
 
@@ -145,6 +154,46 @@ def test_a_batch_table_keeps_history_through_merges_and_ignores_unfinished_write
 
     table.write(4, frame(spark, [("repeated", 0)], schema))
     table.write(5, frame(spark, [("unfinished", 0)], schema))
-    max(tmp_path.glob("changes_*/_SUCCESS")).unlink()
+    max(tmp_path.glob("batches_*/_SUCCESS")).unlink()
     assert_rows(table.read(), state.items())
     assert_rows(table.read(keys=snapshot(frame(spark, [(None,)], "key string"))), [(None, None)])
+
+
+def test_an_append_only_table_keeps_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", bucket_by=["id"], merge_every=3)
+    with settings(spark, {BUCKET_ROWS_SETTING: "20"}):
+        for batch_id in range(24):
+            table.write(batch_id, spark.range(10 * batch_id, 10 * batch_id + 10))
+            assert len(list(tmp_path.iterdir())) <= 9
+    assert_rows(table.read(), [(i,) for i in range(240)])
+    assert_rows(table.read(keys=frame(spark, [(7,), (239,), (240,)], "id int")), [(7,), (239,)])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "columns"),
+    [
+        (Degrees, "string(id) src; string(id + 1) dst"),
+        (LikeCounts, "id post_id; id like_num; localtimestamp() observed_at; id update_id"),
+        (PostingBursts, "string(id) author; id AS second"),
+        (TrendingTargets, "1L slide; string(id) dst"),
+        (AnsweredMentions, "id; string(id) src; string(id ^ 1) dst; id AS second"),
+    ],
+)
+def test_a_batch_of_one_row_reads_a_small_part_of_the_tables(spark, tmp_path, job_class, columns):
+    job, stored = job_class(spark, str(tmp_path)), 30_001
+    with settings(spark, {BUCKET_ROWS_SETTING: "1000"}):
+        job.apply(spark.range(stored).selectExpr(*columns.split(";")), 0)
+        with measured_work(spark) as work:
+            job.apply(spark.range(stored, stored + 1).selectExpr(*columns.split(";")), 1)
+    assert 0 < work.rows_read < stored / 8
+
+
+def test_an_edge_into_a_hub_does_not_load_the_neighbours_of_the_hub(spark, tmp_path):
+    job, spokes = TriangleGrowth(spark, str(tmp_path)), 100_000
+    star = spark.range(spokes).selectExpr("'hub' AS src", "string(id) AS dst")
+    with settings(spark, {BUCKET_ROWS_SETTING: "2000"}):
+        job.start_from(star.union(frame(spark, [("7", "fan")], "src string, dst string")))
+        with measured_work(spark) as work:
+            job.apply(frame(spark, [(1, "fan", "hub")], SCHEMAS["edge_batches"]), 0)
+    assert_rows(job.result(), [(1, 1, 1)])
+    assert work.rows_read < spokes / 4

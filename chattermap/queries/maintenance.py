@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermap.jobs import dated_folders, edge_tables, post_tables
+from chattermap.jobs import dated_folders, edge_tables, erasure, post_tables
+from chattermap.operators.mentions import mention_edges
 from chattermap.queries.shared_sql import EDGES, FEED, TARGET
 from chattermap.queries.stores import database_in, folder_in
 from chattermap.sources import tables
@@ -157,3 +159,30 @@ SELECT dst AS node, count(src) FILTER (is_old) AS old_in_degree, count(src) AS n
 FROM (SELECT *, true AS is_old FROM edges UNION ALL SELECT *, false FROM added)
 GROUP BY dst HAVING new_in_degree > old_in_degree
 """
+
+
+def erase_accounts(
+    spark: SparkSession, data_dir: str, cohort: str = "watchlist", store: str | None = None
+) -> DataFrame:
+    """Erase a list of accounts from stored posts, like readings and edges; return the posts."""
+    database = database_in(spark, store)
+    stored = [f"{database}.erased_{name}" for name in ("posts", "readings", "edges")]
+    posts = tables.save_unless_stored(read_posts(spark, data_dir), stored[0])
+    tables.save_unless_stored(read_dataset(spark, data_dir, "like_updates"), stored[1])
+    tables.save_unless_stored(mention_edges(posts), stored[2])
+    listed = read_dataset(spark, data_dir, "cohort_members").where(F.col("cohort") == cohort)
+    return erasure.erase_accounts(listed, *stored)
+
+
+_PLAIN = f"rtrim(translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '.+-')"
+ERASE_ACCOUNTS_SQL = f"""
+WITH erased AS (
+    SELECT coalesce(list(DISTINCT '@' || plain), []) AS names FROM (
+        SELECT {_PLAIN.format("twitter_username")} AS plain FROM cohort_members
+        WHERE cohort = 'watchlist' AND plain <> ''))
+SELECT id, twitter_username, create_time, like_num,
+    array_to_string(list_transform(regexp_extract_all(text, '@[a-zA-Z0-9_.+-]*|[^@]+|^$'),
+        lambda piece: IF({_PLAIN.format("piece")} IN names, '[removed]', piece)), '') AS text
+FROM posts, erased
+WHERE twitter_username IS NULL OR '@' || {_PLAIN.format("twitter_username")} NOT IN names
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.jobs.edge_tables import store_mention_edges
-from chattermap.operators import degrees, mentions, timeline
+from chattermap.operators import cascades, degrees, mentions, timeline
 from chattermap.queries.inputs import edges_of_posts
 from chattermap.queries.shared_sql import EDGES, LINKS, TARGET, TIMED_MENTIONS
 from chattermap.queries.stores import database_in
@@ -207,3 +207,25 @@ SELECT post_date,
     (SELECT count(*) FROM node_dates WHERE since <= post_date) AS total_nodes
 FROM (SELECT DISTINCT since AS post_date FROM link_dates)
 """
+
+
+def mention_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cascades in which mentioned accounts go on to mention others, and who started each."""
+    return cascades.mention_cascades(read_posts(spark, data_dir))
+
+
+MENTION_CASCADES_SQL = f"""
+WITH RECURSIVE {TIMED_MENTIONS},
+kept AS (SELECT DISTINCT ON (id) * FROM mentions WHERE id IS NOT NULL ORDER BY posted, src, dst),
+parents AS (
+    SELECT c.id, first(p.id ORDER BY p.posted DESC, p.id DESC) AS parent
+    FROM kept c JOIN kept p ON p.dst = c.src
+    WHERE date_diff('second', p.posted, c.posted) BETWEEN 1 AND 86400 GROUP BY c.id),
+members(id, root_id, steps) AS (
+    SELECT id, id, 0::BIGINT FROM kept ANTI JOIN parents USING (id)
+    UNION ALL SELECT p.id, root_id, steps + 1 FROM members m JOIN parents p ON parent = m.id)
+SELECT root_id, arg_min(src, steps) AS root_author, count(*) AS n_posts,
+    count(DISTINCT src) AS n_authors, max(steps) AS depth,
+    date_diff('second', min(posted), max(posted)) AS duration_seconds
+FROM members JOIN kept USING (id) GROUP BY root_id HAVING n_posts > 1
+"""

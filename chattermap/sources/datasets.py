@@ -24,6 +24,7 @@ SCHEMAS = {
     "cohort_members": "twitter_username string, cohort string",
     "search_rules": "rule_id bigint, terms array<string>",
     "bfs_requests": "request_id bigint, start_node string, n_iter bigint",
+    "reported_posts": POSTS_SCHEMA,
 }
 _BATCH_BYTES_PER_CORE = 2**29
 

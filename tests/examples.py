@@ -110,7 +110,7 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     requests = [("A", 5), ("A", 1), ("A", 5), ("o'b", 2), ("nobody", 3), ("bot", 0), (None, 2)]
     requests += [("bob", None), ("bob", -1)]
-    lists = ["verified", "Verified", "gamers", "", None]
+    lists = ["verified", "Verified", "watchlist", "", None]
     return {
         "posts": with_repeats([post() for _ in range(260)]),
         "post_feed": [(i, moment(pick(offsets)), line()) for i in range(120)],
@@ -123,4 +123,8 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         + [("nobody", "dormant")],
         "search_rules": list(enumerate(rules)),
         "bfs_requests": [(i, *request) for i, request in enumerate(requests)],
+        "reported_posts": [
+            (None, pick(names), at(pick([0, 299, 300, 301, 600, 901])), 0, pick("abcdefgh"))
+            for _ in range(110)
+        ],
     }

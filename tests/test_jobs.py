@@ -7,15 +7,25 @@ from datetime import date
 import pytest
 
 from chattermap import cli
-from chattermap.jobs import dated_folders, edge_tables, post_tables, report
+from chattermap.jobs import dated_folders, edge_tables, erasure, post_tables, report
 from chattermap.operators import mentions
+from chattermap.queries import maintenance
 from chattermap.queries.posts import BEST_DAY_SQL
 from chattermap.queries.stores import database_in
 from chattermap.sources import tables
 from chattermap.sources.datasets import SCHEMAS
 from chattermap.sources.feed import parse_feed
 from tests.examples import POSTS, at, moment, payload
-from tests.support import Stop, assert_matches_sql, assert_rows, edge_frame, frame, post_frame, stop
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    edge_frame,
+    frame,
+    post_frame,
+    stop,
+    write_datasets,
+)
 
 
 def feed_of(spark, payloads):
@@ -83,6 +93,40 @@ def test_feed_fields_are_decoded_and_otherwise_untouched(spark):
     assert_rows(parsed, [("ok", 5, "12", "[true]", None, " a\né😀")])
 
 
+def test_other_values_in_string_fields_are_stored_as_written(spark, tmp_path):
+    values = ["1.50", "1709647629.250", "12345678901234567890.123", "1e400", '{"a": [1, 2]}']
+    values += ["-0", "false", "[ ]", '{"text":\n\t"\\u00e9 \\" \\\\ ]}", "t": [true, null]}']
+    line = '{{"via":{{"text":1.0}}, "t\\u0065xt" : {0} ,"twitter_username":{0},"id":{1}}}'
+    feed = [(i, moment(0), line.format(value, i)) for i, value in enumerate(values)]
+    data_dir = write_datasets(tmp_path, post_feed=feed)
+    for query in (maintenance.load_post_feed, maintenance.upsert_posts):
+        stored = query(spark, data_dir).select("id", "text", "twitter_username", "create_time")
+        assert_rows(stored, [(i, value, value, None) for i, value in enumerate(values)])
+
+
+@pytest.mark.parametrize("tables_done", [1, 2])
+def test_a_stopped_erasure_is_finished_in_all_tables(spark, database, monkeypatch, tables_done):
+    names = [f"{database}.{name}" for name in ("posts", "readings", "edges")]
+    written = [("Bob-", "@ann"), ("bob ", "@BOB. @bobby bob @@bob x@bob"), (None, None), ("", "@.")]
+    posts = post_frame(spark, [(i, author, None, 0, t) for i, (author, t) in enumerate(written)])
+    readings = [(i, i, 5, moment(0)) for i in (0, 0, 1, 9)]
+    stored = (posts, frame(spark, readings, SCHEMAS["like_updates"]), mentions.mention_edges(posts))
+    for rows, name in zip(stored, names):
+        tables.save_table(rows, name)
+    accounts = frame(spark, [("boB.",), (".",), (None,)], "twitter_username string")
+
+    replacements = iter([tables.replace_table] * tables_done + [stop])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(tables, "replace_table", lambda *both: next(replacements)(*both))
+        erasure.erase_accounts(accounts, *names)
+    for _ in range(2):
+        remaining = erasure.erase_accounts(accounts, *names).select("id", "text")
+        blanked = "[removed] @bobby bob @[removed] x[removed]"
+        assert_rows(remaining, [(1, blanked), (2, None), (3, "@.")])
+        assert_rows(spark.table(names[1]), readings[2:])
+        assert_rows(spark.table(names[2]), [("bob ", "bobby"), ("", ".")])
+
+
 def test_loading_overlapping_feeds_duplicates_nothing(spark, tmp_path):
     folders = str(tmp_path / "posts"), str(tmp_path / "quarantine")
     feed = feed_of(spark, [payload(1), "junk", payload(1), payload("x"), payload(2)])

@@ -17,9 +17,12 @@ DOCUMENTATION = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 REPEATABLE_ON_ONE_STORE = (
     "append_missing_edges",
+    "bfs_after_append",
     "bfs_distances",
+    "bfs_restart",
     "daily_author_summary",
     "deduplicate_posts",
+    "erase_accounts",
     "load_post_feed",
     "pagerank_top",
     "save_query_result",

@@ -67,8 +67,8 @@ def fit_mixture(history: DataFrame) -> Mixture:
     is_new = F.coalesce(F.col("since") > F.lit(cutoff), F.lit(False))
     earlier, new_links = history.where(~is_new), history.where(is_new).select(_PAIR)
     shares = _contact_shares(earlier)
-    evidence = _strongest([new_links, shares.join(new_links, _PAIR), _introduced(new_links, shares)])
-    examples = _with_fame(evidence, _accounts(earlier.where("is_link")))
+    ways = [new_links, shares.join(new_links, _PAIR), _introduced(new_links, shares)]
+    examples = _with_fame(_strongest(ways), _accounts(earlier.where("is_link")))
 
     steps = _GRID_STEPS
     grid = [f"({a}, {b}, {steps - a - b})" for a in range(1, steps) for b in range(1, steps - a)]
@@ -129,7 +129,7 @@ def _most_famous(known: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
 
 
 def _contact_shares(history: DataFrame) -> DataFrame:
-    """Each tie with its share ``contact`` of its source's mentions, and that source's ``n_ties``."""
+    """Each tie with its share ``contact`` of its source's mentions, and the source's ``n_ties``."""
     ties = checkpoint(aggregate(both_ways(history), _PAIR, posts="sum(posts)"))
     totals = aggregate(ties, ["src"], total="sum(posts)", n_ties="count(*)")
     shares = join_lookup(ties, totals, "src")

@@ -79,7 +79,8 @@ def test_all_of_more_than_a_thousand_hot_keys_are_spread_out(spark, either_scale
     spread = hot.split(rows)
     parts = spread.groupBy("key").agg(F.count_distinct(SALT).alias("parts"))
     assert parts.where("parts > 4").count() == 1500
-    assert spread.join(hot.replicate(spark.range(2000).toDF("key")), hot.join_keys).count() == 60_000
+    keys = hot.replicate(spark.range(2000).toDF("key"))
+    assert spread.join(keys, hot.join_keys).count() == 60_000
 
 
 def test_broadcasting_depends_on_measured_bytes(spark):

@@ -32,7 +32,8 @@ def test_live_channel_stats(run):
     posts = [post("a", "going live www.twitch.tv/Chan", likes=4)] * 2
     posts += [post(None, "www.twitch.com/chan www.twitch.tv/x going live", likes=1)]
     posts += [post("A", "going live www.twitch.tv/chan", likes=None)]
-    posts += [post(None, "going live www.twitch", likes=None), post("b", "Going live www.twitch.tv/y")]
+    posts += [post(None, "going live www.twitch", likes=None)]
+    posts += [post("b", "Going live www.twitch.tv/y")]
     assert_rows(run("live_channel_stats", posts=posts), [("chan", 4, 2, 3.0), (None, 1, 0, None)])
 
 
@@ -60,7 +61,8 @@ def test_weekly_top_mentioned(run):
 
 def test_graph_growth(run):
     posts = [post("a", "@b", 2 * DAY), post("a", "@b", DAY - 1), post("b", "@a", DAY)]
-    posts += [post("c", "@a", 3 * DAY), post("c", "@d", 3 * DAY), post("c", "@c"), post("e", "@f", None)]
+    posts += [post("c", "@a", 3 * DAY), post("c", "@d", 3 * DAY)]
+    posts += [post("c", "@c"), post("e", "@f", None)]
     days = [(10, 1, 2, 1, 2), (11, 1, 0, 2, 2), (13, 2, 2, 4, 4)]
     assert_rows(run("graph_growth", posts=posts), [(date(2024, 3, d), *rest) for d, *rest in days])
 
@@ -70,7 +72,8 @@ def test_weekly_cohort_mention_rate(run):
     posts = [post("p", "@p", likes=10), post("u", "@p"), post("u", "@u"), post("u", "@")]
     # Alone in the next week, u is exactly average and thus popular.
     posts += [post("u", "@u", DAY), post("u", "@x", None)]
-    assert_rows(run("weekly_cohort_mention_rate", posts=posts), [(WEEKS[0], 1 / 3), (WEEKS[1], None)])
+    rates = run("weekly_cohort_mention_rate", posts=posts)
+    assert_rows(rates, [(WEEKS[0], 1 / 3), (WEEKS[1], None)])
 
 
 def test_influence_profile(run):
@@ -108,7 +111,8 @@ def test_rank_main_sources(run):
 
 def test_bfs_many_starts(run):
     edges = [("o'b", "a"), "ab", "ab", "aa", "bc", "ac", "cd", ("a", None), (None, "e")]
-    asked = [("o'b", 2), ("c", 9), ("c", 9), ("a", 0), ("nobody", 3), (None, 1), ("a", None), ("a", -1)]
+    asked = [("o'b", 2), ("c", 9), ("c", 9), ("a", 0), ("nobody", 3)]
+    asked += [(None, 1), ("a", None), ("a", -1)]
     expected = [(0, "o'b", 0), (0, "a", 1), (0, "b", 2), (0, "c", 2), (3, "a", 0), (4, "nobody", 0)]
     expected += [(request, *row) for request in (1, 2) for row in (("c", 0), ("d", 1))]
     requests = [(i, *request) for i, request in enumerate(asked)]

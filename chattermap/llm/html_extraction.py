@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
 
 def main_text(html: str, host_wrapper: wrappers.Term | None = None) -> str:
-    """Align a page with its host's wrapper, and join the blocks that land in the article's slots."""
+    """Align a page with its host's wrapper, and join the blocks in the article's slots."""
     own, texts = wrappers.page_wrapper(tokenize(html))
     aligned = wrappers.generalise(host_wrapper, own) if host_wrapper else own
     return "\n".join(texts[block] for block in article_blocks(aligned))

@@ -82,7 +82,8 @@ def fit_text_model(
     base_log_odds = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
     if len(set(good)) < 2:
         return TextModel((), base_log_odds, base_log_odds)
-    return TextModel(*_logistic_fit(np.array([row.features for row in sample]), good), base_log_odds)
+    weights, intercept = _logistic_fit(np.array([row.features for row in sample]), good)
+    return TextModel(weights, intercept, base_log_odds)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

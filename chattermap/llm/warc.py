@@ -25,7 +25,9 @@ from chattermap.plans.joins import join_lookup
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 2**30
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 _MANIFEST = pa.schema({"file": pa.string(), "n_records": pa.int64()})
@@ -202,11 +204,12 @@ def _describe(record: warc_format.Record) -> dict:
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:
-    if name not in headers:
+    value = headers.get(name)
+    if value is None:
         return None
-    if not re.fullmatch("-?[0-9]{1,19}", headers[name]) or not -(2**63) <= int(headers[name]) < 2**63:
+    if not re.fullmatch("-?[0-9]{1,19}", value) or not -(2**63) <= int(value) < 2**63:
         raise WarcError(f"the header {name} is no number")
-    return int(headers[name])
+    return int(value)
 
 
 def _row_bytes(row: dict) -> int:

@@ -58,7 +58,8 @@ ODD_DOCUMENTS = [
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES if name not in rows.columns})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns({name: F.lit(name) for name in extra})
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -73,7 +73,8 @@ def test_disguised_and_partial_copies_are_found_and_short_overlaps_are_not(spark
         item[:45],
         item[45:90],
     ]
-    found = decontamination.benchmark_matches(documents(spark, texts), frame(spark, [(8, item)], ITEMS))
+    benchmark = frame(spark, [(8, item)], ITEMS)
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark)
     rows = {row.doc_id: row for row in found.collect()}
     assert rows.keys() == {0, 1, 2, 3}
     assert tuple(rows[0]) == (0, 8, 2, 2 + len(item), 0) and rows[2].edits > 0
@@ -98,8 +99,8 @@ def test_empty_tables(spark):
 
 
 def test_realistic_documents(spark, small_data):
-    items = [(i, folded(text)) for i, text in table_rows(small_data, "benchmark", "item_id", "text")]
-    texts = [(d, folded(text)) for d, text in table_rows(small_data, "documents", "doc_id", "text")]
+    items = [(i, folded(t)) for i, t in table_rows(small_data, "benchmark", "item_id", "text")]
+    texts = [(d, folded(t)) for d, t in table_rows(small_data, "documents", "doc_id", "text")]
     contained = [(d, i) for d, text in texts for i, item in items if item in text]
     assert contained
     assert_rows(queries.benchmark_leaks(spark, small_data).select("doc_id", "item_id"), contained)

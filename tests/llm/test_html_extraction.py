@@ -36,7 +36,8 @@ TEMPLATES = {
 def page_of(template: str, seed: int) -> tuple[str, str]:
     """A page and its main text."""
     title, lines = prose(seed, 5), prose(seed + 100, 30 * (1 + seed % 4)).split("\n")
-    comments = (f"<div class=k><b>reader{i}</b><p>{prose(seed - i, 25)}</div>" for i in range(seed % 4))
+    remarks = [prose(seed - i, 25) for i in range(seed % 4)]
+    comments = [f"<div class=k><b>reader{i}</b><p>{text}</div>" for i, text in enumerate(remarks)]
     page = template.format(
         title=title,
         body="".join(f"<p>{line}</p>" for line in lines),

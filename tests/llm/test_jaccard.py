@@ -37,7 +37,7 @@ def all_groups(texts: list[str], width: int = 5, threshold: str = "0.8") -> list
     for i, j, _ in all_links(texts, width, threshold):
         low, high = sorted((group[i], group[j]))
         group = [low if member == high else member for member in group]
-    return [(i, len(shingles(t, width)), g, group.count(g)) for i, (t, g) in enumerate(zip(texts, group))]
+    return [(i, len(shingles(texts[i], width)), g, group.count(g)) for i, g in enumerate(group)]
 
 
 def drifting_copies(seed: int) -> list[str]:

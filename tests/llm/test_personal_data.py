@@ -75,7 +75,8 @@ def test_very_long_runs_and_very_many_spans(spark):
     n = 200_000
     texts = ["1" * n, "1 " * n, "a" * n + "@", "a@b" + ".c" * n, "+1" + "(" * n, "A1" * n]
     *runs, many = spans_of(spark, [*texts, "é 1.2.3.4, " * 20_000])
-    assert [[span[:3] for span in s] for s in runs] == [[], [], [], [("email", 0, 3 + 2 * n)], [], []]
+    expected = [[], [], [], [("email", 0, 3 + 2 * n)], [], []]
+    assert [[span[:3] for span in spans] for spans in runs] == expected
     assert [span.start for span in many] == list(range(2, 11 * 20_000, 11))
 
 

@@ -90,6 +90,6 @@ def test_realistic_documents_agree_with_labels_that_the_model_never_sees(spark,
     assert_rows(result.select(BASE), [base_counts(*row) for row in texts])
 
     kept = dict(result.where("NOT base_failed").select("doc_id", "kept").collect())
-    labels = [row for row in table_rows(small_data, "labels", "doc_id", "quality") if row[0] in kept]
+    labels = [r for r in table_rows(small_data, "labels", "doc_id", "quality") if r[0] in kept]
     assert share([kept[doc_id] for doc_id, good in labels if good]) >= 0.99
     assert share([not kept[doc_id] for doc_id, good in labels if not good]) >= 0.9

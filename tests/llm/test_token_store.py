@@ -63,7 +63,8 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, tmp_path, name):
     pieces = [*"  \n\t\x0b\x1c\x85 ́eΣİ1'.😀", "'s", "ab", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 20))) for _ in range(500)]
     write_tokens(documents(spark, texts), str(tmp_path), vocabulary_file(name), END)
-    assert_rows(read_tokens(spark, str(tmp_path)).drop("start"), enumerate(library_ids(texts, name)))
+    stored = read_tokens(spark, str(tmp_path))
+    assert_rows(stored.drop("start"), enumerate(library_ids(texts, name)))
 
 
 def test_many_shards_keep_the_order_and_allow_random_access(spark, tmp_path, either_scale):

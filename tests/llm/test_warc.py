@@ -1,4 +1,4 @@
-"""Archives written and read back. The pages are made up, and some archives are damaged on purpose."""
+"""Archives written and read back. Pages are made up, and some archives are damaged on purpose."""
 
 from __future__ import annotations
 
@@ -16,7 +16,11 @@ from chattermap.llm.warc_format import FrameReader, WarcError
 from tests.llm.examples import LONG_TEXT, PAGES, prose, table_rows, with_clashes
 from tests.support import assert_rows, frame
 
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01T00:00:00Z"}
+HEADERS = {
+    "WARC-Type": "resource",
+    "WARC-Record-ID": "<urn:x>",
+    "WARC-Date": "2024-01-01T00:00:00Z",
+}
 RECORDS = [warc_format.format_record(HEADERS, prose(i).encode()) for i in range(200)]
 
 
@@ -95,8 +99,8 @@ def test_odd_pages_and_their_revisits(spark, tmp_path, either_scale):
         (3, "http://b.example/", LONG_TEXT): None,
     }
     rows = [*refers_to, *list(refers_to)[:2]]
-    folder = str(tmp_path / "new archives")
-    manifest = warc.write_archives(with_clashes(frame(spark, rows, PAGES)), folder, archive_bytes=900)
+    pages, folder = with_clashes(frame(spark, rows, PAGES)), str(tmp_path / "new archives")
+    manifest = warc.write_archives(pages, folder, archive_bytes=900)
     records = warc.read_archives(spark, folder)
     assert manifest.count() > 1
     assert_rows(warc.read_listed(manifest), records.collect())

@@ -1,4 +1,4 @@
-"""How much each author behaves like a bot. There are no labels, so the weights are set by hand."""
+"""How much each author behaves like a bot. The weights are set by hand and need no labels."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.text import LIVE_PHRASES, contains_all
+from chattermap.models.labels import agreed_labels, f1_score
 from chattermap.plans.checkpoints import snapshot
 from chattermap.sources import folders
 
@@ -26,12 +27,7 @@ def post_texts(posts: DataFrame) -> DataFrame:
 
 def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts whose labels agree, with that ``label`` and whether it is ``held_out``."""
-    agreed = (
-        labels.groupBy(F.col("post_id").alias("id"))
-        .agg(F.min("is_live").alias("label"), F.max("is_live").alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
+    agreed = agreed_labels(labels, F.col("post_id").alias("id"), "is_live")
     return texts.join(agreed, "id").withColumn("held_out", F.col("id") % HOLD_OUT_DIVISOR == 0)
 
 
@@ -58,8 +54,8 @@ def train_live_classifier(texts: DataFrame, labels: DataFrame, folder: str) -> D
     judged = classify_texts(labelled.frame.where("held_out"), folder)
     evaluation = judged.agg(
         F.count("*").alias("held_out"),
-        _f1(F.col("is_live")).alias("model_f1"),
-        _f1(contains_all("text", LIVE_PHRASES)).alias("search_f1"),
+        f1_score(F.col("is_live")).alias("model_f1"),
+        f1_score(contains_all("text", LIVE_PHRASES)).alias("search_f1"),
     )
     evaluation.write.parquet(f"{folder}/evaluation")
     return texts.sparkSession.read.schema(evaluation.schema).parquet(f"{folder}/evaluation")
@@ -81,9 +77,3 @@ def _with_terms(texts: DataFrame) -> DataFrame:
     pairing = NGram(n=2, inputCol="words", outputCol="pairs")
     paired = pairing.transform(texts.withColumn("words", words))
     return paired.withColumn("terms", F.array_union("words", "pairs"))
-
-
-def _f1(predicted: Column) -> Column:
-    actual = F.col("label")
-    found = F.count_if(predicted & actual)
-    return F.try_divide(2 * found, F.count_if(predicted) + F.count_if(actual))

@@ -6,7 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermap.models import automation, embeddings, likes, live_posts, next_mentions, segments
+from chattermap.models import (
+    automation,
+    bots,
+    embeddings,
+    likes,
+    live_posts,
+    next_mentions,
+    segments,
+)
 from chattermap.operators.mentions import mention_edges
 from chattermap.operators.merging import unarchived
 from chattermap.operators.pagerank import pagerank_top
@@ -90,6 +98,17 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation.automation_scores(read_posts(spark, data_dir))
 
 
+def classify_bots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The chance that each archived or reported author is a bot, learned from labelled accounts."""
+    posts = read_posts(spark, data_dir).unionByName(read_dataset(spark, data_dir, "reported_posts"))
+    accounts, labels = bots.account_features(posts), read_dataset(spark, data_dir, "account_labels")
+    folder = new_folder(folder_in(spark, store, "models"), "bots")
+    evaluation = bots.train_bot_classifier(accounts, labels, folder)
+    logger.info("bot classifier stored in %s: %s", folder, evaluation.first().asDict())
+    judged = bots.classify_accounts(accounts, folder)
+    return judged.select("twitter_username", "probability", "is_bot")
+
+
 def pagerank_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 leading accounts by undamped PageRank once likely bots are taken out of the graph."""
     scores = automated_account_scores(spark, data_dir)

@@ -25,6 +25,7 @@ SCHEMAS = {
     "search_rules": "rule_id bigint, terms array<string>",
     "bfs_requests": "request_id bigint, start_node string, n_iter bigint",
     "reported_posts": POSTS_SCHEMA,
+    "account_labels": "twitter_username string, is_bot boolean",
 }
 _BATCH_BYTES_PER_CORE = 2**29
 

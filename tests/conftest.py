@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Tests that measure work look up the metrics of finished stages.
-            "spark.ui.retainedStages": "100000",
+            "spark.ui.retainedStages": "5000",
             "spark.ui.retainedTasks": "1",
             # The jobs are too short to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": (

@@ -127,4 +127,5 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
             (None, pick(names), at(pick([0, 299, 300, 301, 600, 901])), 0, pick("abcdefgh"))
             for _ in range(110)
         ],
+        "account_labels": [(pick(names), pick([True, False, None])) for _ in range(20)],
     }

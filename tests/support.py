@@ -85,7 +85,9 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     yield work
     context.listenerBus().waitUntilEmpty()
     work.jobs = scheduler.numTotalJobs() - first_job
-    for stage_id in range(first_stage, scheduler.nextStageId()):
+    # Stages that were skipped are the first that Spark forgets.
+    remembered = spark.sparkContext.statusTracker().getStageInfo
+    for stage_id in filter(remembered, range(first_stage, scheduler.nextStageId())):
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()

@@ -9,11 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chattermap.models import automation, embeddings, likes, live_posts, next_mentions, segments
+from chattermap.models import (
+    automation,
+    bots,
+    embeddings,
+    likes,
+    live_posts,
+    next_mentions,
+    segments,
+)
 from chattermap.queries import learning
 from chattermap.queries.mentions import MENTION_EDGES_SQL
 from chattermap.queries.shared_sql import ANNOUNCES, FEED, LINKS, TARGET
-from chattermap.sources.datasets import SCHEMAS
+from chattermap.sources.datasets import SCHEMAS, read_dataset, read_posts
 from tests import brute_force
 from tests.examples import POSTS, at
 from tests.support import assert_rows, edge_frame, frame, post_frame, sql_rows, stop
@@ -239,6 +247,20 @@ def test_the_reply_bot_leads_the_scores_of_realistic_posts(realistic, small_data
     assert 1 >= rows[0].bot_score > 0.9 and 0.5 > rows[1].bot_score and rows[-1].bot_score >= 0
 
 
+def test_bots_are_recognised_among_accounts_whose_labels_were_withheld(spark, small_data, tmp_path):
+    agreed = "SELECT twitter_username, max(is_bot) FROM account_labels GROUP BY ALL"
+    labels = sql_rows(small_data, f"{agreed} HAVING count(DISTINCT is_bot) = 1 ORDER BY 1")
+    posts = read_posts(spark, small_data).union(read_dataset(spark, small_data, "reported_posts"))
+    accounts, folder = bots.account_features(posts), str(tmp_path)
+    given = frame(spark, labels[1::3] + labels[2::3], SCHEMAS["account_labels"])
+    report = bots.train_bot_classifier(accounts, given, folder).first()
+    assert report.model_f1 > report.hand_weighted_f1
+
+    found = bots.classify_accounts(accounts, folder).select("twitter_username", "is_bot")
+    is_bot = dict(found.collect())
+    assert f1([(label, is_bot[name]) for name, label in labels[::3] if name in is_bot]) >= 0.8
+
+
 def test_the_ranking_without_bots_is_that_of_the_graph_without_the_reply_bot(realistic, small_data):
     [(bot,)] = sql_rows(small_data, "SELECT mode(twitter_username) FROM posts")
     edges = [edge for edge in sql_rows(small_data, MENTION_EDGES_SQL) if bot not in edge]

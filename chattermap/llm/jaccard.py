@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate
 from chattermap.llm.columns import has_words, or_empty, pack, text_key, unpack
-from chattermap.llm.shingles import ranked_sets
+from chattermap.llm.shingles import SHARD_BYTES, ranked_sets
 from chattermap.operators.components import component_labels
 from chattermap.plans.checkpoints import Snapshot, Store, checkpoint, scratch_tables
 from chattermap.plans.joins import join_both_ends, join_lookup, join_many_to_many
@@ -96,7 +96,7 @@ class _SetJoin:
             keyed.selectExpr("doc_id", "text_key", "octet_length(text) AS bytes"),
             text_bytes="coalesce(sum(bytes), 0)",
         )
-        texts = keyed.select("text_key", or_empty("text").alias("text"))
+        texts = self._without_mass_copies(keyed).select("text_key", or_empty("text").alias("text"))
         sets = ranked_sets(texts, self._documents.measures["text_bytes"], shingle_words)
         # Linked sets share one of their first size - ceil(threshold * size) + 1 shingles.
         least_overlap = f"(size * {self._part} + {self._whole - 1}) DIV {self._whole}"
@@ -134,6 +134,13 @@ class _SetJoin:
             "overlap / (sizes - overlap) AS jaccard",
         )
 
+    def _without_mass_copies(self, keyed: DataFrame) -> DataFrame:
+        """Copies meet in one shard, so if they would fill it, only the first is sent there."""
+        spare = "sum(bytes) - max(bytes)"
+        texts = aggregate(self._documents.frame, ["text_key"], first="min(doc_id)", spare=spare)
+        marked = join_lookup(keyed, texts.where(F.col("spare") > SHARD_BYTES), "text_key", "left")
+        return marked.where("spare IS NULL OR doc_id <=> first")
+
     def _postings(self, sets: DataFrame, *carried: str) -> DataFrame:
         """A row per prefix ``token``, with the ``reach`` that the positional filter allows.
 

@@ -1,7 +1,7 @@
 """The word shingles of every distinct text, in one order for the whole corpus: rarest first.
 
-There is a shingle for every word, so they never become rows. Texts are dealt into shards of a few
-megabytes. Each shard sends its shingle counts, as packed arrays, to the buckets that total them,
+There is a shingle for every word, so they travel as packed arrays. Texts are dealt into shards of a
+few megabytes. Each shard sends one array of counts to each of the buckets that total its shingles,
 and hears back only about the shingles that more than one text has. However common a shingle is,
 its bucket gets one count per shard.
 """
@@ -127,14 +127,13 @@ def _total(bucket: pa.Table) -> pa.Table:
     totals = np.bincount(places, counts).clip(max=2**32 - 1).astype(np.uint32)[places]
     repeated = totals > 1
     bounds = arrays.offsets_of(repeated)[offsets]
-    return pa.table(
-        {
-            "shard": bucket["shard"],
-            "bucket": bucket["bucket"],
-            "slots": arrays.to_binary(bounds, slots[repeated]),
-            "counts": arrays.to_binary(bounds, totals[repeated]),
-        }
-    )
+    answers = {
+        "shard": bucket["shard"],
+        "bucket": bucket["bucket"],
+        "slots": arrays.to_binary(bounds, slots[repeated]),
+        "counts": arrays.to_binary(bounds, totals[repeated]),
+    }
+    return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
 def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -91,8 +91,8 @@ def test_a_large_group_takes_linear_work_and_no_pair_is_verified_twice(spark, mo
         return decided
 
     monkeypatch.setattr(jaccard._SetJoin, "_verify", recording)
-    groups = jaccard.near_duplicate_groups(documents(spark, texts + texts[:1] * 2000))
-    assert_rows(groups.select("component_id", "component_size").distinct(), [(0, 6000)])
+    groups = jaccard.near_duplicate_groups(documents(spark, texts + texts[:1] * 5000))
+    assert_rows(groups.select("component_id", "component_size").distinct(), [(0, 9000)])
     assert len(set(verified)) == len(verified) < 10 * len(texts)
 
 

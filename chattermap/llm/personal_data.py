@@ -150,6 +150,30 @@ def find_personal_data(
     return docs.withColumn("spans", F.filter(found, lambda span: span["score"] >= min_score))
 
 
+def redact(found: DataFrame) -> DataFrame:
+    """In each ``text``, replace the ``spans`` of ``find_personal_data`` by marks like ``[email]``.
+
+    Overlapping spans share the mark of the first. A null text stays null.
+    """
+
+    def progress(text: Column, done: Column) -> Column:
+        return F.struct(text.alias("text"), done.alias("done"))
+
+    def cut(so_far: Column, span: Column) -> Column:
+        done = so_far["done"]
+        kept = F.substring("text", done + 1, span["start"] - done)
+        marked = F.concat(so_far["text"], kept, F.lit("["), span["kind"], F.lit("]"))
+        text = F.when(span["start"] >= done, marked).otherwise(so_far["text"])
+        return progress(text, F.greatest(done, span["end"]))
+
+    def finish(so_far: Column) -> Column:
+        return F.concat(so_far["text"], F.substr("text", so_far["done"] + 1))
+
+    in_order = F.array_sort("spans", lambda one, other: one["start"] - other["start"])
+    start = progress(F.lit(""), F.lit(0))
+    return found.withColumn("text", F.aggregate(in_order, start, cut, finish))
+
+
 def _spans(text: Column, recognizer: Recognizer) -> Column:
     """The scored proposals of one recognizer, in which those that are not valid are null.
 

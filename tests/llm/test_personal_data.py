@@ -7,7 +7,7 @@ import random
 import re
 
 from chattermap.llm import queries
-from chattermap.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
+from chattermap.llm.personal_data import CORE_RECOGNIZERS, find_personal_data, redact
 from tests.llm.examples import ODD_DOCUMENTS, documents, odd_documents, table_rows
 from tests.support import assert_rows, plan_of
 
@@ -71,6 +71,17 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
     assert [list(map(tuple, spans)) for spans in spans_of(spark, list(cases))] == [*cases.values()]
 
 
+def test_redaction_replaces_spans_even_where_they_overlap(spark):
+    cases = {
+        "😀 1.2.3.4, a@b.example.": "😀 [ip], [email].",
+        "x1.2.3.4@b.example +4222222222222": "[email] [phone]",
+        "nothing": "nothing",
+        None: None,
+    }
+    redacted = redact(find_personal_data(documents(spark, cases)))
+    assert_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     n = 200_000
     texts = ["1" * n, "1 " * n, "a" * n + "@", "a@b" + ".c" * n, "+1" + "(" * n, "A1" * n]

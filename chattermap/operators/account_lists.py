@@ -43,7 +43,7 @@ def list_mention_matrix(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
     # The matrix has a cell for every two lists: each list looks up all lists by their numbers.
     lists = snapshot(number_rows(memberships.frame.select("cohort").distinct(), [], ["cohort"]))
-    rows = lists.frame.select(F.col("cohort").alias("from_cohort"), F.lit(lists.rows).alias("n"))
+    rows = lists.frame.selectExpr("cohort AS from_cohort", f"{max(lists.rows, 1)}L AS n")
     cells = each_position(rows.join(leaving, "from_cohort", "left"), "n")
     return (
         join_lookup(cells, lists.select("position", "cohort AS to_cohort"), "position")

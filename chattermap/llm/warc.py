@@ -182,8 +182,7 @@ def _describe(record: warc_format.Record) -> dict:
     headers, http, payload = record.headers, {}, record.block
     if payload and headers.get("content-type", "").startswith("application/http"):
         _, http, payload = warc_format.split_message(payload)
-    algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
-    digest = stated.upper() if algorithm.lower() == "sha1" else None
+    digest = warc_format.stated_digest(headers, "warc-payload-digest")
     if headers["warc-type"] == "revisit":
         payload, size = None, _number(http, "content-length")
     else:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
@@ -51,6 +52,14 @@ def digest_of(content: bytes) -> str:
     return base32_digest(hashlib.sha1(content).digest())
 
 
+def stated_digest(headers: Mapping[str, str], name: str) -> str | None:
+    """The SHA-1 that a header states in base32 or hex, as base32; None if it states none."""
+    algorithm, _, value = headers.get(name, "").upper().partition(":")
+    if algorithm != "SHA1":
+        return None
+    return base32_digest(bytes.fromhex(value)) if re.fullmatch("[0-9A-F]{40}", value) else value
+
+
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A WARC 1.1 record. Its length is added, and headers whose value is None are left out."""
     fields = {**headers, "Content-Length": len(block)}
@@ -59,7 +68,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_record(content: bytes) -> Record:
-    """Check a frame's version line, mandatory headers and length, and take it apart."""
+    """Check a frame's version line, mandatory headers, length and digest, and take it apart."""
     version, headers, rest = split_message(content)
     if version not in _VERSIONS:
         raise WarcError(f"unknown version line {version[:20]!r}")
@@ -72,6 +81,8 @@ def parse_record(content: bytes) -> Record:
     block = rest[: -len(_BLANK_LINE)]
     if declared.lstrip("0") != str(len(block)).lstrip("0"):
         raise WarcError(f"Content-Length is {declared[:20]}, but the block has {len(block)} bytes")
+    if (stated := stated_digest(headers, "warc-block-digest")) and stated != digest_of(block):
+        raise WarcError("the block does not match its digest")
     return Record(headers, block)
 
 

@@ -66,6 +66,7 @@ def test_a_plain_dictionary_and_other_skippable_frames_are_accepted():
         (RECORDS[0] + RECORDS[1], "Content-Length"),
         (RECORDS[0][:-1], "blank line"),
         (b"", "do not end"),
+        (warc_format.format_record(HEADERS | {"WARC-Block-Digest": "sha1:AAAA"}, b"x"), "digest"),
     ],
 )
 def test_bad_headers_and_lengths_are_refused(damaged, complaint):
@@ -87,6 +88,15 @@ def test_damage_fails_a_strict_read_and_is_reported_by_a_lenient_one(spark, tmp_
     assert "headers" in rows[1].error and "ends inside a frame" in rows[3].error
 
 
+def test_payload_digests_are_checked_in_either_spelling(spark, tmp_path):
+    stated = [digest("x").lower(), hashlib.sha1(b"x").hexdigest(), digest("y")]
+    headers = [HEADERS | {"WARC-Payload-Digest": f"sha1:{value}"} for value in stated]
+    records = [warc_format.format_record(fields, b"x") for fields in headers]
+    (tmp_path / "a.warc.zst").write_bytes(archive_of(records))
+    rows = warc.read_archives(spark, str(tmp_path), strict=False).select("payload_digest", "error")
+    assert_rows(rows, [*[(digest("x"), None)] * 2, (None, "the payload does not match its digest")])
+
+
 def test_odd_pages_and_their_revisits(spark, tmp_path, either_scale):
     tricky = "é\r\n\r\nWARC/1.1\r\n\x00"
     refers_to = {

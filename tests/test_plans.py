@@ -32,7 +32,11 @@ FEW = [("hot", 10), ("hot", 11), ("a", 12), (None, 13), ("z", 14)]
 def test_a_salted_lookup_equals_a_plain_join(spark, large_scale, how):
     many, few = frame(spark, MANY, "key string, x int"), frame(spark, FEW, "key string, y int")
     joined = join_lookup(many, few, "key", how)
-    assert SALT in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    plan = plan_of(joined, "simple")
+    assert re.search(rf"SortMergeJoin \[key#\d+, {SALT}", plan)
+    # Nothing is broadcast but the fixed number of hottest keys.
+    broadcast = re.findall(r"BroadcastExchange.*\n\W*(\w+\(limit=\d+)?", plan)
+    assert set(broadcast) == {"TakeOrderedAndProject(limit=1000"}
     assert_rows(joined, many.join(few, "key", how).collect())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 
 # An odd 64-bit multiplier (2**64 divided by the golden ratio) for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_SEGMENTS = 600_000
+ID_LISTS = pa.list_(pa.int32())
+_CACHE_BYTES = 2**26
 
 
 class Segments(NamedTuple):
@@ -30,24 +31,29 @@ class Segments(NamedTuple):
 class SegmentEncoder:
     """Token ids for texts whose parts can be encoded apart, with a bounded cache of the parts."""
 
-    def __init__(self, encode_all: Callable[[list], Iterable[list[int]]]):
+    def __init__(self, encode_all: Callable[[list[str]], pa.ListArray]):
         self._encode_all = encode_all
-        self._known: dict[str | bytes, bytes] = {}
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, segments: Segments) -> pa.ListArray:
         """For each text, the ids of its parts one after the other."""
-        parts = segments.distinct.to_numpy(zero_copy_only=False).tolist()
-        missing = [part for part in parts if part not in self._known]
-        for part, ids in zip(missing, self._encode_all(missing)):
-            self._known[part] = np.array(ids, np.int32).tobytes()
-        packed = [self._known[part] for part in parts]
-        if len(self._known) > _CACHED_SEGMENTS:
-            self._known = dict(zip(parts, packed))
-
-        table = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // table.itemsize
-        starts, lengths = offsets_of(sizes)[segments.codes], sizes[segments.codes]
-        return list_array(offsets_of(lengths)[segments.offsets], table[ranges(starts, lengths)])
+        parts = segments.distinct.cast(pa.string())
+        # Looking the cache up in the batch, and not the reverse, needs only a small hash table.
+        places = pc.index_in(self._parts, parts)
+        rows = np.full(len(parts), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._parts) + np.arange(len(missing))
+        unknown = parts.take(missing)
+        encoded = self._encode_all(unknown.to_numpy(zero_copy_only=False).tolist())
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        self._parts = pa.concat_arrays([self._parts, unknown])
+
+        ids = self._ids.take(rows)
+        if self._parts.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._parts, self._ids = parts, ids
+        in_order = ids.take(segments.codes)
+        return list_array(in_order.offsets.to_numpy()[segments.offsets], in_order.values)
 
 
 def split_words(texts: pa.Array) -> Segments:

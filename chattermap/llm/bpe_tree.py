@@ -43,7 +43,7 @@ class ByteBpe:
         self._spelling = {rank: token for token, rank in self._ranks.items()}
         self._table = pa.array(map(self._spelling.get, range(max(self._spelling) + 1)), pa.binary())
         self._merge_cached = lru_cache(_CACHED_WINDOWS)(self._merge)
-        self._segments = arrays.SegmentEncoder(lambda parts: map(self._encode_segment, parts))
+        self._segments = arrays.SegmentEncoder(self._encode_segments)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none may be null."""
@@ -109,9 +109,12 @@ class ByteBpe:
                 heapq.heappush(merges, (rank, start, end, end_of[end]))
         return tuple([self._ranks[data[start:end]] for start, end in enumerate(end_of) if end])
 
-    def _encode_segment(self, segment: bytes) -> list[int]:
+    def _encode_segments(self, segments: list[str]) -> pa.ListArray:
+        return pa.array(map(self._encode_segment, segments), arrays.ID_LISTS)
+
+    def _encode_segment(self, segment: str) -> list[int]:
         ids: list[int] = []
-        for match, _ in _PIECES.pre_tokenize_str(segment.decode()):
+        for match, _ in _PIECES.pre_tokenize_str(segment):
             piece = match.encode()
             ids += (self._ranks[piece],) if piece in self._ranks else self.encode_tree(piece)
         return ids

@@ -1,8 +1,8 @@
 """A corpus as token ids in grammar-compressed binary files, with random access.
 
 A store is a folder of ``.tokens`` files and a Parquet ``index``. A file is a series of shards, each
-with whole documents and its own Re-Pair grammar. A shard is seven arrays in NumPy's ``.npy`` format:
-the documents' ids, which of those are null, the documents' token offsets, and the grammar's
+with whole documents and its own Re-Pair grammar. A shard is seven arrays in NumPy's ``.npy``
+format: the documents' ids, which of those are null, the documents' token offsets, and the grammar's
 alphabet, rules, expansion lengths and sequence. The index locates every shard, both in its file and
 in the token stream of the whole corpus.
 """
@@ -33,6 +33,7 @@ from chattermap.plans.ordering import running_total
 from chattermap.sources import folders
 
 SHARD_TOKENS = 2**20
+_WORDS_PER_CALL = 128
 _SHARDS = pa.schema(
     {
         "part": pa.int64(),
@@ -104,12 +105,10 @@ def write_tokens(
     empty store.
     """
     spark = docs.sparkSession
-    folder = folders.qualified(spark, folder)
-    if folders.matching_paths(spark, f"{folder}/*"):
-        raise FileExistsError(f"{folder} is not empty")
+    folder = workers.output_folder(spark, folder)
     tokenizer = workers.share_vocabulary(spark, tokenizer_file)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
+    texts = docs.select(F.expr("bigint(doc_id) AS doc_id"), or_empty("text").alias("text"))
     # With these tie-breakers, the rows of one id, even exact copies, can span several ranges.
     keyed = texts.selectExpr("*", "xxhash64(text) AS tie", "spark_partition_id() AS copy")
     order = [F.asc_nulls_last("doc_id"), "tie", "copy"]
@@ -198,16 +197,22 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         wordwise = _is_wordwise(json.loads(definition))
-        self._words = arrays.SegmentEncoder(self._encode_all) if wordwise else None
+        self._words = arrays.SegmentEncoder(self._encode_words) if wordwise else None
+        # The library's batch calls would use every core of a machine that other tasks share.
+        self._encode = partial(self._tokenizer.encode, add_special_tokens=False)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words:
             return self._words.encode(arrays.split_words(texts))
-        return pa.array(self._encode_all(texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        # One text per call: a batch would use every core of a machine that other tasks share.
-        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array([self._encode(text).ids for text in texts.to_pylist()], arrays.ID_LISTS)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        ids, lengths = [], np.zeros(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            encoding = self._encode(words[first : first + _WORDS_PER_CALL], is_pretokenized=True)
+            ids += encoding.ids
+            np.add.at(lengths[first:], encoding.word_ids, 1)
+        return arrays.list_array(arrays.offsets_of(lengths), np.array(ids, np.int32))
 
 
 @lru_cache(maxsize=1)

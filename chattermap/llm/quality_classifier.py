@@ -52,8 +52,9 @@ def score_quality(
     alone. ``host_prior`` rests on the host's other paths, and ``path_prior`` also on the path's
     other documents. A document is kept if its quality is at least ``min_quality``.
     """
-    return _posteriors(docs, model, host, path).select(
-        F.col("row.doc_id").alias("doc_id"),
+    scored = _with_evidence(docs, model, host, path).withColumn("doc_id", F.col("row.doc_id"))
+    return _posteriors(scored.drop("row")).select(
+        "doc_id",
         (F.col("quality") >= min_quality).alias("kept"),
         "quality",
         *(F.round(name, 6).alias(name) for name in ("text_quality", "host_prior", "path_prior")),
@@ -68,21 +69,23 @@ def keep_good(
     min_quality: float = MIN_QUALITY,
 ) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` keeps."""
-    return unpack(_posteriors(docs, model, host, path).where(F.col("quality") >= min_quality))
+    judged = _posteriors(_with_evidence(docs, model, host, path))
+    return unpack(judged.where(F.col("quality") >= min_quality))
 
 
-def _posteriors(
+def _with_evidence(
     docs: DataFrame, model: TextModel, host: Column | str, path: Column | str
 ) -> DataFrame:
-    """Texts are scored again instead of being stored or joined, which would cost more."""
     prepare_workers(docs.sparkSession)
+    evidence = F.when(has_words("text"), model.evidence("text"))
+    scored = pack(docs, host=or_empty(host), path=or_empty(path), evidence=evidence)
+    by_text = _probability(F.col("evidence") + model.base_log_odds)
+    return scored.withColumn("text_quality", F.zeroifnull(by_text))
+
+
+def _posteriors(scored: DataFrame) -> DataFrame:
+    """Texts are scored once for the sites' totals and once more here, which spares storing them."""
     evidence = F.col("evidence")
-    scored = pack(
-        docs,
-        host=or_empty(host),
-        path=or_empty(path),
-        evidence=F.when(has_words("text"), model.evidence("text")),
-    ).withColumn("text_quality", F.zeroifnull(_probability(evidence + model.base_log_odds)))
     sites, shrinkage = _site_totals(scored.withColumn("counted", evidence.isNotNull()))
 
     def shrunk(good: str, n: str, parent: Column | float, strength: float) -> Column:

@@ -167,6 +167,7 @@ def test_an_append_only_table_keeps_few_folders(spark, tmp_path):
             assert len(list(tmp_path.iterdir())) <= 9
     assert_rows(table.read(), [(i,) for i in range(240)])
     assert_rows(table.read(keys=frame(spark, [(7,), (239,), (240,)], "id int")), [(7,), (239,)])
+    assert_rows(table.read(keys=frame(spark, [], "id bigint")), [])
 
 
 @pytest.mark.parametrize(

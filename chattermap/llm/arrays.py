@@ -52,6 +52,8 @@ class SegmentEncoder:
         ids = self._ids.take(rows)
         if self._parts.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._parts, self._ids = parts, ids
+        # Arrow's allocator would hold on to the earlier copies of the growing cache.
+        pa.default_memory_pool().release_unused()
         in_order = ids.take(segments.codes)
         return list_array(in_order.offsets.to_numpy()[segments.offsets], in_order.values)
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.llm.columns import WORD, let, or_empty
+from chattermap.llm.columns import WHITE_SPACE, WORD, let, or_empty
 from chattermap.plans.checkpoints import checkpoint
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -24,6 +24,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # The vote patterns that are fetched number at most three to the power of the rules.
 MAX_RULES = 12
+_PLAIN_WORD = r"""["(]?+\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[")]?+[.,;:!?…]?+"""
+_LINE_ENDS = '.!?…。"”»'
 _MAX_ITERATIONS, _TOLERANCE = 500, 1e-9
 # Beliefs before any vote is seen, and how many documents they weigh. They tell EM which class is
 # the good one, and keep it steady on a small or spotless corpus.
@@ -55,13 +57,13 @@ def _few(name: str, count: str, among: str, good: float, bad: float) -> Rule:
 
 RULES = (
     _few("symbols", "n_symbols", "n_words", 0.02, 0.1),
-    _few("non_letters", "word_chars - n_letters", "word_chars", 0.15, 0.25),
-    _few("capitals", "n_capitals", "n_letters", 0.15, 0.5),
+    _few("non_letters", "n_odd_non_letters", "word_chars", 0.1, 0.2),
+    _few("capitals", "n_odd_capitals", "word_chars", 0.1, 0.4),
     _few("letterless_words", "n_letterless_words", "n_words", 0.1, 0.2),
-    _few("malformed_words", "n_words - n_plain_words", "n_words", 0.15, 0.35),
+    _few("odd_words", "n_odd_words", "n_words", 0.15, 0.35),
     _few("punctuation_runs", "n_punctuation_runs", "n_words", 0.02, 0.1),
     _few("duplicate_lines", "n_dup_lines", "n_lines", 0.1, 0.3),
-    _few("unfinished_lines", "n_unfinished_lines", "n_lines", 0.2, 0.5),
+    _few("unfinished_lines", "n_lines - n_finished_lines", "n_lines", 0.2, 0.5),
     _few("repeated_words", "n_repeat_words", "n_words", 0.05, 0.3),
     Rule(
         "word_length",
@@ -116,7 +118,8 @@ def judge_by_rules(
     for i, weights in enumerate(model.weights):
         log_odds += F.lit([weights[BAD], weights[ABSTAIN], weights[GOOD]])[F.col("votes")[i] - BAD]
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    scored = voted.withColumns({"quality": 1 / (1 + F.exp(-log_odds)), "base_failed": F.expr(failed)})
+    quality = 1 / (1 + F.exp(-log_odds))
+    scored = voted.withColumns({"quality": quality, "base_failed": F.expr(failed)})
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
 
 
@@ -145,51 +148,71 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, and only lines with a word count. ``n_dup_lines`` are
     the lines equal to an earlier one, and ``n_repeat_words`` the words inside any window of eight
-    that the text has more than once.
+    that the text has more than once. A word is odd unless it is letters, with no capital but the
+    first, in light punctuation. Most counts need to scan only the odd words, which are few.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, odd = map(F.col, ("text", "words", "lines", "odd"))
     parts = docs.select("doc_id", or_empty("text").alias("text")).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            "lines": F.filter(F.split(text, "\n"), lambda line: _last_char(line) != ""),
+            "odd": F.regexp_replace(text, rf"(?<!\S)(?:{_PLAIN_WORD}(?:\s++|\z))++", ""),
         }
     )
 
-    def chars_but(others: str) -> Column:
-        return F.length(F.regexp_replace(text, f"{others}+", ""))
-
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def odd_chars_but(others: str) -> Column:
+        return F.length(F.regexp_replace(odd, f"{others}+", ""))
 
+    finished = F.filter(lines, lambda line: _last_char(line).isin(*_LINE_ENDS))
     counts = {
         "n_words": F.size(words),
-        "word_chars": chars_but(r"\s"),
-        "n_symbols": chars_but("[^#*$%&|<>]"),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": odd_chars_but("[^#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_unfinished_lines": F.size(lines) - occurrences(r"""[.!?…。"”»][\s&&[^\n]]*+(?:\n|\z)"""),
-        "n_letters": chars_but(r"\P{L}"),
-        "n_capitals": chars_but(r"\P{Lu}"),
-        "n_letterless_words": occurrences(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-        "n_plain_words": occurrences(r"""(?<!\S)["(]?\p{L}[\p{L}\p{M}'’-]*+[")]?\p{P}?(?!\S)"""),
-        "n_punctuation_runs": occurrences(r"(\p{Punct})\1++"),
+        "n_finished_lines": F.size(finished),
+        "n_odd_words": F.regexp_count(odd, F.lit(WORD)),
+        "n_odd_non_letters": odd_chars_but(r"[\s\p{L}]"),
+        "n_odd_capitals": odd_chars_but(r"\P{Lu}"),
+        "n_letterless_words": F.regexp_count(odd, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+        "n_punctuation_runs": F.regexp_count(odd, F.lit(r"(\p{Punct})\1++")),
     }
     return parts.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
+def _last_char(line: Column) -> Column:
+    return F.right(F.rtrim(line, F.lit(WHITE_SPACE)), F.lit(1))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which a hash set shows; only the others are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
+    """Most texts repeat no window, which hashes show; only in the others are windows compared."""
+
+    def window(start: Column) -> Column:
+        joined = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    n_windows = F.size(words) - (WINDOW_WORDS - 1)
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
+    covered = let(F.sort_array(let(ordered, _starts_of_repeats)), _words_in_windows)
+    all_differ = F.size(F.array_distinct(_window_hashes(words))) == F.size(words)
+    return F.when((n_windows < 2) | all_differ, 0).otherwise(covered)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window from each word on, built by doubling the stretch that it covers."""
+
+    def extended(hashes: Column, step: int) -> Column:
+        def combined(own: Column) -> Column:
+            return F.transform(own, lambda first, i: F.xxhash64(first, F.get(own, i + step)))
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        repeated = F.sort_array(let(F.sort_array(placed), _starts_of_repeats))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(repeated, _words_in_windows))
+        return let(hashes, combined)
 
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, covered)), F.lit(0))
+    hashes, covered = words, 1
+    while covered < WINDOW_WORDS:
+        step = min(covered, WINDOW_WORDS - covered)
+        hashes, covered = extended(hashes, step), covered + step
+    return hashes
 
 
 def _starts_of_repeats(ordered: Column) -> Column:

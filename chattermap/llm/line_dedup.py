@@ -17,6 +17,7 @@ from chattermap.plans.joins import join_lookup
 
 MIN_SITES = 10
 SKETCH_BITS = 12
+MIRROR_CHARS = 200
 # A HyperLogLog estimate has a relative standard error of 1.04 over the root of its registers.
 _ERROR_FACTOR = 1.04
 _STANDARD_ERRORS = 6
@@ -29,12 +30,17 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    mirror_chars: int | None = None,
 ) -> DataFrame:
     """Every row, its ``text`` without the lines that ``min_sites`` or more sites have.
 
     ``n_lines_removed`` is added, or replaces a column of that name; all others stay as they are.
     A null text stays null, a text of nothing but boilerplate becomes empty, and an empty table
     stays empty.
+
+    A document that many sites mirror has no line of its own either, and would lose every copy.
+    With ``mirror_chars``, such a text stays whole if it has at least that many characters, so that
+    deduplication of documents can keep one copy.
     """
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_lines(docs, site)).frame
@@ -46,9 +52,14 @@ def remove_boilerplate(
     cut, lines = F.col("cut"), F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     shortened = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+    split = joined.withColumn("lines", F.when(cut.isNotNull(), F.split("row.text", "\n")))
+    cleaned = split.withColumn("rest", shortened)
+    if mirror_chars is not None:
+        mirrored = ~has_words("rest") & (F.length("row.text") >= mirror_chars)
+        cleaned = cleaned.withColumn("cut", F.when(cut.isNotNull() & ~mirrored, cut))
     return unpack(
-        joined.withColumn("lines", F.when(cut.isNotNull(), F.split("row.text", "\n"))),
-        text=F.when(cut.isNull(), F.col("row.text")).otherwise(shortened),
+        cleaned,
+        text=F.when(cut.isNull(), F.col("row.text")).otherwise(F.col("rest")),
         n_lines_removed=F.zeroifnull(F.array_size(cut)).cast("long"),
     )
 

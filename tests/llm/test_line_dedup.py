@@ -34,6 +34,19 @@ def test_lines_at_the_threshold_are_decided_exactly_however_coarse_the_sketch(sp
     assert kept == "\n".join(f"on {n}" for n in spreads if n < 400)
 
 
+def test_a_mirrored_document_can_be_spared_while_notices_still_go(spark, either_scale):
+    article = "first paragraph\nsecond paragraph"
+    cases = [
+        *[(article, site, article, 0) for site in "abc"],
+        *[("menu", site, "", 1) for site in "abc"],
+        ("menu\nown words\nsecond paragraph", "d", "own words", 2),
+        (None, "d", None, 0),
+    ]
+    docs = frame(spark, [case[:2] for case in cases], TEXTS)
+    cleaned = remove_boilerplate(docs, min_sites=3, mirror_chars=len(article))
+    assert_rows(cleaned, [(text, site, removed) for _, site, text, removed in cases])
+
+
 def test_odd_rows_stay_as_they_are(spark, either_scale):
     docs = odd_documents(spark)
     assert_rows(remove_boilerplate(docs, min_sites=2), [(*row, 0) for row in docs.collect()])

@@ -1,4 +1,4 @@
-"""A logistic model of a text's quality, on statistics that do not depend on its language."""
+"""A text's quality by its style, in statistics that suit any language, and by its worst words."""
 
 from __future__ import annotations
 
@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from chattermap.functions.rows import aggregate
 from chattermap.llm import arrays
 from chattermap.llm.columns import has_words, or_empty
+from chattermap.llm.markers import count_markers, learn_markers
 from chattermap.llm.workers import prepare_workers
+from chattermap.plans.checkpoints import scratch_tables
 
 MAX_LABELLED = 20_000
+# One marker word alone may be a quotation or have another meaning.
+MIN_MARKERS = 2
+# Low enough to overrule the prior of the best site.
+_TOXIC_LOG_ODDS = -12.0
 # Kinds of ASCII characters whose shares are features; all other bytes are one further kind.
 _CHARACTER_KINDS = (
     string.ascii_lowercase,
@@ -37,58 +43,83 @@ _NEWTON_STEPS = 30
 
 @dataclass(frozen=True)
 class TextModel:
-    """Weights for ``text_features``, and the log odds of a good text among the labelled ones."""
+    """Weights for ``text_features``, and the log odds of a good text among the labelled ones.
+
+    However well it is written, a text is bad if it uses ``markers`` at least ``min_markers`` times.
+    """
 
     weights: tuple[float, ...]
     intercept: float
     base_log_odds: float
+    markers: tuple[str, ...] = ()
+    min_markers: int = MIN_MARKERS
 
     def evidence(self, text: Column | str) -> Column:
         """The log likelihood ratio of good to bad, which can be added to any prior log odds."""
-        if not self.weights:
-            return F.lit(0.0)
 
         @F.arrow_udf("double")
-        def weighted_features(texts: pa.Array) -> pa.Array:
-            return pa.array((text_features(texts) * self.weights).sum(axis=1))
+        def log_odds(texts: pa.Array) -> pa.Array:
+            words = arrays.split_words(texts)
+            by_style = np.full(len(texts), self.intercept)
+            if self.weights:
+                by_style += (text_features(texts, words) * self.weights).sum(axis=1)
+            toxic = count_markers(words, self.markers) >= self.min_markers
+            return pa.array(np.where(toxic, np.minimum(by_style, _TOXIC_LOG_ODDS), by_style))
 
-        return weighted_features(or_empty(text)) + (self.intercept - self.base_log_odds)
+        return log_odds(or_empty(text)) - self.base_log_odds
 
 
 def fit_text_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = MAX_LABELLED,
+    min_markers: int = MIN_MARKERS,
 ) -> TextModel:
     """Learn from the documents that ``labels (doc_id, quality)`` call good (1) or bad (0).
 
+    If the labels also have a column ``toxic`` (0 or 1), the words that give toxic texts away are
+    learned too. Leave that column out to judge style alone.
+
     At most ``max_labelled`` labels, chosen by a hash of their ids, are broadcast, and at most as
-    many feature rows are fetched. Conflicting labels are averaged. Null ids, null labels and texts
-    without words are ignored. Without examples of both classes, texts give no evidence.
+    many feature rows are fetched. Conflicting labels are averaged. Null ids, null qualities and
+    texts without words are ignored, and a null in ``toxic`` is 0. A label that lacks examples of
+    both classes gives no evidence.
     """
     prepare_workers(docs.sparkSession)
-    known = labels.select("doc_id", "quality").dropna()
-    verdicts = aggregate(known, ["doc_id"], good="avg(double(quality))")
+    toxic = "coalesce(avg(double(toxic)) > 0.5, false)" if "toxic" in labels.columns else "false"
+    known = labels.dropna(subset=["doc_id", "quality"])
+    verdicts = aggregate(known, ["doc_id"], good="avg(double(quality))", toxic=toxic)
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
+        rows = text_features(texts, arrays.split_words(texts))
+        return pa.array(list(rows), pa.list_(pa.float64()))
 
     texts = docs.select("doc_id", "text").where(has_words("text"))
-    examples = texts.join(F.broadcast(chosen), "doc_id").select(
-        F.xxhash64("doc_id", "text").alias("draw"), features("text").alias("features"), "good"
-    )
-    sample = examples.orderBy("draw").take(max_labelled)
+    with scratch_tables(docs.sparkSession) as store:
+        examples = store(
+            texts.join(F.broadcast(chosen), "doc_id"),
+            toxic_share="coalesce(avg(double(toxic)), 0)",
+            usable="coalesce(sum(IF(toxic, 0, good)), 0)",
+        )
+        markers = learn_markers(examples.frame, examples.measures["toxic_share"])
+        described = examples.frame.select(
+            F.xxhash64("doc_id", "text").alias("draw"), features("text").alias("features"), "good"
+        )
+        sample = described.orderBy("draw").take(max_labelled)
+
+    usable = examples.measures["usable"]
+    base_log_odds = float(np.log((usable + 1) / (examples.rows - usable + 1)))
     good = np.array([row.good for row in sample])
-    base_log_odds = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
-    if len(set(good)) < 2:
-        return TextModel((), base_log_odds, base_log_odds)
-    weights, intercept = _logistic_fit(np.array([row.features for row in sample]), good)
-    return TextModel(weights, intercept, base_log_odds)
+    weights, intercept = (), float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
+    if len(set(good)) > 1:
+        weights, intercept = _logistic_fit(np.array([row.features for row in sample]), good)
+    return TextModel(weights, intercept, base_log_odds, markers, min_markers)
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
+def text_features(texts: pa.Array, words: arrays.Segments) -> np.ndarray:
     """A row per text: the roots of its shares of characters and of repeats, and two lengths."""
-    words = arrays.split_words(texts)
     n_words = np.maximum(np.diff(words.offsets), 1)
     owners = arrays.owners_of(words.offsets)
 

@@ -36,13 +36,38 @@ def sites(spark, counts: dict[tuple[str, str], tuple[int, int]]):
 @pytest.mark.parametrize("max_labelled", [100, 20_000])
 def test_held_out_accuracy_on_realistic_documents(spark, small_data, max_labelled):
     docs, labels = (read_table(spark, small_data, name) for name in ("documents", "labels"))
-    fitted = fit_text_model(docs, labels.where("doc_id % 2 = 0"), max_labelled)
+    fitted = fit_text_model(docs, labels.where("doc_id % 2 = 0").drop("toxic"), max_labelled)
     kept = dict(score_quality(docs, fitted).select("doc_id", "kept").collect())
     held_out = [row for row in table_rows(small_data, "labels", "doc_id", "quality") if row[0] % 2]
     assert share([kept[doc_id] for doc_id, good in held_out if good]) >= 0.98
     assert share([not kept[doc_id] for doc_id, good in held_out if not good]) >= 0.8
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, test_data):
+    data = str(test_data / "sf0.1")
+    docs, labels = (read_table(spark, data, name) for name in ("documents", "labels"))
+    fitted = fit_text_model(docs, labels.where("doc_id % 5 != 0"))
+    judged = score_quality(docs, fitted).select("doc_id", "kept")
+    held_out = judged.join(labels.where("doc_id % 5 = 0"), "doc_id").collect()
+    assert share([row.kept for row in held_out if row.quality and not row.toxic]) >= 0.98
+    assert share([not row.kept for row in held_out if row.quality and row.toxic]) >= 0.8
+    assert share([not row.kept for row in held_out if not row.quality]) >= 0.8
+
+
+def test_markers_are_learned_from_different_texts_and_not_from_copies(spark, either_scale):
+    # "Zorp" and "blag" are made-up insults.
+    rude = [f"{prose(i)} Zorp, {prose(-i)} blag! {prose(i + 500)}" for i in range(1, 31)]
+    copies = [f"{prose(0)} Zorp, a quokka, zorp. {prose(i + 700, 10)}" for i in range(30)]
+    polite = [f"A {prose(i)}" for i in range(1000, 1150)]
+    texts = [*rude, *copies, *polite, None, ""]
+    labels = [(i, 1, int(i < 60) if i != 100 else None) for i in range(len(texts))]
+    fitted = fit_text_model(documents(spark, texts), frame(spark, labels, f"{LABELS}, toxic int"))
+    assert fitted.markers == ("blag", "zorp")
+
+    unseen = [prose(1), f"{prose(2)} Zorp.", f"zorp {examples.LONG_TEXT} (BLAG)", "zorps blagged"]
+    assert_rows(keep_good(documents(spark, unseen), fitted).select("doc_id"), [(0,), (1,), (3,)])
+
+
 def test_large_sites_keep_their_record_and_sparse_ones_are_shrunk(spark, model, either_scale):
     counts = {(f"fine{i}", path): (20, 1) for i in range(3) for path in "ab"}
     counts |= {(f"spam{i}", path): (2, 19) for i in range(2) for path in "ab"}

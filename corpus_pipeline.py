@@ -19,7 +19,7 @@ from chattermap.sources import folders
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts.
+    """Drop what the quality classifier rejects: junk, toxic, null and blank texts.
 
     Repeated rows are each judged, and stay or go together.
     """
@@ -28,11 +28,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that had no others.
+    """Cut the lines that many sources share, and drop the short documents that had no others.
 
+    A longer one is a mirrored document: it stays whole, and the next stage keeps one copy of it.
     ``n_chars`` follows a shortened text. Null texts, blank texts and repeated rows stay.
     """
-    cleaned = line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    cleaned = line_dedup.remove_boilerplate(docs, mirror_chars=line_dedup.MIRROR_CHARS)
     untouched = F.col("n_lines_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     remaining = cleaned.where(untouched | has_words("text"))

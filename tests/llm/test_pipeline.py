@@ -10,7 +10,7 @@ from chattermap.llm import byte_bpe
 from chattermap.llm.corpus import BYTE_RANKS, DOCUMENT_COLUMNS, vocabulary_file
 from tests.llm import examples
 from tests.llm.examples import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, documents, prose
-from tests.support import arrow_table, assert_rows, losing_executors
+from tests.support import arrow_table, assert_rows, frame, losing_executors
 
 CLEAN = {i: prose(1000 + i, 150) for i in range(40)}
 ITEM = prose(77, 25)
@@ -69,6 +69,13 @@ def test_a_shortened_text_gets_its_new_length(spark, corpus):
     assert cleaned.where("n_chars != length(text) OR contains(text, 'cookies')").isEmpty()
 
 
+def test_one_copy_of_a_document_on_many_sites_survives_both_deduplications(spark, corpus):
+    text = f"{CLEAN[0]}\n{CLEAN[1]}"
+    copies = [(i, text, "en", f"site{i}", len(text)) for i in range(15)]
+    cleaned = corpus_pipeline.remove_boilerplate(spark, frame(spark, copies, DOCUMENTS), corpus)
+    assert_rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, corpus), copies[:1])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_in_each_stage(spark, corpus, stage):
     assert_rows(stage(spark, documents(spark, []), corpus), [])

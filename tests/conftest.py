@@ -47,7 +47,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     if not os.environ.get("TEST_DATA_DIR"):
-        message = "set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01"
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
         pytest.exit(message, pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 

@@ -37,7 +37,9 @@ def learn_markers(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
         return arrays.list_array(words.offsets, _plain(words.distinct).take(words.codes))
 
     def words_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.xxhash64("text").alias("example"), plain_words("text").alias("words"))
+        # Spark would copy a deterministic call into a filter, with a second worker in each task.
+        words = plain_words.asNondeterministic()("text")
+        return rows.select(F.xxhash64("text").alias("example"), words.alias("words"))
 
     uses = words_of(examples.where("toxic")).selectExpr("*", "posexplode(words) AS (place, word)")
     contexts = "count(DISTINCT hash(get(words, place - 1)))"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ID_LISTS = pa.list_(pa.int32())
 _CACHE_BYTES = 2**26
+_SLICE_BYTES = 2**19
 
 
 class Segments(NamedTuple):
@@ -58,6 +60,13 @@ class SegmentEncoder:
         return list_array(in_order.offsets.to_numpy()[segments.offsets], in_order.values)
 
 
+def map_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """A value per text, computed for a few whole texts at a time to keep working arrays small."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
+    return pa.concat_arrays([compute(texts[i:j]) for i, j in pairwise([0, *cuts, len(texts)])])
+
+
 def split_words(texts: pa.Array) -> Segments:
     """The runs of characters between ASCII white space, for texts that are not null."""
     lists = pc.ascii_split_whitespace(texts)

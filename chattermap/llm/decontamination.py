@@ -77,11 +77,15 @@ def _search(block: DataFrame, rule: MatchRule) -> Column:
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         item_ids = pa.array([item_id for item_id, _ in shared.value], pa.int64())
         index = PassageIndex([text for _, text in shared.value], rule)
-        for texts in batches:
+
+        def search(texts: pa.Array) -> pa.Array:
             found = index.search(texts.to_pylist())
             named = found.append_column("item_id", item_ids.take(found["item"]))
             fields = [named[name].combine_chunks() for name in _FIELDS]
             offsets = found["text"].to_numpy().searchsorted(np.arange(len(texts) + 1))
-            yield arrays.list_array(offsets, pa.StructArray.from_arrays(fields, _FIELDS))
+            return arrays.list_array(offsets, pa.StructArray.from_arrays(fields, _FIELDS))
+
+        for texts in batches:
+            yield arrays.map_slices(search, texts)
 
     return matches(or_empty("text"))

@@ -59,15 +59,18 @@ class TextModel:
 
         @F.arrow_udf("double")
         def log_odds(texts: pa.Array) -> pa.Array:
-            words = arrays.split_words(texts)
-            by_style = np.full(len(texts), self.intercept)
-            if self.weights:
-                by_style += (text_features(texts, words) * self.weights).sum(axis=1)
-            toxic = count_markers(words, self.markers) >= self.min_markers
-            return pa.array(np.where(toxic, np.minimum(by_style, _TOXIC_LOG_ODDS), by_style))
+            return arrays.map_slices(self._log_odds, texts)
 
         return log_odds(or_empty(text)) - self.base_log_odds
 
+    def _log_odds(self, texts: pa.Array) -> pa.Array:
+        words = arrays.split_words(texts)
+        by_style = np.full(len(texts), self.intercept)
+        if self.weights:
+            by_style += (text_features(texts, words) * self.weights).sum(axis=1)
+        toxic = count_markers(words, self.markers) >= self.min_markers
+        return pa.array(np.where(toxic, np.minimum(by_style, _TOXIC_LOG_ODDS), by_style))
+
 
 def fit_text_model(
     docs: DataFrame,
@@ -93,8 +96,7 @@ def fit_text_model(
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        rows = text_features(texts, arrays.split_words(texts))
-        return pa.array(list(rows), pa.list_(pa.float64()))
+        return arrays.map_slices(_feature_lists, texts)
 
     texts = docs.select("doc_id", "text").where(has_words("text"))
     with scratch_tables(docs.sparkSession) as store:
@@ -146,6 +148,10 @@ def text_features(texts: pa.Array, words: arrays.Segments) -> np.ndarray:
     return np.column_stack([*np.sqrt(shares), *sizes])
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    return pa.array(list(text_features(texts, arrays.split_words(texts))), pa.list_(pa.float64()))
+
+
 def _character_shares(texts: pa.Array) -> np.ndarray:
     kind_of_byte = np.full(256, len(_CHARACTER_KINDS), np.uint8)
     for kind, characters in enumerate(_CHARACTER_KINDS):

@@ -1,6 +1,6 @@
 """Extract the main text of web pages with wrappers that are inferred per host.
 
-All pages of a host shape its wrapper, and only wrappers are shuffled to do so. Pages without a host
+All pages of a host shape its wrapper, which keeps every term however rare. Pages without a host
 form one host of their own. Null html counts as empty and gives an empty text; long or broken html
 is read whole. Every row, repeated or without an id, gives one row. Other columns play no part, and
 an empty table gives an empty result.
@@ -8,42 +8,59 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import groupby
+import json
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chattermap.llm import workers, wrappers
-from chattermap.llm.columns import or_empty, url_host
+from chattermap.llm.columns import or_empty, text_key, url_host
 from chattermap.llm.html_tokens import tokenize
 from chattermap.llm.main_content import article_blocks
+from chattermap.llm.wrappers import Usage
+from chattermap.plans.checkpoints import checkpoint, snapshot
 from chattermap.plans.joins import join_lookup
 
-# A host's wrappers are merged in so many branches, level by level, however many pages it has.
-_BRANCHES_PER_LEVEL = (4096, 64, 1)
-_PARTIAL = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+# A wrapper of up to so many terms goes whole to each page. Of a larger one, each page looks up the
+# terms that it fills, which costs a shuffle and gives the same text.
+_TERMS_SENT_WHOLE = 2000
+_TERMS = pa.schema(
+    {
+        "host": pa.string(),
+        "path": pa.int64(),
+        "repeated": pa.bool_(),
+        "pages": pa.int64(),
+        "chars": pa.int64(),
+        "link_chars": pa.int64(),
+        "text": pa.int64(),
+        "article": pa.int64(),
+    }
+)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host`` of the pages ``(url, html)``, its ``wrapper`` as JSON.
+    """The wrappers of the pages ``(url, html)``: per ``host`` and ``path``, a term's ``Usage``.
 
-    Each task first merges its pages of equal host and shape. Shapes are then merged in a fixed
-    order, so the wrappers do not depend on how the pages are partitioned.
+    No row or task holds a whole wrapper, so it can have any size. The rows do not depend on how the
+    pages are partitioned.
     """
+
+    def if_constant(name: str) -> Column:
+        constant = (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
+        return F.when(constant, F.min(name)).alias(name)
+
     workers.prepare_workers(pages.sparkSession)
-    schema = from_arrow_schema(_PARTIAL)
     hosted = pages.select(url_host("url").alias("host"), or_empty("html").alias("html"))
-    partial = hosted.mapInArrow(_wrappers_by_shape, schema)
-    for branches in _BRANCHES_PER_LEVEL:
-        branched = partial.selectExpr("host", f"shape % {branches} AS branch", "shape", "wrapper")
-        ordered = branched.repartition("host", "branch").sortWithinPartitions(branched.columns[:3])
-        partial = ordered.mapInArrow(_merge_branches, schema)
-    return partial.drop("shape")
+    partial = hosted.mapInArrow(_terms_by_path, from_arrow_schema(_TERMS))
+    return partial.groupBy("host", "path").agg(
+        F.bool_or("repeated").alias("repeated"),
+        *(F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")),
+        *map(if_constant, ("text", "article")),
+    )
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -54,53 +71,73 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     one is read by its own structure.
     """
     workers.prepare_workers(pages.sparkSession)
-    known = infer_wrappers(pages) if host_wrappers is None else host_wrappers
+    terms = checkpoint(infer_wrappers(pages)) if host_wrappers is None else host_wrappers
     hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    joined = join_lookup(hosted, known.select("host", "wrapper"), "host", "left")
+    sizes = terms.groupBy("host").count()
+    large = snapshot(sizes.where(F.col("count") > _TERMS_SENT_WHOLE).select("host"))
+    if large.rows:
+        of_small = (join_lookup(rows, large, "host", "left_anti") for rows in (hosted, terms))
+        of_large = (join_lookup(rows, large, "host", "left_semi") for rows in (hosted, terms))
+        joined = _with_all_terms(*of_small).unionByName(_with_own_terms(*of_large))
+    else:
+        joined = _with_all_terms(hosted, terms)
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array, stored: pa.Array) -> pa.Array:
-        learnt = (wrapper and _parse(wrapper) for wrapper in stored.to_pylist())
-        return pa.array(map(main_text, htmls.to_pylist(), learnt), pa.string())
+        return pa.array(map(_read, htmls.to_pylist(), map(_parse, stored.to_pylist())), pa.string())
 
-    return joined.select("page_id", "url", main_texts(or_empty("html"), "wrapper").alias("text"))
+    return joined.select("page_id", "url", main_texts(or_empty("html"), "terms").alias("text"))
 
 
 def main_text(html: str, host_wrapper: wrappers.Term | None = None) -> str:
-    """Align a page with its host's wrapper, and join the blocks in the article's slots."""
+    """Match a page with its host's wrapper, and join the blocks in the article's slots."""
+    return _read(html, dict(wrappers.usages(host_wrapper)) if host_wrapper else {})
+
+
+def _read(html: str, known: Mapping[int, Usage]) -> str:
     own, texts = wrappers.page_wrapper(tokenize(html))
-    aligned = wrappers.generalise(host_wrapper, own) if host_wrapper else own
-    return "\n".join(texts[block] for block in article_blocks(aligned))
+    return "\n".join(texts[block] for block in article_blocks(wrappers.with_usages(own, known)))
+
 
+def _page_usages(html: str) -> Iterator[tuple[int, Usage]]:
+    return wrappers.usages(wrappers.page_wrapper(tokenize(html))[0])
 
-def _wrappers_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _terms_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        merged: dict[tuple[str, int], wrappers.Term] = {}
+        merged: dict[tuple[str, int], Usage] = {}
         for host, html in workers.rows_of([batch]):
-            own = wrappers.detached(wrappers.page_wrapper(tokenize(html))[0])
-            key = (host, xxhash.xxh3_64_intdigest(str(own).encode()) >> 1)
-            merged[key] = wrappers.generalise(merged[key], own) if key in merged else own
-        rows = ((*key, wrappers.to_json(wrapper)) for key, wrapper in merged.items())
-        yield workers.batch_of(rows, _PARTIAL)
+            for path, usage in _page_usages(html):
+                key = (host, path)
+                merged[key] = merged[key].plus(usage) if key in merged else usage
+        yield workers.batch_of(((*key, *usage) for key, usage in merged.items()), _TERMS)
+
+
+def _with_all_terms(pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each page with the ``terms`` of its host."""
+    return join_lookup(pages, _packed(terms, "host"), "host", "left")
+
+
+def _with_own_terms(pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each page with those ``terms`` of its host that it fills."""
 
+    @F.arrow_udf("array<long>")
+    def paths(htmls: pa.Array) -> pa.Array:
+        own = ([path for path, _ in _page_usages(html)] for html in htmls.to_pylist())
+        return pa.array(own, pa.list_(pa.int64()))
 
-def _merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each branch of the sorted rows, as they stream by, into one wrapper."""
+    keyed = pages.withColumn("key", text_key("html"))
+    filled = keyed.select("host", "key", F.explode(paths(or_empty("html"))).alias("path"))
+    found = join_lookup(checkpoint(filled.distinct()), terms, ["host", "path"])
+    return join_lookup(keyed, _packed(found, "host", "key"), ["host", "key"], "left").drop("key")
 
-    def merge(branch: Iterator[tuple]) -> str:
-        shapes = (
-            reduce(wrappers.generalise, (wrappers.from_json(row[3]) for row in alike))
-            for _, alike in groupby(branch, lambda row: row[2])
-        )
-        wrapper = reduce(lambda a, b: wrappers.generalise(wrappers.bounded(a), b), shapes)
-        return wrappers.to_json(wrappers.bounded(wrapper))
 
-    branches = groupby(workers.rows_of(batches), lambda row: row[:2])
-    merged = ((*key, merge(branch)) for key, branch in branches)
-    for run in workers.runs_of(merged, lambda row: len(row[2]), workers.BATCH_BYTES):
-        yield workers.batch_of(run, _PARTIAL)
+def _packed(terms: DataFrame, *keys: str) -> DataFrame:
+    listed = F.collect_list(F.struct("path", *Usage._fields))
+    return terms.groupBy(*keys).agg(F.to_json(listed).alias("terms"))
 
 
 @lru_cache(maxsize=128)
-def _parse(stored: str) -> wrappers.Term:
-    return wrappers.from_json(stored)
+def _parse(stored: str | None) -> dict[int, Usage]:
+    terms = json.loads(stored or "[]")
+    return {term["path"]: Usage(*map(term.get, Usage._fields)) for term in terms}

@@ -4,13 +4,16 @@ A wrapper is built from elements, text slots, optional terms and repeated groups
 alternatives. A single page is a wrapper already. Two are generalised by aligning them: different
 texts in one place make a slot, adjacent copies of a structure make a repeated group, and whatever
 only one side has becomes optional. The result matches every page that either of them matched.
+
+A wrapper of any size can be kept as rows, one for the ``Usage`` at each path. A term's path depends
+only on its own page, so the rows of a host are a plain aggregate of those of its pages.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -66,6 +69,32 @@ class Term(NamedTuple):
         return f"({written}){quantifier}" if quantifier else written
 
 
+class Usage(NamedTuple):
+    """What has filled the term at one path, in the fields of ``Term``."""
+
+    repeated: bool
+    pages: int
+    chars: int
+    link_chars: int
+    text: int | None
+    article: int | None
+
+    @classmethod
+    def of(cls, term: Term) -> Usage:
+        return cls(term.repeated, term.pages, term.chars, term.link_chars, term.text, term.article)
+
+    def plus(self, other: Usage | Term) -> Usage:
+        """The usage over the pages of both."""
+        return Usage(
+            self.repeated or other.repeated,
+            self.pages + other.pages,
+            self.chars + other.chars,
+            self.link_chars + other.link_chars,
+            self.text if self.text == other.text else None,
+            self.article if self.article == other.article else None,
+        )
+
+
 def page_wrapper(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
     """The wrapper of one page, with its repeats folded, and the texts of its blocks."""
     stream = list(tokens)
@@ -111,6 +140,21 @@ def generalise(one: Term, other: Term) -> Term:
     )
 
 
+def usages(term: Term, path: int = 0) -> Iterator[tuple[int, Usage]]:
+    """The path and usage of every element and slot of a wrapper."""
+    yield path, Usage.of(term)
+    for inner, inner_path in _placed(term.body, path) if term.body else ():
+        yield from usages(inner, inner_path)
+
+
+def with_usages(term: Term, known: Mapping[int, Usage], path: int = 0) -> Term:
+    """A page's wrapper, with its groups dissolved and the known usage of each path added."""
+    placed = _placed(term.body, path) if term.body else ()
+    body = tuple([with_usages(inner, known, inner_path) for inner, inner_path in placed])
+    usage = known[path].plus(term) if path in known else Usage.of(term)
+    return Term(term.label, body, term.optional, *usage, term.blocks)
+
+
 def detached(term: Term) -> Term:
     """A term without the blocks of its page, ready to be generalised with other pages."""
     return Term(term.label, tuple(map(detached, term.body)), *term[2:-1])
@@ -119,8 +163,8 @@ def detached(term: Term) -> Term:
 def bounded(wrapper: Term, max_terms: int = MAX_TERMS) -> Term:
     """A wrapper without its least used terms, if it has too many.
 
-    No text is lost by this: a page is aligned with the wrapper before it is read, which adds
-    whatever of its structure is missing.
+    This is an outline for display. It no longer knows the template text of rare layouts, so
+    extraction keeps its wrappers whole.
     """
     uses = sorted((term.pages for term in _terms(wrapper)), reverse=True)
 
@@ -144,6 +188,27 @@ def from_json(stored: str) -> Term:
     return term(json.loads(stored))
 
 
+def _placed(body: Sequence[Term], parent: int) -> Iterator[tuple[Term, int]]:
+    """The children of an element, each with the hash of its path.
+
+    The first child with a label is named by that alone, so optional siblings do not move it. Later
+    ones are told apart by the label before them, and then by their order.
+    """
+    seen: dict[str, int] = {}
+    previous = ""
+    for term in _ungrouped(body):
+        step = f"{previous} {term.label}" if term.label in seen else term.label
+        seen[step] = seen.get(step, 0) + 1
+        yield term, _hash(f"{parent} {step} {seen[step]}")
+        previous = term.label
+
+
+def _ungrouped(terms: Sequence[Term]) -> Iterator[Term]:
+    """Groups are no step of a path, as a page that has their terms only once has no group."""
+    for term in terms:
+        yield from _ungrouped(term.body) if term.is_group else (term,)
+
+
 def _align(ones: Sequence[Term], others: Sequence[Term]) -> tuple[Term, ...]:
     """Match two sibling sequences by their labels; what finds no partner becomes optional."""
     if _labels(ones) == _labels(others):
@@ -227,4 +292,5 @@ def _group_label(terms: Sequence[Term]) -> str:
 
 
 def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode())
+    """64 bits, signed as Spark stores them."""
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63

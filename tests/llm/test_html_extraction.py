@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -144,6 +145,32 @@ def test_a_bounded_wrapper_still_reads_the_pages_whose_terms_it_dropped():
     assert main_text(pages[4], small) == "text 5"
 
 
+def test_a_rare_layout_gives_the_same_text_on_a_small_and_on_a_large_host(spark, either_scale):
+    names = ["".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    wide = "".join(f"<p class={name}>{name}</p>" for name in names)
+    assert str(wrapper_of(wide)).count("#text") * 2 > wrappers.MAX_TERMS
+    made = {f"https://large.example/wide/{i}": (wide, "\n".join(names)) for i in range(5)}
+    for host, seed in product(("small", "large"), range(3)):
+        made[f"https://{host}.example/{seed}"] = page_of(TEMPLATES["nameless"], seed)
+    pages = frame(spark, [(0, url, page) for url, (page, _) in made.items()] * 2, PAGES)
+    assert_rows(extract_main_text(pages), [(0, url, text) for url, (_, text) in made.items()] * 2)
+
+    page, text = page_of(TEMPLATES["nameless"], 99)
+    new = frame(spark, [(1, "//large.example", page), (2, "//large.example", None)], PAGES)
+    assert_rows(extract_main_text(new, infer_wrappers(pages)).select("text"), [(text,), ("",)])
+
+
+def test_a_notice_keeps_its_slot_behind_any_number_of_sections(spark):
+    rows, expected = [], []
+    for n in range(5):
+        lines = [prose(10 * n + i, 8) for i in range(2 + 2 * n)]
+        sections = "<h1>{}</h1><p>{}</p>" + "<h2>{}</h2><p>{}</p>" * n
+        page = f"<article>{sections.format(*lines)}<aside>More</aside><p>We use biscuits."
+        rows.append((n, "//host.example", page))
+        expected.append((n, "\n".join(lines)))
+    assert_rows(extract_main_text(frame(spark, rows, PAGES)).drop("url"), expected)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long_page = "<article><p>" + LONG_TEXT.replace("\n", "<p>")
     texts = {(None, None, None): "", (1, "", ""): "", (1, "no url", long_page): LONG_TEXT}

@@ -33,10 +33,12 @@ class MatchRule:
     An item is cut into passages of ``passage_chars`` that start every ``stride`` characters, and
     one that ends with it. A shorter item is one passage; one under ``min_chars`` is too short to
     be evidence and is not searched. A passage may have ``error_rate`` edits per character.
+
+    By default every window is a passage. With a larger stride, a partial copy can be missed.
     """
 
     passage_chars: int = 80
-    stride: int = 16
+    stride: int = 1
     min_chars: int = 40
     error_rate: float = 1 / 16
 
@@ -135,13 +137,18 @@ class PassageIndex:
         last = np.arange(len(places)) + self._hits_needed[places] - 1
         first = np.flatnonzero((last < len(places)) & (bands.take(last, mode="clip") == bands))
         earliest = self._end.searchsorted(places[last[first]] + self._q)
-        counts = np.maximum(self._start.searchsorted(places[first], "right") - earliest, 0)
-        first = np.repeat(first, counts)
+        stops = self._start.searchsorted(places[first], "right")
+        texts, bands = folded.offsets.searchsorted(positions[first], "right") - 1, bands[first]
+        # Neighbouring hits lie in nearly the same passages, so each lists only those that it adds.
+        later = np.flatnonzero(~arrays.run_starts(texts, bands))
+        later = later[earliest[later - 1] <= earliest[later]]
+        earliest[later] = np.maximum(earliest[later], stops[later - 1])
+        counts = np.maximum(stops - earliest, 0)
         regions = pa.table(
             {
-                "text": folded.offsets.searchsorted(positions[first], "right") - 1,
+                "text": np.repeat(texts, counts),
                 "passage": arrays.ranges(earliest, counts),
-                "band": bands[first],
+                "band": np.repeat(bands, counts),
             }
         )
         distinct = regions.group_by(regions.column_names, use_threads=False).aggregate([])

@@ -62,6 +62,15 @@ def test_the_filter_loses_and_invents_nothing(monkeypatch, rule, alphabet):
     assert_rows(zip(*found.to_pydict().values()), expected)
 
 
+@pytest.mark.parametrize("typos", [(), (10, 25, 40, 55, 70)])
+def test_an_excerpt_of_one_passage_is_found_at_every_offset(typos):
+    item = "".join(random.Random(6).choices("abcdefghijklmnop", k=160))
+    excerpts = [item[start : start + 80] for start in range(81)]
+    texts = ["".join("z" if i in typos else c for i, c in enumerate(text)) for text in excerpts]
+    found = PassageIndex([item], MatchRule()).search(texts).select(["text", "edits"])
+    assert found.to_pydict() == {"text": list(range(81)), "edits": [len(typos)] * 81}
+
+
 def test_disguised_and_partial_copies_are_found_and_short_overlaps_are_not(spark):
     item = " ".join(examples.words(random.Random(1), 40))
     texts = [

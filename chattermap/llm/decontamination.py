@@ -3,6 +3,7 @@
 Texts are compared in lower case, with all that is no letter or digit reduced to single spaces.
 ``MatchRule`` says how much of an item must occur, and with how many edits. The corpus is scanned
 and never shuffled; a benchmark larger than ``block_chars`` is searched one block at a time.
+Short items must occur exactly. A warning counts those that have too few words to be searched.
 
 Null and blank texts, of documents or items, match nothing. Texts of any length are searched whole.
 Every document row is judged alone, so repeated rows and null ids are treated like any other, while
@@ -11,20 +12,24 @@ repeated benchmark rows count once. Other columns play no part. An empty benchma
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import union_all
 from chattermap.llm import arrays
 from chattermap.llm.columns import or_empty
-from chattermap.llm.qgrams import MatchRule, PassageIndex
+from chattermap.llm.qgrams import MatchRule, PassageIndex, PhraseIndex
 from chattermap.llm.workers import prepare_workers
 from chattermap.plans.checkpoints import checkpoint, snapshot
 
+logger = logging.getLogger(__name__)
+
 BLOCK_CHARS = 2_000_000
 _FIELDS = ["item_id", "start", "end", "edits"]
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>"
@@ -62,24 +67,32 @@ def _searches(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterat
     """For each block of the measured benchmark, the matches of a document's ``text`` in it."""
     prepare_workers(benchmark.sparkSession)
     distinct = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
-    searchable = distinct.where(F.length("text") >= rule.min_chars)
-    items = snapshot(searchable, chars="coalesce(sum(length(text)), 0)")
+    items = snapshot(distinct, chars="coalesce(sum(length(text)), 0)")
     n_blocks = items.measures["chars"] // block_chars + 1
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    n_unsearched = 0
     for block in range(n_blocks):
-        yield _search(items.frame.where(block_of_item == block), rule)
-
+        rows = [tuple(item) for item in items.frame.where(block_of_item == block).collect()]
+        n_unsearched += PhraseIndex([text for _, text in rows], rule).n_unsearched
+        yield _search(benchmark.sparkSession.sparkContext.broadcast(rows), rule)
+    if n_unsearched:
+        logger.warning(
+            "%d of %d benchmark items have too few words to be searched", n_unsearched, items.rows
+        )
 
-def _search(block: DataFrame, rule: MatchRule) -> Column:
-    shared = block.sparkSession.sparkContext.broadcast([tuple(item) for item in block.collect()])
 
+def _search(shared: Broadcast[list[tuple]], rule: MatchRule) -> Column:
     @F.arrow_udf(_MATCHES)
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         item_ids = pa.array([item_id for item_id, _ in shared.value], pa.int64())
-        index = PassageIndex([text for _, text in shared.value], rule)
+        items = [text for _, text in shared.value]
+        passages, phrases = PassageIndex(items, rule), PhraseIndex(items, rule)
 
         def search(texts: pa.Array) -> pa.Array:
-            found = index.search(texts.to_pylist())
+            strings = texts.to_pylist()
+            found = passages.search(strings)
+            if phrases:
+                found = pa.concat_tables([found, phrases.search(strings)]).sort_by("text")
             named = found.append_column("item_id", item_ids.take(found["item"]))
             fields = [named[name].combine_chunks() for name in _FIELDS]
             offsets = found["text"].to_numpy().searchsorted(np.arange(len(texts) + 1))

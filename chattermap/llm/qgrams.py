@@ -7,7 +7,7 @@ hits are aligned, so the filter saves work and loses no match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -31,8 +31,9 @@ class MatchRule:
     """What counts as a leak.
 
     An item is cut into passages of ``passage_chars`` that start every ``stride`` characters, and
-    one that ends with it. A shorter item is one passage; one under ``min_chars`` is too short to
-    be evidence and is not searched. A passage may have ``error_rate`` edits per character.
+    one that ends with it. A shorter item is one passage. A passage may have ``error_rate`` edits
+    per character. An item under ``min_chars`` must occur exactly, as whole words; if it also has
+    fewer than ``min_words``, it is no evidence of a leak and is not searched.
 
     By default every window is a passage. With a larger stride, a partial copy can be missed.
     """
@@ -41,12 +42,15 @@ class MatchRule:
     stride: int = 1
     min_chars: int = 40
     error_rate: float = 1 / 16
+    min_words: int = 2
 
     def __post_init__(self) -> None:
         if not (0 < self.min_chars <= self.passage_chars and 0 < self.stride <= self.passage_chars):
             raise ValueError("min_chars and stride must be between 1 and passage_chars")
         if not 0 <= self.error_rate < 1:
             raise ValueError("error_rate must be in [0, 1)")
+        if self.min_words < 1:
+            raise ValueError("min_words must be at least 1")
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         """The most edits with which a passage of this length still matches."""
@@ -188,6 +192,68 @@ class PassageIndex:
         return _per_item(pa.table(aligned).filter(edits <= self._rule.edit_budget(lengths)))
 
 
+class PhraseIndex:
+    """The items that are too short for a ``PassageIndex``, to be found exactly, as whole words."""
+
+    def __init__(self, items: list[str], rule: MatchRule):
+        chars, offsets, _ = _fold(items)
+        lengths = np.diff(offsets)
+        n_words = np.diff(arrays.offsets_of(chars == _SPACE)[offsets]) - 1
+        short = lengths - 2 < rule.min_chars
+        searched = np.flatnonzero(short & (n_words >= rule.min_words))
+        self.n_unsearched = int(short.sum()) - len(searched)
+
+        # A phrase includes the space on either side, which binds it to the ends of words.
+        starts, lengths = offsets[searched], lengths[searched]
+        self._items: dict[bytes, list[int]] = {}
+        for item, start, length in zip(searched.tolist(), starts, lengths):
+            self._items.setdefault(chars[start : start + length].tobytes(), []).append(item)
+        self._hashes = {
+            length: np.unique(hashes[lengths == length])
+            for length, hashes in _prefix_hashes(chars, starts, set(lengths.tolist()))
+        }
+
+    def __bool__(self) -> bool:
+        return bool(self._items)
+
+    def search(self, texts: list[str]) -> pa.Table:
+        """Rows like those of ``PassageIndex.search``, all without edits."""
+        chars, offsets, origins = _fold(texts)
+        starts = np.flatnonzero(chars == _SPACE)
+        spans: dict[tuple[int, bytes], list[int]] = {}
+        for length, hashes in _prefix_hashes(chars, starts, self._hashes):
+            known = self._hashes[length]
+            hits = starts[known.take(known.searchsorted(hashes), mode="clip") == hashes]
+            for at, text in zip(hits.tolist(), (offsets.searchsorted(hits, "right") - 1).tolist()):
+                span = spans.setdefault((text, chars[at : at + length].tobytes()), [at + 1, 0])
+                span[1] = at + length - 2
+        rows = [
+            (text, item, *span)
+            for (text, phrase), span in spans.items()
+            for item in self._items.get(phrase, ())
+        ]
+        numbers, items, first, last = np.array(rows, np.int64).reshape(-1, 4).T
+        found = {
+            "text": numbers,
+            "item": items,
+            "start": origins[first] - origins[offsets[numbers]] - 1,
+            "end": origins[last] - origins[offsets[numbers]],
+            "edits": np.zeros_like(items),
+        }
+        return pa.table(found).sort_by("text")
+
+
+def _prefix_hashes(
+    chars: np.ndarray, starts: np.ndarray, lengths: Collection[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the lengths, with a hash of so many characters from every start."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for taken in range(max(lengths, default=0)):
+        hashes = hashes * arrays.MULTIPLIER + chars.take(starts + taken, mode="clip")
+        if taken + 1 in lengths:
+            yield taken + 1, hashes
+
+
 def _per_item(matches: pa.Table) -> pa.Table:
     merged = matches.group_by(["text", "item"], use_threads=False).aggregate(
         [("start", "min"), ("end", "max"), ("edits", "min")]

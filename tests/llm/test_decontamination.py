@@ -101,6 +101,18 @@ def test_odd_rows_in_one_block_and_in_several(spark, block_chars):
     assert_rows(decontamination.decontaminate(docs, benchmark, block_chars=block_chars), clean)
 
 
+def test_short_items_are_found_as_whole_words_and_single_words_are_counted(spark, caplog):
+    items = ["Who wrote Hamlet?", "red" + "." * 50 + "fox", "yes", "?!", "who wrote hamlet"]
+    texts = ["😀 WHO wrote\nHamlet", "who wrote hamlets", "a red fox, a red fox!", "bred fox"]
+    docs = documents(spark, [*texts, "yes", "red", "fox", None])
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    expected = [(0, 0, 2, 18, 0), (0, 4, 2, 18, 0), (2, 1, 2, 20, 0)]
+    assert_rows(decontamination.benchmark_matches(docs, benchmark), expected)
+    assert "2 of 5 benchmark items" in caplog.text
+    found = decontamination.benchmark_matches(docs, benchmark, MatchRule(min_words=1))
+    assert_rows(found, [*expected, (4, 2, 0, 3, 0)])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [prose(1)]), frame(spark, [(1, prose(1))], ITEMS)
     assert_rows(decontamination.benchmark_matches(docs.limit(0), benchmark), [])

@@ -178,16 +178,35 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
     """The scored proposals of one recognizer, in which those that are not valid are null.
 
     Spark returns matches without their positions. These are the running lengths of the matches
-    and of the gaps between them, and the gaps are also where the context is read.
+    and of the gaps between them. The context is put together from the same pieces, across
+    neighbouring matches, because taking it by position would scan the text once for each span.
     """
+    reach = F.lit(CONTEXT_CHARS)
 
     def located(values: Column, gaps: Column) -> Column:
+        def tail(j: Column) -> Column:
+            return F.concat_ws("", F.right(F.get(values, j - 1), reach), F.right(gaps[j], reach))
+
+        def head(j: Column) -> Column:
+            return F.concat_ws("", F.left(gaps[j], reach), F.left(F.get(values, j), reach))
+
+        def leftwards(read: Column, j: Column) -> Column:
+            return F.when(F.length(read) < reach, F.concat(tail(j), read)).otherwise(read)
+
+        def rightwards(read: Column, j: Column) -> Column:
+            return F.when(F.length(read) < reach, F.concat(read, head(j))).otherwise(read)
+
         def span(end: Column, i: Column) -> Column:
+            # No match is empty, so the context crosses at most as many as it has characters.
+            earlier = F.sequence(i, F.greatest(i - reach, F.lit(0)))
+            later = F.sequence(i + 1, F.least(i + reach, F.size(values)))
+            before = F.aggregate(earlier, F.lit(""), leftwards)
+            after = F.aggregate(later, F.lit(""), rightwards)
             fields = F.struct(
                 F.lit(recognizer.kind).alias("kind"),
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                _score(recognizer, gaps[i], gaps[i + 1]).alias("score"),
+                _score(recognizer, before, after).alias("score"),
             )
             return F.when(recognizer.is_valid(values[i]), fields)
 

@@ -71,6 +71,19 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
     assert [list(map(tuple, spans)) for spans in spans_of(spark, list(cases))] == [*cases.values()]
 
 
+def test_context_reaches_across_neighbouring_matches_and_no_further(spark):
+    cases = {
+        "phone: 555-123-4567 or 555-234-5678": [7, 23],
+        "555-123-4567 or 555-234-5678 by phone": [0, 16],
+        "SSN " + "123-45-6789 " * 5: [4, 16, 28, 40],
+        "123-45-6789 " * 5 + "SSN": [12, 24, 36, 48],
+        "SSN 666-45-6789, 123-45-6789": [17],
+        "sample 123-45-6789, SSN 234-56-7890": [],
+    }
+    found = spans_of(spark, list(cases))
+    assert [[span.start for span in spans] for spans in found] == [*cases.values()]
+
+
 def test_redaction_replaces_spans_even_where_they_overlap(spark):
     cases = {
         "😀 1.2.3.4, a@b.example.": "😀 [ip], [email].",

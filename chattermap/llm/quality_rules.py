@@ -57,8 +57,8 @@ def _few(name: str, count: str, among: str, good: float, bad: float) -> Rule:
 
 RULES = (
     _few("symbols", "n_symbols", "n_words", 0.02, 0.1),
-    _few("non_letters", "n_odd_non_letters", "word_chars", 0.1, 0.2),
-    _few("capitals", "n_odd_capitals", "word_chars", 0.1, 0.4),
+    _few("non_letters", "word_chars - n_letters", "word_chars", 0.15, 0.25),
+    _few("capitals", "n_capitals", "n_letters", 0.15, 0.5),
     _few("letterless_words", "n_letterless_words", "n_words", 0.1, 0.2),
     _few("odd_words", "n_odd_words", "n_words", 0.15, 0.35),
     _few("punctuation_runs", "n_punctuation_runs", "n_words", 0.02, 0.1),
@@ -160,21 +160,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         }
     )
 
-    def odd_chars_but(others: str) -> Column:
-        return F.length(F.regexp_replace(odd, f"{others}+", ""))
+    def chars_but(others: str, among: Column) -> Column:
+        return F.length(F.regexp_replace(among, f"{others}+", ""))
 
     finished = F.filter(lines, lambda line: _last_char(line).isin(*_LINE_ENDS))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": odd_chars_but("[^#*$%&|<>]"),
+        "n_symbols": chars_but("[^#*$%&|<>]", odd),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_finished_lines": F.size(finished),
         "n_odd_words": F.regexp_count(odd, F.lit(WORD)),
-        "n_odd_non_letters": odd_chars_but(r"[\s\p{L}]"),
-        "n_odd_capitals": odd_chars_but(r"\P{Lu}"),
+        "n_letters": chars_but(r"\P{L}", text),
+        "n_capitals": chars_but(r"\P{Lu}", text),
         "n_letterless_words": F.regexp_count(odd, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
         "n_punctuation_runs": F.regexp_count(odd, F.lit(r"(\p{Punct})\1++")),
     }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from chattermap.llm import queries
+from chattermap.llm import quality_rules, queries
 from chattermap.llm.quality_rules import BAD, fit_label_model, judge_by_rules, text_statistics
 from tests.llm import examples
 from tests.llm.examples import ODD_DOCUMENTS, documents, odd_documents, prose, share, table_rows
@@ -46,6 +46,21 @@ def test_counts_of_repetitive_texts(spark):
     assert_rows(judged.select(BASE), [base_counts(*row) for row in enumerate(texts)])
 
 
+def test_capitals_and_non_letters_count_in_plain_words_too(spark):
+    good, abstain = quality_rules.GOOD, quality_rules.ABSTAIN
+    cases = {
+        "A B C É F": (BAD, good),
+        "a, b; c! d?": (good, BAD),
+        "Ab Cd Ef": (abstain, good),
+        "abc, def, ghi.": (good, abstain),
+        "These are ordinary words.": (good, good),
+    }
+    votes = {rule.name: rule.vote for rule in quality_rules.RULES}
+    counted = text_statistics(documents(spark, cases))
+    voted = counted.select("doc_id", votes["capitals"], votes["non_letters"])
+    assert_rows(voted, [(i, *expected) for i, expected in enumerate(cases.values())])
+
+
 def test_accuracies_are_recovered_without_labels():
     chance = random.Random(5)
     on_good, on_bad = (0.95, 0.9, 0.6, 0.99, 0.8), (0.9, 0.7, 0.6, 0.5, 0.95)

@@ -11,8 +11,6 @@ from chattermap.llm import arrays
 # A rule takes as much room as four symbols, so it pays from its fifth use.
 _MIN_USES = 5
 _FIRST_ROUND_RULES, _RULES_GROWTH = 256, 4
-_MIN_ROUND_GAIN = 0.01
-_MIN_ROOM_FOR_RULES = 2**13
 
 
 class Grammar(NamedTuple):
@@ -48,65 +46,101 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols until that no longer pays or the symbols run out.
+    """Replace frequent pairs by new symbols until no pair has enough uses to pay for a rule.
 
     Each round replaces the most frequent pairs together, more of them than the round before, so
-    that a few array passes do the work of thousands of single replacements.
+    that a few array passes do the work of thousands of single replacements. Where a pair is rare,
+    so is any that later spans its place, so each round reads only the places that are still live.
     """
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present).astype(np.int32)
-    narrow = len(alphabet) + _MIN_ROOM_FOR_RULES <= 2**16
-    symbol, pair = (np.uint16, np.uint32) if narrow else (np.uint32, np.uint64)
-    bits = np.iinfo(symbol).bits
-    sequence = (np.cumsum(present) - 1).astype(symbol)[ids]
-    rules, lengths = np.empty((0, 2), symbol), np.ones(len(alphabet), np.uint32)
-
-    quota, gain = _FIRST_ROUND_RULES, 1.0
-    while gain >= _MIN_ROUND_GAIN and len(sequence) > _MIN_USES:
-        pairs = sequence[:-1].astype(pair) << bits | sequence[1:]
-        chosen = _most_frequent(pairs, min(quota, 2**bits - len(lengths)))
-        places, ranks = _without_overlaps(*_occurrences(pairs, chosen))
-        pays = np.bincount(ranks, minlength=len(chosen)) >= _MIN_USES
-        used = np.flatnonzero(pays[ranks])
-        sequence[places[used]] = (np.cumsum(pays) + len(lengths) - 1)[ranks[used]]
-        quota, gain = quota * _RULES_GROWTH, len(used) / len(sequence)
-        sequence = np.delete(sequence, places[used] + 1)
-
-        added = np.column_stack([chosen[pays] >> bits, chosen[pays]]).astype(symbol)
+    sequence = (np.cumsum(present) - 1).astype(_symbol_type(len(alphabet)))[ids]
+    rules, lengths = np.empty((0, 2), sequence.dtype), np.ones(len(alphabet), np.uint32)
+
+    # Until the end, a symbol stays at the place of its first id, so the next is its length away.
+    stands = np.ones(len(sequence), bool)
+    live, quota = np.arange(len(sequence) - 1), _FIRST_ROUND_RULES
+    while len(live) >= _MIN_USES:
+        lefts = sequence.take(live)
+        nexts = live + lengths.take(lefts)
+        rights, bits = sequence.take(nexts), 8 * sequence.itemsize
+        pairs = lefts.astype(f"uint{2 * bits}") << bits | rights
+        doubles = np.flatnonzero(lefts == rights)
+        frequent = _by_frequency(np.delete(pairs, doubles[_is_odd_in_run(doubles, live, nexts)]))
+        if not len(frequent):
+            break
+        candidates, found, ranks = _occurrences(pairs, frequent, quota)
+        found, ranks = _without_overlaps(found, ranks, live, nexts)
+        pays = np.bincount(ranks, minlength=len(frequent)) >= _MIN_USES
+        used = np.flatnonzero(pays.take(ranks))
+        found, ranks = found.take(used), ranks.take(used)
+
+        sequence = sequence.astype(_symbol_type(len(lengths) + pays.sum()), copy=False)
+        sequence[live.take(found)] = (np.cumsum(pays) + len(lengths) - 1).take(ranks)
+        stands[nexts.take(found)] = False
+        added = np.column_stack(np.divmod(frequent[pays], 2**bits)).astype(sequence.dtype)
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=np.uint32)])
-    return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence)
 
+        live = live.take(candidates)
+        live = live.compress(stands.take(live))
+        if live[-1] + lengths[sequence[live[-1]]] == len(sequence):
+            live = live[:-1]
+        quota = min(quota * _RULES_GROWTH, len(sequence))
+    return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence.compress(stands))
 
-def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
+
+def _symbol_type(n_symbols: int) -> type:
+    return np.uint16 if n_symbols <= 2**16 else np.uint32
+
+
+def _by_frequency(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that pay, the most frequent first.
+
+    Ties are in the order of a hash. By value, a passage of rising ids would lose one pair a round.
+    """
     values, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= _MIN_USES)
-    return values[frequent[np.argsort(-counts[frequent], kind="stable")[:limit]]]
+    hashes = values[frequent] * arrays.MULTIPLIER
+    frequent = frequent[np.argsort((hashes ^ hashes >> 32) * arrays.MULTIPLIER)]
+    return values[frequent[np.argsort(-counts[frequent], kind="stable")]]
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chosen pairs occur, with their ranks. Of two that hash alike, one waits a round."""
-    bits = len(chosen).bit_length() + 4
+def _occurrences(pairs: np.ndarray, frequent: np.ndarray, quota: int) -> tuple[np.ndarray, ...]:
+    """Where any frequent pair may be, and where the first ``quota`` of them are, with their ranks.
+
+    Of two that hash alike, one waits a round.
+    """
+    bits = len(frequent).bit_length() + 4
 
     def slots(values: np.ndarray) -> np.ndarray:
         return (values * arrays.MULTIPLIER >> (64 - bits)).view(np.int64)
 
-    taken, winners = np.unique(slots(chosen), return_index=True)
-    rank_in_slot = np.full(2**bits, -1, np.int32)
-    rank_in_slot[taken] = winners
+    rank_in_slot = np.full(2**bits, len(frequent), np.int32)
+    np.minimum.at(rank_in_slot, slots(frequent), np.arange(len(frequent), dtype=np.int32))
     ranks = rank_in_slot.take(slots(pairs))
-    places = np.flatnonzero(ranks >= 0)
-    places = places[chosen.take(ranks[places]) == pairs[places]]
-    return places, ranks[places]
+    found = np.flatnonzero(ranks < min(quota, len(frequent)))
+    found = found.compress(frequent.take(ranks.take(found)) == pairs.take(found))
+    return np.flatnonzero(ranks < len(frequent)), found, ranks.take(found)
 
 
-def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _without_overlaps(
+    found: np.ndarray, ranks: np.ndarray, live: np.ndarray, nexts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Of two overlapping pairs the more frequent wins; in a run of one symbol, every other pair."""
-    touching = np.diff(places) == 1
-    numbers = np.arange(len(places))
-    run_start = np.maximum.accumulate(numbers * arrays.run_starts(places - numbers, ranks))
-    wins = (numbers - run_start) & 1 == 0
+    touching = nexts.take(found[:-1]) == live.take(found[1:])
+    wins = np.ones(len(found), bool)
     wins[1:] &= ~(touching & (ranks[:-1] < ranks[1:]))
     wins[:-1] &= ~(touching & (ranks[1:] < ranks[:-1]))
+    alike = touching & (ranks[:-1] == ranks[1:])
+    in_runs = np.flatnonzero(np.append(alike, False) | np.append(False, alike))
+    wins[in_runs[_is_odd_in_run(found[in_runs], live, nexts)]] = False
     winners = np.flatnonzero(wins)
-    return places[winners], ranks[winners]
+    return found[winners], ranks[winners]
+
+
+def _is_odd_in_run(doubles: np.ndarray, live: np.ndarray, nexts: np.ndarray) -> np.ndarray:
+    """Which pairs of equal symbols are the second, fourth and so on of their runs."""
+    numbers = np.arange(len(doubles))
+    starts = numbers * (live[doubles] != np.roll(nexts[doubles], 1))
+    return (numbers - np.maximum.accumulate(starts)) & 1 == 1

@@ -3,8 +3,9 @@
 A store is a folder of ``.tokens`` files and a Parquet ``index``. A file is a series of shards, each
 with whole documents and its own Re-Pair grammar. A shard is seven arrays in NumPy's ``.npy``
 format: the documents' ids, which of those are null, the documents' token offsets, and the grammar's
-alphabet, rules, expansion lengths and sequence. The index locates every shard, both in its file and
-in the token stream of the whole corpus.
+alphabet, rules, expansion lengths and sequence. Symbols are stored in 16 bits. For each further bit
+that a shard needs, two packed arrays follow, for its rules and its sequence. The index locates every
+shard, both in its file and in the token stream of the whole corpus.
 """
 
 from __future__ import annotations
@@ -79,12 +80,26 @@ class _Shard(NamedTuple):
 
     @classmethod
     def from_bytes(cls, content: bytes) -> _Shard:
-        load = partial(np.load, io.BytesIO(content))
-        return cls(load(), load(), load(), Grammar(*(load() for _ in Grammar._fields)))
+        stream = io.BytesIO(content)
+        load = partial(np.load, stream)
+        *documents, alphabet, rules, lengths, sequence = (load() for _ in range(7))
+
+        def widened(symbols: np.ndarray, bit: int) -> np.ndarray:
+            plane = np.unpackbits(load(), count=symbols.size).reshape(symbols.shape)
+            return plane.astype(np.uint32) << bit | symbols
+
+        bit = 16
+        while stream.tell() < len(content):
+            rules, sequence, bit = widened(rules, bit), widened(sequence, bit), bit + 1
+        return cls(*documents, Grammar(alphabet, rules, lengths, sequence))
 
     def to_bytes(self) -> bytes:
+        alphabet, rules, lengths, sequence = self.grammar
+        narrow = (alphabet, rules.astype(np.uint16), lengths, sequence.astype(np.uint16))
+        bits = range(16, (len(alphabet) + len(rules) - 1).bit_length())
+        planes = [np.packbits(symbols >> bit & 1) for bit in bits for symbols in (rules, sequence)]
         content = io.BytesIO()
-        for array in (self.doc_ids, self.is_null, self.offsets, *self.grammar):
+        for array in (self.doc_ids, self.is_null, self.offsets, *narrow, *planes):
             np.save(content, array)
         return content.getvalue()
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import zlib
-from itertools import accumulate, chain
+from collections import Counter
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from chattermap.llm import queries
 from chattermap.llm.corpus import WORD_TOKENIZER, vocabulary_file
 from chattermap.llm.grammar import compress
-from chattermap.llm.token_store import read_tokens, write_tokens
+from chattermap.llm.token_store import _Shard, read_tokens, write_tokens
 from tests import support
 from tests.llm.examples import ODD_DOCUMENTS, documents, odd_documents, prose, table_rows
 from tests.support import assert_rows
@@ -33,6 +34,15 @@ def starts_of(id_lists: list[list[int]]) -> list[int]:
     return list(accumulate(map(len, id_lists[:-1]), initial=0))
 
 
+def most_uses(sequence: np.ndarray) -> int:
+    """How often the commonest pair could be replaced, without overlap."""
+    uses, last = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.sampled_from([[0], [7], [7] * 9, [7, 0, 90_000] * 3]), min_size=1), st.data())
 def test_any_range_of_a_grammar_expands_to_what_was_compressed(pieces, data):
@@ -42,6 +52,7 @@ def test_any_range_of_a_grammar_expands_to_what_was_compressed(pieces, data):
     stop = data.draw(st.integers(start, len(ids)))
     assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
     assert grammar.expand(start, stop).tolist() == ids[start:stop].tolist()
+    assert most_uses(grammar.sequence) < 5
 
 
 def test_repetition_is_compressed_by_nested_rules():
@@ -57,6 +68,14 @@ def test_alphabets_that_fill_or_exceed_sixteen_bits(n_ids):
     assert np.array_equal(compress(ids).expand(0, len(ids)), ids)
 
 
+@pytest.mark.parametrize("n_ids", [30_000, 57_000, 70_000])
+def test_no_pair_that_pays_is_left_by_flat_counts_or_by_many_symbols(n_ids):
+    ids = np.tile(np.random.default_rng(1).permutation(n_ids).astype(np.int32), 6)
+    grammar = _Shard.from_bytes(_Shard.of([(1, ids)]).to_bytes()).grammar
+    assert most_uses(grammar.sequence) < 5
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_awkward_texts_get_the_ids_of_the_library(spark, tmp_path, name):
     chance = random.Random(2)

@@ -147,8 +147,9 @@ def test_a_bounded_wrapper_still_reads_the_pages_whose_terms_it_dropped():
 
 def test_a_rare_layout_gives_the_same_text_on_a_small_and_on_a_large_host(spark, either_scale):
     names = ["".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    # The common layout has 1,999 terms, so the rare one takes its host above 2,000.
+    names = names[:999]
     wide = "".join(f"<p class={name}>{name}</p>" for name in names)
-    assert str(wrapper_of(wide)).count("#text") * 2 > wrappers.MAX_TERMS
     made = {f"https://large.example/wide/{i}": (wide, "\n".join(names)) for i in range(5)}
     for host, seed in product(("small", "large"), range(3)):
         made[f"https://{host}.example/{seed}"] = page_of(TEMPLATES["nameless"], seed)

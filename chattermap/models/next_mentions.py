@@ -8,24 +8,31 @@ such contact). The mixture is learned from the newest links.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate, union_all
 from chattermap.functions.text import first_mention, strict_mentions
 from chattermap.functions.times import epoch_second
-from chattermap.operators.degrees import vertex_degrees
 from chattermap.operators.mentions import both_ways, distinct_links, links
 from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
-from chattermap.plans.joins import join_both_ends, join_lookup, join_many_to_many
+from chattermap.plans.joins import (
+    join_both_ends,
+    join_lookup,
+    join_many_to_many,
+    shuffle_partitions,
+)
 from chattermap.plans.ordering import each_position, number_rows, top_per_group
 
 # The mixture is fitted to how the links after this quantile of time follow from those before it.
 HISTORY_SHARE = 0.8
 _GRID_STEPS = 10
 _PAIR = ["src", "dst"]
+_NAMES_PER_PAGE = 32
+_PAIRS_PER_PART = 100
 
 
 class Mixture(NamedTuple):
@@ -65,10 +72,7 @@ def fit_mixture(history: DataFrame) -> Mixture:
     """The mixture on a grid that makes the newest links most likely; an even one without any."""
     cutoff = history.agg(F.percentile_approx("since", HISTORY_SHARE)).first()[0]
     is_new = F.coalesce(F.col("since") > F.lit(cutoff), F.lit(False))
-    earlier, new_links = history.where(~is_new), history.where(is_new).select(_PAIR)
-    shares = _contact_shares(earlier)
-    ways = [new_links, shares.join(new_links, _PAIR), _introduced(new_links, shares)]
-    examples = _with_fame(_strongest(ways), _accounts(earlier.where("is_link")))
+    examples = _examples(history.where(is_new).select(_PAIR), history.where(~is_new))
 
     steps = _GRID_STEPS
     grid = [f"({a}, {b}, {steps - a - b})" for a in range(1, steps) for b in range(1, steps - a)]
@@ -89,82 +93,162 @@ def forecast_mentions(history: DataFrame, mixture: Mixture, k: int = 10) -> Fore
     though a hub's contacts are never paired: a name that is no contact can be among the first
     ``k`` only if it is so by fame, or in the ranking of one contact's own ties.
     """
-    known = history.where("is_link").select(_PAIR)
-    accounts, shares = _accounts(known), _contact_shares(history)
-    baseline = checkpoint(_most_famous(known, accounts, k))
-    ways = [baseline.select(_PAIR), shares, _leading_introductions(shares, accounts, k)]
-    scored = _with_fame(_strongest(ways).join(known, _PAIR, "left_anti"), accounts)
-    fame, contact, introduction = (F.col(way) * share for way, share in mixture._asdict().items())
-    order = [F.greatest(fame + contact, introduction).desc(), F.desc("fame"), "dst"]
-    return Forecast(top_per_group(scored, ["src"], order, k).select(baseline.columns), baseline)
+    accounts = _placed_by_fame(_accounts(history))
+    ties = _placed_ties(history, accounts)
+    famous = _most_famous(ties, accounts, k)
+    by_fame = _fame("in_degree", accounts) * mixture.fame
+    contacts = ties.where("out_degree > 0 AND linked")
+    offers = [
+        famous.withColumn("score", by_fame),
+        contacts.withColumn("score", by_fame + F.col("contact") * mixture.contact),
+        _introductions(ties, k).withColumn("score", F.col("introduction") * mixture.introduction),
+    ]
+    best = checkpoint(_best_offers(union_all(offers), k))
+    model = join_lookup(best, accounts.select("place AS dst", "node AS name"), "dst")
+    return Forecast(_named(model, accounts), _named(famous, accounts))
 
 
 def count_hits(later_edges: DataFrame, **predictions: DataFrame) -> DataFrame:
     """One row that tells, under each keyword, how many of its pairs are among the later edges."""
     marked = [pairs.select(*_PAIR, F.lit(1).alias(name)) for name, pairs in predictions.items()]
-    hits = join_lookup(union_all(marked), distinct_links(later_edges), _PAIR, "left_semi")
+    later = snapshot(distinct_links(later_edges))
+    hits = union_all(marked).join(later.join_side, _PAIR, "left_semi")
     return hits.agg(*(F.count(name).alias(name) for name in predictions))
 
 
-def _accounts(known: DataFrame) -> Snapshot:
-    return snapshot(vertex_degrees(known).fillna(0), links="sum(in_degree)")
+def _accounts(history: DataFrame) -> Snapshot:
+    """Each name's degrees, the number of ``pairs`` that it is in, and their ``total`` of posts."""
+    counts = aggregate(
+        both_ways(history),
+        [F.expr("src AS node")],
+        in_degree="count_if(is_link AND NOT forward)",
+        out_degree="count_if(is_link AND forward)",
+        pairs="count(*)",
+        total="sum(posts)",
+    )
+    marked = counts.selectExpr("*", "in_degree + out_degree > 0 AS linked")
+    return snapshot(marked, links="sum(in_degree)", linked_names="count_if(linked)")
+
+
+def _ties(history: DataFrame) -> DataFrame:
+    """Each pair of contacts once, with ``src < dst``: its posts, and which end links the other."""
+    return aggregate(
+        history,
+        [F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst")],
+        posts="sum(posts)",
+        src_links="bool_or(is_link AND src < dst)",
+        dst_links="bool_or(is_link AND src > dst)",
+    )
 
 
-def _with_fame(pairs: DataFrame, accounts: Snapshot) -> DataFrame:
-    """Keep the pairs from an author with a link to a linked name, and add that name's fame."""
-    ends = join_both_ends(checkpoint(pairs.fillna(0.0)), accounts).where("src_out_degree > 0")
-    fame = F.col("dst_in_degree") / F.lit(accounts.measures["links"])
-    return ends.select(*pairs.columns, fame.alias("fame"))
+def _fame(in_degree: str, accounts: Snapshot) -> Column:
+    return F.col(in_degree) / F.lit(accounts.measures["links"])
 
 
-def _most_famous(known: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
-    """Each author reads one ranking of all names, far enough to pass themself and their links."""
-    ranking = number_rows(accounts.frame, [], [F.desc("in_degree"), "node"], "place")
-    authors = accounts.frame.where("out_degree > 0")
-    depths = authors.select(F.col("node").alias("src"), (F.col("out_degree") + k + 1).alias("n"))
-    places = each_position(depths, "n", "place")
-    offered = links(join_lookup(places, ranking.selectExpr("place", "node AS dst"), "place"))
-    eligible = offered.join(known, _PAIR, "left_anti")
-    return top_per_group(eligible, ["src"], ["place"], k).select("src", "position", "dst")
+def _examples(new_links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How likely each way made each new link from an author with a link to a linked name.
 
+    Introductions are found from the end that has fewer pairs. A path via that end itself stands
+    for the direct tie.
+    """
+    accounts, ties = _accounts(earlier), snapshot(_ties(earlier).select(*_PAIR, "posts"))
+    ends = join_both_ends(new_links, accounts.where("linked")).where("src_out_degree > 0")
+    near = F.expr("IF(src_pairs <= dst_pairs, src, dst) AS near")
+    fame = _fame("dst_in_degree", accounts).alias("fame")
+    pairs = checkpoint(ends.select(*_PAIR, "src_total", near, fame))
+
+    starts = pairs.selectExpr(
+        "near", "IF(near = src, dst, src) AS far", "near = src AS forward", "src_total"
+    )
+    steps = both_ways(ties.frame).selectExpr("src AS near", "dst AS via", "posts AS near_posts")
+    begun = [join_many_to_many(starts, steps, ["near"]), starts.selectExpr("*", "near AS via")]
+    paths = checkpoint(union_all(begun)).selectExpr(
+        "*", "least(via, far) AS src", "greatest(via, far) AS dst"
+    )
+    closed = checkpoint(join_lookup(paths, ties, _PAIR).drop(*_PAIR))
+    shares = join_lookup(closed, accounts.select("node AS via", "total"), "via").selectExpr(
+        "IF(forward, near, far) AS src",
+        "IF(forward, far, near) AS dst",
+        "IF(via = near, posts / src_total, NULL) AS contact",
+        "IF(forward, near_posts, posts) / src_total AS first_share",
+        "IF(forward, posts, near_posts) / total AS onward",
+    )
+    ways = aggregate(
+        shares, _PAIR, contact="max(contact)", introduction="max(first_share * onward)"
+    )
+    return pairs.select(*_PAIR, "fame").join(ways, _PAIR, "left").fillna(0.0)
 
-def _contact_shares(history: DataFrame) -> DataFrame:
-    """Each tie with its share ``contact`` of its source's mentions, and the source's ``n_ties``."""
-    ties = checkpoint(aggregate(both_ways(history), _PAIR, posts="sum(posts)"))
-    totals = aggregate(ties, ["src"], total="sum(posts)", n_ties="count(*)")
-    shares = join_lookup(ties, totals, "src")
-    return checkpoint(shares.selectExpr(*_PAIR, "posts / total AS contact", "n_ties"))
 
+def _placed_by_fame(accounts: Snapshot) -> Snapshot:
+    """Add each name's ``place``, linked names first: a short stand-in that also breaks ties."""
+    order = [F.desc("linked"), F.desc("in_degree"), "node"]
+    placed = snapshot(number_rows(accounts.frame, [], order, "place"))
+    return replace(placed, measures=accounts.measures)
 
-def _strongest(ways: list[DataFrame]) -> DataFrame:
-    offers = links(union_all(ways))
-    return aggregate(offers, _PAIR, contact="max(contact)", introduction="max(introduction)")
 
+def _placed_ties(history: DataFrame, accounts: Snapshot) -> DataFrame:
+    """Each tie both ways between places, with all that scoring needs to know of its two ends."""
 
-def _introduced(pairs: DataFrame, shares: DataFrame) -> DataFrame:
-    """All introductions of the given pairs, found from the end that has fewer contacts."""
-    sizes = snapshot(shares.selectExpr("src AS node", "n_ties").distinct())
-    nearer = "IF(src_n_ties <= dst_n_ties, src, dst) AS end"
-    ends = checkpoint(join_both_ends(pairs, sizes).selectExpr(*_PAIR, nearer))
-    paths = join_many_to_many(ends, shares.selectExpr("src AS end", "dst AS via"), ["end"])
-    first = join_lookup(paths, shares.selectExpr("src", "dst AS via", "contact"), ["src", "via"])
-    second = shares.selectExpr("src AS via", "dst", "contact AS onward")
-    both = join_lookup(checkpoint(first), second, ["via", "dst"])
-    return both.selectExpr(*_PAIR, "contact * onward AS introduction")
+    def leaving(src: str, dst: str) -> str:
+        return f"""struct(
+            {src}_place AS src, {src}_pairs AS src_pairs, {src}_out_degree AS out_degree,
+            {dst}_place AS dst, {dst}_pairs AS dst_pairs, {dst}_in_degree AS in_degree,
+            {dst}_linked AS linked, {src}_links AS is_link, posts / {src}_total AS contact)"""
 
+    ends = checkpoint(join_both_ends(checkpoint(_ties(history)), accounts).drop(*_PAIR))
+    return ends.selectExpr(f"inline(array({leaving('src', 'dst')}, {leaving('dst', 'src')}))")
 
-def _leading_introductions(shares: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
-    """Each author reads each contact's ranking, far enough to pass themself and their links."""
-    offers = join_lookup(shares, accounts.select("node AS dst", "in_degree"), "dst")
-    order = [F.desc("contact"), F.desc("in_degree"), "dst"]
-    ranked = number_rows(offers, ["src"], order, "place")
-    rankings = snapshot(ranked.selectExpr("src AS via", "place", "dst", "contact AS onward"))
-    lengths = aggregate(rankings.frame, ["via"], length="count(*)")
 
-    authors = accounts.where("out_degree > 0").select("node AS src", "out_degree")
-    readers = join_lookup(shares.selectExpr("src", "dst AS via", "contact"), authors, "src")
-    depths = join_lookup(readers, lengths, "via").selectExpr(
-        "src", "via", "contact", f"least(length, out_degree + {k + 1:d}) AS depth"
+def _most_famous(ties: DataFrame, accounts: Snapshot, k: int) -> DataFrame:
+    """Each author counts through the places, far enough to pass themself and their links."""
+    depth = f"least(out_degree + {k + 1:d}, {accounts.measures['linked_names']:d})"
+    authors = accounts.frame.where("out_degree > 0").selectExpr(
+        "place AS src", "pairs AS src_pairs", f"{depth} AS depth"
     )
-    read = join_lookup(each_position(depths, "depth", "place"), rankings, ["via", "place"])
-    return read.selectExpr(*_PAIR, "contact * onward AS introduction")
+    known = ties.where(f"is_link AND dst <= {depth}").select(_PAIR)
+    eligible = links(each_position(authors, "depth", "dst")).join(known, _PAIR, "left_anti")
+    leading = snapshot(top_per_group(eligible, ["src"], ["dst"], k), deepest="max(dst)")
+    reached = accounts.frame.where(F.col("place") <= F.lit(leading.measures["deepest"]))
+    names = reached.selectExpr("place AS dst", "node AS name", "in_degree")
+    return join_lookup(leading.frame, names, "dst")
+
+
+def _introductions(ties: DataFrame, k: int) -> DataFrame:
+    """Each author reads each contact's ranking, far enough to pass themself and their links.
+
+    Rankings are joined by the page, so that the names on a page are never asked for one by one.
+    """
+    onward = ties.where("linked").selectExpr("src AS via", "dst", "contact AS onward")
+    ranked = number_rows(onward, ["via"], [F.desc("onward"), "dst"], "line")
+    page = F.expr(f"(line - 1) DIV {_NAMES_PER_PAGE} AS page")
+    pages = aggregate(ranked, ["via", page], names="collect_list(struct(line, dst, onward))")
+
+    readers = ties.where("out_degree > 0").selectExpr("*", f"out_degree + {k + 1:d} AS depth")
+    wanted = f"explode(sequence(0L, (least(depth, dst_pairs) - 1) DIV {_NAMES_PER_PAGE})) AS page"
+    requests = readers.selectExpr("src", "src_pairs", "dst AS via", "contact", "depth", wanted)
+    read = join_lookup(requests, pages, ["via", "page"]).selectExpr("*", "inline(names)")
+    offered = links(read).where("line <= depth")
+    return offered.selectExpr(*_PAIR, "src_pairs", "contact * onward AS introduction")
+
+
+def _best_offers(offers: DataFrame, k: int) -> DataFrame:
+    """Each author's ``k`` names with the highest ``score``, but none with an offer that is a link.
+
+    One shuffle of the offers serves to merge, exclude and rank them. The names offered to an
+    author with many contacts are dealt into parts, and only each part's leaders meet.
+    """
+    part = f"dst % (src_pairs DIV {_PAIRS_PER_PART} + 1) AS part"
+    dealt = offers.selectExpr(*_PAIR, "score", "is_link", part).repartition(
+        shuffle_partitions(offers.sparkSession), "src", "part"
+    )
+    merged = aggregate(dealt, [*_PAIR, "part"], score="max(score)", is_link="bool_or(is_link)")
+    order = [F.desc("score"), "dst"]
+    leaders = top_per_group(merged.where("is_link IS NOT TRUE"), ["src", "part"], order, k)
+    return top_per_group(leaders, ["src"], order, k).select("src", "position", "dst")
+
+
+def _named(chosen: DataFrame, accounts: Snapshot) -> DataFrame:
+    """The rows of a forecast, from an author's place and a target's ``name``."""
+    authors = accounts.where("out_degree > 0").select("place AS src", "node")
+    named = chosen.join(authors.join_side, "src")
+    return named.selectExpr("node AS src", "position", "name AS dst")

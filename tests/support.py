@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from chattermap.plans.joins import HOT_KEY_ROWS_SETTING
 from chattermap.sources.datasets import EDGES_SCHEMA, POSTS_SCHEMA, SCHEMAS
 
-LARGE_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "2"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_SCALE = {**NO_BROADCASTS, HOT_KEY_ROWS_SETTING: "2"}
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -74,6 +75,7 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -91,6 +93,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.operators.mentions import both_ways, undirected_links
-from chattermap.operators.numbering import number_vertices
-from chattermap.plans.adjacency import Flow
-from chattermap.plans.checkpoints import checkpoint
+from chattermap.operators.mentions import undirected_links
+from chattermap.plans.neighbourhoods import pool_neighbours
 from chattermap.plans.ordering import top_rows
 
 
@@ -19,22 +19,17 @@ def account_embeddings(
 
     Every account starts with a random direction and turns, hop after hop, to the mean direction
     of itself and its neighbours (Rychalska et al., 2021). Tight circles soon agree, while more
-    hops would let the whole graph blur. A hop costs one join, and no model has to fit into one
+    hops would let the whole graph blur. A hop costs one shuffle, and no model has to fit into one
     machine. The start depends on the name alone, so vectors stay comparable as the graph grows.
     """
     if dimensions < 1:
         raise ValueError("an embedding needs at least one dimension")
-    graph = number_vertices(undirected_links(edges))
-    arcs = both_ways(graph.edges).select("src", "dst").union(graph.loops())
     axes = [f"x{i}" for i in range(dimensions)]
-
-    directions = [f"xxhash64(name, {seed:d}, '{x}') / pow(2, 63) AS {x}" for x in axes]
-    vectors = _unit_length(graph.vertices.frame.selectExpr("node", *directions), axes)
-    with Flow(arcs.withColumn("share", F.lit(1.0))) as flow:
-        for _ in range(hops):
-            vectors = checkpoint(_unit_length(flow.step(vectors), axes))
+    directions = {x: f"xxhash64(node, {seed:d}, '{x}') / pow(2, 63)" for x in axes}
+    rescale = partial(_unit_length, axes=axes)
+    vectors = pool_neighbours(undirected_links(edges), directions, rescale, hops)
     embedding = f"CAST(array({', '.join(axes)}) AS ARRAY<FLOAT>) AS embedding"
-    return graph.with_names(vectors.selectExpr("node", embedding))
+    return vectors.selectExpr("node", embedding)
 
 
 def similar_accounts(embeddings: DataFrame, account: str, k: int = 10) -> DataFrame:
@@ -50,4 +45,5 @@ def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     squares = ", ".join(f"{x} * {x}" for x in axes)
     length = f"sqrt(aggregate(array({squares}), 0D, (total, x) -> total + x)) AS length"
     scaled = [f"{x} / greatest(length, 1e-300) AS {x}" for x in axes]
-    return vectors.selectExpr("*", length).selectExpr("node", *scaled)
+    others = [name for name in vectors.columns if name not in axes]
+    return vectors.selectExpr("*", length).selectExpr(*others, *scaled)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattermap.functions import times
 from chattermap.functions.rows import aggregate
 from chattermap.functions.text import LIVE_PHRASES, contains_all
-from chattermap.plans.checkpoints import snapshot
-from chattermap.plans.joins import join_lookup
+from chattermap.plans.checkpoints import Snapshot, scratch_tables, snapshot
+from chattermap.plans.joins import hot_key_rows, join_lookup
 from chattermap.sources import folders
 
 # An author's level is shrunk towards the mean as if they had written this many average posts more.
 PRIOR_POSTS = 1.0
 _MAX_LOG_LIKES = 43.0
+# Any author beyond the busiest thousand has under a thousandth of the posts.
+_BUSIEST_AUTHORS = 1000
+_TEXT_MARKS = 6
+_TRAITS = ["_day", "_second", "_marks", "_length"]
 
 
 def train_like_model(posts: DataFrame, folder: str) -> None:
@@ -38,9 +42,13 @@ def train_like_model(posts: DataFrame, folder: str) -> None:
     if not history.rows:
         return
     level_of_others = (total - F.col("label") - (n - 1) * mean) / (n - 1 + PRIOR_POSTS)
-    examples = join_lookup(known, history, "twitter_username", "left")
+    traits = _with_traits(known).select("twitter_username", "label", *_TRAITS)
+    examples = _with_totals(traits, history).withColumn("level", level_of_others)
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    fitted = regression.fit(_with_features(examples.withColumn("level", level_of_others)))
+    # Fitting reads its input several times, and would repeat the shuffle each time.
+    with scratch_tables(posts.sparkSession) as store:
+        stored = store(examples.select("label", "level", *_TRAITS))
+        fitted = regression.fit(_with_features(stored.frame))
     fitted.save(f"{folder}/regression")
 
 
@@ -51,25 +59,53 @@ def predict_likes(posts: DataFrame, folder: str) -> DataFrame:
     if not folders.matching_paths(spark, f"{folder}/regression"):
         return posts.withColumn("predicted_likes", F.lit(0.0))
     model = LinearRegressionModel.load(f"{folder}/regression")
-    scored = model.transform(_with_features(join_lookup(posts, levels, "twitter_username", "left")))
+    described = _with_traits(join_lookup(posts, levels, "twitter_username", "left"))
+    scored = model.transform(_with_features(described))
     likes = F.expr(f"expm1(least(greatest(prediction, 0D), {_MAX_LOG_LIKES}D)) AS predicted_likes")
     return scored.select(*posts.columns, likes)
 
 
-def _with_features(posts: DataFrame) -> DataFrame:
-    text, day = F.col("text"), times.written_day("create_time")
-    second_of_day = F.pmod(times.epoch_second("create_time"), times.DAY)
-    turn_of_day = F.radians(second_of_day * (360 / times.DAY))
-    angle = F.col("_angle")
-    features = [
-        F.col("level"),
-        *(day == name for name in times.WEEKDAYS),
-        *(wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)),
+def _with_totals(posts: DataFrame, history: Snapshot) -> DataFrame:
+    """Add the ``total`` and ``n`` of each post's author, which are null without an author.
+
+    The busiest authors are looked up. The posts of all others are brought together and summed.
+    """
+    prolific = history.frame.where(F.col("n") > hot_key_rows(posts.sparkSession))
+    busiest = prolific.orderBy(F.desc("n"), "twitter_username").limit(_BUSIEST_AUTHORS)
+    looked_up = posts.join(F.broadcast(busiest), "twitter_username", "left")
+    missing = F.isnull("n") & F.isnotnull("twitter_username")
+    author = Window.partitionBy("twitter_username")
+    totals = {"total": F.sum("label").over(author), "n": F.count("*").over(author)}
+    return looked_up.where(~missing).unionByName(looked_up.where(missing).withColumns(totals))
+
+
+def _with_traits(posts: DataFrame) -> DataFrame:
+    """Add all that the features need of a post's time and text, in a few bytes."""
+    text = F.col("text")
+    marks = [
         *(text.contains(mark) for mark in ("@", "#", "/")),
         text.startswith("@"),
         text.startswith("RT "),
         contains_all(text, LIVE_PHRASES),
-        F.log1p(F.length(text)),
+    ]
+    return posts.withColumns(
+        {
+            "_day": times.written_day("create_time"),
+            "_second": F.pmod(times.epoch_second("create_time"), times.DAY),
+            "_marks": sum(F.when(mark, 2**bit).otherwise(0) for bit, mark in enumerate(marks)),
+            "_length": F.length(text),
+        }
+    )
+
+
+def _with_features(traits: DataFrame) -> DataFrame:
+    angle = F.radians(F.col("_second") * (360 / times.DAY))
+    features = [
+        F.col("level"),
+        *(F.col("_day") == name for name in times.WEEKDAYS),
+        *(wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)),
+        *(F.getbit("_marks", F.lit(bit)) for bit in range(_TEXT_MARKS)),
+        F.log1p("_length"),
     ]
     numbers = F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
-    return posts.withColumn("_angle", turn_of_day).withColumn("features", array_to_vector(numbers))
+    return traits.withColumn("features", array_to_vector(numbers))

@@ -10,8 +10,10 @@ shard, both in its file and in the token stream of the whole corpus.
 
 from __future__ import annotations
 
+import codecs
 import io
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -20,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +49,38 @@ _SHARDS = pa.schema(
     }
 )
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LETTER_RUNS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 # Settings of a tokenizer under which no token depends on anything beyond its own word.
 _WORDWISE_NORMALIZERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    _SINGLE_SPACES,
 ]
 _WORDWISE_SPLITTERS = [
     *({"type": kind} for kind in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    _LETTER_RUNS,
+]
+# A plain word is a run of these letters, which NFC leaves alone, and then any of these marks.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+# Settings that only lower-case a plain word, part it from its marks and spell out its bytes.
+_PLAIN_STEPS = [
+    {"type": "NFC"},
+    _SINGLE_SPACES,
+    {"type": "Lowercase"},
+    _LETTER_RUNS,
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# A byte is spelled as in Latin-1, or with a character from U+0100 on if that would be invisible.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLINGS = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 class _Shard(NamedTuple):
@@ -211,8 +232,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        wordwise = _is_wordwise(json.loads(definition))
-        self._words = arrays.SegmentEncoder(self._encode_words) if wordwise else None
+        settings = json.loads(definition)
+        encode_new = self._encode_by_kind if _keeps_plain_words(settings) else self._encode_words
+        self._words = arrays.SegmentEncoder(encode_new) if _is_wordwise(settings) else None
         # The library's batch calls would use every core of a machine that other tasks share.
         self._encode = partial(self._tokenizer.encode, add_special_tokens=False)
 
@@ -221,6 +243,30 @@ class _Encoder:
             return self._words.encode(arrays.split_words(texts))
         return pa.array([self._encode(text).ids for text in texts.to_pylist()], arrays.ID_LISTS)
 
+    def _encode_by_kind(self, words: list[str]) -> pa.ListArray:
+        texts = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(texts, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(pc.invert(is_plain))
+        encoded = [
+            self._encode_plain_words(texts.take(plain)),
+            self._encode_words([words[i] for i in others.tolist()]),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Go straight to the tokenizer's model: its earlier steps take longer than the merges."""
+        letters = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS))
+        marks = pc.extract_regex(words, f"^[^{_MARKS}]*(?P<marks>.*)").field("marks")
+        in_turn = np.arange(2 * len(words)).reshape(2, len(words)).T.ravel()
+        pieces = pa.concat_arrays([letters, marks]).take(in_turn).dictionary_encode()
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for piece in pieces.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False):
+            spelled, _ = codecs.charmap_decode(piece, "strict", _BYTE_SPELLINGS)
+            ids += [token.id for token in tokenize(spelled)]
+            offsets.append(len(ids))
+        lists = arrays.list_array(np.array(offsets), np.array(ids, np.int32)).take(pieces.indices)
+        return arrays.list_array(lists.offsets.to_numpy()[::2], lists.values)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids, lengths = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -237,16 +283,31 @@ def _encoder(definition: bytes) -> _Encoder:
 
 def _is_wordwise(definition: dict) -> bool:
     """Whether the tokenizer drops white space and treats the words between it separately."""
-
-    def steps(name: str, members: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(members, [step]) if step else []
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    normalizers, splitters = _steps(definition)
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(step in _WORDWISE_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not any(c.isspace() for token in definition["added_tokens"] for c in token["content"])
         and not definition["model"].get("dropout")
     )
+
+
+def _keeps_plain_words(definition: dict) -> bool:
+    """Whether the pieces of a plain word are known, and no added token can be found in one."""
+    added = [token["content"] for token in definition["added_tokens"]]
+    return (
+        list(chain(*_steps(definition))) == _PLAIN_STEPS
+        and definition["model"].get("type") == "BPE"
+        and all(re.search(r"[<\[|]", content) for content in added)
+    )
+
+
+def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
+    """A tokenizer's normalizers and its splitters."""
+
+    def steps(name: str, members: str) -> list[dict]:
+        step = definition.get(name)
+        return step.get(members, [step]) if step else []
+
+    return steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from chattermap.llm import queries
 from chattermap.llm.corpus import WORD_TOKENIZER, vocabulary_file
 from chattermap.llm.grammar import compress
-from chattermap.llm.token_store import _Shard, read_tokens, write_tokens
+from chattermap.llm.token_store import _Encoder, _Shard, read_tokens, write_tokens
 from tests import support
 from tests.llm.examples import ODD_DOCUMENTS, documents, odd_documents, prose, table_rows
 from tests.support import assert_rows
@@ -86,6 +87,16 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, tmp_path, name):
     assert_rows(stored.drop("start"), enumerate(library_ids(texts, name)))
 
 
+def test_plain_words_get_the_ids_of_the_library_from_its_model_alone(monkeypatch):
+    letters = [c for c in map(chr, [*range(128), *range(192, 256)]) if c.isalpha()]
+    texts = [f"{a}{b} {b}x{a}, {a}{b}?!" for a in letters for b in letters] + ["a... Z;:", ""]
+    encoder = _Encoder(vocabulary_file(WORD_TOKENIZER).read_bytes())
+    monkeypatch.setattr(encoder, "_encode", support.stop)
+    for _ in range(2):
+        encoded = encoder.encode(pa.array(texts)).to_pylist()
+        assert [[*ids, END] for ids in encoded] == library_ids(texts)
+
+
 def test_many_shards_keep_the_order_and_allow_random_access(spark, tmp_path, either_scale):
     texts = [prose(i, 5 + i) for i in range(150)]
     docs, folder = documents(spark, texts).repartition(5), str(tmp_path)

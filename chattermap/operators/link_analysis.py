@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.rows import aggregate, union_all
 from chattermap.operators.mentions import distinct_links
 from chattermap.operators.numbering import number_vertices
 from chattermap.plans.adjacency import STEPS_PER_CHECKPOINT, Flow
-from chattermap.plans.checkpoints import snapshot
+from chattermap.plans.checkpoints import checkpoint, snapshot
+from chattermap.plans.joins import join_lookup
 
 DAMPING = 0.85
 
@@ -19,24 +21,34 @@ def damped_pagerank(
     """PageRank with restarts (Page et al., 1999); each score is within that relative tolerance.
 
     Vertices without links spread their score evenly, which only rescales the solution of
-    ``total = 1 + step(total)``. That series is summed until its newest term, ``fresh``, is
-    everywhere below the tolerance: what is still missing is then at most that share of any total.
+    ``total = 1 + step(total)``. That series is summed until its newest term is everywhere below
+    the tolerance: what is still missing is then at most that share of any total.
+
+    Only the newest term travels, so vertices that it no longer reaches drop out. Every few steps
+    a term is kept, and only then are links followed to vertices that pass nothing on. The terms
+    in between are all made up at the end, by a few steps from the sum of the kept ones.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
     graph = number_vertices(distinct_links(edges))
-    restart = graph.vertices.frame.selectExpr("node", "1D AS total", "0D AS fresh")
-    state = restart.withColumn("fresh", F.lit(1.0))
-    with Flow(graph.shares(damping)) as flow:
+    shares = graph.shares(damping)
+    senders = graph.vertices.where("out_rows > 0").select("node AS dst")
+    ones = graph.vertices.frame.selectExpr("node", "1D AS value")
+    terms = [ones]
+    with Flow(join_lookup(shares, senders, "dst", "left_semi")) as inner, Flow(shares) as whole:
         while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = flow.step(state, plus=restart)
-            stored = snapshot(state, mass="sum(total)", error="coalesce(max(fresh), 0)")
-            state = stored.frame
-            if stored.measures["error"] <= tolerance:
+            term = terms[-1]
+            for _ in range(STEPS_PER_CHECKPOINT - 1):
+                term = inner.step(term)
+            newest = snapshot(whole.step(term), error="coalesce(max(value), 0)")
+            if newest.measures["error"] <= tolerance:
                 break
-    score = F.col("total") / F.lit(stored.measures["mass"])
-    return graph.with_names(state.select("node", score.alias("score")))
+            terms.append(newest.frame)
+        kept = checkpoint(aggregate(union_all(terms), ["node"], value="sum(value)"))
+        filled = inner.advance(kept, STEPS_PER_CHECKPOINT - 1, plus=kept)
+        totals = snapshot(whole.step(filled, plus=ones), mass="sum(value)")
+    score = F.col("value") / F.lit(totals.measures["mass"])
+    return graph.with_names(totals.frame.select("node", score.alias("score")))
 
 
 def personalized_pagerank(

@@ -6,6 +6,7 @@ home from hop to hop. Only what crosses from one home to another is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate, union_all
-from chattermap.plans.checkpoints import Snapshot, checkpoint, scratch_tables, snapshot
+from chattermap.plans.checkpoints import Buckets, Snapshot, checkpoint, scratch_buckets, snapshot
 from chattermap.plans.joins import HotKeys, hot_key_rows, join_lookup, shuffle_partitions
 
 # A vertex with more neighbours is a hub, whose neighbours are listed home by home.
 _MAX_NEIGHBOURS_PER_ROW = 256
-_MIN_LINKS_PER_EXTRA_PARTITION = 50_000
+# A task sorts a copy of the values for each end of its links, which has to fit into its memory.
+_LINKS_PER_PARTITION = 50_000
 _HOMES_PER_PARTITION = 4
 _POINTER_JUMPS = 2
 # A hop reads the state twice, so the plan doubles with each hop until the state is stored.
@@ -45,20 +47,15 @@ def pool_neighbours(
     if hops < 1:
         return started(links.selectExpr("stack(2, src, dst) AS node").distinct())
     stored = snapshot(links)
-    useful = stored.rows // _MIN_LINKS_PER_EXTRA_PARTITION
-    partitions = min(shuffle_partitions(spark), max(useful, spark.sparkContext.defaultParallelism))
-    vertices, audiences = _lay_out(stored.frame, partitions * _HOMES_PER_PARTITION)
+    at_least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    partitions = max(at_least, math.ceil(stored.rows / _LINKS_PER_PARTITION))
 
-    with scratch_tables(spark) as store, ExitStack() as caches:
-
-        def at_home(rows: DataFrame) -> DataFrame:
-            # Over a checkpoint, Spark would find the cache for only one of its uses within a plan.
-            return store(rows).frame.repartition(partitions, "home")
-
-        state = rescale(_first_hop(at_home(vertices), audiences, started, values, partitions))
+    with scratch_buckets(spark, partitions) as buckets, ExitStack() as caches:
+        vertices, audiences = _lay_out(stored.frame, buckets)
+        state = rescale(_first_hop(vertices, audiences, started, values, partitions))
         for done in range(1, hops):
             if done % _HOPS_PER_STORE == 0:
-                state = at_home(state)
+                state = buckets.store(state, "home")
             # The last hop's cache is dropped once this one is filled and its partitioning known.
             with caches.pop_all():
                 caches.callback(state.persist().unpersist)
@@ -82,7 +79,8 @@ def _first_hop(
     )
     listeners = started(audiences.selectExpr("hub_home", "hub", "explode(audience) AS node"))
     to_hubs = aggregate(listeners, ["hub_home", "hub"], **sums).toDF("home", "node", *values)
-    heard = union_all([staying, to_hubs.repartition(partitions, "home")])
+    # A union that begins with a bucketed table loses the partitioning that its parts share.
+    heard = union_all([to_hubs.repartition(partitions, "home"), staying])
     return aggregate(heard, ["home", "node"], circle="any_value(circle, true)", **sums)
 
 
@@ -106,41 +104,51 @@ def _hop(
     return aggregate(heard, ["home", "node"], circle="any_value(circle, true)", **sums)
 
 
-def _lay_out(links: DataFrame, n_homes: int) -> tuple[DataFrame, DataFrame]:
+def _lay_out(links: DataFrame, buckets: Buckets) -> tuple[DataFrame, DataFrame]:
     """Each vertex with its ``home`` and ``circle``, and each hub's ``audience`` in each home.
 
     A circle has the vertex itself and, unless that is a hub, its neighbours, all with their homes.
     """
     limit = min(_MAX_NEIGHBOURS_PER_ROW, hot_key_rows(links.sparkSession))
     arcs = links.selectExpr("stack(2, src, dst, dst, src) AS (node, dst)")
-    degrees = snapshot(aggregate(arcs, ["node"], degree="count(*)"))
-    ranks = degrees.select("node", f"IF(degree > {limit}, 0, degree) AS rank")
-    homes = _homes(arcs, ranks, n_homes)
-    crowded = degrees.frame.where(f"degree > {limit}").select("node")
-    hubs = snapshot(join_lookup(homes.frame, crowded, "node").toDF("node", "hub_home"))
-
-    addressed = checkpoint(join_lookup(arcs, homes.select("node AS dst", "home"), "dst"))
+    degrees = aggregate(arcs, ["node"], degree="count(*)")
+    crowded = snapshot(degrees.where(f"degree > {limit}").select("node"))
+    listed = union_all([join_lookup(arcs, crowded, "node", "left_anti"), crowded.frame])
+    grouped = aggregate(buckets.deal(listed, "node"), ["node"], others="collect_list(dst)")
+    neighbours = buckets.store(grouped, "node")
+    homes = _homes(neighbours, crowded, buckets)
+    hubs = snapshot(homes.join(crowded.join_side, "node").toDF("node", "hub_home"))
+
+    # Links run both ways, so a vertex can tell its home to its neighbours without being looked up.
+    placed = neighbours.join(homes.hint("shuffle_hash"), "node").withColumnRenamed("node", "dst")
+    to_hubs = join_lookup(arcs, hubs.select("node AS dst", "hub_home AS home"), "dst")
+    addressed = union_all([placed.selectExpr("explode(others) AS node", "dst", "home"), to_hubs])
     of_hubs = join_lookup(addressed, hubs, "node").withColumnRenamed("node", "hub")
-    of_others = join_lookup(addressed, hubs, "node", "left_anti")
+    of_others = buckets.deal(join_lookup(addressed, hubs, "node", "left_anti"), "node")
     audiences = aggregate(of_hubs, ["hub", "hub_home", "home"], audience="collect_list(dst)")
     lists = aggregate(of_others, ["node"], others="collect_list(struct(home, dst))")
     circle = "array_append(coalesce(others, array()), struct(home, node AS dst)) AS circle"
-    vertices = homes.frame.join(lists, "node", "left").selectExpr("home", "node", circle)
-    return vertices, checkpoint(audiences)
+    joined = homes.join(lists.hint("shuffle_hash"), "node", "left")
+    vertices = buckets.deal(joined.selectExpr("home", "node", circle), "home")
+    return buckets.store(vertices, "home"), checkpoint(audiences)
 
 
-def _homes(arcs: DataFrame, ranks: Snapshot, n_homes: int) -> Snapshot:
-    """Each vertex follows the highest ``rank`` around it; those who end up together share a home.
+def _homes(neighbours: DataFrame, hubs: Snapshot, buckets: Buckets) -> DataFrame:
+    """Each vertex follows the longest list around it; those who end up together share a home.
 
-    A very large following is dealt over several homes.
+    Hubs follow nobody, and a very large following is dealt over several homes.
     """
-    neighbours = join_lookup(arcs, ranks.select("node AS dst", "rank"), "dst")
-    around = union_all([neighbours, ranks.frame.selectExpr("*", "node AS dst")])
-    following = snapshot(aggregate(around, ["node"], leader="max(struct(rank, dst)).dst"))
+    ranked = neighbours.selectExpr("node AS dst", "size(others) AS rank", "others")
+    offers = ranked.selectExpr("explode(others) AS node", "rank", "dst")
+    received = buckets.deal(join_lookup(offers, hubs, "node", "left_anti"), "node")
+    around = union_all([received, neighbours.selectExpr("node", "size(others) AS rank")])
+    leader = "max(struct(rank, coalesce(dst, node) AS name)).name"
+    following = snapshot(aggregate(around, ["node"], leader=leader))
     for _ in range(_POINTER_JUMPS):
         onward = following.select("node AS leader", "leader AS next_leader")
         jumped = join_lookup(following.frame, onward, "leader")
         following = snapshot(jumped.selectExpr("node", "next_leader AS leader"))
     crowds = HotKeys(following, ["leader"])
-    home = F.pmod(F.xxhash64(*crowds.join_keys), n_homes).alias("home")
-    return snapshot(crowds.split(following.frame).select("node", home))
+    home = F.pmod(F.xxhash64(*crowds.join_keys), buckets.count * _HOMES_PER_PARTITION)
+    homes = crowds.split(following.frame).select("node", home.alias("home"))
+    return buckets.store(buckets.deal(homes, "node"), "node")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chattermap.models.embeddings import account_embeddings
 from tests import brute_force
 from tests.examples import random_edges
-from tests.support import edge_frame, losing_executors, measured_work
+from tests.support import edge_frame, losing_executors, measured_work, settings
 
 
 def test_vectors_equal_dense_products_with_hubs_and_lost_executors(spark, either_scale):
@@ -33,3 +34,21 @@ def test_vectors_within_a_circle_are_not_shuffled_at_every_hop(spark):
     with measured_work(spark) as work:
         assert account_embeddings(edges).count() == 10_000
     assert work.bytes_shuffled < 3 * 10_000 * 32 * 8
+
+
+def test_more_links_get_more_tasks_whatever_the_session_says(spark):
+    edges = spark.range(120_000).selectExpr("'u' || id AS src", "'u' || (id - id % 10) AS dst")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1"}):
+        vectors = account_embeddings(edges, dimensions=1, hops=1)
+    per_task = dict(vectors.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 120_000
+    assert max(per_task) < 90_000
+
+
+def test_vectors_of_closed_circles_stay_in_place_when_they_are_stored(spark):
+    edges = spark.range(5000).selectExpr("'u' || id AS src", "'u' || (id - id % 10) AS dst")
+    with measured_work(spark) as one_hop:
+        account_embeddings(edges, dimensions=4, hops=1)
+    with measured_work(spark) as four_hops:
+        account_embeddings(edges, dimensions=4, hops=4)
+    assert four_hops.rows_shuffled - one_hop.rows_shuffled < 500

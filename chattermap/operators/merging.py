@@ -45,7 +45,7 @@ def update_from(
         return F.when(F.isnotnull("source"), typed).otherwise(F.col(quoted(name)))
 
     columns = {name: updated(name, value) for name, value in assignments.items()}
-    joined = join_lookup(target, changes, key, "left")
+    joined = join_lookup(target, changes, key, "left", streamed=True)
     return joined.withColumns(columns).select(*map(quoted, target.columns))
 
 

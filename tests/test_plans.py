@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattermap.operators.mentions import timed_mentions
-from chattermap.plans import ordering
+from chattermap.plans import joins, ordering
 from chattermap.plans.adjacency import Flow
 from chattermap.plans.checkpoints import checkpoint, fits_broadcast, snapshot
 from chattermap.plans.joins import (
@@ -40,6 +40,30 @@ def test_a_salted_lookup_equals_a_plain_join(spark, large_scale, how):
     assert_rows(joined, many.join(few, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_streamed_lookup_equals_a_plain_join(spark, large_scale, how):
+    many, few = frame(spark, MANY, "key string, x int"), frame(spark, FEW[1:], "key string, y int")
+    joined = join_lookup(many, few, "key", how, streamed=True)
+    assert re.search(rf"ShuffledHashJoin \[key#\d+, {SALT}.*BuildRight", plan_of(joined, "simple"))
+    assert_rows(joined, many.join(few, "key", how).collect())
+
+
+def test_a_streamed_lookup_spreads_a_hot_key_and_matches_those_in_its_slot(spark, large_scale):
+    many = spark.range(60_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    few = spark.range(60_000).selectExpr("int(id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(many, few, "key", streamed=True)
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 3
+
+
+def test_a_streamed_lookup_takes_more_tasks_for_more_keys(spark, large_scale, monkeypatch):
+    monkeypatch.setattr(joins, "_HASHED_BYTES", 4000)
+    joined = join_lookup(spark.range(10_000), spark.range(10_000), "id", streamed=True)
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000 and max(per_task) < 400
+
+
 def test_a_join_that_is_hot_on_both_sides_equals_a_plain_join(spark, large_scale):
     left = frame(spark, MANY, "key string, x int")
     right = frame(spark, FEW * 4, "key string, y int")

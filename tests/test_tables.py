@@ -14,7 +14,15 @@ from chattermap.plans.checkpoints import checkpoint
 from chattermap.sources import folders, tables
 from chattermap.sources.datasets import EDGES_SCHEMA
 from tests.examples import GRAPH
-from tests.support import assert_rows, edge_frame, frame
+from tests.support import (
+    NO_BROADCASTS,
+    assert_rows,
+    edge_frame,
+    frame,
+    measured_work,
+    plan_of,
+    settings,
+)
 
 SCORES = "node string, score bigint"
 
@@ -125,6 +133,29 @@ def test_an_update_changes_matched_rows_only(spark, either_scale):
     assert_rows(updated, [("a", 11)] * 4 + [("b", None), ("c", 3), (None, 4)])
 
 
+def test_a_large_update_shuffles_the_target_once_and_does_not_sort_it(spark):
+    target = spark.range(50_000).selectExpr("id", "0 AS score")
+    source = spark.range(0, 50_000, 50).selectExpr("id", "1 AS val")
+    with settings(spark, NO_BROADCASTS), measured_work(spark) as work:
+        updated = update_from(target, source, "id", {"score": "source.val"})
+        plan = plan_of(updated)
+        assert_rows(updated.groupBy("score").count(), [(0, 49_000), (1, 1000)])
+    assert work.rows_shuffled < 1.2 * 50_000
+    assert "Sort" not in plan
+
+
+def test_an_update_keeps_null_keys_and_copes_with_empty_sides(spark, either_scale):
+    rows = [(None, 1)] * 9 + [("a", None), ("a", 2)]
+    cases = [
+        (rows, [("a", 7), (None, 8)], [(None, 1)] * 9 + [("a", 7)] * 2),
+        (rows, [], rows),
+        ([], [("a", 7)], []),
+    ]
+    for target, source, expected in cases:
+        sides = frame(spark, target, SCORES), frame(spark, source, SCORES)
+        assert_rows(update_from(*sides, "node", {"score": "source.score"}), expected)
+
+
 def test_an_update_with_two_rows_for_a_key_is_refused(spark, table):
     tables.save_table(frame(spark, [("a", 1)], SCORES), table)
     with pytest.raises(DuplicateKeyError, match="'node': 'a'"):

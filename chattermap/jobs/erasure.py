Scan the posts twice instead of four times in erase_accounts

Symptom: An erasure scanned the stored posts and matched their authors four times, and hashed and shuffled every remaining post to blank a few mentions.
Evidence: On 1 million posts it read 8.54 million rows, and shuffled 854,910 posts (106 MB) to rewrite 19,284 texts.
Fix: One pass sets aside the deleted ids and the posts with several '@', the only ones that need a join back. A second erases and blanks the other posts by direct lookups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 410 s, shuffle 1.59 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.33 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 80 MB; at 6 GB of input CPU 1790 -> 1343 s, shuffle 9.57 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 23.72 -> 20.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 556 -> 406 s, shuffle 1.60 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.30 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 185 -> 80 MB.

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.rows import aggregate, row_digest
-from chattermap.functions.text import HANDLE_PATTERN, plain_handle
+from chattermap.functions.text import HANDLE_PATTERN, first_mention, plain_handle
 from chattermap.operators.mentions import mention_edges
-from chattermap.plans.checkpoints import Snapshot, snapshot
-from chattermap.plans.joins import join_lookup
+from chattermap.plans.checkpoints import Snapshot, checkpoint, snapshot
+from chattermap.plans.joins import join_both_ends, join_lookup
 from chattermap.sources import tables
 
 PLACEHOLDER = "[removed]"
+_SEVERAL_SIGNS = "coalesce(text LIKE '%@%@%', false)"
 
 
 def erase_accounts(
@@ -25,23 +26,54 @@ def erase_accounts(
     posts still tell whose they are, so a stopped erasure is finished by running it again.
 
     Table versions that earlier runs wrote stay on storage until its retention rule removes them.
+    So may checkpoints, which hold the erased names and some of the posts that mentioned them.
     """
     spark = accounts.sparkSession
     plain = plain_handle("twitter_username").alias("_plain")
     erased = snapshot(accounts.select(plain).where("_plain != ''").distinct())
     posts, readings = spark.table(post_table), spark.table(reading_table)
-    named = posts.select("*", plain)
 
-    deleted = join_lookup(named, erased, "_plain", "left_semi").selectExpr("id AS post_id")
+    deleted, with_several = _set_aside(posts, erased)
     unaffected = join_lookup(readings, deleted.distinct(), "post_id", "left_anti")
     tables.replace_table(unaffected.select(readings.columns), reading_table)
 
-    remaining = join_lookup(named, erased, "_plain", "left_anti").select(posts.columns)
-    cleaned = tables.replace_table(_without_mentions(remaining, erased), post_table)
+    simple = _erase_in_passing(posts.where(f"NOT {_SEVERAL_SIGNS}"), erased)
+    remaining = simple.unionByName(_without_mentions(with_several, erased))
+    cleaned = tables.replace_table(remaining, post_table)
     tables.replace_table(mention_edges(cleaned), edge_table)
     return cleaned
 
 
+def _set_aside(posts: DataFrame, erased: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """From one pass: each deleted post's ``post_id``, and the remaining posts with several '@'."""
+    named = posts.select(
+        F.col("id").alias("post_id"),
+        plain_handle("twitter_username").alias("_plain"),
+        F.when(F.expr(_SEVERAL_SIGNS), F.struct("*")).alias("post"),
+    )
+    authors = erased.select("_plain", "true AS deleted")
+    marked = join_lookup(named, authors, "_plain", "left", streamed=True)
+    wanted = marked.where("deleted OR post IS NOT NULL")
+    aside = checkpoint(wanted.selectExpr("post_id", "IF(deleted, NULL, post) AS post"))
+    deleted = aside.where("post IS NULL").select("post_id")
+    return deleted, aside.where("post IS NOT NULL").select("post.*")
+
+
+def _erase_in_passing(posts: DataFrame, erased: Snapshot) -> DataFrame:
+    """What remains of posts with at most one '@': their author and target are all their names."""
+    ends = posts.select(
+        F.struct("*").alias("post"),
+        plain_handle("twitter_username").alias("src"),
+        plain_handle(first_mention("text")).alias("dst"),
+    )
+    names = erased.select("_plain AS node", "true AS erased")
+    marked = join_both_ends(ends, names, "left", streamed=True)
+    blanked = F.regexp_replace("post.text", f"@{HANDLE_PATTERN}", PLACEHOLDER)
+    text = F.when(F.col("dst_erased"), blanked).otherwise(F.col("post.text"))
+    kept = marked.where("src_erased IS NULL")
+    return kept.withColumn("post", F.col("post").withField("text", text)).select("post.*")
+
+
 def _without_mentions(posts: DataFrame, erased: Snapshot) -> DataFrame:
     keyed = posts.withColumn("_text", row_digest(["text"]))
     handles = F.explode(F.regexp_extract_all("text", F.lit(f"@({HANDLE_PATTERN})"), 1))

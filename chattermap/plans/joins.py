@@ -121,13 +121,18 @@ def join_lookup(
     return _broadcast_or_salt(many, measured, keys, how, profile=many, streamed=streamed)
 
 
-def join_both_ends(edges: DataFrame, vertices: Snapshot, how: str = "inner") -> DataFrame:
-    """Look up both ends of each edge by ``node``; a column x arrives as src_x and dst_x."""
+def join_both_ends(
+    edges: DataFrame, vertices: Snapshot, how: str = "inner", streamed: bool = False
+) -> DataFrame:
+    """Look up both ends of each edge by ``node``; a column x arrives as src_x and dst_x.
+
+    ``how`` and ``streamed`` are as in ``join_lookup``.
+    """
     values = [name for name in vertices.frame.columns if name != "node"]
     joined = edges
     for end in ("src", "dst"):
         side = vertices.select(f"node AS {end}", *(f"{name} AS {end}_{name}" for name in values))
-        joined = _broadcast_or_salt(joined, side, [end], how, profile=edges)
+        joined = _broadcast_or_salt(joined, side, [end], how, profile=edges, streamed=streamed)
     return joined
 
 

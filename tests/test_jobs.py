@@ -22,7 +22,9 @@ from tests.support import (
     assert_rows,
     edge_frame,
     frame,
+    measured_work,
     post_frame,
+    settings,
     stop,
     write_datasets,
 )
@@ -127,6 +129,51 @@ def test_a_stopped_erasure_is_finished_in_all_tables(spark, database, monkeypatc
         assert_rows(spark.table(names[2]), [("bob ", "bobby"), ("", ".")])
 
 
+def stored_archive(database: str, posts, readings=()) -> list[str]:
+    names = [f"{database}.{name}" for name in ("posts", "readings", "edges")]
+    likes = frame(posts.sparkSession, readings, SCHEMAS["like_updates"])
+    for rows, name in zip((posts, likes, mentions.mention_edges(posts)), names):
+        tables.save_table(rows, name)
+    return names
+
+
+def test_an_erasure_reads_the_posts_twice_and_shuffles_few_of_them(spark, database):
+    posts = spark.range(20_000).selectExpr(
+        "id", "'ann' AS twitter_username", "id || IF(id % 20 = 0, ' @cy @bob', ' @bob') AS text"
+    )
+    names = stored_archive(database, posts)
+    accounts = frame(spark, [("bob",)], "twitter_username string")
+    # The list fits a broadcast; the texts that mention it do not.
+    only_the_list = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with settings(spark, only_the_list), measured_work(spark) as work:
+        remaining = erasure.erase_accounts(accounts, *names)
+    assert remaining.where("endswith(text, ' [removed]')").count() == 20_000
+    # The third pass builds the edges from the new table.
+    assert work.rows_read < 3.5 * 20_000 and work.rows_shuffled < 20_000 / 4
+
+
+@pytest.mark.parametrize("listed", [["bob", "BOB-", "cy", "", None], []])
+def test_an_erasure_keeps_nulls_repeats_and_further_columns(spark, database, either_scale, listed):
+    texts = {text: text for text in (None, "", "@", "@@", "@.", "bob", "@bobby", "@ann\n@bob_")}
+    texts |= {
+        "é@Bob.+\n": "é[removed]\n",
+        "@\n@bob": "@\n[removed]",
+        "@bob@cy @ann @bob": "[removed][removed] @ann [removed]",
+    }
+    writers = [(1, "ann"), (1, "ann"), (2, "ann"), (None, None), (2, "Bob"), (None, "cy")]
+    rows = [(i, author, text, "web") for i, author in writers for text in texts]
+    posts = frame(spark, rows, "id bigint, twitter_username string, text string, src string")
+    readings = [(0, post_id, 5, moment(0)) for post_id in (1, 1, None, 2)]
+    names = stored_archive(database, posts, readings)
+
+    accounts = frame(spark, [(name,) for name in listed], "twitter_username string")
+    remaining = erasure.erase_accounts(accounts, *names)
+    blanked = [(i, author, text, "web") for i, author in writers[:4] for text in texts.values()]
+    assert_rows(remaining, blanked if listed else rows)
+    assert_rows(spark.table(names[1]), readings[:3] if listed else readings)
+    assert_rows(spark.table(names[2]), mentions.mention_edges(remaining).collect())
+
+
 def test_loading_overlapping_feeds_duplicates_nothing(spark, tmp_path):
     folders = str(tmp_path / "posts"), str(tmp_path / "quarantine")
     feed = feed_of(spark, [payload(1), "junk", payload(1), payload("x"), payload(2)])

@@ -24,8 +24,9 @@ def contact_suggestions(edges: DataFrame, k: int = 5, hub_friends: int = HUB_FRI
     account reads the head of that ranking. Its other friends are followed one by one. The work
     grows with the number of different lists, and ``hub_friends`` decides only how it is done.
     """
-    links = checkpoint(distinct_links(edges))
-    mutual = both_ways(links).groupBy("src", "dst").count().where("count = 2")
+    pairs = checkpoint(_linked_pairs(edges))
+    links = both_ways(pairs).where("IF(forward, onward, back)").select("src", "dst")
+    mutual = both_ways(pairs.where("onward AND back"))
     friends = snapshot(mutual.selectExpr("src AS friend", "dst AS candidate"))
     own_friends = friends.frame.toDF("friend", "node")
 
@@ -40,6 +41,15 @@ def contact_suggestions(edges: DataFrame, k: int = 5, hub_friends: int = HUB_FRI
     return best.select("node", "position", "candidate", "shared_friends")
 
 
+def _linked_pairs(edges: DataFrame) -> DataFrame:
+    """Each linked pair once, with ``src < dst``, and whether it is linked ``onward`` and ``back``.
+
+    Repeats cannot change these aggregates, so Spark removes them in the same shuffle.
+    """
+    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    return aggregate(distinct_links(edges), ends, onward="any(src < dst)", back="any(src > dst)")
+
+
 def _shared_hubs(own_friends: DataFrame, hub_friends: int) -> Snapshot:
     """``(node, friend, position)`` for each account's hubs, largest first, as far as they recur.
 

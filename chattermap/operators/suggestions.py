@@ -30,12 +30,15 @@ def contact_suggestions(edges: DataFrame, k: int = 5, hub_friends: int = HUB_FRI
     friends = snapshot(mutual.selectExpr("src AS friend", "dst AS candidate"))
     own_friends = friends.frame.toDF("friend", "node")
 
-    hubs = _shared_hubs(own_friends, hub_friends)
+    sizes = own_friends.groupBy("friend").count().where(F.col("count") > hub_friends)
+    with_hub = snapshot(join_lookup(own_friends, sizes, "friend"))
+    hubs = _shared_hubs(with_hub.frame)
     followed = checkpoint(own_friends.join(hubs.join_side, ["node", "friend"], "left_anti"))
-    paths = join_many_to_many(followed, friends.frame, ["friend"])
+    paths = join_many_to_many(followed, friends.frame, ["friend"]).where("node != candidate")
     counts = aggregate(paths, _PAIR, shared_friends="count(*)")
     if hubs.rows:
-        counts = _with_shared_hubs(counts, hubs.frame, friends, links, k)
+        of_hubs = with_hub.select("friend", "node AS candidate")
+        counts = _with_shared_hubs(counts, hubs, of_hubs, links, k)
     unlinked = counts.where("node != candidate").join(links.toDF(*_PAIR), _PAIR, "left_anti")
     best = top_per_group(unlinked, ["node"], [F.desc("shared_friends"), "candidate"], k)
     return best.select("node", "position", "candidate", "shared_friends")
@@ -50,15 +53,13 @@ def _linked_pairs(edges: DataFrame) -> DataFrame:
     return aggregate(distinct_links(edges), ends, onward="any(src < dst)", back="any(src > dst)")
 
 
-def _shared_hubs(own_friends: DataFrame, hub_friends: int) -> Snapshot:
+def _shared_hubs(with_hub: DataFrame) -> Snapshot:
     """``(node, friend, position)`` for each account's hubs, largest first, as far as they recur.
 
     Ranking a list costs as much as following its last hub once for each hub in it. So a list is
     kept as far as at least as many accounts have it as it is long, which also bounds its length by
-    the root of the number of friendships.
+    the root of the number of friendships. ``with_hub`` has each hub's size as ``count``.
     """
-    sizes = own_friends.groupBy("friend").count().where(F.col("count") > hub_friends)
-    with_hub = join_lookup(own_friends, sizes, "friend")
     placed = number_rows(with_hub, ["node"], [F.desc("count"), "friend"])
     mark = F.xxhash64("friend").cast("decimal(20)")
     listed = checkpoint(running_total(placed, ["node"], ["position"], mark, "list"))
@@ -68,25 +69,31 @@ def _shared_hubs(own_friends: DataFrame, hub_friends: int) -> Snapshot:
 
 
 def _with_shared_hubs(
-    counts: DataFrame, hubs: DataFrame, friends: Snapshot, links: DataFrame, k: int
+    counts: DataFrame, hubs: Snapshot, friends: Snapshot, links: DataFrame, k: int
 ) -> DataFrame:
     """Count the hubs for the followed candidates, and add those that can lead by hubs alone.
 
     Whoever precedes such a candidate in its list's ranking also precedes it in the end. So an
     account reads only ``k`` places, plus one for itself and one for each name it links to.
+    ``friends`` need hold only the friendships of hubs.
     """
     in_order = "sort_array(collect_list(struct(position, friend))).friend"
     depths = aggregate(links, [F.col("src").alias("node")], depth=f"count(*) + {k + 1:d}")
-    readers = snapshot(aggregate(hubs, ["node"], hubs=in_order).join(depths, "node"))
+    if hubs.is_small:
+        # Spark applies this filter before it counts, so other accounts' links are not shuffled.
+        depths = depths.join(hubs.join_side, "node", "left_semi")
+    readers = snapshot(aggregate(hubs.frame, ["node"], hubs=in_order).join(depths, "node"))
     lists = checkpoint(aggregate(readers.frame, ["hubs"], depth="max(depth)"))
     shortlisted = _shortlists(lists, friends).withColumn("shared_friends", F.lit(0))
     counted = _plus_hubs(shortlisted, ["hubs", "candidate"], friends)
     ranked = number_rows(counted, ["hubs"], [F.desc("shared_friends"), "candidate"])
     read = join_lookup(each_position(readers.frame, "depth"), ranked, ["hubs", "position"])
 
-    followed = join_lookup(checkpoint(counts), readers.select("node", "hubs"), "node", "left")
-    both = _plus_hubs(followed, _PAIR, friends).union(read.select(*_PAIR, "shared_friends"))
-    return aggregate(both, _PAIR, shared_friends="max(shared_friends)")
+    followed = checkpoint(counts)
+    of_readers = join_lookup(followed, readers.select("node", "hubs"), "node")
+    raised = _plus_hubs(of_readers, _PAIR, friends)
+    found = union_all([followed, raised, read.select(*_PAIR, "shared_friends")])
+    return aggregate(found, _PAIR, shared_friends="max(shared_friends)")
 
 
 def _plus_hubs(candidates: DataFrame, key: list[str], friends: Snapshot) -> DataFrame:
